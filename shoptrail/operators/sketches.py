@@ -89,11 +89,13 @@ def heavy_products(actions: DataFrame, share: float = 0.002, error: float = 0.00
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) as sketch", "sum(n) as total_clicks")
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) as (product_id, approx_clicks)", "total_clicks")
-        .where(F.col("approx_clicks") >= F.col("total_clicks") * (share - error))
+    # Under a constant key there is no group without clicks; Spark fails to combine zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})").alias("estimates"),
+        F.sum("n").alias("total_clicks"),
     )
+    products = merged.select(F.inline("estimates").alias("product_id", "approx_clicks"), "total_clicks")
+    return products.where(F.col("approx_clicks") >= F.col("total_clicks") * (share - error))
 
 
 def hop_time_quantiles(
