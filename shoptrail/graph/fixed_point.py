@@ -1,8 +1,9 @@
 """Solving x = constant + links * x over a graph, as PageRank and absorption chances require.
 
-Plain iteration needs hundreds of passes over the links. Here the remaining error is pushed along
-them a few times, and the best combination of those vectors is added to the solution (reduced rank
-extrapolation). The vectors stay in Spark; only their inner products are collected.
+Plain iteration needs hundreds of passes over the links, and far more where a crawler went round in
+circles. Here each cycle pushes the remaining error along the links a few times, and adds to the
+solution the best mix of those vectors and of the last corrections (LGMRES, Baker et al. 2005).
+The vectors are columns of a table and stay in Spark; only their inner products are collected.
 """
 
 from itertools import combinations_with_replacement
@@ -14,42 +15,58 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import Lookup, shuffle_partitions
 from shoptrail.sources.workspace import materialize
 
+# A node with more links than this, and than its fair share, has them spread over several tasks.
+MIN_LINKS_PER_SALT = 50_000
 _PUSHES = 8
-_MIN_LINKS_PER_SALT = 1000
-# An extrapolation is used only if it beats the least error so far by this factor. Otherwise the
-# cycle is one of plain iteration, so convergence is as certain as it is without extrapolating.
-_REQUIRED_PROGRESS = 0.9
-
-
-def _salted(links: DataFrame, constants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links, with those of each hub spread over salts, and the unknowns with their `salts`."""
-    per_salt = max(_MIN_LINKS_PER_SALT, links.count() // (8 * shuffle_partitions(links.sparkSession)))
-    degrees = links.groupBy("node").agg(F.ceil(F.count("*") / per_salt).cast("int").alias("salts"))
-    hubs = Lookup(degrees.where("salts > 1"), ["node"])
-    outward = hubs.join(links, "left").selectExpr(
-        "node", "pmod(hash(target), coalesce(salts, 1)) as salt", "target", "weight", "false as is_own"
-    )
-    # A weightless link from each node to itself carries its columns through a push without a second join.
-    own = constants.selectExpr("node", "0 as salt", "node as target", "0D as weight", "true as is_own").distinct()
-    return materialize(outward.unionByName(own), "links"), hubs.join(constants, "left").fillna({"salts": 1})
-
-
-def _push(state: DataFrame, routes: DataFrame, step: int) -> DataFrame:
-    """Add the column e{step + 1}: the error e{step} after one move along the links."""
-    kept = ["salts", "value", *(f"e{earlier}" for earlier in range(step + 1))]
+_REMEMBERED = 3
+# A mix is used only if it beats the least error so far by this factor. Otherwise the cycle is one
+# of plain iteration, so convergence is as certain as it is without mixing.
+_REQUIRED_PROGRESS = 0.999
+
+# Directions in which the solution can move, each with what a step along it takes off the error.
+_MEMORY = [(f"step{age}", f"effect{age}") for age in range(_REMEMBERED)]
+_DIRECTIONS = [(f"error{push}", f"(error{push} - error{push + 1})") for push in range(_PUSHES)] + _MEMORY
+_MEMORY_COLUMNS = [name for pair in _MEMORY for name in pair]
+_PLAIN_MIX = np.array([1.0] * _PUSHES + [0.0] * _REMEMBERED)
+
+
+def _prepare(links: DataFrame, constants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each system's routes, and its unknowns. If there are hubs, these get a `salt` and their `salts`."""
+    links = materialize(links.select("node", "target", "weight"), "links")
+    degrees = links.groupBy("node").count()
+    link_count, most = degrees.agg(F.sum("count"), F.max("count")).first()
+    per_salt = max(MIN_LINKS_PER_SALT, (link_count or 0) // (8 * shuffle_partitions(links.sparkSession)))
+    # A weightless route from each node to itself carries its columns through a push without a second join.
+    own = constants.selectExpr("system", "node", "node as target", "0D as weight", "true as is_own")
+    if (most or 0) > per_salt:
+        hubs = degrees.where(f"count > {per_salt}").selectExpr("node", f"int(ceil(count / {per_salt})) as salts")
+        hubs = Lookup(hubs, ["node"])
+        links = hubs.join(links, "left").selectExpr(*links.columns, "pmod(hash(target), nvl(salts, 1)) as salt")
+        constants = hubs.join(constants, "left").fillna({"salts": 1})
+        own = own.withColumn("salt", F.lit(0))
+    systems = constants.agg(F.collect_set("system")).scalar()
+    outward = links.select("*", F.explode(systems).alias("system"), F.lit(False).alias("is_own"))
+    return materialize(outward.unionByName(own), "routes"), constants
+
+
+def _push(state: DataFrame, routes: DataFrame, push: int) -> DataFrame:
+    """Add the next error column: the latest one after one more move along the links."""
+    carried = [F.expr(f"max(if(is_own, {name}, null)) as {name}") for name in state.columns if name not in ("system", "node")]
+    keys = ["system", "node"]
+    if "salt" in routes.columns:
+        state, keys = state.selectExpr("*", "explode(sequence(0, salts - 1)) as salt"), [*keys, "salt"]
     return (
-        state.selectExpr("*", "explode(sequence(0, salts - 1)) as salt")
-        .hint("shuffle_hash")
-        .join(routes, ["node", "salt"])
+        state.hint("shuffle_hash")
+        .join(routes, keys)
         .groupBy("system", F.expr("target as node"))
-        .agg(*(F.expr(f"max(if(is_own, {name}, null)) as {name}") for name in kept), F.expr(f"sum(weight * e{step}) as e{step + 1}"))
-        .where("salts is not null")
+        .agg(*carried, F.expr(f"sum(weight * error{push}) as error{push + 1}"))
+        .where("value is not null")
     )
 
 
 def _inner_products(state: DataFrame) -> dict[int, np.ndarray]:
-    """Per system, the inner products among the error and the amounts by which each push lessened it."""
-    vectors = ["e0", *(f"(e{step} - e{step + 1})" for step in range(_PUSHES))]
+    """Per system, the inner products among the error and the effects of all directions."""
+    vectors = ["error0", *(effect for _, effect in _DIRECTIONS)]
     sums = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(vectors, 2))
     products = {}
     for system, triangle in state.groupBy("system").agg(F.expr(f"array({sums})")).collect():
@@ -68,39 +85,44 @@ def _error_after(products: np.ndarray, mix: np.ndarray) -> float:
 
 def _best_mix(products: np.ndarray, least_error: float) -> np.ndarray:
     lengths = np.sqrt(np.diag(products)[1:])
-    scale = np.divide(1.0, lengths, out=np.zeros(_PUSHES), where=lengths > 0)
+    scale = np.divide(1.0, lengths, out=np.zeros_like(lengths), where=lengths > 0)
     scaled = products[1:, 1:] * scale[:, None] * scale
     mix = scale * np.linalg.lstsq(scaled, scale * products[0, 1:], rcond=1e-13)[0]
-    return mix if _error_after(products, mix) < _REQUIRED_PROGRESS * least_error else np.ones(_PUSHES)
+    return mix if _error_after(products, mix) < _REQUIRED_PROGRESS * least_error else _PLAIN_MIX
 
 
 def _advance(state: DataFrame, mixes: dict[int, np.ndarray]) -> DataFrame:
-    cases = " ".join(f"when {system} then array({', '.join(f'{share:.17e}D' for share in mix)})" for system, mix in mixes.items())
-    gained = " + ".join(f"mix[{step}] * e{step}" for step in range(_PUSHES))
-    settled = " + ".join(f"mix[{step}] * (e{step} - e{step + 1})" for step in range(_PUSHES))
-    mixed = state.withColumn("mix", F.expr(f"case system {cases} end"))
-    return mixed.selectExpr("system", "node", "salts", f"value + {gained} as value", f"e0 - ({settled}) as e0")
-
-
-def solve(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10, max_cycles: int = 1000) -> DataFrame:
+    """Move each system's solution by its mix, and remember that step in place of the oldest."""
+    shares = {system: ", ".join(f"{share:.17e}D" for share in mix) for system, mix in mixes.items()}
+    mix = " ".join(f"when {system} then array({listed})" for system, listed in shares.items())
+    step, effect = (" + ".join(f"mix[{n}] * {term}" for n, term in enumerate(terms)) for terms in zip(*_DIRECTIONS, strict=True))
+    changes = dict(zip(_MEMORY_COLUMNS, [step, effect, *_MEMORY_COLUMNS[:-2]], strict=True))
+    changes |= {"value": f"value + ({step})", "error0": f"error0 - ({effect})"}
+    advanced = state.withColumn("mix", F.expr(f"case system {mix} end"))
+    advanced = advanced.withColumns({name: F.expr(change) for name, change in changes.items()})
+    return advanced.drop("mix", *(f"error{push + 1}" for push in range(_PUSHES)))
+
+
+def solve(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10, max_cycles: int = 10_000) -> DataFrame:
     """The `value` of each (system, node) for which value[target] = constant + sum(weight * value[node]).
 
     `links` has (node, target, weight) and `constants` has (system, node, constant). A handful of
     numbered systems can share the links; a node without a constant is fixed at 0 in that system.
-    Iteration ends when what is left of each equation is `tolerance` times the constants' length.
+    Iteration ends when what is left of the equations is `tolerance` times the constants' length.
     """
-    routes, unknowns = _salted(materialize(links, "links"), constants)
-    state = unknowns.selectExpr("system", "node", "salts", "0D as value", "double(constant) as e0")
+    routes, unknowns = _prepare(links, constants)
+    zeros = dict.fromkeys(["value", *_MEMORY_COLUMNS], F.lit(0.0))
+    state = unknowns.withColumnRenamed("constant", "error0").withColumns(zeros)
     goals, least_errors = {}, {}
     for _ in range(max_cycles):
-        for step in range(_PUSHES):
-            state = _push(state, routes, step)
+        for push in range(_PUSHES):
+            state = _push(state, routes, push)
         state = materialize(state, "pushed-errors")
         mixes, converged = {}, True
         for system, products in _inner_products(state).items():
-            start = float(np.sqrt(products[0, 0]))
-            goal = goals.setdefault(system, tolerance * start)
-            least_errors[system] = min(least_errors.get(system, start), start)
+            error = float(np.sqrt(products[0, 0]))
+            goal = goals.setdefault(system, tolerance * error)
+            least_errors[system] = min(least_errors.get(system, error), error)
             mixes[system] = _best_mix(products, least_errors[system])
             converged &= _error_after(products, mixes[system]) <= goal
         if mixes:

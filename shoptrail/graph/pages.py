@@ -60,10 +60,17 @@ def _walk_to_first_order(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.count("*").alias("n"), F.count_if("orders").alias("orders"), F.count_if("enters").alias("entries"))
     )
     moves = materialize(moves, "page-moves")
-    totals = [F.sum("n").alias("move_count"), F.sum("orders").alias("order_count"), F.sum("entries").alias("entry_count")]
-    pages = Lookup(moves.groupBy("page_id").agg(*totals), ["page_id"])
-    links = pages.join(moves.where(F.isnotnull("next_page"))).selectExpr("next_page as node", "page_id as target", "n / move_count as weight")
-    return pages.table.withColumns({"node": F.col("page_id"), "constant": F.expr("order_count / move_count")}), links
+    totals = moves.groupBy("page_id").agg(
+        F.sum("n").alias("move_count"),
+        F.sum("orders").alias("order_count"),
+        F.sum("entries").alias("entry_count"),
+        F.expr("sum(if(next_page = page_id, 0, n))").alias("departures"),
+    )
+    pages = Lookup(totals, ["page_id"])
+    # A reload only puts the choice off, so chances are shared among the moves that leave the page.
+    leaving = pages.join(moves.where("next_page != page_id"))
+    links = leaving.selectExpr("next_page as node", "page_id as target", "n / departures as weight")
+    return pages.table.selectExpr("*", "page_id as node", "order_count / departures as constant"), links
 
 
 def _order_chances(links: DataFrame, unknowns: DataFrame) -> DataFrame:

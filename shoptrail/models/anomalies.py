@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_product_click, is_search
 from shoptrail.functions.times import action_second
+from shoptrail.operators.conversion import HOP
 from shoptrail.operators.ordering import in_session_order
 from shoptrail.operators.skew import Lookup
 from shoptrail.operators.visits import PAUSE_SECONDS
@@ -12,9 +13,9 @@ from shoptrail.sources.workspace import materialize
 
 # What is observed at each hop; NULL where it does not apply.
 _TRAITS = {
-    "pace": "log1p(gap)",
-    "rhythm": "abs(log1p(gap) - log1p(next_gap))",
-    "path": "surprise",
+    "speed": "-log1p(gap)",
+    "steadiness": "double(abs(log1p(gap) - log1p(next_gap)) < 0.2)",
+    "route rarity": "-log(takers)",
     "searching": "double(searches)",
     "repetition": "double(product = next_product)",
 }
@@ -37,20 +38,16 @@ def _hops(actions: DataFrame) -> DataFrame:
     )
 
 
-def _hop_surprise(hops: DataFrame) -> Lookup:
-    """How unexpected each hop is on its page. Sessions count once, so no robot makes its own route normal."""
-    takers = hops.groupBy("from_page", "to_page").agg(F.count_distinct("session_id").alias("takers"))
-    takers = materialize(takers, "hop-takers")
-    pages = Lookup(takers.groupBy("from_page").agg(F.sum("takers").alias("leavers")), ["from_page"])
-    surprise = pages.join(takers).selectExpr("from_page", "to_page", "log((leavers + 1) / takers) as surprise")
-    return Lookup(surprise, ["from_page", "to_page"])
+def _hop_takers(hops: DataFrame) -> Lookup:
+    """How many sessions take each hop. A session counts once, so no robot makes its own route normal."""
+    return Lookup(hops.groupBy(*HOP).agg(F.count_distinct("session_id").alias("takers")), HOP)
 
 
 def session_traits(actions: DataFrame) -> DataFrame:
     """Per session and `trait`: how often it was observed (`n`), and its `mean` and `variance`."""
     hops = materialize(_hops(actions), "hops")
     observed = ", ".join(f"'{name}', {value}" for name, value in _TRAITS.items())
-    values = _hop_surprise(hops).join(hops).selectExpr("session_id", f"stack({len(_TRAITS)}, {observed}) as (trait, x)")
+    values = _hop_takers(hops).join(hops).selectExpr("session_id", f"stack({len(_TRAITS)}, {observed}) as (trait, x)")
     return (
         values.where(F.isnotnull("x"))
         .groupBy("session_id", "trait")

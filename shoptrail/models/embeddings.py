@@ -8,8 +8,7 @@ et al. 2019). Unlike Word2Vec, whose whole model must fit in one process, it is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.graph.products import browsing_links
-from shoptrail.operators.products import product_clicks
+from shoptrail.graph.products import browsing_links, clicks_per_product
 from shoptrail.operators.skew import Lookup
 from shoptrail.sources.workspace import materialize
 
@@ -18,8 +17,7 @@ def product_embeddings(
     actions: DataFrame, dimensions: int = 32, min_clicks: int = 5, reach: int = 3, walk_length: int = 4
 ) -> DataFrame:
     """A unit-length `embedding` for each product with at least `min_clicks` clicks."""
-    clicks = product_clicks(actions).groupBy(F.col("product_id").alias("node")).agg(F.count("*").alias("click_count"))
-    clicks = materialize(clicks, "product-clicks")
+    clicks = clicks_per_product(actions)
     # A loop on every product keeps one without neighbours, and stops a pair from swapping vectors.
     links = browsing_links(actions, reach).unionByName(clicks.selectExpr("node", "node as target", "1L as weight"))
     axes = [f"x{axis}" for axis in range(dimensions)]

@@ -20,11 +20,12 @@ def _filled_segments(model: KMeansModel) -> int:
 
 def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansModel:
     """The tightest of several k-means runs. More are tried while all have left a segment empty."""
-    attainable = min(segments, points.count())
+    # With a seeding step per segment, even a handful of points yields enough different seeds.
+    k_means = KMeans(k=segments, initSteps=segments, weightCol="users", predictionCol="segment", maxIter=100, tol=0.01)
     runs = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", maxIter=100, tol=0.01).fit(points)
-        runs.append((attainable - _filled_segments(model), model.summary.trainingCost, seed, model))
+        model = k_means.setSeed(seed).fit(points)
+        runs.append((segments - _filled_segments(model), model.summary.trainingCost, seed, model))
         if len(runs) >= starts and min(runs)[0] == 0:
             break
     return min(runs)[-1]
@@ -38,11 +39,11 @@ def shopper_segments(actions: DataFrame, segments: int = 5, starts: int = 3) ->
     """
     users = signed_in(actions).groupBy("user_id").agg(F.count_distinct("session_id").alias("session_count"), *behavior_counts())
     users = materialize(users, "user-activity")
-    if users.isEmpty():
+    distinct = materialize(users.groupBy(*MEASURES).agg(F.count("*").alias("users")), "distinct-activity")
+    segments = min(segments, distinct.count())
+    if segments < 2:
         return users.withColumn("segment", F.lit(0))
     logarithms = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(users.withColumn("logs", logarithms))
-    distinct = users.groupBy(*MEASURES).agg(F.count("*").alias("users"))
-    points = materialize(scaler.transform(distinct.withColumn("logs", logarithms)).select("features", "users"), "points")
-    model = _best_clustering(points, segments, starts)
+    model = _best_clustering(scaler.transform(distinct.withColumn("logs", logarithms)), segments, starts)
     return model.transform(scaler.transform(users.withColumn("logs", logarithms))).select("user_id", *MEASURES, "segment")

@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,13 +79,16 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self._is_small = _size_in_bytes(self.table) < int(limit)
 
-    def renamed(self, **names: str) -> "Lookup":
-        """The same lookup under other column names, without measuring it again."""
+    def derived(self, table: DataFrame, keys: Sequence[str]) -> Self:
+        """A lookup on a table computed from this one's and no larger, which therefore needs no measuring."""
         other = copy.copy(self)
-        other.keys = [names.get(key, key) for key in self.keys]
-        other.table = self.table.withColumnsRenamed(names)
+        other.table, other.keys = table, list(keys)
         return other
 
+    def renamed(self, **names: str) -> Self:
+        """The same lookup under other column names."""
+        return self.derived(self.table.withColumnsRenamed(names), [names.get(key, key) for key in self.keys])
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with `rows` on the left. Salts come from all their columns, so they should be distinct."""
         if self._is_small:

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from shoptrail.graph import fixed_point
 from shoptrail.graph.accounts import linked_accounts
 from shoptrail.graph.pages import click_depth, order_probability, page_importance, removal_effect
 from shoptrail.graph.products import product_communities
@@ -54,7 +55,8 @@ def test_page_importance_is_the_stationary_distribution(spark, site):
         assert found[page] == pytest.approx([hops[n].sum(), hops[:, n].sum(), scores[n]], rel=1e-7)
 
 
-def test_order_probability_is_the_absorption_chance(spark_without_broadcasts, site):
+def test_order_probability_is_the_absorption_chance(spark_without_broadcasts, site, monkeypatch):
+    monkeypatch.setattr(fixed_point, "MIN_LINKS_PER_SALT", 100)
     expected, _ = order_chances(sessions_of(site).values())
     found = {page: rest for page, *rest in order_probability(actions_frame(spark_without_broadcasts, site)).collect()}
     assert found.keys() == expected.keys()

@@ -14,8 +14,8 @@ from shoptrail.sources.textlog import read_lines
 from tests.builders import action, actions_frame, assert_same_rows, log_line, rows_of
 
 
-def evaluated(spark, expression, texts):
-    return dict(rows_of(spark.createDataFrame([(text,) for text in texts], "text string").select("text", expression)))
+def evaluated(spark, expression, texts, field="text"):
+    return dict(rows_of(spark.createDataFrame([(text,) for text in texts], f"{field} string").select(field, expression)))
 
 
 def lines_frame(spark, *lines):
@@ -35,12 +35,12 @@ def test_list_entries_are_kept_as_written(spark):
         "null": None,
         None: None,
     }
-    assert evaluated(spark, list_entries("text"), expected) == expected
+    assert evaluated(spark, list_entries("order_category_ids"), expected, "order_category_ids") == expected
 
 
 def test_list_ids_are_the_plain_numbers(spark):
     expected = {"01, 2,3": [1, 3], "1,-1,,4x,5\n": [1], "9" * 19: [], "9" * 18: [10**18 - 1], "": [], "null": None}
-    assert evaluated(spark, list_ids("text"), expected) == expected
+    assert evaluated(spark, list_ids("pay_product_ids"), expected, "pay_product_ids") == expected
 
 
 def test_numbers_are_read_strictly(spark):
