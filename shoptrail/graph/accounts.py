@@ -42,6 +42,7 @@ def linked_accounts(actions: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    links = Lookup(anchors, ["session_id"]).join(logins).selectExpr("user_id as node", "anchor as target", "1L as weight")
+    anchored = Lookup(anchors, ["session_id"]).join(logins)
+    links = anchored.selectExpr("user_id as node", "anchor as target", "1L as weight")
     users = logins.selectExpr("user_id as node").distinct()
     return connected_components(users, links).withColumnRenamed("node", "user_id")

@@ -27,7 +27,7 @@ def shortest_distances(nodes: DataFrame, links: DataFrame, start: int) -> DataFr
     walks and so change no distance, but a chain of n nodes then takes about log n passes.
     """
     reached = F.when(F.col("node") == start, F.lit(0).cast("bigint"))
-    state = materialize(nodes.select("node", reached.alias("distance"), reached.isNotNull().alias("improved")), "distances")
+    state = materialize(nodes.withColumns({"distance": reached, "improved": reached.isNotNull()}), "distances")
     routes = links.withColumn("length", F.lit(1).cast("bigint"))
     shortcuts = None
     for level in count(1):
@@ -39,8 +39,10 @@ def shortest_distances(nodes: DataFrame, links: DataFrame, start: int) -> DataFr
                 shortcuts = routes.groupBy("target").agg(F.min("node").alias("node"), F.min("length").alias("length"))
             shortcuts = materialize(_doubled(shortcuts).where(F.col("length") < state.count()), "shortcuts")
             routes = materialize(routes.unionByName(shortcuts), "routes")
-        offers = Lookup(frontier, ["node"], stored=True).join(routes).selectExpr("target as node", "distance + length as offer")
-        best = state.unionByName(offers, allowMissingColumns=True).groupBy("node").agg(
+        onward = Lookup(frontier, ["node"], stored=True).join(routes)
+        offers = onward.selectExpr("target as node", "distance + length as offer")
+        by_node = state.unionByName(offers, allowMissingColumns=True).groupBy("node")
+        best = by_node.agg(
             F.expr("least(min(distance), min(offer)) as distance"),
             F.expr("coalesce(min(offer) < min(distance), count(offer) > 0) as improved"),
         )

@@ -51,8 +51,8 @@ def _prepare(links: DataFrame, constants: DataFrame) -> tuple[DataFrame, DataFra
 
 def _push(state: DataFrame, routes: DataFrame, push: int) -> DataFrame:
     """Add the next error column: the latest one after one more move along the links."""
-    carried = [F.expr(f"max(if(is_own, {name}, null)) as {name}") for name in state.columns if name not in ("system", "node")]
     keys = ["system", "node"]
+    carried = [F.expr(f"max(if(is_own, {name}, null)) as {name}") for name in state.columns if name not in keys]
     if "salt" in routes.columns:
         state, keys = state.selectExpr("*", "explode(sequence(0, salts - 1)) as salt"), [*keys, "salt"]
     return (
@@ -95,7 +95,8 @@ def _advance(state: DataFrame, mixes: dict[int, np.ndarray]) -> DataFrame:
     """Move each system's solution by its mix, and remember that step in place of the oldest."""
     shares = {system: ", ".join(f"{share:.17e}D" for share in mix) for system, mix in mixes.items()}
     mix = " ".join(f"when {system} then array({listed})" for system, listed in shares.items())
-    step, effect = (" + ".join(f"mix[{n}] * {term}" for n, term in enumerate(terms)) for terms in zip(*_DIRECTIONS, strict=True))
+    step = " + ".join(f"mix[{n}] * {direction}" for n, (direction, _) in enumerate(_DIRECTIONS))
+    effect = " + ".join(f"mix[{n}] * {change}" for n, (_, change) in enumerate(_DIRECTIONS))
     changes = dict(zip(_MEMORY_COLUMNS, [step, effect, *_MEMORY_COLUMNS[:-2]], strict=True))
     changes |= {"value": f"value + ({step})", "error0": f"error0 - ({effect})"}
     advanced = state.withColumn("mix", F.expr(f"case system {mix} end"))

@@ -29,11 +29,12 @@ def page_importance(actions: DataFrame, damping: float = 0.85) -> DataFrame:
     ends = graph.selectExpr("stack(2, node, hops, 0L, target, 0L, hops) as (node, outward, inward)")
     degrees = ends.groupBy("node").agg(F.sum("outward").alias("out_hops"), F.sum("inward").alias("in_hops"))
     pages = Lookup(degrees.where(F.isnotnull("node")), ["node"])
-    links = pages.join(graph.where("hops > 0")).select("node", "target", (damping * F.expr("hops / out_hops")).alias("weight"))
+    links = pages.join(graph.where("hops > 0")).withColumn("weight", damping * F.expr("hops / out_hops"))
     # What dead ends hand to all pages alike only rescales the solution, as normalising does.
     ranks = solve(links, pages.table.selectExpr("0 as system", "node", "1D as constant"))
     score = F.col("value") / ranks.agg(F.sum("value")).scalar()
-    return pages.table.join(ranks, "node").select(F.col("node").alias("page_id"), "out_hops", "in_hops", score.alias("score"))
+    scored = pages.table.join(ranks, "node").select("node", "out_hops", "in_hops", score.alias("score"))
+    return scored.withColumnRenamed("node", "page_id")
 
 
 def click_depth(actions: DataFrame, start_page: int = MAIN_PATH[0]) -> DataFrame:
@@ -44,7 +45,8 @@ def click_depth(actions: DataFrame, start_page: int = MAIN_PATH[0]) -> DataFrame
     arrivals = depths.join(links).where(F.isnotnull("distance"))
     nearest = arrivals.groupBy(F.col("target").alias("page_id")).agg(F.min(F.struct("distance", "node")).alias("via"))
     pages = depths.table.selectExpr("node as page_id", "int(distance) as depth")
-    return pages.join(nearest, "page_id", "left").selectExpr("page_id", "depth", "if(depth > 0, via.node, null) as via_page")
+    via_page = F.when(F.col("depth") > 0, F.col("via.node")).alias("via_page")
+    return pages.join(nearest, "page_id", "left").select("page_id", "depth", via_page)
 
 
 def _walk_to_first_order(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +101,8 @@ def removal_effect(actions: DataFrame, removed: Sequence[int] = MAIN_PATH) -> Da
     orders_without = "if(totals[system].pages = site.pages, site.orders, totals[system].orders)"
     return (
         totals.selectExpr("map_from_entries(collect_list(struct(system, total))) as totals")
-        .select("totals", F.expr(f"totals[{_WHOLE_SITE}] as site"), F.posexplode(removed_pages).alias("system", "page_id"))
+        .select("totals", F.posexplode(removed_pages).alias("system", "page_id"))
+        .withColumn("site", F.col("totals")[_WHOLE_SITE])
         .selectExpr(
             "page_id",
             "coalesce(site.orders / site.sessions, 0D) as base_probability",

@@ -51,8 +51,8 @@ class HopCounts:
 
     def update(self, actions: DataFrame, commit: Commit) -> DataFrame:
         """Add the actions within a commit. Returns the new counts, with a NULL `to_page` for session ends."""
-        arrived = commit.write("steps", _steps(actions), ["day"])
-        session_days = commit.write("day_ends", _day_ends(arrived))
+        arrived = commit.append("steps", _steps(actions), ["day"])
+        session_days = commit.append("day_ends", _day_ends(arrived))
         versions = arrived.select(*_STEP, F.lit(1).alias("sign"))
         if self.store.commits():
             before_and_after = self._neighbourhood(arrived, session_days).withColumn("sign", F.explode(F.lit([-1, 1])))
@@ -61,17 +61,19 @@ class HopCounts:
         if self.from_pages is not None:
             moves = moves.where(F.col("from_page").isin(list(self.from_pages)))
         changes = moves.select(*HOP, F.col("sign").cast("bigint").alias("hop_count"))
-        combined = self.store.snapshot("moves", changes.schema).unionByName(changes)
-        return commit.write("moves", combined.groupBy(*HOP).agg(F.sum("hop_count").alias("hop_count")).where("hop_count > 0"))
+        combined = self.store.read("moves", changes.schema).unionByName(changes)
+        counts = combined.groupBy(*HOP).agg(F.sum("hop_count").alias("hop_count"))
+        return commit.replace("moves", counts.where("hop_count > 0"))
 
     def _neighbourhood(self, arrived: DataFrame, session_days: DataFrame) -> DataFrame:
         """Stored steps that include both neighbours of every arrived one."""
-        on_same_dates = same_partitions(self.store.appended("steps", arrived.schema), arrived, "day")
-        same_day = Lookup(session_days.select(*_SESSION_DAY), _SESSION_DAY, stored=True).join(on_same_dates, "left_semi")
-        sessions = Lookup(session_days.select("session_id"), ["session_id"], stored=True)
-        other_days = sessions.join(self.store.appended("day_ends", session_days.schema), "left_semi")
+        on_same_dates = same_partitions(self.store.read("steps", arrived.schema), arrived, "day")
+        touched = Lookup(session_days.select(*_SESSION_DAY), _SESSION_DAY, stored=True)
+        same_day = touched.join(on_same_dates, "left_semi")
+        sessions = touched.derived(session_days.select("session_id"), ["session_id"])
+        other_days = sessions.join(self.store.read("day_ends", session_days.schema), "left_semi")
         return same_day.select(*_STEP).unionByName(other_days.select("session_id", F.inline("ends"))).distinct()
 
     def counts(self) -> DataFrame:
         """`hop_count` for every pair of pages that occurs as a hop."""
-        return self.store.snapshot("moves").where(F.isnotnull("to_page"))
+        return self.store.read("moves").where(F.isnotnull("to_page"))

@@ -6,10 +6,10 @@ A loaded log is written in one pass and without a shuffle: actions go to
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.behaviors import with_marker
-from shoptrail.functions.times import day_folder
+from shoptrail.functions.times import UNDATED, day_folder
 from shoptrail.operators.parsing import (
     accepted_actions,
     apply_error_policy,
@@ -29,6 +29,7 @@ from shoptrail.sources.workspace import materialize
 DAY = "action_day"
 LOG_PARTITIONS = ("outcome", DAY)
 _FILE_RECORD = "log_file string, run_no int, loaded_count bigint, rejected_count bigint"
+_MERGED_ACTIONS = StructType([*ACTIONS, StructField("log_file", StringType()), StructField(DAY, StringType())])
 
 
 def with_day(actions: DataFrame) -> DataFrame:
@@ -38,10 +39,13 @@ def with_day(actions: DataFrame) -> DataFrame:
 
 def sort_out(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """The rows of a loaded log, with `LOG_PARTITIONS`. Only rejected lines keep their text."""
-    outcome = F.when(is_rejected(), "rejected").otherwise("loaded")
-    parsed = with_day(apply_error_policy(parse_lines(lines), on_error))
-    return parsed.withColumns(
-        {"outcome": outcome, "line": F.when(is_rejected(), F.col("line")), DAY: F.when(is_rejected(), "any").otherwise(F.col(DAY))}
+    rejected = is_rejected()
+    return with_day(apply_error_policy(parse_lines(lines), on_error)).withColumns(
+        {
+            "outcome": F.when(rejected, "rejected").otherwise("loaded"),
+            DAY: F.when(rejected, UNDATED).otherwise(F.col(DAY)),
+            "line": F.when(rejected, F.col("line")),
+        }
     )
 
 
@@ -55,13 +59,6 @@ def quarantined_lines(loaded_log: DataFrame) -> DataFrame:
     return rejections(loaded_log.where("outcome = 'rejected'"))
 
 
-def outcome_counts(loaded_log: DataFrame) -> DataFrame:
-    """How many lines of each file a loaded log holds as actions and in quarantine."""
-    return loaded_log.groupBy("log_file").agg(
-        F.expr("count_if(outcome = 'loaded') as loaded_count"), F.expr("count_if(outcome = 'rejected') as rejected_count")
-    )
-
-
 def load_log(spark: SparkSession, log: str, output: str, on_error: str = "quarantine") -> DataFrame:
     """Load a text log into a new folder, and return the stored actions."""
     return loaded_actions(write_table(sort_out(read_lines(spark, log), on_error), output, LOG_PARTITIONS))
@@ -76,7 +73,8 @@ def load_flawless_files(spark: SparkSession, log: str, output: str) -> DataFrame
     verdicts = write_table(file_verdicts(parse_lines(lines)), f"{output}/files")
     flawless = Lookup(verdicts.where("accepted").select("log_file"), ["log_file"], stored=True)
     actions = with_day(accepted_actions(parse_lines(flawless.join(lines, "left_semi"))))
-    loaded = write_table(actions, f"{output}/actions", [DAY]).groupBy("log_file").agg(F.count("*").alias("loaded_count"))
+    stored = write_table(actions, f"{output}/actions", [DAY])
+    loaded = stored.groupBy("log_file").agg(F.count("*").alias("loaded_count"))
     return verdicts.join(loaded, "log_file", "left").fillna({"loaded_count": 0})
 
 
@@ -93,24 +91,32 @@ class LogLoader:
 
     def load_new_files(self, landing: str, run_no: int, files_per_commit: int = 10_000) -> None:
         """Load every file that is not on record. Files that are on record are not opened."""
-        landed = materialize(log_file_names(self.spark, landing), "landed-files")
+        landed = log_file_names(self.spark, landing)
         while True:
             waiting = landed.join(self.files(), "log_file", "left_anti").orderBy("log_file")
             names = [row.log_file for row in waiting.take(files_per_commit)]
             if names:
-                with self.store.commit(f"run{run_no}") as commit:
-                    loaded = commit.write("log", sort_out(read_lines(self.spark, landing, names)), LOG_PARTITIONS)
-                    commit.write("files", outcome_counts(loaded).withColumn("run_no", F.lit(run_no)))
+                self._load(read_lines(self.spark, landing, only=names), run_no)
             if len(names) < files_per_commit:
                 return
 
+    def _load(self, lines: DataFrame, run_no: int) -> None:
+        with self.store.commit(f"run {run_no}") as commit:
+            stored = commit.append("log", sort_out(lines), LOG_PARTITIONS)
+            records = stored.groupBy("log_file").agg(
+                F.lit(run_no).alias("run_no"),
+                F.count_if(~is_rejected()).alias("loaded_count"),
+                F.count_if(is_rejected()).alias("rejected_count"),
+            )
+            commit.append("files", records)
+
     def files(self) -> DataFrame:
         """The record of loaded files."""
-        return self.store.appended("files", StructType.fromDDL(_FILE_RECORD))
+        return self.store.read("files", StructType.fromDDL(_FILE_RECORD))
 
     def log(self) -> DataFrame:
         """Everything loaded so far; see `loaded_actions` and `quarantined_lines`."""
-        return self.store.appended("log")
+        return self.store.read("log")
 
 
 class ActionTable:
@@ -121,35 +127,44 @@ class ActionTable:
 
     def create(self, actions: DataFrame) -> None:
         """Start the table from existing actions, which are kept as they are, repeats included."""
+        if self.store.commits():
+            raise FileExistsError(f"{self.store.root} already holds a table")
         with self.store.commit("create") as commit:
-            rows = with_day(actions).withColumn("log_file", F.lit(None).cast("string"))
-            commit.write("actions", rows, [DAY])
+            commit.append("actions", with_day(actions), [DAY])
 
     def merge(self, lines: DataFrame) -> None:
         """Insert each action of the lines that the table lacks, once, and quarantine new bad lines."""
-        parsed = materialize(sort_out(lines), "parsed-log")
-        offered, rejected = with_day(loaded_actions(parsed)), quarantined_lines(parsed)
-        stored = self.actions()
+        with self.store.commit("merge") as commit:
+            parsed = materialize(sort_out(lines), "parsed-log")
+            missing = materialize(self._missing(with_day(loaded_actions(parsed))), "missing-actions")
+            if not missing.isEmpty():
+                commit.append("actions", with_day(self._numbered(missing)), [DAY])
+            rejected = quarantined_lines(parsed)
+            known = self.store.read("rejected", rejected.schema).select("log_file", "line").distinct()
+            commit.append("rejected", Lookup(known, known.columns).join(rejected, "left_anti"))
+
+    def _missing(self, offered: DataFrame) -> DataFrame:
+        """The distinct offered actions that the table lacks, each with the `first` line that held it."""
         # Equal actions have equal dates, so only the days that the lines touch are read.
-        held = same_partitions(stored, offered, DAY).select(*(with_marker(name).alias(name) for name in FIELDS))
-        # Grouping, unlike an anti join, combines the copies of an action before the shuffle.
-        missing = (
+        held = same_partitions(self.actions(), offered, DAY).select(*(with_marker(name).alias(name) for name in FIELDS))
+        # Grouping, unlike an anti join, combines the copies of an action before the shuffle. A held
+        # action has no line, and NULL sorts first.
+        return (
             offered.unionByName(held, allowMissingColumns=True)
             .groupBy(*FIELDS)
             .agg(F.min(F.struct("seq", "log_file")).alias("first"))
             .where(F.isnotnull("first.seq"))
         )
-        last_seq = stored.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-        numbered = rank_all(missing, [], [F.col("first")]).select((last_seq + F.col("place")).alias("seq"), *FIELDS, "first.log_file")
-        known = self.store.appended("rejected", rejected.schema)
-        with self.store.commit("merge") as commit:
-            commit.write("actions", with_day(numbered), [DAY])
-            commit.write("rejected", rejected.join(known.select("log_file", "line").distinct(), ["log_file", "line"], "left_anti"))
+
+    def _numbered(self, missing: DataFrame) -> DataFrame:
+        last_seq = self.actions().agg(F.zeroifnull(F.max("seq"))).scalar()
+        ranked = rank_all(missing, [], [F.col("first")], stored=True)
+        return ranked.select((last_seq + F.col("place")).alias("seq"), *FIELDS, "first.log_file")
 
     def actions(self) -> DataFrame:
         """The table. Inserted actions continue its `seq`, and name the `log_file` they came from."""
-        return self.store.appended("actions", StructType([*ACTIONS, *StructType.fromDDL(f"log_file string, {DAY} string")]))
+        return self.store.read("actions", _MERGED_ACTIONS)
 
     def rejected(self) -> DataFrame:
         """The bad lines of all merges."""
-        return self.store.appended("rejected")
+        return self.store.read("rejected")

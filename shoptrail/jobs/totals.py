@@ -20,20 +20,20 @@ class CategoryTotals:
 
     def add_days(self, actions: DataFrame) -> None:
         """Count and merge in the actions' dates, which must be complete. Known dates are skipped."""
-        merged_dates = self.store.appended("dates", actions.select("action_date").schema)
+        merged_dates = self.store.read("dates", actions.select("action_date").schema)
         unmerged = Lookup(merged_dates, ["action_date"], stored=True).join(actions, "left_anti")
         if unmerged.isEmpty():
             return
         with self.store.commit("days") as commit:
-            daily = commit.write("daily", category_counts(unmerged, ["action_date"]))
+            daily = commit.append("daily", category_counts(unmerged, ["action_date"]))
             combined = self.totals().unionByName(daily.drop("action_date").withColumn("date_count", F.lit(1)))
             sums = [*summed_counts(), F.sum("date_count").alias("date_count")]
-            commit.write("totals", combined.groupBy("category_id").agg(*sums))
-            commit.write("dates", unmerged.select("action_date").distinct())
+            commit.replace("totals", combined.groupBy("category_id").agg(*sums))
+            commit.append("dates", unmerged.select("action_date").distinct())
 
     def totals(self) -> DataFrame:
         """The three counts of every category, and the number of dates on which it counted."""
-        return self.store.snapshot("totals", StructType.fromDDL(_TOTALS))
+        return self.store.read("totals", StructType.fromDDL(_TOTALS))
 
 
 class UserProfiles:
@@ -48,9 +48,9 @@ class UserProfiles:
             return
         arrived = user_profiles(actions)
         with self.store.commit(name) as commit:
-            commit.write("profiles", merge_profiles(self.store.snapshot("profiles", arrived.schema), arrived))
+            commit.replace("profiles", merge_profiles(self.store.read("profiles", arrived.schema), arrived))
 
     def profiles(self) -> DataFrame:
         """Each user's first and last time, latest known city and counts of behaviours."""
         last_city = F.col("last_seen.city_id").alias("last_city_id")
-        return self.store.snapshot("profiles").select("user_id", "first_time", "last_time", last_city, *ACTIVITY_COUNTS)
+        return self.store.read("profiles").select("user_id", "first_time", "last_time", last_city, *ACTIVITY_COUNTS)

@@ -69,13 +69,14 @@ def unusual_sessions(actions: DataFrame, threshold: float = 6.0) -> DataFrame:
     between = F.greatest(F.var_pop("mean") - within * F.avg(1 / F.col("n")), 0.1 * F.var_pop("mean"))
     normal = traits.groupBy("trait").agg(F.avg("mean").alias("usual"), within.alias("within"), between.alias("across"))
     deviation = F.expr("coalesce(try_divide(mean - usual, sqrt(across + within / n)), 0D)")
+    reason = F.expr("concat(trait, if(deviation < 0, ' low', ' high'))")
     scores = (
         traits.join(F.broadcast(normal), "trait")
         .withColumn("deviation", deviation)
         .groupBy("session_id")
         .agg(
             F.expr("sqrt(sum(deviation * deviation)) as score"),
-            F.expr("max_by(concat(trait, if(deviation < 0, ' low', ' high')), struct(abs(deviation), trait)) as main_reason"),
+            F.max_by(reason, F.struct(F.abs("deviation"), "trait")).alias("main_reason"),
         )
     )
     sessions = actions.groupBy("session_id").agg(F.count("*").alias("action_count"))

@@ -27,7 +27,8 @@ def forecast_clicks(actions: DataFrame, cutoff: str, days: int = 7, half_life_da
     typical_clicks = []
     for ahead in range(days):
         on_weekday = F.when(F.weekday("day") == F.weekday(F.date_add(first_day, ahead)), F.col("clicks"))
-        typical_clicks.append(F.coalesce(*(F.percentile(clicks, 0.5, F.col("weight")) for clicks in (on_weekday, "clicks"))))
+        medians = [F.percentile(clicks, 0.5, F.col("weight")) for clicks in (on_weekday, F.col("clicks"))]
+        typical_clicks.append(F.coalesce(*medians))
     shop_forecast = traffic.table.agg(F.array(*typical_clicks)).scalar()
     total_weight = traffic.table.agg(F.sum("weight")).scalar()
 

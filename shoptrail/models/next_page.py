@@ -15,7 +15,8 @@ from shoptrail.sources.workspace import materialize
 def _hops_with_history(actions: DataFrame) -> DataFrame:
     """Every hop with the page that came before it; `trail` is empty at the start of a session."""
     ordered = in_session_order(actions, "action_date", F.col("page_id").alias("from_page"))
-    steps = ordered.with_next(actual_page="from_page").with_earlier_max("previous", F.struct(*SESSION_ORDER, "from_page"))
+    step = F.struct(*SESSION_ORDER, "from_page")
+    steps = ordered.with_next(actual_page="from_page").with_earlier_max("previous", step)
     return steps.rows.where(F.isnotnull("actual_page")).selectExpr(
         "seq", "action_date", "coalesce(string(previous.from_page), '') as trail", "from_page", "actual_page"
     )

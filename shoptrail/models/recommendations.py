@@ -51,7 +51,8 @@ def recommend_products(actions: DataFrame, cutoff: str, n: int = 10, prior_visit
     The taste of all users counts as much as `prior_visits` of the user's own visits to categories.
     """
     clicks = product_clicks(signed_in(actions)).where(is_training(cutoff))
-    clicks = clicks.select("seq", "user_id", "session_id", "product_id", with_marker("click_category_id").alias("logged_category"))
+    logged_category = with_marker("click_category_id").alias("logged_category")
+    clicks = clicks.select("seq", "user_id", "session_id", "product_id", logged_category)
     clicks = _catalogue(clicks).join(clicks).select("user_id", "session_id", "product_id", "category")
     clicks = materialize(clicks.distinct(), "training-clicks")
     seen = materialize(clicks.drop("session_id").distinct(), "seen-products")

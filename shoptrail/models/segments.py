@@ -37,13 +37,14 @@ def shopper_segments(actions: DataFrame, segments: int = 5, starts: int = 3) ->
     Counts are taken as standardised logarithms, so that a crawler does not stretch the whole space.
     Users with equal counts are fitted as one weighted point, which keeps the iterations small.
     """
-    users = signed_in(actions).groupBy("user_id").agg(F.count_distinct("session_id").alias("session_count"), *behavior_counts())
-    users = materialize(users, "user-activity")
+    activity = [F.count_distinct("session_id").alias("session_count"), *behavior_counts()]
+    users = materialize(signed_in(actions).groupBy("user_id").agg(*activity), "user-activity")
     distinct = materialize(users.groupBy(*MEASURES).agg(F.count("*").alias("users")), "distinct-activity")
     segments = min(segments, distinct.count())
     if segments < 2:
         return users.withColumn("segment", F.lit(0))
     logarithms = array_to_vector(F.array(*map(F.log1p, MEASURES)))
-    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(users.withColumn("logs", logarithms))
-    model = _best_clustering(scaler.transform(distinct.withColumn("logs", logarithms)), segments, starts)
-    return model.transform(scaler.transform(users.withColumn("logs", logarithms))).select("user_id", *MEASURES, "segment")
+    users, distinct = users.withColumn("logs", logarithms), distinct.withColumn("logs", logarithms)
+    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(users)
+    model = _best_clustering(scaler.transform(distinct), segments, starts)
+    return model.transform(scaler.transform(users)).select("user_id", *MEASURES, "segment")

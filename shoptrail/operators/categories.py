@@ -14,7 +14,11 @@ from shoptrail.functions.behaviors import is_click
 from shoptrail.functions.times import action_day
 from shoptrail.operators.areas import with_area
 from shoptrail.operators.behaviors import behavior_categories, category_events
+from shoptrail.operators.quality import first_deliveries
 from shoptrail.operators.ranking import hottest_first, rank_all, top_per_group, top_rows
+from shoptrail.operators.sessions import fast_sessions
+from shoptrail.operators.skew import Lookup
+from shoptrail.operators.users import signed_in
 from shoptrail.schema import BEHAVIOR_FIELDS, COUNT_COLUMNS
 from shoptrail.sources.workspace import materialize
 
@@ -41,7 +45,7 @@ def single_behavior_counts(actions: DataFrame, behavior: str) -> DataFrame:
 
 
 def join_counts(clicks: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Put three single-behaviour tables side by side. Fresh aggregates need no further shuffle."""
+    """Put three single-behaviour tables side by side, with 0 where one lacks a category."""
     joined = clicks.join(orders, "category_id", "full").join(payments, "category_id", "full")
     return joined.fillna(0, list(COUNT_COLUMNS))
 
@@ -64,6 +68,28 @@ def rank_categories(counts: DataFrame, categories: DataFrame) -> DataFrame:
     return ranked.select("place", "category_id", "category_name", *COUNT_COLUMNS)
 
 
+def category_user_counts(actions: DataFrame) -> DataFrame:
+    """A counts table in which a signed-in user counts once per category and behaviour."""
+    events = category_events(signed_in(actions)).select("category_id", "behavior", "user_id")
+    return events.distinct().groupBy("category_id").agg(*event_counts())
+
+
+def clean_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
+    """The `n` hottest categories without repeated deliveries and crawlers, and the clicks that this removed."""
+    category_fields = [category_field for category_field, _ in BEHAVIOR_FIELDS.values()]
+    delivered = first_deliveries(actions).select("seq", "session_id", "action_time", *category_fields, "copy_count")
+    delivered = materialize(delivered, "first-deliveries")
+    flagged = Lookup(fast_sessions(delivered), ["session_id"]).join(delivered, "left")
+    by_person = F.isnull("peak_count")
+    events = category_events(flagged).select(
+        "category_id",
+        F.when(by_person, F.col("behavior")).alias("behavior"),
+        F.when(F.col("behavior") == "click", F.col("copy_count") - by_person.cast("int")).alias("removed"),
+    )
+    counts = events.groupBy("category_id").agg(*event_counts(), F.zeroifnull(F.sum("removed")).alias("removed_clicks"))
+    return top_categories(counts.where(F.greatest(*COUNT_COLUMNS) > 0), n)
+
+
 def daily_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     """Each day's `n` hottest categories, with their places in the whole ranking of the day before."""
     counts = category_counts(actions.where(action_day().isNotNull()), ["action_date"])

@@ -91,6 +91,37 @@ def session_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH) -> D
     return with_rate(tallies, "session_count")
 
 
+def conversion_intervals(actions: DataFrame, path: Sequence[int] = MAIN_PATH, z: float = 1.96) -> DataFrame:
+    """Path conversion with a confidence interval of `z` standard errors; NULL if one session saw the page.
+
+    The views of one session are not independent, so the error is that of a ratio estimated from
+    whole sessions. A step that a single crawler dominates therefore gets a wide interval.
+    """
+    per_session = path_tallies(session_moves(actions), path, ["session_id"])
+    sums = per_session.groupBy(*HOP).agg(
+        F.sum("hop_count").alias("hop_count"),
+        F.sum("page_views").alias("page_views"),
+        F.count("*").alias("viewing_sessions"),
+        F.var_samp("hop_count").alias("hop_variance"),
+        F.var_samp("page_views").alias("view_variance"),
+        F.covar_samp("hop_count", "page_views").alias("covariance"),
+    )
+    rate, error = F.col("conversion_rate"), F.col("standard_error")
+    unexplained = F.col("hop_variance") - 2 * rate * F.col("covariance") + rate * rate * F.col("view_variance")
+    return (
+        with_rate(sums)
+        .withColumn("standard_error", F.sqrt(F.abs(unexplained) * F.col("viewing_sessions")) / F.col("page_views"))
+        .withColumn("rate_low", F.when(error.isNotNull(), F.greatest(rate - z * error, F.lit(0.0))))
+        .withColumn("rate_high", F.when(error.isNotNull(), F.least(rate + z * error, F.lit(1.0))))
+        .drop("hop_variance", "view_variance", "covariance")
+    )
+
+
+def conversion_ignoring_reloads(actions: DataFrame, path: Sequence[int] = MAIN_PATH) -> DataFrame:
+    """Path conversion in which consecutive actions on one page are a single view of it."""
+    return with_rate(path_tallies(session_moves(actions).where("not from_page <=> to_page"), path))
+
+
 def clean_path_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH) -> DataFrame:
     """Path conversion without repeated deliveries and without sessions too fast to be people."""
     steps = first_deliveries(actions).select("session_id", "action_time", "seq", "page_id")

@@ -30,10 +30,10 @@ def session_place() -> Column:
     return F.struct(*SESSION_ORDER)
 
 
-def _with_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give each row of a large group the group's sorted cut points, `sample_limit` in all at most."""
+def _with_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """Give each row of a large group the group's sorted cut points, of which there are at most `limit` in all."""
     drawn = (
-        probe_sample(rows.select(*keys, *order))
+        probe_sample(rows.select(*keys, *order), limit)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("drawn"))
         .where(F.size("drawn") >= HOT_KEY_SAMPLES)
@@ -46,15 +46,17 @@ def _with_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def _segmented(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    located = _with_cuts(rows, keys, order).withColumns({"_place": F.struct(*order), "_passed": F.lit(0)})
+    limit = sample_limit(rows.sparkSession)
+    located = _with_cuts(rows, keys, order, limit).withColumns({"_place": F.struct(*order), "_passed": F.lit(0)})
     # A binary search, unrolled because a higher-order function would leave generated code and
     # copy the array of cuts into every row.
-    for bit in reversed(range(sample_limit(rows.sparkSession).bit_length())):
+    for bit in reversed(range(limit.bit_length())):
         step = f"_passed + if(get(_cuts, _passed + {2**bit - 1}) <= _place, {2**bit}, 0)"
         located = located.withColumn("_passed", F.expr(step))
     return located.select(
         *rows.columns,
-        F.expr("if(_cuts is null, 0, _passed + 1)").alias(SEGMENT),
+        # A generator stops the optimizer from inlining the search, which doubles in size at each step.
+        F.expr("explode(array(if(_cuts is null, 0, _passed + 1)))").alias(SEGMENT),
         F.expr("get(_cuts, _passed - 1) <=> _place").alias(_AT_CUT),
         F.col("_cuts").isNotNull().alias("_is_cut_up"),
     )

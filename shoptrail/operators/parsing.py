@@ -92,7 +92,8 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
 
 def format_lines(actions: DataFrame) -> DataFrame:
     """Add each action's log `line`, or else the `problem` that keeps the format from carrying it."""
-    has_separator = F.concat_ws("", *TEXT_FIELDS).rlike(rf"[{FIELD_SEPARATOR}\r\n]")
+    text = F.concat_ws("", *TEXT_FIELDS)
+    has_separator = text.contains(FIELD_SEPARATOR) | text.contains("\r") | text.contains("\n")
     problem = F.when(F.isnull("user_id") | F.isnull("city_id"), "missing_id").when(has_separator, "separator")
     line = F.concat_ws(FIELD_SEPARATOR, *(with_marker(name).cast("string") for name in FIELDS))
     return actions.withColumn("problem", problem).withColumn("line", F.when(F.isnull("problem"), line))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.behaviors import is_click, is_order
 from shoptrail.functions.text import list_ids
 from shoptrail.operators.ordering import in_order, session_place
-from shoptrail.operators.skew import Lookup, shuffle_partitions
+from shoptrail.operators.skew import Lookup, task_count
 from shoptrail.sources.workspace import materialize
 
 # The most items that PrefixSpan may hand to one task to finish a prefix; it spreads larger ones.
@@ -34,7 +34,7 @@ def _mine(sequences: DataFrame, needed: int, max_length: int) -> DataFrame:
     miner = PrefixSpan(
         minSupport=(needed - 0.5) / available, maxPatternLength=max_length, maxLocalProjDBSize=_MAX_LOCAL_ITEMS
     )
-    spread = sequences.repartition(shuffle_partitions(sequences.sparkSession))
+    spread = sequences.repartition(task_count(sequences.sparkSession, available))
     return miner.findFrequentSequentialPatterns(spread).selectExpr("flatten(sequence) as items", "freq")
 
 
@@ -63,7 +63,8 @@ def _click_outlines(clicks: DataFrame) -> DataFrame:
     """
     debuts = clicks.groupBy("session_id", "category_id").agg(F.min("place").alias("place"))
     debuts = materialize(debuts, "category-debuts").withColumn("is_click", F.lit(False))
-    ordered = in_order(debuts.unionByName(clicks.withColumn("is_click", F.lit(True))), ["session_id"], ["place", "is_click"])
+    marked = debuts.unionByName(clicks.withColumn("is_click", F.lit(True)))
+    ordered = in_order(marked, ["session_id"], ["place", "is_click"])
     phased = ordered.with_earlier_max("phase", F.when(~F.col("is_click"), F.col("place"))).rows
     kept = (
         phased.where("is_click")

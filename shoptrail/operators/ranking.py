@@ -38,7 +38,10 @@ def top_per_group(
     return ranked.where(F.col(place) <= n)
 
 
-def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], place: str = "place") -> DataFrame:
-    """Every row with its bigint place in its group, by ascending sort keys that leave no ties."""
-    keyed = materialize(rows, "ranking").withColumn("_rank_key", F.struct(*order))
-    return in_order(keyed, keys, ["_rank_key"]).with_position(place).rows.drop("_rank_key")
+def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], stored: bool = False) -> DataFrame:
+    """Every row with its bigint `place` in its group, by ascending sort keys that leave no ties.
+
+    Pass `stored` for rows that are read straight from storage and need no working copy.
+    """
+    keyed = (rows if stored else materialize(rows, "ranking")).withColumn("_rank_key", F.struct(*order))
+    return in_order(keyed, keys, ["_rank_key"]).with_position("place").rows.drop("_rank_key")

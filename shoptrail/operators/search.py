@@ -20,9 +20,10 @@ def search_click_through(actions: DataFrame) -> DataFrame:
     """Per normalised keyword: its searches and sessions, how often a click follows, and mostly on what."""
     searches = search_outcomes(actions).withColumn("keyword", normal_keyword(F.col("search_keyword")))
     # Both breakdowns come from one pass, and each leaves the other's column NULL.
+    groupings = [["keyword", "session_id"], ["keyword", "next_category"]]
     breakdowns = (
         searches.where(F.col("keyword") != "")
-        .groupingSets([["keyword", "session_id"], ["keyword", "next_category"]], "keyword", "session_id", "next_category")
+        .groupingSets(groupings, "keyword", "session_id", "next_category")
         .agg(F.count("*").alias("n"))
     )
     search_count = F.sum(F.when(F.isnotnull("session_id"), F.col("n")))

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.products import product_clicks
 from shoptrail.operators.ranking import rank_all
-from shoptrail.operators.skew import Lookup
+from shoptrail.operators.skew import Lookup, shuffle_partitions
 from shoptrail.sources.workspace import materialize
 
 # A session with more products than this proposes no pairs unless a pair could not do without it.
 NARROW_SESSION = 32
+_PRODUCTS_PER_SALT = 1000
 # Keeps rounding from tightening the filters; the final test is exact.
 _SLACK = 1 - 1e-9
 _PAIR = ("small", "large", "small_audience", "large_audience")
 
 
-def _side(entries: DataFrame, side: str, detail: str) -> DataFrame:
-    return entries.selectExpr(
-        "session_id", f"product_id as {side}", f"audience as {side}_audience", f"{detail} as {side}_{detail}"
-    )
+def _side(entries: DataFrame, side: str, detail: str, salt: str = "0") -> DataFrame:
+    named = [f"product_id as {side}", f"audience as {side}_audience", f"{detail} as {side}_{detail}"]
+    return entries.selectExpr("session_id", f"{salt} as salt", *named)
 
 
 def _sessions_needed(threshold: float) -> Column:
@@ -27,7 +27,7 @@ def _sessions_needed(threshold: float) -> Column:
 
 def _comparable(small: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
     """Products that share a session and whose audiences are close enough in size to be similar."""
-    return small.join(large, "session_id").where(
+    return small.join(large, ["session_id", "salt"]).where(
         F.expr("small_audience < large_audience or small_audience = large_audience and small < large")
         & (F.col("small_audience") >= F.col("large_audience") * (threshold * _SLACK))
     )
@@ -47,9 +47,12 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     # Two products that share k wide sessions share one that is the k-th widest or later for both.
     wide = rank_all(entries.where(is_wide), ["product_id"], [-F.col("width"), F.col("session_id")])
     place, audience = F.col("place"), F.col("audience")
+    as_small = wide.where(place >= audience * (2 * threshold / (1 + threshold) * _SLACK))
+    as_large = wide.where(place >= audience * (threshold * _SLACK))
+    salts = f"least(width div {_PRODUCTS_PER_SALT} + 1, {shuffle_partitions(entries.sparkSession)})"
     through_wide = _comparable(
-        _side(wide.where(place >= audience * (2 * threshold / (1 + threshold) * _SLACK)), "small", "place"),
-        _side(wide.where(place >= audience * (threshold * _SLACK)), "large", "place"),
+        _side(as_small, "small", "place", salt=f"pmod(hash(product_id), {salts})"),
+        _side(as_large, "large", "place", salt=f"explode(sequence(0, {salts} - 1))"),
         threshold,
     ).where(F.least("small_place", "large_place") >= _sessions_needed(threshold))
     proposed = through_narrow.unionByName(through_wide.select(*_PAIR, F.lit(0).alias("shared")))

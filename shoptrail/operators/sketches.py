@@ -14,6 +14,7 @@ from shoptrail.operators.ranking import rank_all
 from shoptrail.operators.skew import shuffle_partitions
 from shoptrail.operators.users import signed_in
 from shoptrail.schema import MAIN_PATH
+from shoptrail.sources.workspace import materialize
 
 # HyperLogLog with 2^14 registers: at most 16 KB, with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -54,9 +55,11 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
     Users are never paired up. Each category becomes one sketch, and the triangle of results is cut
     into tiles that each receive only the sketches along their two edges.
     """
-    sketches = _category_users(actions).groupBy("category_id").agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("users"))
-    banded = rank_all(sketches, [], [F.col("category_id")]).withColumn("band", F.expr(f"place div {_SKETCHES_PER_TILE}"))
-    last_band = banded.count() // _SKETCHES_PER_TILE
+    sketch = F.theta_sketch_agg("user_id", _THETA_BITS).alias("users")
+    sketches = materialize(_category_users(actions).groupBy("category_id").agg(sketch), "audience-sketches")
+    numbered = rank_all(sketches, [], [F.col("category_id")], stored=True)
+    banded = numbered.withColumn("band", F.expr(f"place div {_SKETCHES_PER_TILE}"))
+    last_band = sketches.count() // _SKETCHES_PER_TILE
     tile = ["band_a", "band_b"]
     partitions = shuffle_partitions(actions.sparkSession)
     rows = banded.selectExpr(

@@ -14,6 +14,7 @@ SAMPLES_PER_PARTITION = 32
 MAX_SAMPLE_ROWS = 2**18
 # A key drawn this often holds about an eighth of one shuffle partition's fair share, or more.
 HOT_KEY_SAMPLES = 4
+_ROWS_PER_TASK = 1_000_000
 
 BROADCAST_LIMIT_SETTING = "spark.shoptrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -23,17 +24,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Partitions for work that adaptive execution cannot resize: one per core, or more if the rows need them."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK))
+
+
 def sample_limit(spark: SparkSession) -> int:
-    """The most rows that `probe_sample` returns. It follows the cluster's size, not the data's."""
+    """The size of sample that tells how to spread rows. It follows the cluster's size, not the data's."""
     return min(2 * SAMPLES_PER_PARTITION * shuffle_partitions(spark), MAX_SAMPLE_ROWS) - 1
 
 
-def probe_sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample of distinct rows, which steers how work is spread and never affects a result.
+def probe_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """A uniform sample of at most `limit` distinct rows. It steers how work is spread, never a result.
 
     Rows are drawn by their hash, so a retried task or a second evaluation draws the same ones.
     """
-    limit = sample_limit(rows.sparkSession)
     stride = rows.agg(F.floor(F.count("*") * 2 / limit) + 1).scalar()
     draw = F.xxhash64(*rows.columns)
     return rows.where(F.pmod(draw, stride) == 0).orderBy(draw, *rows.columns).limit(limit)
@@ -93,7 +98,8 @@ class Lookup:
         """Join with `rows` on the left. Salts come from all their columns, so they should be distinct."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        draws = probe_sample(rows).groupBy(*self.keys).agg(F.count("*").alias("_salts"))
+        sample = probe_sample(rows, sample_limit(rows.sparkSession))
+        draws = sample.groupBy(*self.keys).agg(F.count("*").alias("_salts"))
         hot_keys = F.broadcast(draws.where(F.col("_salts") >= HOT_KEY_SAMPLES))
         salts = F.coalesce("_salts", F.lit(1))
         salt = F.pmod(F.hash(*rows.columns), salts)

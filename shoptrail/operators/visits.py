@@ -35,7 +35,8 @@ def with_visit_no(spans: DataFrame, owner: str, pause: int) -> DataFrame:
 def session_visits(actions: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     """Sessions cut into visits wherever more than `pause` seconds pass between two actions."""
     step = F.struct("at", "seq", "page_id")
-    spans = activity_spans(actions, "session_id", pause, [F.min(step).alias("entry"), F.max(step).alias("exit"), F.count("*").alias("n")])
+    measures = [F.min(step).alias("entry"), F.max(step).alias("exit"), F.count("*").alias("n")]
+    spans = activity_spans(actions, "session_id", pause, measures)
     return (
         with_visit_no(spans, "session_id", pause)
         .groupBy("session_id", "visit_no")

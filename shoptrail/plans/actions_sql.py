@@ -1,6 +1,7 @@
 """What the queries on single actions return, in DuckDB SQL."""
 
 from shoptrail.plans.shared_sql import FIELD_LIST, SECOND, TIMED, entries, events
+from shoptrail.schema import LIST_FIELDS
 
 CLASSIFY_ACTIONS = """
 SELECT seq, session_id, page_id,
@@ -39,9 +40,10 @@ DEDUPE_ACTIONS = f"SELECT min(seq) AS seq, {FIELD_LIST}, count(*) AS copy_count
 ACTION_RULE_AUDIT = f"""
 WITH facts AS (
     SELECT *, {SECOND} AS t,
-        [nullif(l, 'null') FOR l IN [order_category_ids, order_product_ids, pay_category_ids, pay_product_ids]] AS lists,
+        [nullif(l, 'null') FOR l IN [{", ".join(LIST_FIELDS)}]] AS lists,
         [len(string_split(l, ',')) FOR l IN lists] AS sizes,
-        list_count([nullif(search_keyword, 'null'), nullif(click_category_id, -1)::VARCHAR, lists[1], lists[3]]) AS shown
+        list_count([nullif(search_keyword, 'null'), nullif(click_category_id, -1)::VARCHAR, lists[1], lists[3]])
+            AS shown
     FROM visit_actions)
 SELECT seq, 'no_behavior' AS rule_name FROM facts WHERE shown = 0
 UNION ALL SELECT seq, 'several_behaviors' FROM facts WHERE shown > 1

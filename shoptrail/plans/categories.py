@@ -71,6 +71,17 @@ def merge_category_counts(spark: SparkSession, data_dir: str, recent_from: str =
     return stored.totals()
 
 
+def hot_categories_by_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten categories that the most distinct users click, order and pay for, which no flood can sway."""
+    ranking = categories.top_categories(categories.category_user_counts(read_actions(spark, data_dir)))
+    return ranking.withColumnsRenamed({f"{behavior}_count": f"{behavior}_users" for behavior in BEHAVIOR_FIELDS})
+
+
+def hot_categories_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hottest categories without repeated deliveries and crawler sessions."""
+    return categories.clean_top_categories(read_actions(spark, data_dir))
+
+
 def daily_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten hottest categories, and where they stood the day before."""
     return categories.daily_top_categories(read_actions(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the category queries return, in DuckDB SQL."""
 
 from shoptrail.plans.shared_sql import (
+    BY_PEOPLE,
     BY_SESSION,
     DATED,
     EVENT_COUNTS,
@@ -37,6 +38,17 @@ CATEGORY_REPORT = f"SELECT *, {TUPLE_LINE} AS report_line FROM ({TOP_CATEGORIES}
 MERGE_CATEGORY_COUNTS = f"""
 SELECT category_id, {EVENT_COUNTS}, count(DISTINCT action_date) AS date_count FROM {events()} GROUP BY ALL"""
 
+HOT_CATEGORIES_BY_USERS = f"""
+WITH reach AS (
+    SELECT category_id, {EVENT_COUNTS}
+    FROM (SELECT DISTINCT category_id, behavior, user_id FROM {events()} WHERE user_id IS NOT NULL) GROUP BY ALL)
+SELECT place, category_id, click_count AS click_users, order_count AS order_users, payment_count AS payment_users
+FROM {ranked("reach")} WHERE place <= 10"""
+
+HOT_CATEGORIES_WITHOUT_CRAWLERS = f"""
+SELECT clean.*, logged.click_count - clean.click_count AS removed_clicks
+FROM {ranked(counts(BY_PEOPLE))} clean JOIN {counts()} logged USING (category_id) WHERE place <= 10"""
+
 DAILY_HOT_CATEGORIES = f"""
 WITH days AS {ranked(counts(DATED, "action_date, d, category_id"), "d")}
 SELECT action_date, place, category_id, {_COUNTS}, previous_place

@@ -73,11 +73,13 @@ def resume_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_log_into_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into a stored copy of the action table, and count old and new actions by date."""
+    """Merge the log, which is sent twice, into a stored action table, and count old and new actions by date."""
     table = loading.ActionTable(spark, work_path(spark, "action-table"))
     table.create(read_actions(spark, data_dir))
-    table.merge(read_table(spark, data_dir, "action_log"))
-    return table.actions().groupBy("action_date").agg(
+    for _ in range(2):
+        table.merge(read_table(spark, data_dir, "action_log"))
+    by_date = table.actions().groupBy("action_date")
+    return by_date.agg(
         F.count_if(F.isnull("log_file")).alias("existing_count"),
         F.count("log_file").alias("inserted_count"),
         F.count("*").alias("total_count"),

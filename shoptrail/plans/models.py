@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.models import anomalies, embeddings, forecast, keywords, next_page, recommendations, segments, session_orders
+from shoptrail.models import (
+    anomalies,
+    embeddings,
+    forecast,
+    keywords,
+    next_page,
+    recommendations,
+    segments,
+    session_orders,
+)
 from shoptrail.sources.tables import read_actions
 
 DEFAULT_CUTOFF = "2024-03-04"

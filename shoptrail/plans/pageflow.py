@@ -73,6 +73,16 @@ def conversion_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame
     return conversion.clean_path_conversion(read_actions(spark, data_dir))
 
 
+def conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path conversion with 95% confidence intervals that treat sessions, not views, as independent."""
+    return conversion.conversion_intervals(read_actions(spark, data_dir))
+
+
+def conversion_ignoring_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path conversion in which staying on a page does not count as viewing it again."""
+    return conversion.conversion_ignoring_reloads(read_actions(spark, data_dir))
+
+
 def hot_category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path conversion among the sessions that clicked each of the ten hottest categories."""
     return conversion.top_category_conversion(read_actions(spark, data_dir))

@@ -2,10 +2,10 @@
 
 from shoptrail.plans.categories_sql import TOP_CATEGORIES
 from shoptrail.plans.shared_sql import (
+    BY_PEOPLE,
     BY_SESSION,
     CONVERSION_LINE,
     DAY,
-    FIELD_LIST,
     ON_PATH,
     SECOND,
     WITH_AREA,
@@ -17,6 +17,7 @@ from shoptrail.plans.shared_sql import (
 _TRAILS = """(SELECT string_agg(if(page_id BETWEEN 1 AND 7, page_id, 0)::VARCHAR, '' ORDER BY action_time, seq) AS trail
     FROM visit_actions GROUP BY session_id)"""
 _STEPS = "(SELECT unnest(range(1, 8))::INT AS step_no)"
+_WITHOUT_RELOADS = f"(SELECT * FROM visit_actions QUALIFY page_id IS DISTINCT FROM lag(page_id) OVER {BY_SESSION})"
 
 SESSION_PATHS = f"""
 SELECT session_id, (n - 1) // 1000 + 1 AS piece_no, list(page_id ORDER BY n) AS pages
@@ -50,13 +51,20 @@ WITH first_load AS (
 SELECT from_page, to_page, coalesce(early.hop_count, 0) AS first_count, coalesce(whole.hop_count, 0) AS hop_count
 FROM {rates(moves("first_load"))} early FULL JOIN {rates(moves())} whole USING (from_page, to_page)"""
 
-CONVERSION_WITHOUT_CRAWLERS = f"""
-WITH delivered AS (SELECT min(seq) AS seq, {FIELD_LIST} FROM visit_actions GROUP BY ALL),
-people AS (
-    SELECT * FROM delivered WHERE session_id NOT IN (
-        SELECT session_id FROM delivered WHERE {SECOND} IS NOT NULL
-        GROUP BY session_id, action_time[:16] HAVING count(*) >= 30))
-SELECT * FROM {rates(moves("people"))} WHERE {ON_PATH}"""
+CONVERSION_WITHOUT_CRAWLERS = f"SELECT * FROM {rates(moves(BY_PEOPLE))} WHERE {ON_PATH}"
+
+CONVERSION_INTERVALS = f"""
+WITH viewers AS (
+    SELECT from_page, count(*) FILTER ({ON_PATH}) AS hops, count(*) AS seen FROM {moves()}
+    GROUP BY from_page, session_id)
+SELECT from_page, to_page, hop_count, page_views, count(*) AS viewing_sessions, conversion_rate,
+    sqrt(count(*) * var_samp(hops - conversion_rate * seen)) / page_views AS standard_error,
+    if(count(*) > 1, greatest(conversion_rate - 1.96 * standard_error, 0), NULL) AS rate_low,
+    if(count(*) > 1, least(conversion_rate + 1.96 * standard_error, 1), NULL) AS rate_high
+FROM {rates(moves())} JOIN viewers USING (from_page) WHERE {ON_PATH}
+GROUP BY from_page, to_page, hop_count, page_views, conversion_rate"""
+
+CONVERSION_IGNORING_RELOADS = f"SELECT * FROM {rates(moves(_WITHOUT_RELOADS))} WHERE {ON_PATH}"
 
 HOT_CATEGORY_CONVERSION = f"""
 WITH audiences AS (
@@ -122,9 +130,10 @@ TOP_PAGE_SEQUENCES = f"""
 WITH routes AS (
     SELECT session_id, page_id AS page_1, lead(page_id, 1) OVER w AS page_2, lead(page_id, 2) OVER w AS page_3,
         lead(page_id, 3) OVER w AS page_4
-    FROM (SELECT * FROM visit_actions QUALIFY page_id IS DISTINCT FROM lag(page_id) OVER {BY_SESSION})
+    FROM {_WITHOUT_RELOADS}
     WINDOW w AS {BY_SESSION})
-SELECT row_number() OVER (ORDER BY session_count DESC, route_count DESC, page_1, page_2, page_3, page_4)::INT AS place, *
+SELECT row_number() OVER (ORDER BY session_count DESC, route_count DESC, page_1, page_2, page_3, page_4)::INT AS place,
+    *
 FROM (SELECT page_1, page_2, page_3, page_4, count(DISTINCT session_id) AS session_count, count(*) AS route_count
     FROM routes WHERE page_4 IS NOT NULL GROUP BY ALL)
 QUALIFY place <= 100"""

@@ -42,7 +42,8 @@ FROM levels GROUP BY hour_start"""
 
 SEARCH_CLICK_THROUGH = f"""
 WITH steps AS (
-    SELECT session_id, trim(regexp_replace(lower(nullif(search_keyword, 'null')), '[ \\t\\r\\n]+', ' ', 'g'), ' ') AS keyword,
+    SELECT session_id,
+        trim(regexp_replace(lower(nullif(search_keyword, 'null')), '[ \\t\\r\\n]+', ' ', 'g'), ' ') AS keyword,
         nullif(lead(click_category_id) OVER {BY_SESSION}, -1) AS clicked
     FROM visit_actions)
 SELECT keyword, count(*) AS search_count, count(DISTINCT session_id) AS session_count, count(clicked) AS click_count,

@@ -81,6 +81,10 @@ TIMED = f"(SELECT *, {SECOND} AS t FROM visit_actions WHERE t IS NOT NULL)"
 DATED = f"(SELECT *, {DAY} AS d FROM visit_actions WHERE d IS NOT NULL)"
 WITH_AREA = "(SELECT a.*, coalesce(area, 'unknown') AS area FROM visit_actions a LEFT JOIN cities USING (city_id))"
 PRODUCT_CLICKS = "(SELECT *, click_product_id AS product_id FROM visit_actions WHERE click_product_id <> -1)"
+DELIVERED_ONCE = f"(SELECT min(seq) AS seq, {FIELD_LIST} FROM visit_actions GROUP BY ALL)"
+BY_PEOPLE = f"""(SELECT * FROM {DELIVERED_ONCE} WHERE session_id NOT IN (
+    SELECT session_id FROM {DELIVERED_ONCE} WHERE {SECOND} IS NOT NULL
+    GROUP BY session_id, action_time[:16] HAVING count(*) >= 30))"""
 
 _PIECES = ", ".join(f"pieces[{position}] AS {name}" for position, name in enumerate(FIELDS, start=1))
 _FIRST_BAD_NUMBER = " ".join(

@@ -36,7 +36,8 @@ SELECT user_id, min(action_time) AS start_time, max(action_time) AS end_time, co
     count(*) FILTER (order_category_ids <> 'null') AS order_count
 FROM (
     SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY t, seq) AS visit
-    FROM (SELECT *, t - lag(t) OVER (PARTITION BY user_id ORDER BY t, seq) AS gap FROM {TIMED} WHERE user_id IS NOT NULL))
+    FROM (SELECT *, t - lag(t) OVER (PARTITION BY user_id ORDER BY t, seq) AS gap FROM {TIMED})
+    WHERE user_id IS NOT NULL)
 GROUP BY user_id, visit"""
 
 STREAM_ORDER_PAYMENT_MATCH = f"""

@@ -1,7 +1,7 @@
 """The action log as text files.
 
 A log folder holds plain files, each known by its name. A log file may instead be a folder
-`log_file=NAME` of parts that follow each other in name order, so that many tasks can write it.
+`log_file=NAME` of numbered parts that follow each other, so that many tasks can write it.
 """
 
 from collections.abc import Sequence
@@ -30,9 +30,11 @@ def _text_schema(spark: SparkSession, path: str) -> str:
 
 
 def _located(text: DataFrame) -> DataFrame:
+    # This ends up in a sort key, so of a name like part-00012-UUID.txt only the numbered start is kept.
+    part = F.substring_index("_metadata.file_name", "-", 2) if "log_file" in text.columns else F.lit("")
     return text.select(
         _log_file(text),
-        F.col("_metadata.file_name").alias("part"),
+        part.alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
@@ -74,9 +76,8 @@ def log_file_names(spark: SparkSession, path: str) -> DataFrame:
 
 def restore_log_files(archive: DataFrame, path: str) -> None:
     """Add the files of an archive of lines (seq, log_file, line) to a log folder."""
-    archive.orderBy("log_file", "seq").select("log_file", "line").write.mode("append").partitionBy(
-        "log_file"
-    ).text(path)
+    lines = archive.orderBy("log_file", "seq").select("log_file", "line")
+    lines.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("log_file").text(path)
 
 
 def write_lines(rows: DataFrame, line: str, order: Sequence[str], path: str) -> None:

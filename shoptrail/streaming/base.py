@@ -4,7 +4,10 @@ No job sets a watermark. Actions arrive days late and some clocks are years ahea
 would silently drop good rows. State is therefore kept in RocksDB, off the heap.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +21,27 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are changed only for that moment."""
+    with _SETTINGS_LOCK:
+        changes = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            changes["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in changes}
+        try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def stream_actions(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,7 +53,10 @@ def stream_actions(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and results lie in one folder. Starting it again resumes it."""
+    """A job whose checkpoint and results lie in one folder. Starting it again resumes it.
+
+    Its first start fixes the number of state partitions, at `spark.sql.shuffle.partitions`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -47,22 +74,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last completed batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job. Keywords are those of `DataStreamWriter.trigger`."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the job, optionally with its own number of partitions and a `DataStreamWriter.trigger`."""
         writer = self.sink(self.transform(stream).writeStream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query copies the session's settings as it starts, so they can be put back right away.
-        unset = [name for name in _STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STATE_DEFAULTS[name])
-        try:
+        with _query_settings(self.spark, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has landed, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
 
 
 class AppendingJob(StreamJob):
@@ -92,7 +112,7 @@ class UpdatingJob(StreamJob):
         return writer.outputMode(self.output_mode).foreachBatch(self._apply_once)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
+        label = f"batch {batch_id}"
         if self.store.has(label):
             # Spark saves a batch's state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()

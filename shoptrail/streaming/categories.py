@@ -25,10 +25,10 @@ class HotCategories(UpdatingJob):
         return category_counts(stream)
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
-        commit.write("ranking", top_categories(batch, self.n))
+        commit.replace("ranking", top_categories(batch, self.n))
 
     def result(self) -> DataFrame:
-        return self.store.snapshot("ranking")
+        return self.store.read("ranking")
 
 
 class SlidingHotCategories(UpdatingJob):
@@ -48,13 +48,13 @@ class SlidingHotCategories(UpdatingJob):
     def update(self, batch: DataFrame, commit: Commit) -> None:
         # Counts only grow, so the new leaders are among the old ones and the categories that changed.
         contenders = (
-            self.store.snapshot("rankings", batch.schema)
+            self.store.read("rankings", batch.schema)
             .unionByName(batch)
             .groupBy("window_start", "category_id")
             .agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
         )
         leaders = top_per_group(contenders, ["window_start"], hottest_first("category_id"), self.n)
-        commit.write("rankings", leaders.select("window_start", "place", "category_id", *COUNT_COLUMNS))
+        commit.replace("rankings", leaders.select("window_start", "place", "category_id", *COUNT_COLUMNS))
 
     def result(self) -> DataFrame:
-        return self.store.snapshot("rankings")
+        return self.store.read("rankings")

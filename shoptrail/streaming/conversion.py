@@ -24,7 +24,7 @@ class PathConversion(UpdatingJob):
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         moves = self.hop_counts.update(batch, commit)
-        commit.write("rates", with_rate(path_tallies(moves, self.path, weight="hop_count")))
+        commit.replace("rates", with_rate(path_tallies(moves, self.path, weight="hop_count")))
 
     def result(self) -> DataFrame:
-        return self.store.snapshot("rates")
+        return self.store.read("rates")

@@ -34,7 +34,8 @@ class UserVisits(UpdatingJob):
         arrived = activity_spans(signed_in(batch), "user_id", self.pause, counts).drop("slot")
         arrived = materialize(arrived.withColumn("absorbed", F.lit(False)), "arrived-spans")
         users = Lookup(arrived.select("user_id"), ["user_id"], stored=True)
-        known = users.join(self.store.upserted("visits", _VISIT_KEY, arrived.schema), "left_semi").where("not absorbed")
+        stored = self.store.read_upserted("visits", _VISIT_KEY, arrived.schema)
+        known = users.join(stored, "left_semi").where("not absorbed")
         spans = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         visit = Window.partitionBy("user_id", "visit_no")
         merged = with_visit_no(spans, "user_id", self.pause).select(
@@ -46,10 +47,11 @@ class UserVisits(UpdatingJob):
             F.bool_or("is_new").over(visit).alias("changed"),
             "is_new",
         )
-        commit.write("visits", merged.where("changed and not (is_new and absorbed)").select(*arrived.columns).distinct())
+        changes = merged.where("changed and not (is_new and absorbed)").select(*arrived.columns).distinct()
+        commit.upsert("visits", changes, _VISIT_KEY)
 
     def result(self) -> DataFrame:
-        visits = self.store.upserted("visits", _VISIT_KEY).where("not absorbed")
+        visits = self.store.read_upserted("visits", _VISIT_KEY).where("not absorbed")
         return visits.select(
             "user_id",
             time_text(F.col("first")).alias("start_time"),
@@ -81,11 +83,18 @@ class OrderPaymentMatches(AppendingJob):
         length = 8 * self.max_wait
         at = F.col("at")
         reachable_slots = F.array_distinct(F.array(slot_start(at, length), slot_start(at + self.max_wait, length)))
-        orders = self._on_grid(stream, "order_product_ids", "row", "column").withColumn("slot", F.explode(reachable_slots))
-        payments = self._on_grid(stream, "pay_product_ids", "column", "row").withColumn("slot", slot_start(at, length))
+        orders = (
+            self._on_grid(stream, "order_product_ids", "row", "column")
+            .withColumn("slot", F.explode(reachable_slots))
+            .withColumnsRenamed({"seq": "order_seq", "at": "ordered_at"})
+        )
+        payments = (
+            self._on_grid(stream, "pay_product_ids", "column", "row")
+            .withColumn("slot", slot_start(at, length))
+            .withColumnsRenamed({"seq": "payment_seq", "at": "paid_at"})
+        )
         return (
-            orders.withColumnsRenamed({"seq": "order_seq", "at": "ordered_at"})
-            .join(payments.withColumnsRenamed({"seq": "payment_seq", "at": "paid_at"}), [*PURCHASE, "slot", "row", "column"])
+            orders.join(payments, [*PURCHASE, "slot", "row", "column"])
             .selectExpr("order_seq", "payment_seq", "product_id", "user_id", "paid_at - ordered_at as seconds_to_pay")
             .where(F.col("seconds_to_pay").between(0, self.max_wait))
         )
@@ -105,7 +114,7 @@ class ClickFloods(UpdatingJob):
         return counts.where(F.col("click_count") >= self.min_clicks)
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
-        commit.write("offenders", batch)
+        commit.upsert("offenders", batch, _FLOOD_KEY)
 
     def result(self) -> DataFrame:
-        return self.store.upserted("offenders", _FLOOD_KEY)
+        return self.store.read_upserted("offenders", _FLOOD_KEY)

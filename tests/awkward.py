@@ -6,6 +6,7 @@ Everything here, including the deliberately corrupted lines and values, is made
 import random
 from pathlib import Path
 
+from shoptrail.schema import NUMERIC_FIELDS
 from tests.builders import action, log_line, write_tables
 
 _DAY = 86_400
@@ -28,7 +29,8 @@ _ODD_TIMES = [
 ]
 _ODD_DATES = ["", "null", "0000-00-00", "2023-02-29", "2024-03-01 ", "../x=y", "1969-12-31", "x" * 400, "2031-01-01"]
 _ODD_LISTS = ["", ",", ",,", "1,2,", "1,,2", ",1", "01", " 1, 2", "1,-1", "NULL", "2,2,2", "9" * 19, "1\n", "٣", None]
-_KEYWORDS = ["lamp", "Lamp ", " red\tlamp", "RED  LAMP", "", " ", "NULL", "usb_hub", '"55 tv', "café", "café", "😀"]
+_KEYWORDS = ["lamp", "Lamp ", " red\tlamp", "RED  LAMP", "", " ", "NULL", "usb_hub", '"55 tv']
+_KEYWORDS += ["caf\u00e9", "cafe\u0301", "😀"]
 _ODD_SESSIONS = ["", "null", "S1", " s1", "😀", "￥"]
 _ODD_NUMBERS = ["guest", " 4", "4 ", "4.0", "+4", "007", "-0", "", "1e3", "٣", str(_LONG_MAX + 1), str(-_LONG_MAX - 1)]
 _LOG_FILES = ["a", "a.log", "a b%20.log", "007", "", "_hidden", "web/é.log", "x*[1]{2}", "B=1"]
@@ -100,7 +102,7 @@ def awkward_actions(seed: int = 7) -> list[dict]:
 def _awkward_line(rng: random.Random, row: dict) -> str:
     row = {name: (-1 if name.endswith("_id") else "null") if value is None else value for name, value in row.items()}
     if rng.random() < 0.08:
-        row[rng.choice(["user_id", "page_id", "click_category_id", "click_product_id", "city_id"])] = rng.choice(_ODD_NUMBERS)
+        row[rng.choice(NUMERIC_FIELDS)] = rng.choice(_ODD_NUMBERS)
     line = log_line(row).replace("\n", " ")
     return rng.choice(["", "___", "# rotated", line[:40], line + "_", line + "_x", line * 2, *[line] * 90])
 
@@ -117,12 +119,17 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         visit_actions=actions,
         action_log=[{"seq": -3 * n, "log_file": name, "line": line} for n, (name, line) in enumerate(lines)],
         products=[
-            {"product_id": n, "category_id": rng.choice([None, 99, *[n % 12] * 9]), "product_name": rng.choice([None, "p"])}
+            {
+                "product_id": n,
+                "category_id": rng.choice([None, 99, *[n % 12] * 9]),
+                "product_name": rng.choice([None, "p"]),
+            }
             for n in range(2, 280)
         ],
         categories=[{"category_id": n, "category_name": rng.choice([None, "home", f"c{n}"])} for n in range(1, 11)],
         cities=[
-            {"city_id": n, "city_name": "Twin", "area": area} for n, area in enumerate(["north", "north", None, "unknown"], 1)
+            {"city_id": n, "city_name": "Twin", "area": area}
+            for n, area in enumerate(["north", "north", None, "unknown"], 1)
         ],
         page_paths=[
             {"path_id": path_id, "path_name": None, "step_no": step * step - 1, "page_id": page}

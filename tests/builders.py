@@ -111,7 +111,8 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Sequence[tuple]) -> None:
     """Compare two bags of rows, allowing for rounding in floating-point values."""
-    bags = [sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected)]
+    sides = [rows_of(side) if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    bags = [sorted(rows, key=_sort_key) for rows in sides]
     for found, wanted in zip(*bags, strict=False):
         assert all(_same(*pair) for pair in zip(found, wanted, strict=True)), f"{found} instead of {wanted}"
     assert len(bags[0]) == len(bags[1]), f"{len(bags[0])} rows instead of {len(bags[1])}"

@@ -98,7 +98,8 @@ def test_hop_time_quantiles(spark, data_dir):
 
 
 def test_the_sample_holds_a_tenth_of_the_sessions_whole(spark, data_dir):
-    everyone = database(data_dir).execute("SELECT session_id, count(*), min(seq) FROM visit_actions GROUP BY ALL").fetchall()
+    per_session = "SELECT session_id, count(*), min(seq) FROM visit_actions GROUP BY ALL"
+    everyone = database(data_dir).execute(per_session).fetchall()
     chosen = rows_of(sessions.sample_sessions(spark, data_dir))
     assert set(chosen) <= set(everyone)
     assert abs(len(chosen) - len(everyone) / 10) <= 1 + 1.2 * math.sqrt(len(everyone))

@@ -76,7 +76,8 @@ def test_removal_effect_solves_the_site_without_each_page(spark, site):
 
 
 def test_click_depth_follows_long_chains_and_takes_later_short_cuts(spark):
-    rows = visit("chain", [1, *range(100, 400)]) + visit("bypass", [1, *range(900, 920), 350]) + visit("apart", [7, 8, 7, 1])
+    rows = visit("chain", [1, *range(100, 400)]) + visit("bypass", [1, *range(900, 920), 350])
+    rows += visit("apart", [7, 8, 7, 1])
     expected = [(1, 0, None), (100, 1, 1), (900, 1, 1), (350, 21, 919), (7, None, None), (8, None, None)]
     expected += [(page, page - 99, page - 1) for page in range(101, 350)]
     expected += [(page, page - 329, page - 1) for page in range(351, 400)]
@@ -87,7 +88,8 @@ def test_click_depth_follows_long_chains_and_takes_later_short_cuts(spark):
 def test_a_long_chain_of_accounts_is_one_group(spark):
     rows = [action(session_id=f"s{n}", user_id=n + step) for n in range(500) for step in (0, 1)]
     rows += [action(session_id=shared, user_id=user) for shared in ("", "null") for user in (3, 900)]
-    assert_same_rows(linked_accounts(actions_frame(spark, rows)), [(user, 0, 501) for user in range(501)] + [(900, 900, 1)])
+    expected = [(user, 0, 501) for user in range(501)] + [(900, 900, 1)]
+    assert_same_rows(linked_accounts(actions_frame(spark, rows)), expected)
 
 
 def test_communities_recover_planted_groups(spark):

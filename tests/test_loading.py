@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.jobs.loading import ActionTable, LogLoader, load_flawless_files, load_log, loaded_actions, quarantined_lines
+from shoptrail.jobs.loading import (
+    ActionTable,
+    LogLoader,
+    load_flawless_files,
+    load_log,
+    loaded_actions,
+    quarantined_lines,
+)
 from shoptrail.sources import store
 from shoptrail.sources.textlog import read_lines
 from tests.builders import action, actions_frame, assert_same_rows, log_line, rows_of

@@ -64,7 +64,7 @@ def test_session_scores_rank_ordering_sessions_higher(tables):
     assert_same_rows([row[:2] for row in found], expected)
     assert all(0 <= score <= 1 for *_, score in found)
     if is_sample:
-        ordering, other = (np.array([score for _, ordered, score in found if ordered == side]) for side in (True, False))
+        ordering, other = (np.array([row[2] for row in found if row[1] == side]) for side in (True, False))
         assert (np.sign(ordering[:, None] - other).mean() + 1) / 2 > 0.55
 
 
@@ -100,7 +100,7 @@ def test_keyword_predictions_beat_exact_lookup(tables):
         if search["search_keyword"] not in (None, "null") and clicked(following, "click_category_id")
     ]
     training = [(search["search_keyword"], category) for search, category in examples if trains(search)]
-    expected = [(search["seq"], search["search_keyword"], category) for search, category in examples if not trains(search)]
+    expected = [(row["seq"], row["search_keyword"], category) for row, category in examples if not trains(row)]
     found = rows_of(models.keyword_category_model(spark, data_dir))
     assert_same_rows([row[:3] for row in found], expected)
     assert {row[3] for row in found} <= {category for _, category in training}
@@ -205,7 +205,8 @@ def test_embeddings_put_products_near_their_own_category(tables):
 def test_slow_robots_that_the_rate_rule_misses_are_unusual(spark, sample_dir):
     rng = random.Random(3)
     robots = visit("metronome", [rng.choice([1, 2, 3]) for _ in range(150)]) + visit("scanner", range(5000, 5150))
-    robots += [action(rng.randrange(9000), session_id="flooder", page_id=n % 3 + 1, click_product_id=7) for n in range(150)]
+    for page in [1, 2, 3] * 50:
+        robots.append(action(rng.randrange(9000), session_id="flooder", page_id=page, click_product_id=7))
     actions = read_actions(spark, sample_dir).unionByName(actions_frame(spark, numbered(robots, first=-1000)))
     names = {"metronome", "scanner", "flooder"}
     assert names.isdisjoint(row.session_id for row in fast_sessions(actions).collect())

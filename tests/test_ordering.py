@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ordering import SEGMENT, in_order
 from shoptrail.operators.ranking import commonest, rank_all, top_per_group, top_rows
-from shoptrail.operators.skew import probe_sample, sample_limit
+from shoptrail.operators.skew import probe_sample
 from tests.builders import assert_same_rows, rows_of
 
 # Expressions over `id` for a row's group and its time.
@@ -56,9 +56,9 @@ def test_no_segment_holds_much_of_the_table(spark, shape):
 
 def test_probe_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     rows = spark.range(500_000)
-    drawn = rows_of(probe_sample(rows))
-    assert sample_limit(spark) / 4 < len(drawn) <= sample_limit(spark)
-    assert drawn == rows_of(probe_sample(rows.repartition(3)))
+    drawn = rows_of(probe_sample(rows, 500))
+    assert 125 < len(drawn) <= 500
+    assert drawn == rows_of(probe_sample(rows.repartition(3), 500))
 
 
 @pytest.mark.parametrize("keys", [[], ["g"]])

@@ -15,7 +15,8 @@ from tests.builders import action, actions_frame, assert_same_rows, log_line, ro
 
 
 def evaluated(spark, expression, texts, field="text"):
-    return dict(rows_of(spark.createDataFrame([(text,) for text in texts], f"{field} string").select(field, expression)))
+    rows = spark.createDataFrame([(text,) for text in texts], f"{field} string")
+    return dict(rows_of(rows.select(field, expression)))
 
 
 def lines_frame(spark, *lines):
@@ -71,7 +72,8 @@ def test_each_bad_line_gets_its_first_reason(spark):
         (3, 13, "bad_number", "page_id"),
         (4, 12, "too_few_fields", None),
     ]
-    assert rows_of(accepted_actions(split_lines(lines)).select("page_id", "search_keyword")) == [("1", '"55 tv'), ("x", "null")]
+    as_text = accepted_actions(split_lines(lines)).select("page_id", "search_keyword")
+    assert rows_of(as_text) == [("1", '"55 tv'), ("x", "null")]
 
 
 def test_failing_on_errors_survives_column_pruning(spark):
@@ -93,7 +95,8 @@ def test_an_exported_log_parses_back_to_its_actions_in_order(spark, awkward_dir,
 
 
 def test_each_feed_has_its_own_folder_with_whole_actions(spark, tmp_path):
-    actions = actions_frame(spark, [action(click_category_id=1, order_category_ids="2"), action(), action(pay_category_ids="")])
+    rows = [action(click_category_id=1, order_category_ids="2"), action(), action(pay_category_ids="")]
+    actions = actions_frame(spark, rows)
     export_feeds(actions, f"{tmp_path}/feeds")
     for feed, seq in {"click": 1, "order": 1, "payment": 3}.items():
         stored = spark.read.parquet(f"{tmp_path}/feeds/feed={feed}")

@@ -65,7 +65,9 @@ def test_hot_categories_report(spark, write_log, tmp_path):
     assert_same_rows(rejected, [("web.log", CUT_LINE, "too_few_fields")] * 2)
 
 
-@pytest.mark.parametrize(("exclusive", "expected"), [(True, ["(01,(1,0,0))"]), (False, ["(01,(1,0,0))", "(2,(0,1,1))", "(1,(0,1,0))"])])
+@pytest.mark.parametrize(
+    ("exclusive", "expected"), [(True, ["(01,(1,0,0))"]), (False, ["(01,(1,0,0))", "(2,(0,1,1))", "(1,(0,1,0))"])]
+)
 def test_a_line_with_several_behaviors(spark, write_log, tmp_path, exclusive, expected):
     line = as_text([action(user_id="guest", click_category_id="01", order_category_ids="1,2", pay_category_ids="2")])
     report_hot_categories(spark, write_log(web=line), f"{tmp_path}/out", exclusive=exclusive)

@@ -12,30 +12,42 @@ def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int").coalesce(1)
 
 
-def test_tables_read_as_appended_snapshot_or_upserted(spark, tmp_path):
+def test_tables_are_appended_to_replaced_or_upserted(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for label, rows in {"z/first + load": [("a", 1), ("b", 2)], "a" * 500: [("b", 0), ("c", 3)]}.items():
         assert not store.has(label)
         with store.commit(label) as commit:
-            commit.write("pairs", pairs(spark, *rows))
+            stored = commit.append("appended", pairs(spark, *rows))
+            commit.replace("replaced", stored)
+            commit.upsert("upserted", stored, ["key"])
         assert store.has(label)
-    assert_same_rows(store.appended("pairs"), [("a", 1), ("b", 2), ("b", 0), ("c", 3)])
-    assert_same_rows(store.snapshot("pairs"), [("b", 0), ("c", 3)])
-    assert_same_rows(store.upserted("pairs", ["key"]), [("a", 1), ("b", 0), ("c", 3)])
+    assert_same_rows(store.read("appended"), [("a", 1), ("b", 2), ("b", 0), ("c", 3)])
+    assert_same_rows(store.read("replaced"), [("b", 0), ("c", 3)])
+    assert_same_rows(store.read_upserted("upserted", ["key"]), [("a", 1), ("b", 0), ("c", 3)])
+
+
+def test_many_upserts_are_folded_into_one_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.sources.store.MAX_UPSERT_PARTS", 2)
+    store = Store(spark, str(tmp_path))
+    for value, key in enumerate("abac"):
+        with store.commit(key) as commit:
+            commit.upsert("pairs", pairs(spark, (key, value)), ["key"])
+    assert len(store.parts("pairs")) == 2
+    assert_same_rows(store.read_upserted("pairs", ["key"]), [("a", 2), ("b", 1), ("c", 3)])
 
 
 def test_an_interrupted_update_stays_invisible(spark, tmp_path):
     store, rows = Store(spark, str(tmp_path)), pairs(spark, ("a", 1))
     with pytest.raises(InterruptedError), store.commit("load") as commit:
-        commit.write("pairs", rows)
+        commit.append("pairs", rows)
         raise InterruptedError
     assert not store.has("load")
-    assert store.appended("pairs", rows.schema).isEmpty()
+    assert store.read("pairs", rows.schema).isEmpty()
     with pytest.raises(FileNotFoundError):
-        store.appended("pairs")
+        store.read("pairs")
     with store.commit("load") as commit:
-        commit.write("pairs", rows)
-    assert_same_rows(store.appended("pairs"), rows)
+        commit.append("pairs", rows)
+    assert_same_rows(store.read("pairs"), rows)
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):

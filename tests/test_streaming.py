@@ -63,7 +63,8 @@ def test_a_payment_may_arrive_before_its_order(spark, tmp_path, deliver):
     ordered_at = 7000
     payments = [action(ordered_at + wait, pay_product_ids="5,5") for wait in (-1, 0, 1800, 1801)]
     assert deliver(job, *payments).isEmpty()
-    assert_same_rows(deliver(job, action(ordered_at, order_product_ids="5,6")), [(100, 1, 5, 1, 0), (100, 2, 5, 1, 1800)])
+    matches = deliver(job, action(ordered_at, order_product_ids="5,6"))
+    assert_same_rows(matches, [(100, 1, 5, 1, 0), (100, 2, 5, 1, 1800)])
 
 
 @pytest.mark.parametrize("stop_after", ["update", "_apply_once"])
