@@ -12,7 +12,8 @@ _NUMERIC_ENTRY = r"(?<![^,])[0-9]{1,18}(?![^,])"
 
 def split_trimmed(text: Column, separator: str) -> Column:
     """Split at a one-character separator, without the empty pieces at the end."""
-    trimmed = F.rtrim(text, F.lit(separator))
+    # Trimming costs as much as splitting, and is rarely needed.
+    trimmed = F.when(text.endswith(separator), F.rtrim(text, F.lit(separator))).otherwise(text)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, separator))
 
 

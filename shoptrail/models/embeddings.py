@@ -14,7 +14,7 @@ from shoptrail.sources.workspace import materialize
 
 
 def product_embeddings(
-    actions: DataFrame, dimensions: int = 32, min_clicks: int = 5, reach: int = 3, walk_length: int = 4
+    actions: DataFrame, dimensions: int = 32, min_clicks: int = 5, reach: int = 2, walk_length: int = 4
 ) -> DataFrame:
     """A unit-length `embedding` for each product with at least `min_clicks` clicks."""
     clicks = clicks_per_product(actions)

@@ -7,7 +7,7 @@ from shoptrail.sources.textlog import stream_lines
 from shoptrail.streaming.base import stream_actions
 from shoptrail.streaming.categories import HotCategories, SlidingHotCategories
 from shoptrail.streaming.conversion import PathConversion
-from shoptrail.streaming.ingest import LogIngest
+from shoptrail.streaming.ingest import FirstDeliveries, LogIngest
 from shoptrail.streaming.users import ClickFloods, OrderPaymentMatches, UserVisits
 from tests.builders import action, assert_same_rows, log_line, numbered, rows_of, write_actions
 
@@ -67,22 +67,38 @@ def test_a_payment_may_arrive_before_its_order(spark, tmp_path, deliver):
     assert_same_rows(matches, [(100, 1, 5, 1, 0), (100, 2, 5, 1, 1800)])
 
 
-@pytest.mark.parametrize("stop_after", ["update", "_apply_once"])
-def test_a_stop_before_or_after_the_commit_counts_a_batch_once(spark, tmp_path, deliver, monkeypatch, stop_after):
-    job = ClickFloods(spark, f"{tmp_path}/job", min_clicks=3)
-    step = getattr(job, stop_after)
+@pytest.fixture(params=["update", "_apply_once"], ids=["before the commit", "after the commit"])
+def deliver_and_stop(request, deliver, monkeypatch):
+    """Like `deliver`, but the job fails before Spark has recorded the batch as done."""
+
+    def run(job, *rows):
+        step = getattr(job, request.param)
+
+        def step_then_stop(*arguments):
+            step(*arguments)
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(job, request.param, step_then_stop)
+            deliver(job, *rows)
+
+    return run
 
-    def step_then_stop(*arguments):
-        step(*arguments)
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(job, stop_after, step_then_stop)
-        deliver(job, *clicks(7, 3), *clicks(8, 2))
+def test_an_interrupted_batch_counts_once(spark, tmp_path, deliver, deliver_and_stop):
+    job = ClickFloods(spark, f"{tmp_path}/job", min_clicks=3)
+    deliver_and_stop(job, *clicks(7, 3), *clicks(8, 2))
     assert_same_rows(deliver(job, *clicks(8, 2)), [("2024-03-01", 1, 7, 3), ("2024-03-01", 1, 8, 4)])
     assert len(job.store.commits()) == 2
 
 
+def test_copies_are_dropped_across_an_interruption(spark, tmp_path, deliver, deliver_and_stop):
+    job = FirstDeliveries(spark, f"{tmp_path}/job")
+    deliver_and_stop(job, action(search_keyword=None), action(search_keyword=None), action(search_keyword="once"))
+    passed = deliver(job, action(search_keyword=None), action(search_keyword="null"))
+    assert_same_rows(passed.select("search_keyword"), [(None,), ("once",), ("null",)])
+
+
 def test_plain_log_files_are_ingested_once_with_a_quarantine(spark, tmp_path):
     landing, job = tmp_path / "landing", LogIngest(spark, f"{tmp_path}/job")
     landing.mkdir()
