@@ -17,7 +17,8 @@ from shoptrail.streaming.base import stream_actions
 from shoptrail.streaming.categories import HotCategories, SlidingHotCategories
 from shoptrail.streaming.conversion import PathConversion
 from shoptrail.streaming.ingest import FirstDeliveries, LogIngest
-from shoptrail.streaming.users import ClickFloods, OrderPaymentMatches, UserVisits
+from shoptrail.streaming.orders import OrderPaymentMatches
+from shoptrail.streaming.users import ClickFloods, UserVisits
 
 _STREAMS = {
     "log-ingest": (LogIngest, stream_lines),

@@ -29,6 +29,11 @@ def time_text(seconds: Column) -> Column:
     return (_epoch() + seconds.cast("interval second")).cast("string")
 
 
+def date_text(time: Column) -> Column:
+    """The characters that hold the date in a time as written, whether or not it is a real one."""
+    return F.substring(time, 1, len("yyyy-MM-dd"))
+
+
 def action_day() -> Column:
     """The action's date, or NULL if it cannot be read."""
     return real_date(F.col("action_date"))

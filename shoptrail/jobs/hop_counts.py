@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import day_folder
+from shoptrail.functions.times import date_text, day_folder
 from shoptrail.operators.conversion import HOP
 from shoptrail.operators.ordering import SESSION_ORDER, in_order
 from shoptrail.operators.skew import Lookup
@@ -26,9 +26,9 @@ _SESSION_DAY = ("session_id", "date_text")
 
 def _steps(actions: DataFrame) -> DataFrame:
     # Sessions are ordered by time as text, so its first characters group adjacent steps even if junk.
-    date_text = F.substring("action_time", 1, len("yyyy-MM-dd"))
+    date = date_text(F.col("action_time"))
     steps = actions.withColumnRenamed("page_id", "from_page")
-    return steps.select(*_STEP, date_text.alias("date_text"), day_folder(date_text).alias("day"))
+    return steps.select(*_STEP, date.alias("date_text"), day_folder(date).alias("day"))
 
 
 def _day_ends(steps: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from shoptrail.operators.skew import Lookup, task_count
 from shoptrail.sources.workspace import materialize
 
 # The most items that PrefixSpan may hand to one task to finish a prefix; it spreads larger ones.
-_MAX_LOCAL_ITEMS = 4_000_000
+_MAX_LOCAL_ITEMS = 500_000
 
 
 def _count_needed(total: int, min_support: float, min_count: int) -> int:

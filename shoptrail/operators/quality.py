@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_click, is_order, is_payment, is_present, is_product_click, is_search
-from shoptrail.functions.times import action_second, time_text
+from shoptrail.functions.times import action_second, date_text, time_text
 from shoptrail.operators.ordering import in_order
 from shoptrail.schema import BEHAVIOR_FIELDS, FIELDS, LIST_FIELDS, LIST_SEPARATOR
 
@@ -39,7 +39,7 @@ def _rule_breaches() -> dict[str, Column]:
         "bad_list": reduce(or_, (is_present(name) & F.col(name).rlike(_LIST_DEFECT) for name in LIST_FIELDS)),
         "unpaired_lists": _lists_disagree("order") | _lists_disagree("payment"),
         "bad_time": ~has_time,
-        "date_mismatch": (F.substring("action_time", 1, 10) != F.col("action_date")) & has_time,
+        "date_mismatch": (date_text(F.col("action_time")) != F.col("action_date")) & has_time,
     }
 
 

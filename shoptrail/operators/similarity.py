@@ -1,90 +1,98 @@
-"""Products whose audiences, the sessions that click them, are largely the same."""
+"""Products whose audiences, the sessions that click them, are largely the same.
+
+This is an exact set-similarity join, with the size, prefix and position filters of PPJoin (Xiao et
+al. 2008). A crawler is in nearly every audience, but one shared session cannot make two products
+similar. So the widest sessions of each product never propose pairs; they are only counted for
+pairs that narrower sessions have proposed. In a pair, `small` is the product with the smaller audience.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.products import product_clicks
 from shoptrail.operators.ranking import rank_all
-from shoptrail.operators.skew import Lookup, shuffle_partitions
+from shoptrail.operators.skew import Lookup, grid_join
 from shoptrail.sources.workspace import materialize
 
-# A session with more products than this proposes no pairs unless a pair could not do without it.
+# Up to this many products, a session is counted directly, at a bounded cost per product.
 NARROW_SESSION = 32
-_PRODUCTS_PER_SALT = 1000
 # Keeps rounding from tightening the filters; the final test is exact.
 _SLACK = 1 - 1e-9
 _PAIR = ("small", "large", "small_audience", "large_audience")
 
 
-def _side(entries: DataFrame, side: str, detail: str, salt: str = "0") -> DataFrame:
+def _is_wide() -> Column:
+    return F.isnotnull("width")
+
+
+def _audiences(actions: DataFrame, min_audience: int) -> DataFrame:
+    """(product_id, session_id) with a wide session's `width`, and the product's `audience` and `wide` sessions."""
+    entries = materialize(product_clicks(actions).select("product_id", "session_id").distinct(), "audiences")
+    widths = entries.groupBy("session_id").agg(F.count("*").alias("width"))
+    entries = Lookup(widths.where(F.col("width") > NARROW_SESSION), ["session_id"]).join(entries, "left")
+    sizes = entries.groupBy("product_id").agg(F.count("*").alias("audience"), F.count("width").alias("wide"))
+    eligible = Lookup(sizes.where(F.col("audience") >= min_audience), ["product_id"])
+    return materialize(eligible.join(entries), "sized-audiences")
+
+
+def _side(entries: DataFrame, side: str, detail: str) -> DataFrame:
     named = [f"product_id as {side}", f"audience as {side}_audience", f"{detail} as {side}_{detail}"]
-    return entries.selectExpr("session_id", f"{salt} as salt", *named)
+    return entries.selectExpr("session_id", *named)
 
 
 def _sessions_needed(threshold: float) -> Column:
     return F.expr("small_audience + large_audience") * (threshold / (1 + threshold) * _SLACK)
 
 
-def _comparable(small: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
-    """Products that share a session and whose audiences are close enough in size to be similar."""
-    return small.join(large, ["session_id", "salt"]).where(
-        F.expr("small_audience < large_audience or small_audience = large_audience and small < large")
-        & (F.col("small_audience") >= F.col("large_audience") * (threshold * _SLACK))
-    )
+def _close_in_size(threshold: float) -> Column:
+    in_order = F.expr("small_audience < large_audience or small_audience = large_audience and small < large")
+    return in_order & (F.col("small_audience") >= F.col("large_audience") * (threshold * _SLACK))
 
 
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """Every pair that may be similar, with the exact number of narrow sessions that it shares."""
-    is_wide = F.col("width") > NARROW_SESSION
-    narrow = entries.where(~is_wide)
-    through_narrow = (
-        _comparable(_side(narrow, "small", "wide"), _side(narrow, "large", "wide"), threshold)
+def _proposed_by_narrow(entries: DataFrame, threshold: float) -> DataFrame:
+    """Pairs with the narrow sessions they have `shared`, if their wide sessions could make up the rest."""
+    narrow = entries.where(~_is_wide())
+    return (
+        _side(narrow, "small", "wide")
+        .join(_side(narrow, "large", "wide"), "session_id")
+        .where(_close_in_size(threshold))
         .groupBy(*_PAIR, F.least("small_wide", "large_wide").alias("wide_at_most"))
         .agg(F.count("*").alias("shared"))
         .where(F.expr("shared + wide_at_most") >= _sessions_needed(threshold))
         .drop("wide_at_most")
     )
-    # Two products that share k wide sessions share one that is the k-th widest or later for both.
-    wide = rank_all(entries.where(is_wide), ["product_id"], [-F.col("width"), F.col("session_id")])
-    place, audience = F.col("place"), F.col("audience")
-    as_small = wide.where(place >= audience * (2 * threshold / (1 + threshold) * _SLACK))
-    as_large = wide.where(place >= audience * (threshold * _SLACK))
-    salts = f"least(width div {_PRODUCTS_PER_SALT} + 1, {shuffle_partitions(entries.sparkSession)})"
-    through_wide = _comparable(
-        _side(as_small, "small", "place", salt=f"pmod(hash(product_id), {salts})"),
-        _side(as_large, "large", "place", salt=f"explode(sequence(0, {salts} - 1))"),
-        threshold,
-    ).where(F.least("small_place", "large_place") >= _sessions_needed(threshold))
-    proposed = through_narrow.unionByName(through_wide.select(*_PAIR, F.lit(0).alias("shared")))
-    return proposed.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
-def similar_products(actions: DataFrame, threshold: float = 0.25, min_audience: int = 5) -> DataFrame:
-    """All pairs of products whose audiences have a Jaccard similarity of at least `threshold`.
+def _proposed_by_wide(entries: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that could be similar through wide sessions alone.
 
-    This is an exact set-similarity join with size, prefix and position filters. A crawler is in
-    nearly every audience, but one shared session cannot make a pair similar, so the widest
-    sessions of each product are only counted for pairs that other sessions have proposed.
+    Two products that share k wide sessions share one that is the k-th widest, or later, for both.
     """
-    entries = materialize(product_clicks(actions).select("product_id", "session_id").distinct(), "audiences")
-    widths = entries.groupBy("session_id").agg(F.count("*").alias("width"))
-    wide_sessions = Lookup(widths.where(F.col("width") > NARROW_SESSION), ["session_id"])
-    entries = wide_sessions.join(entries, "left").fillna({"width": NARROW_SESSION})
-    sizes = entries.groupBy("product_id").agg(
-        F.count("*").alias("audience"), F.count_if(F.col("width") > NARROW_SESSION).alias("wide")
-    )
-    entries = Lookup(sizes.where(F.col("audience") >= min_audience), ["product_id"]).join(entries)
-    entries = materialize(entries, "sized-audiences")
-    candidates = materialize(_candidates(entries, threshold), "similar-candidates")
-
-    wide = entries.where(F.col("width") > NARROW_SESSION)
-    shared_wide = (
-        candidates.join(wide.selectExpr("product_id as small", "session_id"), "small")
-        .join(wide.selectExpr("product_id as large", "session_id"), ["large", "session_id"], "left_semi")
-        .select(*_PAIR, F.lit(1).alias("shared"))
-    )
+    widest_first = [-F.col("width"), F.col("session_id")]
+    wide = rank_all(entries.where(_is_wide()), ["product_id"], widest_first, stored=True)
+    place, audience = F.col("place"), F.col("audience")
+    as_large = materialize(wide.where(place >= audience * (threshold * _SLACK)), "proposing-sessions")
+    as_small = as_large.where(place >= audience * (2 * threshold / (1 + threshold) * _SLACK))
+    pairs = grid_join(_side(as_small, "small", "place"), _side(as_large, "large", "place"), ["session_id"])
+    late_enough = F.least("small_place", "large_place") >= _sessions_needed(threshold)
+    return pairs.where(_close_in_size(threshold) & late_enough).select(*_PAIR, F.lit(0).alias("shared"))
+
+
+def _shared_wide(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row for every wide session that a candidate pair shares."""
+    wide = entries.where(_is_wide())
+    of_small = grid_join(candidates, wide.selectExpr("product_id as small", "session_id"), ["small"])
+    of_large = wide.selectExpr("product_id as large", "session_id")
+    return of_small.join(of_large, ["large", "session_id"], "left_semi").select(*_PAIR, F.lit(1).alias("shared"))
+
+
+def similar_products(actions: DataFrame, threshold: float = 0.25, min_audience: int = 5) -> DataFrame:
+    """All pairs of products whose audiences have a Jaccard similarity of at least `threshold`."""
+    entries = _audiences(actions, min_audience)
+    proposed = _proposed_by_narrow(entries, threshold).unionByName(_proposed_by_wide(entries, threshold))
+    candidates = materialize(proposed.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), "candidates")
     return (
-        candidates.unionByName(shared_wide)
+        candidates.unionByName(_shared_wide(candidates, entries))
         .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared_sessions"))
         .selectExpr(

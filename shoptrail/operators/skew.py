@@ -4,7 +4,7 @@ import copy
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DateType, NumericType, StringType
 
@@ -59,6 +59,32 @@ def count_up(rows: DataFrame, name: str, up_to: str, keys: Sequence[str], stretc
     )
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold a large share of the rows, with the `_salts` they need. The sample bounds their number."""
+    draws = probe_sample(rows, sample_limit(rows.sparkSession)).groupBy(*keys).agg(F.count("*").alias("_salts"))
+    return draws.where(F.col("_salts") >= HOT_KEY_SAMPLES)
+
+
+def _salt(skewed: DataFrame, other: DataFrame, hot_keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one salt on the skewed side, and every salt on the other."""
+    keys = hot_keys.drop("_salts").columns
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot_keys), keys, "left").withColumn(name, salt).drop("_salts")
+
+    one, every = F.pmod(F.hash(*skewed.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(skewed, one), with_salt(other, every)
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows in which a key may be hot on either side, or on both."""
+    hot_left, hot_right = _hot_keys(left, keys), _hot_keys(right, keys)
+    left, right = _salt(left, right, hot_left, "_row")
+    right, left = _salt(right, left, hot_right, "_column")
+    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     row_size = F.lit(8 * (len(table.columns) + 1))
     for field in table.schema:
@@ -98,12 +124,5 @@ class Lookup:
         """Join with `rows` on the left. Salts come from all their columns, so they should be distinct."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        sample = probe_sample(rows, sample_limit(rows.sparkSession))
-        draws = sample.groupBy(*self.keys).agg(F.count("*").alias("_salts"))
-        hot_keys = F.broadcast(draws.where(F.col("_salts") >= HOT_KEY_SAMPLES))
-        salts = F.coalesce("_salts", F.lit(1))
-        salt = F.pmod(F.hash(*rows.columns), salts)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        salted = rows.join(hot_keys, self.keys, "left").withColumn("_salt", salt).drop("_salts")
-        copies = self.table.join(hot_keys, self.keys, "left").withColumn("_salt", every_salt).drop("_salts")
+        salted, copies = _salt(rows, self.table, _hot_keys(rows, self.keys), "_salt")
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their source, their checkpoint and exactly-once sinks.
+"""What the streaming jobs share: their source, their checkpoint and an exactly-once sink.
 
 No job sets a watermark. Actions arrive days late and some clocks are years ahead, so a watermark
 would silently drop good rows. State is therefore kept in RocksDB, off the heap.
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.schema import ACTIONS
 from shoptrail.sources.store import Commit, Store
@@ -54,30 +54,41 @@ def stream_actions(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and results lie in one folder. Starting it again resumes it.
+    """A stream that makes one commit to its store per batch, and skips a batch that it is given again.
 
-    Its first start fixes the number of state partitions, at `spark.sql.shuffle.partitions`.
+    Checkpoint and results lie in one folder, and starting the job again resumes it.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.store = Store(spark, folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The part of the job that runs on the stream, with any state that Spark keeps for it."""
         return stream
 
     @abstractmethod
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Direct the transformed stream to where it is stored."""
+    def update(self, batch: DataFrame, commit: Commit) -> None:
+        """Write what one batch of the transformed stream changes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last completed batch."""
 
     def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
-        """Start the job, optionally with its own number of partitions and a `DataStreamWriter.trigger`."""
-        writer = self.sink(self.transform(stream).writeStream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        """Start the job, with the keywords of a `DataStreamWriter.trigger`.
+
+        The first start fixes the number of state `partitions`; by default it is the session's
+        number of shuffle partitions.
+        """
+        writer = (
+            self.transform(stream)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._apply_once)
+            .option("checkpointLocation", f"{self.store.root}/checkpoint")
+        )
         with _query_settings(self.spark, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -85,33 +96,6 @@ class StreamJob(ABC):
         """Process everything that has landed, and stop."""
         self.start(stream, partitions, availableNow=True).awaitTermination()
 
-
-class AppendingJob(StreamJob):
-    """A job that only adds rows, through Spark's exactly-once file sink."""
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.folder}/table")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/table")
-
-
-class UpdatingJob(StreamJob):
-    """A job that makes one commit to a store per batch, and skips a batch that it is given again."""
-
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.store = Store(spark, folder)
-
-    @abstractmethod
-    def update(self, batch: DataFrame, commit: Commit) -> None:
-        """Write what the batch changes."""
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode(self.output_mode).foreachBatch(self._apply_once)
-
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
         if self.store.has(label):

@@ -9,10 +9,10 @@ from shoptrail.operators.ranking import hottest_first, top_per_group
 from shoptrail.operators.sessions import timed
 from shoptrail.schema import COUNT_COLUMNS
 from shoptrail.sources.store import Commit
-from shoptrail.streaming.base import UpdatingJob
+from shoptrail.streaming.base import StreamJob
 
 
-class HotCategories(UpdatingJob):
+class HotCategories(StreamJob):
     """Publishes the `n` hottest categories since the stream began. All categories keep their counts."""
 
     output_mode = "complete"
@@ -31,7 +31,7 @@ class HotCategories(UpdatingJob):
         return self.store.read("ranking")
 
 
-class SlidingHotCategories(UpdatingJob):
+class SlidingHotCategories(StreamJob):
     """Keeps the `n` hottest categories of every sliding window, and corrects them for late actions."""
 
     output_mode = "update"

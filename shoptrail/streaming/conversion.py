@@ -8,10 +8,10 @@ from shoptrail.jobs.hop_counts import HopCounts
 from shoptrail.operators.conversion import path_tallies, with_rate
 from shoptrail.schema import MAIN_PATH
 from shoptrail.sources.store import Commit
-from shoptrail.streaming.base import UpdatingJob
+from shoptrail.streaming.base import StreamJob
 
 
-class PathConversion(UpdatingJob):
+class PathConversion(StreamJob):
     """Publishes the path's conversion rates after every batch, exact for any order of arrival.
 
     Sessions never end and may be huge, so their steps are kept in tables, not as one state value each.

@@ -1,24 +1,23 @@
-"""Live views of single users: their visits, their payments and floods of their clicks."""
+"""Live views of single users: their visits, and floods of their clicks."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_order
-from shoptrail.functions.times import slot_start, time_text
-from shoptrail.operators.orders import PURCHASE, listed_products
+from shoptrail.functions.times import time_text
 from shoptrail.operators.products import product_clicks
 from shoptrail.operators.skew import Lookup
 from shoptrail.operators.users import signed_in
 from shoptrail.operators.visits import PAUSE_SECONDS, activity_spans, with_visit_no
 from shoptrail.sources.store import Commit
 from shoptrail.sources.workspace import materialize
-from shoptrail.streaming.base import AppendingJob, UpdatingJob
+from shoptrail.streaming.base import StreamJob
 
 _VISIT_KEY = ("user_id", "first")
 _FLOOD_KEY = ("action_date", "user_id", "product_id")
 
 
-class UserVisits(UpdatingJob):
+class UserVisits(StreamJob):
     """Keeps each user's visits, open ones included. A late action can join two visits into one.
 
     A batch stores only the visits that it changes. One that was absorbed by another is stored
@@ -61,46 +60,7 @@ class UserVisits(UpdatingJob):
         )
 
 
-class OrderPaymentMatches(AppendingJob):
-    """Matches each ordered product to its user's payments for it within `max_wait` seconds.
-
-    The streams are joined on user, product and time slot, whichever side arrives first. Each such
-    key is further spread over a grid of `spread` by `spread` cells: an order goes to one row and a
-    payment to one column, so that they meet exactly once. State grows in proportion to `spread`.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, max_wait: int = 1800, spread: int = 2):
-        super().__init__(spark, folder)
-        self.max_wait, self.spread = max_wait, spread
-
-    def _on_grid(self, stream: DataFrame, field: str, own_axis: str, other_axis: str) -> DataFrame:
-        own_line = F.pmod(F.hash("seq"), F.lit(self.spread))
-        every_cell = F.explode(F.lit(list(range(self.spread))))
-        return listed_products(stream, field).withColumn(own_axis, own_line).withColumn(other_axis, every_cell)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # With slots much longer than the wait, few orders have to look into a second one.
-        length = 8 * self.max_wait
-        at = F.col("at")
-        reachable_slots = F.array_distinct(F.array(slot_start(at, length), slot_start(at + self.max_wait, length)))
-        orders = (
-            self._on_grid(stream, "order_product_ids", "row", "column")
-            .withColumn("slot", F.explode(reachable_slots))
-            .withColumnsRenamed({"seq": "order_seq", "at": "ordered_at"})
-        )
-        payments = (
-            self._on_grid(stream, "pay_product_ids", "column", "row")
-            .withColumn("slot", slot_start(at, length))
-            .withColumnsRenamed({"seq": "payment_seq", "at": "paid_at"})
-        )
-        return (
-            orders.join(payments, [*PURCHASE, "slot", "row", "column"])
-            .selectExpr("order_seq", "payment_seq", "product_id", "user_id", "paid_at - ordered_at as seconds_to_pay")
-            .where(F.col("seconds_to_pay").between(0, self.max_wait))
-        )
-
-
-class ClickFloods(UpdatingJob):
+class ClickFloods(StreamJob):
     """Lists the users who click one product at least `min_clicks` times on one date."""
 
     output_mode = "update"

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, count_up
+from shoptrail.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, count_up, grid_join
 from tests.builders import assert_same_rows
 
 
@@ -31,6 +31,17 @@ def test_a_lookup_beyond_the_limit_spreads_its_hot_key(spark_without_broadcasts)
     assert largest_task_share(Lookup(table, ["key"]).join(skewed(spark, 60_000).coalesce(1))) < 0.25
 
 
+def test_a_grid_join_equals_a_plain_join_and_spreads_keys_that_are_hot_on_either_side(spark_without_broadcasts):
+    spark = spark_without_broadcasts.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    left = spark.range(900).selectExpr("case id % 3 when 0 then 5 when 1 then 2 else id end as key", "id as a")
+    right = spark.range(600).selectExpr("case id % 3 when 0 then 5 when 1 then 8 else id end as key", "id as b")
+    joined = grid_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_task_share(joined) < 0.2
+
+
 def test_count_up_spreads_one_long_run(spark):
     rows = spark.createDataFrame([("long", 10_001), ("short", 2), ("none", 0)], "name string, n int")
     counted = count_up(rows, "i", "n", ["name"], stretch=100)

@@ -8,7 +8,8 @@ from shoptrail.streaming.base import stream_actions
 from shoptrail.streaming.categories import HotCategories, SlidingHotCategories
 from shoptrail.streaming.conversion import PathConversion
 from shoptrail.streaming.ingest import FirstDeliveries, LogIngest
-from shoptrail.streaming.users import ClickFloods, OrderPaymentMatches, UserVisits
+from shoptrail.streaming.orders import OrderPaymentMatches
+from shoptrail.streaming.users import ClickFloods, UserVisits
 from tests.builders import action, assert_same_rows, log_line, numbered, rows_of, write_actions
 
 
@@ -59,7 +60,7 @@ def test_a_late_action_joins_two_visits(spark, tmp_path, deliver):
 
 
 def test_a_payment_may_arrive_before_its_order(spark, tmp_path, deliver):
-    job = OrderPaymentMatches(spark, f"{tmp_path}/job", spread=3)
+    job = OrderPaymentMatches(spark, f"{tmp_path}/job")
     ordered_at = 7000
     payments = [action(ordered_at + wait, pay_product_ids="5,5") for wait in (-1, 0, 1800, 1801)]
     assert deliver(job, *payments).isEmpty()
