@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     the lowest lot. Each pass shrinks the graph by a constant factor, even along a chain.
     """
     merges = []
-    links = materialize(both_ways(links.where("node != target")), "links")
+    links = materialize(both_ways(links.where("node != target").distinct()), "links")
     while not links.isEmpty():
         lowest = F.least(_lot("node", len(merges)), F.min(_lot("target", len(merges))))
         merges.append(Lookup(links.groupBy("node").agg(lowest["node"].alias("group")), ["node"]))

@@ -51,7 +51,8 @@ class HopCounts:
 
     def update(self, actions: DataFrame, commit: Commit) -> DataFrame:
         """Add the actions within a commit. Returns the new counts, with a NULL `to_page` for session ends."""
-        arrived = commit.append("steps", _steps(actions), ["day"])
+        # Wrong clocks scatter a few steps over many days; rebalancing keeps that from making tiny files.
+        arrived = commit.append("steps", _steps(actions).hint("rebalance", "day"), ["day"])
         session_days = commit.append("day_ends", _day_ends(arrived))
         versions = arrived.select(*_STEP, F.lit(1).alias("sign"))
         if self.store.commits():

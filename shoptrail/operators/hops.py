@@ -94,4 +94,4 @@ def top_routes(actions: DataFrame, length: int = 4, n: int = 100) -> DataFrame:
         .groupBy(*(F.get("route", step).alias(name) for step, name in enumerate(pages)))
         .agg(F.count_distinct("session_id").alias("session_count"), F.count("*").alias("route_count"))
     )
-    return top_rows(routes, [F.desc("session_count"), F.desc("route_count"), *map(F.col, pages)], n)
+    return top_rows(routes, [-F.col("session_count"), -F.col("route_count"), *map(F.col, pages)], n)

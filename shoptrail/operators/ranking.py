@@ -20,10 +20,11 @@ def commonest(value: str, count: str) -> Column:
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], n: int, place: str = "place") -> DataFrame:
-    """The first `n` rows with their places. Each task passes on only its own best `n`."""
+def top_rows(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first `n` rows by ascending sort keys, each with its `place`. Every task passes on only its best `n`."""
     best = rows.orderBy(*order).limit(n)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(place), "*")
+    in_sequence = F.sort_array(F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("row"))))["row"]
+    return best.select(F.posexplode(in_sequence)).select((F.col("pos") + 1).alias("place"), "col.*")
 
 
 def top_per_group(
@@ -31,8 +32,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `n` rows of each group with their places.
 
-    Spark applies a limit on `row_number` before the shuffle too, so of a huge group each task
-    sends only `n` rows.
+    Spark applies a limit on `row_number` before the shuffle too (by default for `n` up to 1,000),
+    so of a huge group each task sends only `n` rows.
     """
     ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(place) <= n)

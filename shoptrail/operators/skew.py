@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DateType, NumericType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from shoptrail.sources.workspace import materialize
 
@@ -90,7 +90,7 @@ def _size_in_bytes(table: DataFrame) -> int:
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, NumericType | BooleanType | DateType):
+        elif not isinstance(field.dataType, AtomicType):
             # A nested number takes eight bytes in memory and at least two characters in JSON.
             row_size += 4 * F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
     return table.agg(F.sum(row_size)).first()[0] or 0

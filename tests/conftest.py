@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.builders import write_tables
 
 SETTINGS = {
     "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn600m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
@@ -35,6 +37,14 @@ def spark_without_broadcasts(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def background():
+    """Threads for running a module's long queries side by side. Alone, each leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

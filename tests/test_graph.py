@@ -14,6 +14,8 @@ from shoptrail.graph.products import product_communities
 from tests.awkward import awkward_actions
 from tests.builders import action, actions_frame, assert_same_rows, is_order, numbered, sessions_of, visit
 
+REMOVED = (1, 2, 7, 404)
+
 
 @pytest.fixture(scope="module")
 def site():
@@ -24,6 +26,19 @@ def site():
     return awkward_actions() + numbered(extra, first=2**41)
 
 
+@pytest.fixture(scope="module")
+def solved(background, spark, spark_without_broadcasts, site):
+    """Futures of each analysis of the site by page, with the bar for a hub set low enough for it to have some."""
+
+    def by_page(analysis, session, *arguments):
+        return {page: rest for page, *rest in analysis(actions_frame(session, site), *arguments).collect()}
+
+    runs = [(page_importance, spark), (order_probability, spark_without_broadcasts), (removal_effect, spark, REMOVED)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fixed_point, "MIN_LINKS_PER_SALT", 100)
+        yield {run[0]: background.submit(by_page, *run) for run in runs}
+
+
 def order_chances(sessions, without=None):
     """By page: moves, orders and the chance of ordering; and that chance from a session's start."""
     walks = [rows[: next((n + 1 for n, row in enumerate(rows) if is_order(row)), None)] for rows in sessions]
@@ -39,7 +54,7 @@ def order_chances(sessions, without=None):
     return by_page, np.mean([by_page[walk[0]["page_id"]][2] for walk in walks])
 
 
-def test_page_importance_is_the_stationary_distribution(spark, site):
+def test_page_importance_is_the_stationary_distribution(solved, site):
     index = {page: n for n, page in enumerate({row["page_id"] for row in site})}
     hops = np.zeros((len(index), len(index)))
     for rows in sessions_of(site).values():
@@ -49,32 +64,38 @@ def test_page_importance_is_the_stationary_distribution(spark, site):
     handed_on = np.where(outward > 0, hops / np.maximum(outward, 1), 1 / len(index))
     scores = np.linalg.solve(np.eye(len(index)) - 0.85 * handed_on.T, np.full(len(index), 0.15 / len(index)))
 
-    found = {page: rest for page, *rest in page_importance(actions_frame(spark, site)).collect()}
+    found = solved[page_importance].result()
     assert found.keys() == index.keys()
     for page, n in index.items():
         assert found[page] == pytest.approx([hops[n].sum(), hops[:, n].sum(), scores[n]], rel=1e-7)
 
 
-def test_order_probability_is_the_absorption_chance(spark_without_broadcasts, site, monkeypatch):
-    monkeypatch.setattr(fixed_point, "MIN_LINKS_PER_SALT", 100)
+def test_order_probability_is_the_absorption_chance(solved, site):
     expected, _ = order_chances(sessions_of(site).values())
-    found = {page: rest for page, *rest in order_probability(actions_frame(spark_without_broadcasts, site)).collect()}
+    found = solved[order_probability].result()
     assert found.keys() == expected.keys()
     for page, figures in expected.items():
         assert found[page] == pytest.approx(figures, abs=1e-7)
     assert [found[page][2] for page in (50, 60, 61)] == [0, 0, 0]
 
 
-def test_removal_effect_solves_the_site_without_each_page(spark, site):
+def test_removal_effect_solves_the_site_without_each_page(solved, site):
     sessions = sessions_of(site).values()
     _, base = order_chances(sessions)
-    found = {page: rest for page, *rest in removal_effect(actions_frame(spark, site), [1, 2, 7, 404]).collect()}
-    for page in (1, 2, 7):
+    found = solved[removal_effect].result()
+    for page in REMOVED:
         _, without = order_chances(sessions, page)
         assert found[page] == pytest.approx([base, without, 1 - without / base], abs=1e-8)
     assert found[404][2] == 0
 
 
+def test_order_probability_on_a_site_without_hubs(spark):
+    rows = visit("buyer", [1, 2, 2, 1]) + [action(60, session_id="buyer", page_id=3, order_category_ids="7")]
+    rows += visit("leaver", [2])
+    expected = [(1, 2, 0, 2 / 3), (2, 3, 0, 1 / 3), (3, 1, 1, 1.0)]
+    assert_same_rows(order_probability(actions_frame(spark, rows)), expected)
+
+
 def test_click_depth_follows_long_chains_and_takes_later_short_cuts(spark):
     rows = visit("chain", [1, *range(100, 400)]) + visit("bypass", [1, *range(900, 920), 350])
     rows += visit("apart", [7, 8, 7, 1])

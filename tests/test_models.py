@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shoptrail.models.recommendations import recommend_products
 from shoptrail.models.segments import MEASURES, shopper_segments
 from shoptrail.models.session_orders import score_sessions
 from shoptrail.operators.sessions import fast_sessions
-from shoptrail.plans import models
+from shoptrail.plans import catalog, models
 from shoptrail.sources.tables import read_actions
 from tests.builders import action, actions_frame, assert_same_rows, is_order, numbered, rows_of, sessions_of, visit
 
@@ -26,12 +27,18 @@ HELD_OUT = 5 * 86_400
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def tables(request, spark, spark_without_broadcasts):
-    """A session, a data folder, its actions, and whether they hold enough signal to beat a baseline."""
+def tables(request, background, spark, spark_without_broadcasts):
+    """Each model's output on a data folder, its actions, and whether they hold the signal to beat a baseline."""
     data_dir = request.getfixturevalue(f"{request.param}_dir")
     is_sample = request.param == "sample"
+    session = spark if is_sample else spark_without_broadcasts
+    runs = {
+        query: background.submit(lambda query: rows_of(query(session, data_dir)), query)
+        for query in catalog().values()
+        if query.__module__ == models.__name__
+    }
     rows = pq.read_table(f"{data_dir}/visit_actions.parquet").to_pylist()
-    return spark if is_sample else spark_without_broadcasts, data_dir, rows, is_sample
+    return lambda query: runs[query].result(), rows, is_sample
 
 
 def trains(row):
@@ -54,13 +61,13 @@ def commonest_by(pairs):
 
 
 def test_session_scores_rank_ordering_sessions_higher(tables):
-    spark, data_dir, rows, is_sample = tables
+    output_of, rows, is_sample = tables
     expected = [
         (session, any(map(is_order, steps)))
         for session, steps in sessions_of(rows).items()
         if len(steps) > 3 and not any(map(is_order, steps[:3])) and not trains(steps[0])
     ]
-    found = rows_of(models.session_order_model(spark, data_dir))
+    found = output_of(models.session_order_model)
     assert_same_rows([row[:2] for row in found], expected)
     assert all(0 <= score <= 1 for *_, score in found)
     if is_sample:
@@ -74,10 +81,10 @@ def test_session_scores_fall_back_to_the_prior_with_one_outcome(spark):
 
 
 def test_next_page_predictions_keep_up_with_the_commonest_destination(tables):
-    spark, data_dir, rows, is_sample = tables
+    output_of, rows, is_sample = tables
     hops = adjacent(rows)
     training = [(here["page_id"], there["page_id"]) for here, there in hops if trains(here)]
-    found = rows_of(models.next_page_model(spark, data_dir))
+    found = output_of(models.next_page_model)
     expected = [(here["seq"], here["page_id"], there["page_id"]) for here, there in hops if not trains(here)]
     assert_same_rows([row[:3] for row in found], expected)
     assert {row[3] for row in found} <= {destination for _, destination in training}
@@ -93,7 +100,7 @@ def test_next_page_uses_the_page_before_and_nothing_held_out(spark):
 
 
 def test_keyword_predictions_beat_exact_lookup(tables):
-    spark, data_dir, rows, is_sample = tables
+    output_of, rows, is_sample = tables
     examples = [
         (search, following["click_category_id"])
         for search, following in adjacent(rows)
@@ -101,7 +108,7 @@ def test_keyword_predictions_beat_exact_lookup(tables):
     ]
     training = [(search["search_keyword"], category) for search, category in examples if trains(search)]
     expected = [(row["seq"], row["search_keyword"], category) for row, category in examples if not trains(row)]
-    found = rows_of(models.keyword_category_model(spark, data_dir))
+    found = output_of(models.keyword_category_model)
     assert_same_rows([row[:3] for row in found], expected)
     assert {row[3] for row in found} <= {category for _, category in training}
     if is_sample:
@@ -122,14 +129,14 @@ def test_keywords_are_read_whole_and_despite_typing_errors(spark):
 
 
 def test_recommendations_are_new_and_beat_the_best_sellers(tables):
-    spark, data_dir, rows, is_sample = tables
+    output_of, rows, is_sample = tables
     seen, later, recommended = defaultdict(set), defaultdict(set), defaultdict(list)
     for row in rows:
         if clicked(row, "click_product_id") and row["user_id"] is not None:
             (seen if trains(row) else later)[row["user_id"]].add(row["click_product_id"])
     audiences = Counter(product for products in seen.values() for product in products)
     best_sellers = sorted(audiences, key=lambda product: (-audiences[product], product))
-    for user, *entry in sorted(rows_of(models.product_recommendations(spark, data_dir))):
+    for user, *entry in sorted(output_of(models.product_recommendations)):
         recommended[user].append(entry)
     assert recommended.keys() == seen.keys()
     hits = baseline_hits = 0
@@ -152,8 +159,8 @@ def test_a_user_who_clicked_nearly_everything_gets_the_rest(spark):
 
 
 def test_segments_are_converged_and_tight(tables):
-    spark, data_dir, rows, is_sample = tables
-    users = models.shopper_segments(spark, data_dir).toArrow().to_pandas()
+    output_of, rows, is_sample = tables
+    users = pd.DataFrame(output_of(models.shopper_segments), columns=["user_id", *MEASURES, "segment"])
     sessions = Counter(user for user, _ in {(row["user_id"], row["session_id"]) for row in rows} if user is not None)
     assert dict(zip(users.user_id, users.session_count, strict=True)) == sessions
     assert sorted(users.segment.unique()) == [0, 1, 2, 3, 4]
@@ -173,24 +180,28 @@ def test_few_kinds_of_user_get_a_segment_each(spark, kinds):
     assert len(found) == len({segment for _, segment in found}) == kinds
 
 
-def test_the_forecast_beats_repeating_last_week_and_ignores_held_out_days(tables):
-    spark, data_dir, rows, is_sample = tables
+def test_the_forecast_beats_repeating_last_week(tables):
+    output_of, rows, is_sample = tables
     clicks = Counter((row["click_category_id"], row["action_date"]) for row in rows)
-    forecast = models.category_click_forecast(spark, data_dir)
     error = baseline_error = 0
-    for category, day, actual, predicted in rows_of(forecast):
+    for category, day, actual, predicted in output_of(models.category_click_forecast):
         assert actual == clicks[category, day] and 0 <= predicted < len(rows)
         error += abs(predicted - actual)
         baseline_error += abs(clicks[category, str(np.datetime64(day) - 7)] - actual)
     assert error < baseline_error or not is_sample
-    blind = forecast_clicks(read_actions(spark, data_dir).where(F.col("action_date") < CUTOFF), CUTOFF)
-    assert_same_rows(blind.drop("actual_clicks"), forecast.drop("actual_clicks"))
+
+
+@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"])
+def test_the_forecast_ignores_held_out_days(request, spark, data_dir):
+    actions = read_actions(spark, request.getfixturevalue(data_dir))
+    blind = forecast_clicks(actions.where(F.col("action_date") < CUTOFF), CUTOFF)
+    assert_same_rows(blind.drop("actual_clicks"), forecast_clicks(actions, CUTOFF).drop("actual_clicks"))
 
 
 def test_embeddings_put_products_near_their_own_category(tables):
-    spark, data_dir, rows, is_sample = tables
+    output_of, rows, is_sample = tables
     clicks = [(row["click_product_id"], row["click_category_id"]) for row in rows if clicked(row, "click_product_id")]
-    found = rows_of(models.product_embeddings(spark, data_dir))
+    found = output_of(models.product_embeddings)
     counts = Counter(product for product, _ in clicks)
     assert_same_rows([row[:2] for row in found], [(product, n) for product, n in counts.items() if n >= 5])
     vectors = np.array([row[2] for row in found])

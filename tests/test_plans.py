@@ -2,7 +2,6 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,8 +21,8 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, spark_without_broadcasts, sample_dir, awkward_dir, empty_dir):
-    """Futures of (columns, rows) for the selected cases. Queries this small leave most cores idle alone."""
+def results(request, background, spark, spark_without_broadcasts, sample_dir, awkward_dir, empty_dir):
+    """Futures of (columns, rows) for the selected cases."""
     inputs = {
         "sample": (spark, sample_dir),
         "awkward": (spark_without_broadcasts, awkward_dir),
@@ -35,9 +34,7 @@ def results(request, spark, spark_without_broadcasts, sample_dir, awkward_dir, e
         return frame.columns, rows_of(frame)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return {(case["name"], case["tables"]): background.submit(run, **case) for case in cases}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
