@@ -1,7 +1,7 @@
 """Solving x = constant + links * x over a graph, as PageRank and absorption chances require.
 
-Plain iteration needs hundreds of passes over the links, and far more where a crawler went round in
-circles. Here each cycle pushes the remaining error along the links a few times, and adds to the
+Plain iteration needs hundreds of passes over the links, and far more where a crawler was caught in a
+loop. Here each cycle pushes the remaining error along the links a few times, and adds to the
 solution the best mix of those vectors and of the last corrections (LGMRES, Baker et al. 2005).
 The vectors are columns of a table and stay in Spark; only their inner products are collected.
 """
@@ -49,19 +49,24 @@ def _prepare(links: DataFrame, constants: DataFrame) -> tuple[DataFrame, DataFra
     return materialize(outward.unionByName(own), "routes"), constants
 
 
-def _push(state: DataFrame, routes: DataFrame, push: int) -> DataFrame:
-    """Add the next error column: the latest one after one more move along the links."""
-    keys = ["system", "node"]
-    carried = [F.expr(f"max(if(is_own, {name}, null)) as {name}") for name in state.columns if name not in keys]
-    if "salt" in routes.columns:
-        state, keys = state.selectExpr("*", "explode(sequence(0, salts - 1)) as salt"), [*keys, "salt"]
-    return (
-        state.hint("shuffle_hash")
-        .join(routes, keys)
-        .groupBy("system", F.expr("target as node"))
-        .agg(*carried, F.expr(f"sum(weight * error{push}) as error{push + 1}"))
-        .where("value is not null")
-    )
+def _push(state: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the columns `error1`, `error2` and so on: `error0` after that many moves along the links."""
+    salted = "salt" in routes.columns
+    travelling = ["salts", "error0"] if salted else ["error0"]
+    carried = list(travelling)
+    # As one statement the chain is analysed once, instead of again for every link that is added to it.
+    chain = f"SELECT system, node, {', '.join(carried)} FROM {{state}}"
+    for push in range(_PUSHES):
+        senders = f"SELECT *, explode(sequence(0, salts - 1)) AS salt FROM ({chain})" if salted else chain
+        own_columns = ", ".join(f"max(if(is_own, {name}, NULL)) AS {name}" for name in carried)
+        chain = f"""
+            SELECT /*+ SHUFFLE_HASH(senders) */
+                system, target AS node, {own_columns}, sum(weight * error{push}) AS error{push + 1}
+            FROM ({senders}) senders JOIN {{routes}} USING (system, node{", salt" if salted else ""})
+            GROUP BY system, target HAVING bool_or(is_own)"""
+        carried.append(f"error{push + 1}")
+    pushed = state.sparkSession.sql(chain, state=state, routes=routes)
+    return pushed.join(state.drop(*travelling).hint("shuffle_hash"), ["system", "node"])
 
 
 def _inner_products(state: DataFrame) -> dict[int, np.ndarray]:
@@ -116,9 +121,7 @@ def solve(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10, max_
     state = unknowns.withColumnRenamed("constant", "error0").withColumns(zeros)
     goals, least_errors = {}, {}
     for _ in range(max_cycles):
-        for push in range(_PUSHES):
-            state = _push(state, routes, push)
-        state = materialize(state, "pushed-errors")
+        state = materialize(_push(state, routes), "pushed-errors")
         mixes, converged = {}, True
         for system, products in _inner_products(state).items():
             error = float(np.sqrt(products[0, 0]))

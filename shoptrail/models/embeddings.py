@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.graph.products import browsing_links, clicks_per_product
 from shoptrail.operators.skew import Lookup
-from shoptrail.sources.workspace import materialize
 
 
 def product_embeddings(

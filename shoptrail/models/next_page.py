@@ -11,6 +11,8 @@ from shoptrail.operators.ranking import commonest
 from shoptrail.operators.skew import Lookup
 from shoptrail.sources.workspace import materialize
 
+_TWO_PAGES = ("trail", "from_page")
+
 
 def _hops_with_history(actions: DataFrame) -> DataFrame:
     """Every hop with the page that came before it; `trail` is empty at the start of a session."""
@@ -36,11 +38,10 @@ def predict_next_pages(actions: DataFrame, cutoff: str, min_hops: int = 30) -> D
     `min_hops` times it backs off to the current page, and from there to the whole site.
     """
     hops = materialize(_hops_with_history(actions), "hops")
-    counts = hops.where(is_training(cutoff)).groupBy("trail", "from_page", "actual_page").agg(F.count("*").alias("n"))
+    counts = hops.where(is_training(cutoff)).groupBy(*_TWO_PAGES, "actual_page").agg(F.count("*").alias("n"))
     counts = materialize(counts, "hop-counts")
-    held_out = hops.where(~is_training(cutoff))
-    for name, context in {"by_two_pages": ["trail", "from_page"], "by_page": ["from_page"]}.items():
-        needed = min_hops if len(context) > 1 else 1
-        held_out = Lookup(_favourites(counts, context, name, needed), context).join(held_out, "left")
+    by_two_pages = Lookup(_favourites(counts, _TWO_PAGES, "by_two_pages", min_hops), _TWO_PAGES)
+    by_page = Lookup(_favourites(counts, ["from_page"], "by_page"), ["from_page"])
+    held_out = by_page.join(by_two_pages.join(hops.where(~is_training(cutoff)), "left"), "left")
     predicted = F.coalesce("by_two_pages", "by_page", _favourites(counts, [], "by_site").scalar())
     return held_out.select("seq", "from_page", "actual_page", predicted.alias("predicted_page"))

@@ -9,7 +9,7 @@ from shoptrail.operators.products import product_clicks
 from shoptrail.operators.skew import Lookup
 from shoptrail.operators.users import signed_in
 from shoptrail.operators.visits import PAUSE_SECONDS, activity_spans, with_visit_no
-from shoptrail.sources.store import Commit
+from shoptrail.sources.store import Commit, newest_versions
 from shoptrail.sources.workspace import materialize
 from shoptrail.streaming.base import StreamJob
 
@@ -33,8 +33,8 @@ class UserVisits(StreamJob):
         arrived = activity_spans(signed_in(batch), "user_id", self.pause, counts).drop("slot")
         arrived = materialize(arrived.withColumn("absorbed", F.lit(False)), "arrived-spans")
         users = Lookup(arrived.select("user_id"), ["user_id"], stored=True)
-        stored = self.store.read_upserted("visits", _VISIT_KEY, arrived.schema)
-        known = users.join(stored, "left_semi").where("not absorbed")
+        of_these_users = users.join(self.store.versions("visits", arrived.schema), "left_semi")
+        known = newest_versions(of_these_users, _VISIT_KEY).where("not absorbed")
         spans = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         visit = Window.partitionBy("user_id", "visit_no")
         merged = with_visit_no(spans, "user_id", self.pause).select(
