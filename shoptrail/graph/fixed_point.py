@@ -22,6 +22,10 @@ _REMEMBERED = 3
 # A mix is used only if it beats the least error so far by this factor. Otherwise the cycle is one
 # of plain iteration, so convergence is as certain as it is without mixing.
 _REQUIRED_PROGRESS = 0.999
+# Most sites are solved well within this many cycles, and never pay for a search for chains.
+_CYCLES_BEFORE_SKIPPING_CHAINS = 12
+_NIL_WEIGHT = 1e-18
+_UNKNOWN = ("system", "node")
 
 # Directions in which the solution can move, each with what a step along it takes off the error.
 _MEMORY = [(f"step{age}", f"effect{age}") for age in range(_REMEMBERED)]
@@ -30,23 +34,50 @@ _MEMORY_COLUMNS = [name for pair in _MEMORY for name in pair]
 _PLAIN_MIX = np.array([1.0] * _PUSHES + [0.0] * _REMEMBERED)
 
 
-def _prepare(links: DataFrame, constants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each system's routes, and its unknowns. If there are hubs, these get a `salt` and their `salts`."""
-    links = materialize(links.select("node", "target", "weight"), "links")
-    degrees = links.groupBy("node").count()
+def _prepare(links: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The routes to push along, and the state with an empty memory. Hubs add a `salt` and their `salts`."""
+    degrees = links.groupBy(*_UNKNOWN).count()
     link_count, most = degrees.agg(F.sum("count"), F.max("count")).first()
     per_salt = max(MIN_LINKS_PER_SALT, (link_count or 0) // (8 * shuffle_partitions(links.sparkSession)))
     # A weightless route from each node to itself carries its columns through a push without a second join.
-    own = constants.selectExpr("system", "node", "node as target", "0D as weight", "true as is_own")
+    own = state.selectExpr(*_UNKNOWN, "node as target", "0D as weight", "true as is_own")
     if (most or 0) > per_salt:
-        hubs = degrees.where(f"count > {per_salt}").selectExpr("node", f"int(ceil(count / {per_salt})) as salts")
-        hubs = Lookup(hubs, ["node"])
+        hubs = degrees.where(f"count > {per_salt}").selectExpr(*_UNKNOWN, f"int(ceil(count / {per_salt})) as salts")
+        hubs = Lookup(hubs, _UNKNOWN)
         links = hubs.join(links, "left").selectExpr(*links.columns, "pmod(hash(target), nvl(salts, 1)) as salt")
-        constants = hubs.join(constants, "left").fillna({"salts": 1})
+        state = hubs.join(state, "left").fillna({"salts": 1})
         own = own.withColumn("salt", F.lit(0))
-    systems = constants.agg(F.collect_set("system")).scalar()
-    outward = links.select("*", F.explode(systems).alias("system"), F.lit(False).alias("is_own"))
-    return materialize(outward.unionByName(own), "routes"), constants
+    routes = materialize(links.withColumn("is_own", F.lit(False)).unionByName(own), "routes")
+    return routes, state.withColumns(dict.fromkeys(_MEMORY_COLUMNS, F.lit(0.0)))
+
+
+def _skip_chains(links: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Equivalent links and state in which no run of nodes has just one incoming link each.
+
+    An error moves along such a chain by one node per push. Substituting each equation into the next
+    halves the chain instead, and going on around a closed loop squares its weight until it is nil.
+    """
+    only_link = F.min(F.struct("node", "weight")).alias("only")
+    inward = links.groupBy("system", "target").agg(F.count("*").alias("n"), only_link)
+    errors = state.selectExpr("system", "node as target", "error0 as error")
+    chains = inward.where("n = 1").select("system", "target", "only.*").join(errors, ["system", "target"])
+    while True:
+        chains = materialize(chains, "chains")
+        earlier = chains.selectExpr("system", "target as node", "struct(node, weight, error) as before")
+        joined = Lookup(earlier, _UNKNOWN, stored=True).join(chains, "left")
+        if joined.where(F.isnotnull("before") & (F.col("weight") > _NIL_WEIGHT)).isEmpty():
+            break
+        chains = joined.selectExpr(
+            "system",
+            "target",
+            "nvl(before.node, node) as node",
+            "weight * nvl(before.weight, 1) as weight",
+            "error + weight * nvl(before.error, 0) as error",
+        )
+    substituted = Lookup(chains.select("system", "target"), ["system", "target"], stored=True)
+    links = materialize(substituted.join(links, "left_anti").unionByName(chains.drop("error")), "links")
+    state = state.join(chains.selectExpr("system", "target as node", "error"), list(_UNKNOWN), "left")
+    return links, state.selectExpr(*_UNKNOWN, "value", "nvl(error, error0) as error0")
 
 
 def _push(state: DataFrame, routes: DataFrame) -> DataFrame:
@@ -66,7 +97,7 @@ def _push(state: DataFrame, routes: DataFrame) -> DataFrame:
             GROUP BY system, target HAVING bool_or(is_own)"""
         carried.append(f"error{push + 1}")
     pushed = state.sparkSession.sql(chain, state=state, routes=routes)
-    return pushed.join(state.drop(*travelling).hint("shuffle_hash"), ["system", "node"])
+    return pushed.join(state.drop(*travelling).hint("shuffle_hash"), list(_UNKNOWN))
 
 
 def _inner_products(state: DataFrame) -> dict[int, np.ndarray]:
@@ -109,18 +140,21 @@ def _advance(state: DataFrame, mixes: dict[int, np.ndarray]) -> DataFrame:
     return advanced.drop("mix", *(f"error{push + 1}" for push in range(_PUSHES)))
 
 
-def solve(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10, max_cycles: int = 10_000) -> DataFrame:
+def solve(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10, max_cycles: int = 1000) -> DataFrame:
     """The `value` of each (system, node) for which value[target] = constant + sum(weight * value[node]).
 
     `links` has (node, target, weight) and `constants` has (system, node, constant). A handful of
     numbered systems can share the links; a node without a constant is fixed at 0 in that system.
     Iteration ends when what is left of the equations is `tolerance` times the constants' length.
     """
-    routes, unknowns = _prepare(links, constants)
-    zeros = dict.fromkeys(["value", *_MEMORY_COLUMNS], F.lit(0.0))
-    state = unknowns.withColumnRenamed("constant", "error0").withColumns(zeros)
+    systems = constants.agg(F.collect_set("system")).scalar()
+    links = materialize(links.select(F.explode(systems).alias("system"), "node", "target", "weight"), "links")
+    routes, state = _prepare(links, constants.selectExpr(*_UNKNOWN, "0D as value", "constant as error0"))
     goals, least_errors = {}, {}
-    for _ in range(max_cycles):
+    for cycle in range(max_cycles):
+        if cycle == _CYCLES_BEFORE_SKIPPING_CHAINS:
+            routes, state = _prepare(*_skip_chains(links, state))
+            least_errors.clear()
         state = materialize(_push(state, routes), "pushed-errors")
         mixes, converged = {}, True
         for system, products in _inner_products(state).items():

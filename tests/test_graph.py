@@ -14,15 +14,16 @@ from shoptrail.graph.products import product_communities
 from tests.awkward import awkward_actions
 from tests.builders import action, actions_frame, assert_same_rows, is_order, numbered, sessions_of, visit
 
-REMOVED = (1, 2, 7, 404)
+REMOVED = (1, 2, 7, 404, 5350)
 
 
 @pytest.fixture(scope="module")
 def site():
-    """The awkward actions, and sessions that add a dead end, a closed loop, a slow trap and a hub."""
+    """The awkward actions, with a dead end, a closed loop, a slow trap, a hub and long chains."""
     extra = visit("dead end", [1, 50]) + visit("loop", [60, 61] * 4) + visit("trap", [70, 71] * 400)
     extra += [action(9000, session_id="trap", page_id=70, order_category_ids="1")]
     extra += visit("hub", [page for spoke in range(1000, 2100) for page in (2, spoke)])
+    extra += visit("chain", [3, *range(5000, 5700), 7]) + visit("ring", [*range(6000, 6300)] * 3 + [1])
     return awkward_actions() + numbered(extra, first=2**41)
 
 
