@@ -90,7 +90,7 @@ class LogLoader:
         self.store = Store(spark, folder)
 
     def load_new_files(self, landing: str, run_no: int, files_per_commit: int = 10_000) -> None:
-        """Load every file that is not on record. Files that are on record are not opened."""
+        """Load every file that is not on record, in as many commits as that takes. The others are not opened."""
         landed = log_file_names(self.spark, landing)
         while True:
             waiting = landed.join(self.files(), "log_file", "left_anti").orderBy("log_file")

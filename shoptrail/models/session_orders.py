@@ -30,6 +30,7 @@ def session_openings(actions: DataFrame, length: int) -> DataFrame:
         F.isnotnull("user_id").alias("signed_in"),
         action_second().alias("at"),
     )
+    # Each task forwards only its own first few actions of a session, however long that session is.
     first_actions = top_per_group(actions, ["session_id"], list(map(F.col, SESSION_ORDER)), length)
     openings = first_actions.groupBy("session_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
     outcomes = actions.groupBy("session_id").agg(F.count("*").alias("n"), F.bool_or(is_order()).alias("ordered"))

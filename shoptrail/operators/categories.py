@@ -94,6 +94,7 @@ def daily_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     """Each day's `n` hottest categories, with their places in the whole ranking of the day before."""
     counts = category_counts(actions.where(action_day().isNotNull()), ["action_date"])
     ranked = rank_all(counts, ["action_date"], hottest_first("category_id"))
+    # A category has one row per day, so the calendar bounds this window.
     day_before = Window.partitionBy("category_id").orderBy(F.unix_date(action_day())).rangeBetween(-1, -1)
     return (
         ranked.select("action_date", F.col("place").cast("int"), "category_id", *COUNT_COLUMNS)

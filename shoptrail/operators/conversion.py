@@ -13,6 +13,7 @@ from shoptrail.functions.times import action_day
 from shoptrail.operators.areas import with_area
 from shoptrail.operators.categories import top_category_audiences
 from shoptrail.operators.hops import hop_counts, is_path_hop, session_moves
+from shoptrail.operators.ordering import in_order
 from shoptrail.operators.quality import first_deliveries
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sessions import fast_sessions
@@ -140,9 +141,10 @@ def top_category_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH,
 
 def watched_path_conversion(actions: DataFrame, page_paths: DataFrame) -> DataFrame:
     """Conversion for every step of every path in a table of (path_id, step_no, page_id)."""
-    along_path = Window.partitionBy("path_id").orderBy("step_no")
-    steps = page_paths.withColumns({"from_page": F.col("page_id"), "to_page": F.lead("page_id").over(along_path)})
-    rated = steps.join(site_hop_rates(actions), list(HOP))
+    pages = page_paths.selectExpr("path_id", "step_no", "page_id as from_page")
+    steps = Lookup(in_order(pages, ["path_id"], ["step_no"]).with_next(to_page="from_page").rows, HOP)
+    watched_hops = hop_counts(steps.join(session_moves(actions), "left_semi"))
+    rated = steps.table.join(join_rates(watched_hops, page_views(actions)), list(HOP))
     return rated.select("path_id", "step_no", *HOP, "hop_count", "page_views", "conversion_rate")
 
 

@@ -76,6 +76,7 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
         F.count("reason").alias("bad_count"),
         (F.min(F.when(is_rejected(), F.col("seq.row"))) - F.min("seq.row") + 1).alias("first_bad"),
     )
+    # Lines are numbered from one row per block, so no task has to see a whole file.
     in_file = Window.partitionBy("log_file").orderBy("part", "block")
     lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
     return (

@@ -213,6 +213,15 @@ def test_embeddings_put_products_near_their_own_category(tables):
         assert np.mean(categories[nearest] == categories) > 0.7
 
 
+def test_every_session_is_scored_and_the_crawler_stands_out(tables):
+    output_of, rows, is_sample = tables
+    lengths = Counter(row["session_id"] for row in rows)
+    found = output_of(models.unusual_sessions)
+    assert_same_rows([row[:2] for row in found], list(lengths.items()))
+    assert all(0 <= score < np.inf for _, _, score, *_ in found)
+    assert max(found, key=lambda row: row[1])[-1] or not is_sample
+
+
 def test_slow_robots_that_the_rate_rule_misses_are_unusual(spark, sample_dir):
     rng = random.Random(3)
     robots = visit("metronome", [rng.choice([1, 2, 3]) for _ in range(150)]) + visit("scanner", range(5000, 5150))
