@@ -13,7 +13,7 @@ from shoptrail.plans import catalog
 from shoptrail.schema import MAIN_PATH
 from shoptrail.session import build_session
 from shoptrail.sources.textlog import read_lines, stream_lines
-from shoptrail.streaming.base import stream_actions
+from shoptrail.streaming.base import stream_actions, stream_log_actions
 from shoptrail.streaming.categories import HotCategories, SlidingHotCategories
 from shoptrail.streaming.conversion import PathConversion
 from shoptrail.streaming.ingest import FirstDeliveries, LogIngest
@@ -21,14 +21,14 @@ from shoptrail.streaming.orders import OrderPaymentMatches
 from shoptrail.streaming.users import ClickFloods, UserVisits
 
 _STREAMS = {
-    "log-ingest": (LogIngest, stream_lines),
-    "dedupe": (FirstDeliveries, stream_actions),
-    "hot-categories": (HotCategories, stream_actions),
-    "sliding-hot-categories": (SlidingHotCategories, stream_actions),
-    "page-conversion": (PathConversion, stream_actions),
-    "user-visits": (UserVisits, stream_actions),
-    "order-payment-match": (OrderPaymentMatches, stream_actions),
-    "click-floods": (ClickFloods, stream_actions),
+    "log-ingest": LogIngest,
+    "dedupe": FirstDeliveries,
+    "hot-categories": HotCategories,
+    "sliding-hot-categories": SlidingHotCategories,
+    "page-conversion": PathConversion,
+    "user-visits": UserVisits,
+    "order-payment-match": OrderPaymentMatches,
+    "click-floods": ClickFloods,
 }
 _PLACES = {
     "log": "a text log: one file, a folder or a glob",
@@ -99,7 +99,10 @@ def _add_hops(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    job_type, source = _STREAMS[args.job]
+    job_type = _STREAMS[args.job]
+    if args.from_log and job_type in (PathConversion, OrderPaymentMatches):
+        raise SystemExit(f"{args.job} needs typed actions with their order of arrival, not a text log")
+    source = stream_lines if job_type is LogIngest else stream_log_actions if args.from_log else stream_actions
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     stream = source(spark, args.landing, args.files_per_batch)
     job_type(spark, args.store).start(stream, **trigger).awaitTermination()
@@ -107,7 +110,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""
-    catalog()[args.name](spark, args.data_dir).write.parquet(args.output)
+    options = {"cutoff": args.cutoff} if args.cutoff else {}
+    catalog()[args.name](spark, args.data_dir, **options).write.parquet(args.output)
 
 
 def _page_path(text: str) -> list[int]:
@@ -146,10 +150,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("add-hops", _add_hops, "actions", "store")
     stream = add("stream", _stream, "landing", "store")
     stream.add_argument("--job", choices=_STREAMS, required=True)
+    stream.add_argument("--from-log", action="store_true", help="the landing files are text logs, not Parquet")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
     query = add("query", _query, "data_dir", "output")
     query.add_argument("--name", choices=catalog(), required=True, metavar="NAME", help="see the command `list`")
+    query.add_argument("--cutoff", help="for queries that predict: the first date not to learn from, as yyyy-MM-dd")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

@@ -96,19 +96,17 @@ class LogLoader:
             waiting = landed.join(self.files(), "log_file", "left_anti").orderBy("log_file")
             names = [row.log_file for row in waiting.take(files_per_commit)]
             if names:
-                self._load(read_lines(self.spark, landing, only=names), run_no)
+                self._load(landed.where(F.col("log_file").isin(names)), read_lines(self.spark, landing, names), run_no)
             if len(names) < files_per_commit:
                 return
 
-    def _load(self, lines: DataFrame, run_no: int) -> None:
+    def _load(self, files: DataFrame, lines: DataFrame, run_no: int) -> None:
         with self.store.commit(f"run {run_no}") as commit:
             stored = commit.append("log", sort_out(lines), LOG_PARTITIONS)
-            records = stored.groupBy("log_file").agg(
-                F.lit(run_no).alias("run_no"),
-                F.count_if(~is_rejected()).alias("loaded_count"),
-                F.count_if(is_rejected()).alias("rejected_count"),
+            counts = stored.groupBy("log_file").agg(
+                F.count_if(~is_rejected()).alias("loaded_count"), F.count_if(is_rejected()).alias("rejected_count")
             )
-            commit.append("files", records)
+            commit.append("files", files.withColumn("run_no", F.lit(run_no)).join(counts, "log_file", "left").fillna(0))
 
     def files(self) -> DataFrame:
         """The record of loaded files."""
@@ -126,11 +124,11 @@ class ActionTable:
         self.store = Store(spark, folder)
 
     def create(self, actions: DataFrame) -> None:
-        """Start the table from existing actions, which are kept as they are, repeats included."""
+        """Start the table from existing actions with a bigint `seq`. They are kept as they are, repeats included."""
         if self.store.commits():
             raise FileExistsError(f"{self.store.root} already holds a table")
         with self.store.commit("create") as commit:
-            commit.append("actions", with_day(actions), [DAY])
+            commit.append("actions", with_day(actions.to(ACTIONS)), [DAY])
 
     def merge(self, lines: DataFrame) -> None:
         """Insert each action of the lines that the table lacks, once, and quarantine new bad lines."""

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from shoptrail.schema import ACTIONS
 
@@ -27,6 +29,13 @@ def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "visit_actions")
 
 
+def landing_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for the files that land in a folder."""
+    # By default Spark ignores a file that is a week older than the newest, as a restored backlog may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored. An existing path is an error, never replaced."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)

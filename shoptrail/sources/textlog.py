@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources.filesystem import any_match
+from shoptrail.sources.tables import landing_reader
 
 LINES = "seq struct<log_file: string, part: string, block: bigint, row: bigint>, log_file string, line string"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -59,10 +60,7 @@ def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The log as a stream of files. Apply `with_input_order` to each of its batches."""
-    reader = spark.readStream.schema(_text_schema(spark, path))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(path))
+    return _located(landing_reader(spark, _text_schema(spark, path), files_per_batch).text(path))
 
 
 def log_file_names(spark: SparkSession, path: str) -> DataFrame:

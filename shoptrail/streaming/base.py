@@ -10,10 +10,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.schema import ACTIONS
+from shoptrail.operators.parsing import accepted_actions, parse_lines
+from shoptrail.schema import ACTIONS, FIELDS
 from shoptrail.sources.store import Commit, Store
+from shoptrail.sources.tables import landing_reader
+from shoptrail.sources.textlog import stream_lines
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,10 +51,17 @@ def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
 
 def stream_actions(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The typed actions of the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(ACTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return landing_reader(spark, ACTIONS, files_per_batch).parquet(landing)
+
+
+def stream_log_actions(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The typed actions of the text log files that land in a folder. `LogIngest` keeps the bad lines.
+
+    A stream cannot number its lines, so these actions lack the `seq` that conversion and order
+    matching need.
+    """
+    lines = stream_lines(spark, landing, files_per_batch).withColumn("seq", F.lit(None))
+    return accepted_actions(parse_lines(lines)).select(*FIELDS)
 
 
 class StreamJob(ABC):

@@ -53,6 +53,19 @@ def test_commands_that_keep_state(spark, actions, tmp_path):
     assert rows_of(HotCategories(spark, f"{tmp_path}/live").result()) == [(1, "4", 3, 0, 0)]
 
 
+def test_a_stream_can_read_the_text_log(spark, log, tmp_path):
+    main(["stream", log, f"{tmp_path}/live", "--job", "hot-categories", "--from-log"])
+    assert rows_of(HotCategories(spark, f"{tmp_path}/live").result()) == [(1, "4", 3, 0, 0)]
+    with pytest.raises(SystemExit, match="order of arrival"):
+        main(["stream", log, f"{tmp_path}/rates", "--job", "page-conversion", "--from-log"])
+
+
+def test_a_forecast_can_start_on_another_date(spark, sample_dir, tmp_path):
+    main(["query", sample_dir, f"{tmp_path}/out", "--name", "category_click_forecast", "--cutoff", "2024-03-11"])
+    dates = {row.action_date for row in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert dates == {f"2024-03-{day}" for day in range(11, 18)}
+
+
 def test_ready_made_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

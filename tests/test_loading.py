@@ -1,4 +1,6 @@
-"""Loading logs: input order, strict files, resuming and merging."""
+"""Loading logs: input order, strict files, resuming and merging. Broken lines are made up for the tests."""
+
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,12 +49,20 @@ def test_the_first_bad_line_is_numbered_across_blocks(spark_with_small_blocks, t
     assert_same_rows(verdicts, [("bad.log", 635, 2, 434, False, 0), ("good.log", 2, 0, None, True, 2)])
 
 
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    land(tmp_path / "log", "a.log", "wanted")
+    # Made up for the test: this is not gzip, so opening it would fail.
+    land(tmp_path / "log", "b.log.gz", "corrupt")
+    assert rows_of(read_lines(spark, f"{tmp_path}/log", only=["a.log"]).select("line")) == [("wanted",)]
+
+
 def test_a_stop_between_writing_and_recording_doubles_nothing(spark, tmp_path, monkeypatch):
     landing, folder = tmp_path / "landing", f"{tmp_path}/store"
     land(landing, "a.log", action(page_id=1), "broken")
     LogLoader(spark, folder).load_new_files(str(landing), run_no=1)
     land(landing, "b.log", action(page_id=2), action(page_id=2))
     land(landing, "c.log", "# rotated")
+    (landing / "d.log.gz").write_bytes(gzip.compress(b""))
 
     def stop(*_):
         raise InterruptedError
@@ -64,8 +74,9 @@ def test_a_stop_between_writing_and_recording_doubles_nothing(spark, tmp_path, m
     loader.load_new_files(str(landing), run_no=3, files_per_commit=1)
     loader.load_new_files(str(landing), run_no=4)
 
-    assert len(loader.store.commits()) == 3
-    assert_same_rows(loader.files(), [("a.log", 1, 1, 1), ("b.log", 3, 2, 0), ("c.log", 3, 0, 1)])
+    assert len(loader.store.commits()) == 4
+    records = [("a.log", 1, 1, 1), ("b.log", 3, 2, 0), ("c.log", 3, 0, 1), ("d.log.gz", 3, 0, 0)]
+    assert_same_rows(loader.files(), records)
     assert_same_rows(loaded_actions(loader.log()).select("page_id"), [(1,), (2,), (2,)])
     assert_same_rows(quarantined_lines(loader.log()).select("line"), [("broken",), ("# rotated",)])
 

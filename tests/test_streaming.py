@@ -1,5 +1,8 @@
 """Streams under restarts, repeated batches and late rows. Their final results are checked with the plans."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -100,6 +103,16 @@ def test_copies_are_dropped_across_an_interruption(spark, tmp_path, deliver, del
     assert_same_rows(passed.select("search_keyword"), [(None,), ("once",), ("null",)])
 
 
+def test_a_file_that_lands_with_an_old_modification_time_still_counts(spark, tmp_path, deliver):
+    job = HotCategories(spark, f"{tmp_path}/job")
+    deliver(job, *clicks(1, 1))
+    backlog = tmp_path / "landing/backlog.parquet"
+    write_actions(backlog, numbered(clicks(1, 2), first=500))
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(backlog, (a_year_ago, a_year_ago))
+    assert rows_of(deliver(job)) == [(1, "1", 3, 0, 0)]
+
+
 def test_plain_log_files_are_ingested_once_with_a_quarantine(spark, tmp_path):
     landing, job = tmp_path / "landing", LogIngest(spark, f"{tmp_path}/job")
     landing.mkdir()
