@@ -22,6 +22,7 @@ from shoptrail.sources.workspace import materialize
 
 _STEP = ("session_id", *SESSION_ORDER, "from_page")
 _SESSION_DAY = ("session_id", "date_text")
+_WRITERS_PER_DAY = 16
 
 
 def _steps(actions: DataFrame) -> DataFrame:
@@ -31,6 +32,15 @@ def _steps(actions: DataFrame) -> DataFrame:
     return steps.select(*_STEP, date.alias("date_text"), day_folder(date).alias("day"))
 
 
+def _gathered_by_day(steps: DataFrame) -> DataFrame:
+    """Wrong clocks scatter a few steps over many days, for each of which every task would write a tiny file.
+
+    A day is shared among several writers, and adaptive execution splits a large one further.
+    """
+    writer = F.pmod(F.hash("seq"), F.lit(_WRITERS_PER_DAY))
+    return steps.withColumn("writer", writer).hint("rebalance", "day", "writer").drop("writer")
+
+
 def _day_ends(steps: DataFrame) -> DataFrame:
     step = F.struct(*SESSION_ORDER, "from_page")
     return steps.groupBy(*_SESSION_DAY).agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
@@ -51,8 +61,7 @@ class HopCounts:
 
     def update(self, actions: DataFrame, commit: Commit) -> DataFrame:
         """Add the actions within a commit. Returns the new counts, with a NULL `to_page` for session ends."""
-        # Wrong clocks scatter a few steps over many days; rebalancing keeps that from making tiny files.
-        arrived = commit.append("steps", _steps(actions).hint("rebalance", "day"), ["day"])
+        arrived = commit.append("steps", _gathered_by_day(_steps(actions)), ["day"])
         session_days = commit.append("day_ends", _day_ends(arrived))
         versions = arrived.select(*_STEP, F.lit(1).alias("sign"))
         if self.store.commits():

@@ -6,7 +6,7 @@ A loaded log is written in one pass and without a shuffle: actions go to
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from shoptrail.functions.behaviors import with_marker
 from shoptrail.functions.times import UNDATED, day_folder
@@ -29,7 +29,7 @@ from shoptrail.sources.workspace import materialize
 DAY = "action_day"
 LOG_PARTITIONS = ("outcome", DAY)
 _FILE_RECORD = "log_file string, run_no int, loaded_count bigint, rejected_count bigint"
-_MERGED_ACTIONS = StructType([*ACTIONS, StructField("log_file", StringType()), StructField(DAY, StringType())])
+_MERGED_ACTIONS = StructType([*ACTIONS, StructField("merged_in", BooleanType()), StructField(DAY, StringType())])
 
 
 def with_day(actions: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ class ActionTable:
         if self.store.commits():
             raise FileExistsError(f"{self.store.root} already holds a table")
         with self.store.commit("create") as commit:
-            commit.append("actions", with_day(actions.to(ACTIONS)), [DAY])
+            commit.append("actions", with_day(actions.to(ACTIONS)).withColumn("merged_in", F.lit(False)), [DAY])
 
     def merge(self, lines: DataFrame) -> None:
         """Insert each action of the lines that the table lacks, once, and quarantine new bad lines."""
@@ -142,25 +142,24 @@ class ActionTable:
             commit.append("rejected", Lookup(known, known.columns).join(rejected, "left_anti"))
 
     def _missing(self, offered: DataFrame) -> DataFrame:
-        """The distinct offered actions that the table lacks, each with the `first` line that held it."""
+        """The distinct offered actions that the table lacks, each with the `seq` of its first line."""
         # Equal actions have equal dates, so only the days that the lines touch are read.
         held = same_partitions(self.actions(), offered, DAY).select(*(with_marker(name).alias(name) for name in FIELDS))
-        # Grouping, unlike an anti join, combines the copies of an action before the shuffle. A held
-        # action has no line, and NULL sorts first.
+        # Grouping, unlike an anti join, combines the copies of an action before the shuffle.
         return (
             offered.unionByName(held, allowMissingColumns=True)
             .groupBy(*FIELDS)
-            .agg(F.min(F.struct("seq", "log_file")).alias("first"))
-            .where(F.isnotnull("first.seq"))
+            .agg(F.min("seq").alias("seq"), F.bool_or(F.isnull("seq")).alias("is_held"))
+            .where("not is_held")
         )
 
     def _numbered(self, missing: DataFrame) -> DataFrame:
         last_seq = self.actions().agg(F.zeroifnull(F.max("seq"))).scalar()
-        ranked = rank_all(missing, [], [F.col("first")], stored=True)
-        return ranked.select((last_seq + F.col("place")).alias("seq"), *FIELDS, "first.log_file")
+        ranked = rank_all(missing, [], [F.col("seq")], stored=True)
+        return ranked.select((last_seq + F.col("place")).alias("seq"), *FIELDS, F.lit(True).alias("merged_in"))
 
     def actions(self) -> DataFrame:
-        """The table. Inserted actions continue its `seq`, and name the `log_file` they came from."""
+        """The table. Inserted actions continue its `seq`, and have `merged_in` set."""
         return self.store.read("actions", _MERGED_ACTIONS)
 
     def rejected(self) -> DataFrame:

@@ -80,8 +80,8 @@ def merge_log_into_actions(spark: SparkSession, data_dir: str) -> DataFrame:
         table.merge(read_table(spark, data_dir, "action_log"))
     by_date = table.actions().groupBy("action_date")
     return by_date.agg(
-        F.count_if(F.isnull("log_file")).alias("existing_count"),
-        F.count("log_file").alias("inserted_count"),
+        F.count_if(~F.col("merged_in")).alias("existing_count"),
+        F.count_if("merged_in").alias("inserted_count"),
         F.count("*").alias("total_count"),
     )
 

@@ -3,7 +3,6 @@
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.jobs.loading import (
     ActionTable,
@@ -89,6 +88,6 @@ def test_merging_inserts_each_missing_action_once(spark, tmp_path):
     table.create(actions_frame(spark, held))
     for _ in range(2):
         table.merge(read_lines(spark, f"{tmp_path}/log"))
-        merged = table.actions().select("seq", "page_id", F.isnotnull("log_file"))
+        merged = table.actions().select("seq", "page_id", "merged_in")
         assert_same_rows(merged, [(1, 1, False), (2, 1, False), (3, 2, False), (4, 2, True), (5, 3, True)])
         assert table.rejected().count() == 2
