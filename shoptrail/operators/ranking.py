@@ -21,10 +21,10 @@ def commonest(value: str, count: str) -> Column:
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first `n` rows by ascending sort keys, each with its `place`. Every task passes on only its best `n`."""
-    best = rows.orderBy(*order).limit(n)
-    in_sequence = F.sort_array(F.collect_list(F.struct(*order, F.struct(*rows.columns).alias("row"))))["row"]
-    return best.select(F.posexplode(in_sequence)).select((F.col("pos") + 1).alias("place"), "col.*")
+    """The first `n` rows, each with its `place`. Every task passes on only its own best `n`."""
+    best = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    # In a single partition these ids count up from 0.
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_per_group(
