@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and fail if it exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _create_own_folder(spark: SparkSession, parent: str) -> str:
     path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
