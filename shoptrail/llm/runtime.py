@@ -1,0 +1,111 @@
+"""How the corpus operators run on a cluster: working tables, and Python tasks of bounded memory."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shoptrail.sources.filesystem import folder_until_exit, write_file
+from shoptrail.sources.workspace import materialize, shared_folder
+
+# A task works on about this much text at a time. Its arrays take some thirty times as much.
+SLICE_BYTES = 2 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# What a Python step returns: one sequence of values for each column of its schema.
+Columns = Sequence[Sequence]
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows into a working table in the shared folder, and free the shuffle files that this took.
+
+    Stored tables outlive executors. They also let Spark split a skewed join, which it cannot do
+    when one side comes straight from an aggregation.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows, label)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+@cache
+def _ship_library(context: SparkContext) -> None:
+    """Let executors import this library although it is not installed on them."""
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(archive, "w") as files:
+        for module in package.rglob("*.py"):
+            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    spark = SparkSession.active()
+    path = f"{folder_until_exit(spark, shared_folder(spark))}/{package.name}-tasks.zip"
+    write_file(spark, path, archive.getvalue())
+    context.addPyFile(path)
+
+
+def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(2 * SLICE_BYTES))
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [
+        values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+        for values, field in zip(list(columns) or [[]] * len(schema), schema, strict=True)
+    ]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in even slices of about `SLICE_BYTES` of text. No text is cut."""
+    if "text" not in batch.schema.names:
+        yield batch
+        return
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+    parts = max(1, round(ends[-1] / SLICE_BYTES))
+    cuts = np.unique([0, *np.searchsorted(ends, np.arange(1, parts) * ends[-1] // parts), len(batch)])
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
+def map_tasks(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Run `step` once in each task, over the slices of its rows."""
+    arrow_schema = _prepare(rows.sparkSession, schema)
+
+    def run(batches):
+        for columns in step(part for batch in batches if len(batch) for part in _slices(batch)):
+            yield _as_batch(columns, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Run `step` on each slice of the rows."""
+    return map_tasks(rows, lambda slices: map(step, slices), schema)
+
+
+def map_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Run `step` on each group. The caller must have bounded the groups' size."""
+    arrow_schema = _prepare(rows.sparkSession, schema)
+
+    def run(group):
+        return pa.Table.from_batches([_as_batch(step(group), arrow_schema)])
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
