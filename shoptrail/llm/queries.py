@@ -1,11 +1,25 @@
 """The corpus operators with their production settings, as functions of (spark, data_dir) over whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.llm import exact_duplicates, mixing, urls
-from shoptrail.llm.corpus import read_corpus_table
+from shoptrail.llm import (
+    exact_duplicates,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    substrings,
+    token_files,
+    toxicity,
+    urls,
+)
+from shoptrail.llm.corpus import BLANKS, read_corpus_table, text_or_empty
+from shoptrail.llm.tokens import tokenizer_path
+from shoptrail.sources.workspace import work_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_SCORE = 0.7
 URL_RULES = (
     (urls.BLOCK, "net", "/"),
     (urls.ALLOW, "example.net", "/en/"),
@@ -24,16 +38,69 @@ def training_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS), share=1.5, max_epochs=2)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~toxicity.is_held_out())
+
+
+def training_pieces(docs: DataFrame, order: Column | None = None) -> DataFrame:
+    """The documents in sequences of 2,048 byte-level tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, window=2048, order=order)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "sequence_tokens", "ids"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     return training_mix(_documents(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 20 or more words that occurred before, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(_documents(spark, data_dir), window=20)
+    digest = F.sha2(F.trim(F.regexp_replace(text_or_empty(), BLANKS, " ")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, with the verdicts of the common threshold and of its language's own."""
+    judged = toxicity.judge_toxicity(_documents(spark, data_dir), training_labels(spark, data_dir), TOXIC_SCORE)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return judged.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return training_pieces(_documents(spark, data_dir)).drop("ids")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the plain rules and lies in its language's band of perplexity."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge_quality(_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "lowest", "highest")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of texts that share 80% of their word pairs."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), shingle_words=2, percent=80)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule on its own URL or on an alias."""
     return urls.judge_pages(read_corpus_table(spark, data_dir, "pages"), urls.rule_table(spark, URL_RULES))
 
 
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read each document's place and checksum back from them."""
+    path = work_path(spark, "tokens")
+    token_files.write_token_files(_documents(spark, data_dir), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays among those that differ from it in white space only."""
     return exact_duplicates.copy_groups(_documents(spark, data_dir))

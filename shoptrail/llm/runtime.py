@@ -109,3 +109,15 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table],
         return pa.Table.from_batches([_as_batch(step(group), arrow_schema)])
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
+def map_group_pairs(
+    left: DataFrame, right: DataFrame, key: str, step: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Run `step` on the rows that two tables have for each key. The caller must have bounded their size."""
+    arrow_schema = _prepare(left.sparkSession, schema)
+
+    def run(left_group, right_group):
+        return pa.Table.from_batches([_as_batch(step(left_group, right_group), arrow_schema)])
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
