@@ -1,6 +1,7 @@
 """A small convolutional text classifier in NumPy: hashed word embeddings, several filter widths, max pooling."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,20 +10,23 @@ import pyarrow.compute as pc
 from shoptrail.llm.words import LETTERS_AND_DIGITS, Words, offsets_of, ranges, scramble
 
 # A word's embedding is the sum of those of its whole spelling and of its stems of so many bytes.
-_SPELLINGS = (None, 4, 6)
+_SPELLINGS = (None, 4, 5, 6, 7)
 # Activations are computed for so many words at a time, however long a text is.
 _SLAB = 2**14
 
 
 @dataclass(frozen=True)
 class NetSettings:
+    """Each filter is pooled to its `peaks` greatest activations, which tells a stray word from several."""
+
     buckets: int = 2**18
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 400
+    peaks: int = 3
+    steps: int = 500
     batch_size: int = 32
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
     seed: int = 0
 
 
@@ -66,7 +70,7 @@ class ConvNet:
         self._taps = (np.arange(max(widths))[:, None] < widths)[:, :, None]
         self.filters = (random.normal(0, 0.2, (max(widths), len(widths), settings.dimensions)) * self._taps).astype("f4")
         self.biases = np.zeros(len(widths), "f4")
-        self.weights = random.normal(0, 0.1, len(widths)).astype("f4")
+        self.weights = random.normal(0, 0.05, (len(widths), settings.peaks)).astype("f4")
         self.intercept = np.full(1, -4, "f4")
         # The last row stays zero. It stands for padding, and for a word that only collides with a bucket's holder.
         self.embeddings = np.zeros((settings.buckets + 1, settings.dimensions), "f4")
@@ -84,41 +88,48 @@ class ConvNet:
         rows[:, ranges(offsets_of(lengths)[:-1], counts)] = known
         return rows, lengths
 
-    def _pool(self, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest rectified activation in each text, and the place where it has it."""
-        offsets, reach = offsets_of(lengths), len(self.filters) - 1
-        pooled = np.zeros((len(lengths), len(self.biases)), "f4")
-        places, every = np.zeros(pooled.shape, np.int64), np.arange(len(self.biases))
-        for start in range(0, offsets[-1] - reach, _SLAB):
-            vectors = sum(self.embeddings.take(spelling[start : start + _SLAB + reach], axis=0) for spelling in rows)
-            count = len(vectors) - reach
+    def _peaks(self, rows: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's greatest activations at the places from `start` up to `end`, and where it has them."""
+        every, values, places = np.arange(len(self.biases)), [], []
+        for first in range(start, end, _SLAB):
+            count = min(_SLAB, end - first)
+            vectors = self.embeddings.take(rows[:, first : first + count + len(self.filters) - 1], axis=0).sum(axis=0)
             active = sum(weights @ vectors[tap : tap + count].T for tap, weights in enumerate(self.filters))
-            for text in range(np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + count)):
-                first, end = max(offsets[text] - start, 0), offsets[text + 1] - reach - start
-                if first < end:
-                    best = first + active[:, first:end].argmax(axis=1)
-                    peaks = active[every, best] + self.biases
-                    places[text] = np.where(peaks > pooled[text], start + best, places[text])
-                    pooled[text] = np.maximum(peaks, pooled[text])
-        return pooled, places
+            for _ in range(self.settings.peaks):
+                best = active.argmax(axis=1)
+                values.append(active[every, best])
+                places.append(first + best)
+                active[every, best] = -np.inf
+        values, places = np.array(values).T, np.array(places).T
+        order = every[:, None], np.argsort(-values, axis=1)[:, : self.settings.peaks]
+        return values[order], places[order]
+
+    def _pool(self, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rectified peaks and their places, by text, filter and rank."""
+        offsets = offsets_of(lengths).tolist()
+        padding = len(self.filters) - 1
+        values, places = zip(*(self._peaks(rows, start, end - padding) for start, end in pairwise(offsets)))
+        return np.maximum(np.array(values) + self.biases[:, None], 0), np.array(places)
+
+    def _output(self, pooled: np.ndarray) -> np.ndarray:
+        return _sigmoid((pooled * self.weights).sum(axis=(1, 2), dtype=float) + self.intercept)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Every word of each text is read. NULL counts as empty."""
-        pooled, _ = self._pool(*self._encode(texts))
-        return _sigmoid(pooled.astype(float) @ self.weights + self.intercept)
+        return self._output(self._pool(*self._encode(texts))[0])
 
-    def _gradients(self, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def _gradients(self, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> tuple:
         """Of the mean log loss: by the dense parameters, and the embedding rows concerned with their gradients."""
         pooled, places = self._pool(rows, lengths)
-        errors = (_sigmoid(pooled @ self.weights + self.intercept) - labels) / len(labels)
-        by_peak = errors[:, None] * self.weights * (pooled > 0)
-        used = rows[:, places[:, None, :] + np.arange(len(self.filters))[:, None]]
-        by_filters = np.einsum("bf,btfd->tfd", by_peak, self.embeddings[used].sum(axis=0)) * self._taps
-        by_vectors = np.broadcast_to(by_peak[:, None, :, None] * self.filters, (*used.shape, self.settings.dimensions))
-        touched, which = np.unique(used, return_inverse=True)
-        by_rows = np.zeros((len(touched), self.settings.dimensions))
-        np.add.at(by_rows, which.ravel(), by_vectors.reshape(which.size, -1))
-        return [by_filters, by_peak.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)], touched, by_rows
+        errors = (self._output(pooled) - labels) / len(labels)
+        by_peak = errors[:, None, None] * self.weights * (pooled > 0)
+        used = rows[:, places[..., None] + np.arange(len(self.filters))]
+        by_filters = np.einsum("bfk,bfktd->tfd", by_peak, self.embeddings[used].sum(axis=0)) * self._taps
+        by_vectors = np.einsum("bfk,tfd->dbfkt", by_peak, self.filters)
+        touched, which = np.unique(used.ravel(), return_inverse=True)
+        by_rows = np.transpose([np.bincount(which, np.tile(part.ravel(), len(used))) for part in by_vectors])
+        by_weights = np.einsum("b,bfk->fk", errors, pooled)
+        return [by_filters, by_peak.sum(axis=(0, 2)), by_weights, errors.sum(keepdims=True)], touched, by_rows
 
     def _start_from_counts(self, slices: list[pa.Array], labels: np.ndarray, random: np.random.Generator) -> None:
         """Max pooling teaches a filter only the word it peaks on, so from chance it would seldom find a rare one.
@@ -133,20 +144,21 @@ class ConvNet:
         readers = slice(0, None, self.settings.filters_per_width)
         self.filters[:, readers] = 0
         self.filters[:, readers, 0] = self._taps[:, readers, 0] / np.array(self.settings.widths)
-        self.weights[readers] = 3 / np.array(self.settings.widths)
+        self.weights[readers] = 1 / np.array(self.settings.widths)[:, None]
 
     def fit(self, slices: list[pa.Array], labels: np.ndarray) -> "ConvNet":
         """Train on batches with both classes in equal parts. Without an example of each, nothing is learned."""
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         if not all(map(len, classes)):
             return self
-        random, rate = np.random.default_rng(self.settings.seed), self.settings.learning_rate
+        random = np.random.default_rng(self.settings.seed)
         self._start_from_counts(slices, labels, random)
         rows, lengths = (np.concatenate(parts, axis=-1) for parts in zip(*map(self._encode, slices)))
         offsets = offsets_of(lengths)
         dense = [self.filters, self.biases, self.weights, self.intercept]
         moments = [np.zeros((2, *parameter.shape)) for parameter in dense]
         for step in range(1, self.settings.steps + 1):
+            rate = self.settings.learning_rate * (1 - (step - 1) / self.settings.steps)
             batch = np.concatenate([random.choice(members, self.settings.batch_size // 2) for members in classes])
             words = rows[:, ranges(offsets[batch], lengths[batch])]
             gradients, touched, by_rows = self._gradients(words, lengths[batch], labels[batch])

@@ -56,7 +56,7 @@ def score_texts(docs: DataFrame, net: ConvNet) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(net)
 
     def score(rows: pa.RecordBatch):
-        return rows["doc_id"], rows["lang"], np.round(model.value.scores(rows["text"]), 5)
+        return rows["doc_id"], rows["lang"], model.value.scores(rows["text"])
 
     return map_slices(docs.select(doc_id(), "lang", "text"), score, "doc_id bigint, lang string, score double")
 
