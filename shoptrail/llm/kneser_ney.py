@@ -1,6 +1,6 @@
 """Interpolated modified Kneser-Ney models of each language, over the n-grams of UTF-8 bytes.
 
-Bytes need no word segmentation and no vocabulary, so every n-gram of every text is counted and none
+Bytes need no word segmentation and no vocabulary, so every text is counted whole and no rare n-gram
 is pruned. An n-gram is a bigint with its last byte lowest. Spark estimates the model, and tasks
 query it as sorted arrays of hashes.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import doc_id
-from shoptrail.llm.runtime import Columns, map_group_pairs, map_slices, map_tasks, store
+from shoptrail.llm.runtime import Columns, map_group_pairs, map_groups, map_slices, map_tasks, store
 from shoptrail.llm.words import offsets_of, ranges, scramble, utf8
 
 MAX_ORDER = 7
@@ -86,15 +86,18 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language", "order").agg(discounts.alias("discounts"))
 
 
-def estimate(docs: DataFrame, order: int) -> DataFrame:
+def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons: bool = True) -> DataFrame:
     """The models (language, order, gram, own, backoff) of documents (text, lang). NULL is a language of its own.
 
     The chance of an n-gram's last byte is `own`, plus `backoff` times its chance at the next lower order.
+    The `foreign` bytes lie outside the alphabet: they stay as unlikely as bytes that never occurred.
+    Unless `trust_singletons`, a count of one is discounted fully, so that no text vouches for itself.
     """
     if not 1 < order <= MAX_ORDER:
         raise ValueError(f"the order must be from 2 to {MAX_ORDER}")
     count = partial(_count_grams, order=order)
     partials = map_tasks(docs.select(_language(), "text"), count, "language bigint, gram bigint, count bigint")
+    partials = partials.where(~_last_bytes("gram", "1").isin(list(foreign)))
     longest = store(partials.groupBy("language", "gram").agg(F.sum("count").alias("count")), "grams")
     # A shorter n-gram counts the distinct bytes that come before it.
     suffixes = longest.withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(order))))
@@ -105,6 +108,8 @@ def estimate(docs: DataFrame, order: int) -> DataFrame:
     # At most 256 n-grams share a context.
     context = Window.partitionBy("language", "order", F.shiftright("gram", 8))
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
+    if not trust_singletons:
+        discount = F.when(F.col("count") == 1, 1.0).otherwise(discount)
     total = F.sum("count").over(context)
     model = counts.join(store(_discounts(counts), "discounts"), ["language", "order"]).select(
         "language",

@@ -1,7 +1,8 @@
 """Quality filtering by n-gram perplexity, after two plain rules on length and repetition.
 
-Gibberish surprises a language's model much more than prose does. Lists, tables and keyword
-stuffing surprise it much less. So each language gets a band around its usual perplexity.
+Gibberish and markup surprise a language's model much more than prose does, and keyword stuffing much
+less. So each language gets a band around its usual perplexity. Markup symbols are kept out of the
+models' alphabet, so that a corpus full of them does not come to find them normal.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,8 @@ from shoptrail.llm import kneser_ney
 from shoptrail.llm.runtime import Columns, store
 from shoptrail.llm.words import NOT_BLANK, Words, gram_hashes
 
-_NOT_A_SYMBOL = bytes(byte for byte in range(256) if byte not in b"#*$%&|<>")
+SYMBOLS = b"#*$%&|<>"
+_NOT_A_SYMBOL = bytes(byte for byte in range(256) if byte not in SYMBOLS)
 _BLANK_OR_CONTINUATION = bytes(byte for byte in range(256) if not NOT_BLANK[byte] or byte >> 6 == 0b10)
 _REPEAT_WORDS = 3
 _MEASURES = (
@@ -33,8 +35,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    below: float = 2.0
-    above: float = 6.0
+    below: float = 6.0
+    above: float = 15.0
     least_documents: int = 20
 
 
@@ -93,7 +95,8 @@ def judge_quality(
     marks a text that is too short or too repetitive, as a NULL or empty one always is. NULL is a
     language of its own, repeated rows each count, and other columns are ignored.
     """
-    model = kneser_ney.estimate(docs if reference is None else reference, order)
+    is_separate = reference is not None
+    model = kneser_ney.estimate(reference if is_separate else docs, order, SYMBOLS, trust_singletons=is_separate)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     measured = store(measure(docs, model).withColumn("base_failed", base_failed), "measures")
