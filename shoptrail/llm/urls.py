@@ -85,7 +85,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     query = F.regexp_replace(F.regexp_replace(_part(url, 3), _TRACKING_PARAMETER, ""), r"[?&]\z", "")
     implied = F.concat(F.lit("://"), F.regexp_replace(url_host(url), _MIRROR_PREFIX, ""), url_path(url), query)
     target = _resolve(F.replace("target", F.lit("&amp;"), F.lit("&")), url)
-    return links.select("url", F.coalesce(target, F.when(F.col("is_canonical"), implied)).alias("target"))
+    return links.select("url", F.coalesce(target, F.when(F.col("is_canonical"), implied)).alias("target")).dropna()
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
