@@ -1,50 +1,57 @@
 """Shortest distances from one node, with no limit on their length."""
 
+from collections.abc import Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.graph.elimination import SHORTEST, eliminate, substitute
 from shoptrail.operators.skew import Lookup
-from shoptrail.sources.workspace import materialize
+from shoptrail.sources.workspace import Iterate
 
 # Most sites are exhausted within this many levels. What is left after them is long chains of pages.
-_LEVELS_BEFORE_SHORTCUTS = 8
+_LEVELS_BEFORE_ELIMINATION = 8
+
+
+def _offer(state: DataFrame, frontier: DataFrame, links: DataFrame) -> DataFrame:
+    """One pass, in which the distances that just improved are offered to the neighbours."""
+    offers = Lookup(frontier, ["node"], stored=True).join(links).selectExpr("target as node", "value + weight as offer")
+    return (
+        state.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.expr("least(min(value), min(offer)) as value"),
+            F.expr("coalesce(min(offer) < min(value), count(offer) > 0) as improved"),
+        )
+    )
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Join shortcuts end to end. Each node is the target of at most one, before and after."""
-    earlier = Lookup(shortcuts.selectExpr("target as middle", "node", "length as before"), ["middle"], stored=True)
-    joined = earlier.join(shortcuts.withColumnRenamed("node", "middle"))
-    return joined.selectExpr("node", "target", "before + length as length")
+def _spread(reached: DataFrame, links: DataFrame, passes: Iterable[int]) -> tuple[DataFrame, bool]:
+    """The distances (node, value) after those passes, and whether they are final."""
+    states = Iterate("distances")
+    state = states.replace(reached.withColumn("improved", F.lit(True)))
+    for _ in passes:
+        frontier = state.where("improved").drop("improved")
+        if frontier.isEmpty():
+            return state.drop("improved"), True
+        state = states.replace(_offer(state, frontier, links))
+    return state.drop("improved"), False
 
 
 def shortest_distances(nodes: DataFrame, links: DataFrame, start: int) -> DataFrame:
     """Each `node` with its `distance` from `start` along links (node, target); NULL if out of reach.
 
-    Every pass offers the distances that just improved to their neighbours. If that goes on for
-    long, shortcuts of doubling length are added along one way into each node. They stand for real
-    walks and so change no distance, but a chain of n nodes then takes about log n passes.
+    If a search by levels goes on for long, chains are contracted into weighted links, and the search
+    is finished on what remains. A chain of n nodes then takes about log n passes.
     """
-    reached = F.when(F.col("node") == start, F.lit(0).cast("bigint"))
-    state = materialize(nodes.withColumns({"distance": reached, "improved": reached.isNotNull()}), "distances")
-    routes = links.withColumn("length", F.lit(1).cast("bigint"))
-    shortcuts = None
-    for level in count(1):
-        frontier = state.where("improved").select("node", "distance")
-        if frontier.isEmpty():
-            break
-        if level > _LEVELS_BEFORE_SHORTCUTS:
-            if shortcuts is None:
-                shortcuts = routes.groupBy("target").agg(F.min("node").alias("node"), F.min("length").alias("length"))
-            shortcuts = materialize(_doubled(shortcuts).where(F.col("length") < state.count()), "shortcuts")
-            routes = materialize(routes.unionByName(shortcuts), "routes")
-        onward = Lookup(frontier, ["node"], stored=True).join(routes)
-        offers = onward.selectExpr("target as node", "distance + length as offer")
-        by_node = state.unionByName(offers, allowMissingColumns=True).groupBy("node")
-        best = by_node.agg(
-            F.expr("least(min(distance), min(offer)) as distance"),
-            F.expr("coalesce(min(offer) < min(distance), count(offer) > 0) as improved"),
-        )
-        state = materialize(best, "distances")
-    return state.select("node", "distance")
+    links = links.selectExpr("node", "target", "1L as weight")
+    origin = nodes.where(F.col("node") == start).selectExpr("node", "0L as value")
+    reached, is_final = _spread(origin, links, range(_LEVELS_BEFORE_ELIMINATION + 1))
+    if not is_final:
+        terms = links.unionByName(reached.selectExpr("node as target", "value as weight"), allowMissingColumns=True)
+        terms, rounds = eliminate(terms.withColumn("system", F.lit(0)), SHORTEST)
+        known = terms.where("node is null").selectExpr("target as node", "weight as value")
+        reached, _ = _spread(known, terms.where("node is not null"), count())
+        reached = substitute(reached.withColumn("system", F.lit(0)), rounds, SHORTEST)
+    return nodes.join(reached.selectExpr("node", "value as distance"), "node", "left")

@@ -6,14 +6,16 @@ solution the best mix of those vectors and of the last corrections (LGMRES, Bake
 The vectors are columns of a table and stay in Spark; only their inner products are collected.
 """
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterable
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.graph.elimination import LINEAR, eliminate, substitute
 from shoptrail.operators.skew import Lookup, shuffle_partitions
-from shoptrail.sources.workspace import materialize
+from shoptrail.sources.workspace import Iterate, materialize
 
 # A node with more links than this, and than its fair share, has them spread over several tasks.
 MIN_LINKS_PER_SALT = 50_000
@@ -23,8 +25,7 @@ _REMEMBERED = 3
 # of plain iteration, so convergence is as certain as it is without mixing.
 _REQUIRED_PROGRESS = 0.999
 # Most sites are solved well within this many cycles, and never pay for a search for chains.
-_CYCLES_BEFORE_SKIPPING_CHAINS = 12
-_NIL_WEIGHT = 1e-18
+_CYCLES_BEFORE_ELIMINATION = 12
 _UNKNOWN = ("system", "node")
 
 # Directions in which the solution can move, each with what a step along it takes off the error.
@@ -51,35 +52,6 @@ def _prepare(links: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return routes, state.withColumns(dict.fromkeys(_MEMORY_COLUMNS, F.lit(0.0)))
 
 
-def _skip_chains(links: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Equivalent links and state in which no run of nodes has just one incoming link each.
-
-    An error moves along such a chain by one node per push. Substituting each equation into the next
-    halves the chain instead, and going on around a closed loop squares its weight until it is nil.
-    """
-    only_link = F.min(F.struct("node", "weight")).alias("only")
-    inward = links.groupBy("system", "target").agg(F.count("*").alias("n"), only_link)
-    errors = state.selectExpr("system", "node as target", "error0 as error")
-    chains = inward.where("n = 1").select("system", "target", "only.*").join(errors, ["system", "target"])
-    while True:
-        chains = materialize(chains, "chains")
-        earlier = chains.selectExpr("system", "target as node", "struct(node, weight, error) as before")
-        joined = Lookup(earlier, _UNKNOWN, stored=True).join(chains, "left")
-        if joined.where(F.isnotnull("before") & (F.col("weight") > _NIL_WEIGHT)).isEmpty():
-            break
-        chains = joined.selectExpr(
-            "system",
-            "target",
-            "nvl(before.node, node) as node",
-            "weight * nvl(before.weight, 1) as weight",
-            "error + weight * nvl(before.error, 0) as error",
-        )
-    substituted = Lookup(chains.select("system", "target"), ["system", "target"], stored=True)
-    links = materialize(substituted.join(links, "left_anti").unionByName(chains.drop("error")), "links")
-    state = state.join(chains.selectExpr("system", "target as node", "error"), list(_UNKNOWN), "left")
-    return links, state.selectExpr(*_UNKNOWN, "value", "nvl(error, error0) as error0")
-
-
 def _push(state: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the columns `error1`, `error2` and so on: `error0` after that many moves along the links."""
     salted = "salt" in routes.columns
@@ -140,31 +112,49 @@ def _advance(state: DataFrame, mixes: dict[int, np.ndarray]) -> DataFrame:
     return advanced.drop("mix", *(f"error{push + 1}" for push in range(_PUSHES)))
 
 
-def solve(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10, max_cycles: int = 1000) -> DataFrame:
-    """The `value` of each (system, node) for which value[target] = constant + sum(weight * value[node]).
-
-    `links` has (node, target, weight) and `constants` has (system, node, constant). A handful of
-    numbered systems can share the links; a node without a constant is fixed at 0 in that system.
-    Iteration ends when what is left of the equations is `tolerance` times the constants' length.
-    """
-    systems = constants.agg(F.collect_set("system")).scalar()
-    links = materialize(links.select(F.explode(systems).alias("system"), "node", "target", "weight"), "links")
+def _iterate(
+    links: DataFrame, constants: DataFrame, goals: dict[int, float], cycles: Iterable[int]
+) -> tuple[DataFrame, bool]:
+    """Each unknown's `value` and remaining `error0` after those cycles, and whether every system met its goal."""
     routes, state = _prepare(links, constants.selectExpr(*_UNKNOWN, "0D as value", "constant as error0"))
-    goals, least_errors = {}, {}
-    for cycle in range(max_cycles):
-        if cycle == _CYCLES_BEFORE_SKIPPING_CHAINS:
-            routes, state = _prepare(*_skip_chains(links, state))
-            least_errors.clear()
-        state = materialize(_push(state, routes), "pushed-errors")
+    states, least_errors = Iterate("pushed-errors"), {}
+    for _ in cycles:
+        state = states.replace(_push(state, routes))
         mixes, converged = {}, True
         for system, products in _inner_products(state).items():
             error = float(np.sqrt(products[0, 0]))
-            goal = goals.setdefault(system, tolerance * error)
             least_errors[system] = min(least_errors.get(system, error), error)
             mixes[system] = _best_mix(products, least_errors[system])
-            converged &= _error_after(products, mixes[system]) <= goal
+            converged &= _error_after(products, mixes[system]) <= goals[system]
         if mixes:
             state = _advance(state, mixes)
         if converged:
-            return state.select("system", "node", "value")
-    raise RuntimeError(f"no convergence within {max_cycles * _PUSHES} passes over the links")
+            return state, True
+    return state, False
+
+
+def solve(links: DataFrame, constants: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """The `value` of each (system, node) for which value[target] = constant + sum(weight * value[node]).
+
+    `links` has (node, target, weight) and `constants` has (system, node, constant). A handful of
+    numbered systems can share the links; a node without a constant is fixed at 0 in that system.
+    The weights must let plain iteration converge. Iteration ends only when what is left of the
+    equations is `tolerance` times the constants' length. If that is slow in coming, chains are
+    eliminated from the equations for the remaining error.
+    """
+    squares = constants.groupBy("system").agg(F.expr("sum(constant * constant)")).collect()
+    goals = {system: tolerance * square**0.5 for system, square in squares}
+    systems = F.explode(F.lit(list(goals)).cast("array<int>")).alias("system")
+    links = materialize(links.select(systems, "node", "target", "weight"), "links")
+    state, converged = _iterate(links, constants, goals, range(_CYCLES_BEFORE_ELIMINATION))
+    if converged:
+        return state.select(*_UNKNOWN, "value")
+
+    state = materialize(state.select(*_UNKNOWN, "value", "error0"), "estimate")
+    errors = state.selectExpr("system", "node as target", "error0 as weight")
+    links = links.join(state, list(_UNKNOWN), "left_semi").join(errors, ["system", "target"], "left_semi")
+    terms, rounds = eliminate(links.unionByName(errors, allowMissingColumns=True), LINEAR)
+    remaining = terms.where("node is null").selectExpr("system", "target as node", "weight as constant")
+    core, _ = _iterate(terms.where("node is not null"), remaining, goals, count())
+    corrections = substitute(core.select(*_UNKNOWN, "value"), rounds, LINEAR)
+    return state.drop("error0").unionByName(corrections).groupBy(*_UNKNOWN).agg(F.sum("value").alias("value"))

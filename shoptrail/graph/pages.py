@@ -41,7 +41,7 @@ def click_depth(actions: DataFrame, start_page: int = MAIN_PATH[0]) -> DataFrame
     """The fewest observed hops from the start page to every page, and the least page to come by."""
     graph = _page_graph(actions)
     links = graph.where("hops > 0").select("node", "target")
-    depths = Lookup(shortest_distances(graph.select("node").distinct(), links, start_page), ["node"], stored=True)
+    depths = Lookup(shortest_distances(graph.select("node").distinct(), links, start_page), ["node"])
     arrivals = depths.join(links).where(F.isnotnull("distance"))
     nearest = arrivals.groupBy(F.col("target").alias("page_id")).agg(F.min(F.struct("distance", "node")).alias("via"))
     pages = depths.table.selectExpr("node as page_id", "int(distance) as depth")

@@ -6,6 +6,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made, which are the only ones that it may remove.
+_own_paths: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +27,11 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match the glob."""
     system, location = _locate(spark, pattern)
@@ -43,6 +51,32 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def claim_new_path(spark: SparkSession, path: str) -> str:
+    """Note that this run is about to make a folder at a path that does not exist yet."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    _own_paths.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run made it, as a claimed path or right inside one. Returns whether it did."""
+    if _own_paths.isdisjoint([path, path.rpartition("/")[0]]):
+        return False
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    _own_paths.discard(path)
+    return True
+
+
 def _create_own_folder(spark: SparkSession, parent: str) -> str:
     path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.filesystem import folder_for_block, folder_until_exit
+from shoptrail.sources.filesystem import claim_new_path, folder_for_block, folder_until_exit, remove_if_own
 from shoptrail.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,3 +53,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     planner see the table's true size.
     """
     return write_table(rows, work_path(rows.sparkSession, label))
+
+
+class Iterate:
+    """The working table of a loop. Each version is removed as soon as the next has been written."""
+
+    def __init__(self, label: str):
+        self._label, self._path = label, None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Compute the next version, which may derive from the last, and return it as stored."""
+        spark = rows.sparkSession
+        last, self._path = self._path, claim_new_path(spark, work_path(spark, self._label))
+        stored = write_table(rows, self._path)
+        if last:
+            remove_if_own(spark, last)
+        return stored

@@ -3,14 +3,18 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.graph import fixed_point
 from shoptrail.graph.accounts import linked_accounts
 from shoptrail.graph.pages import click_depth, order_probability, page_importance, removal_effect
-from shoptrail.graph.products import product_communities
+from shoptrail.graph.products import browsing_links, product_communities
+from shoptrail.sources import workspace
+from shoptrail.sources.tables import read_actions
 from tests.awkward import awkward_actions
 from tests.builders import action, actions_frame, assert_same_rows, is_order, numbered, sessions_of, visit
 
@@ -123,3 +127,59 @@ def test_communities_recover_planted_groups(spark):
             rows.append(action(second, session_id=f"s{session}", click_product_id=100 * group + rng.randrange(12)))
     expected = [(100 * group + n, 100 * group, 12) for group in range(5) for n in range(12)] + [(9999, 9999, 1)]
     assert_same_rows(product_communities(actions_frame(spark, rows)).drop("click_count"), expected)
+
+
+def test_pages_walked_there_and_back_take_logarithmically_many_passes(background, spark, monkeypatch):
+    rising, falling = range(10_000, 13_000), range(23_000, 20_000, -1)
+    rows = visit("rising", [1, *rising, *reversed(rising)]) + visit("falling", [1, *falling, *reversed(falling)])
+    rows = numbered(rows + [action(10**5, session_id="rising", page_id=2, order_category_ids="1")])
+    passes, write = [], workspace.write_table
+    monkeypatch.setattr(workspace, "write_table", lambda rows, path: passes.append(path) or write(rows, path))
+
+    def run(analysis):
+        return {page: rest for page, *rest in analysis(actions_frame(spark, rows)).collect()}
+
+    chances, depths = background.map(run, [order_probability, click_depth])
+    expected, _ = order_chances(sessions_of(rows).values())
+    assert chances == {page: pytest.approx(figures, abs=1e-7) for page, figures in expected.items()}
+    for chain in (rising, falling):
+        assert [depths[page] for page in chain] == [[n, via] for n, via in enumerate([1, *chain[:-1]], start=1)]
+
+    written = Counter(Path(path).name.rpartition("-")[0] for path in passes)
+    assert max(written["pushed-errors"], written["distances"], written["terms"] / 2) < 2 * np.log2(6000)
+    left = Counter(Path(path).name.rpartition("-")[0] for path in passes if Path(path.removeprefix("file:")).exists())
+    assert max(left["pushed-errors"], left["distances"], left["terms"], left["values"]) <= 2
+
+
+def test_isolated_pairs_stay_together_whatever_the_other_traffic(background, spark):
+    pairs = [(10**6 + 2 * pair + side, 10**6 + 2 * pair, 2) for pair in range(300) for side in (0, 1)]
+
+    def run(other_sessions):
+        rng = random.Random(other_sessions)
+        rows = [action(session_id=f"pair {least}", click_product_id=product) for product, least, _ in pairs]
+        for session in range(other_sessions):
+            shelf = 20 * rng.randrange(5)
+            rows += [action(session_id=f"s{session}", click_product_id=shelf + rng.randrange(22)) for _ in range(2)]
+        found = product_communities(actions_frame(spark, rows))
+        assert_same_rows(found.where("product_id >= 1e6").drop("click_count"), pairs)
+
+    list(background.map(run, [0, 4000, 40_000]))
+
+
+def test_communities_beat_the_categories_and_no_merge_improves_them(spark, sample_dir):
+    actions = read_actions(spark, sample_dir)
+    links = browsing_links(actions).collect()
+    total = sum(link.weight for link in links)
+
+    def surpluses(group_of):
+        between, volumes = Counter(), Counter()
+        for node, target, weight in links:
+            between[group_of.get(node), group_of.get(target)] += weight / total
+            volumes[group_of.get(node)] += weight / total
+        return {(a, b): between[a, b] - volumes[a] * volumes[b] for a in volumes for b in volumes}
+
+    catalogue = pq.read_table(f"{sample_dir}/products.parquet").to_pylist()
+    by_category = surpluses({product["product_id"]: product["category_id"] for product in catalogue})
+    found = surpluses({row.product_id: row.community_id for row in product_communities(actions).collect()})
+    assert sum(s for (a, b), s in found.items() if a == b) > sum(s for (a, b), s in by_category.items() if a == b) + 0.05
+    assert max(s for (a, b), s in found.items() if a != b) <= 1e-12
