@@ -72,6 +72,11 @@ def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.LogLoader(spark, args.store).load_new_files(args.landing, args.run_no)
 
 
+def _create_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a stored action table from existing actions, for `merge-log` to add to."""
+    loading.ActionTable(spark, args.store).create(spark.read.parquet(args.actions))
+
+
 def _merge_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add to a stored action table the log's actions that it lacks."""
     loading.ActionTable(spark, args.store).merge(read_lines(spark, args.log))
@@ -143,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-flawless", _load_flawless, "log", "output")
     load_new = add("load-new", _load_new, "landing", "store")
     load_new.add_argument("--run-no", type=int, required=True, help="recorded with the files that this run takes")
+    add("create-table", _create_table, "actions", "store")
     add("merge-log", _merge_log, "log", "store")
     add("export-log", _export_log, "actions", "output")
     add("add-category-days", _add_category_days, "actions", "store")
@@ -155,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     query = add("query", _query, "data_dir", "output")
     query.add_argument("--name", choices=catalog(), required=True, metavar="NAME", help="see the command `list`")
-    query.add_argument("--cutoff", help="for queries that predict: the first date not to learn from, as yyyy-MM-dd")
+    query.add_argument("--cutoff", help="for queries that split the log at a date: that date, as yyyy-MM-dd")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.graph.contraction import both_ways, contract, final_groups
 from shoptrail.operators.skew import Lookup
-from shoptrail.operators.users import signed_in
-from shoptrail.schema import ABSENT_TEXT
+from shoptrail.operators.users import has_own_session, signed_in
 from shoptrail.sources.workspace import materialize
 
-# Session ids that the site writes when it has none, and that strangers therefore share.
-PLACEHOLDER_SESSIONS = ("", ABSENT_TEXT)
-
 
 def _lot(column: str, draw: int) -> Column:
     return F.struct(F.xxhash64(column, F.lit(draw)).alias("lot"), F.col(column).alias("node"))
@@ -37,7 +33,7 @@ def linked_accounts(actions: DataFrame) -> DataFrame:
     logins = materialize(signed_in(actions).select("session_id", "user_id").distinct(), "logins")
     # Linking each user of a session to one of them connects them all, without forming their pairs.
     anchors = (
-        logins.where(~F.col("session_id").isin(*PLACEHOLDER_SESSIONS))
+        logins.where(has_own_session())
         .groupBy("session_id")
         .agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
         .where("users > 1")

@@ -4,7 +4,7 @@ A new action changes only the hops to and from its neighbours. A neighbour eithe
 or is the first or last action that its session has on some other date. So a load is set among the
 stored steps of its own session-days and the stored ends of its sessions' other days, and the hops
 of that excerpt are counted without the load and with it. Hops that only seem to exist because the
-excerpt has gaps are in both counts, and cancel.
+excerpt has gaps are in both counts, and cancel. Only the difference is written.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import date_text, day_folder
 from shoptrail.operators.conversion import HOP
+from shoptrail.operators.hops import is_path_hop
 from shoptrail.operators.ordering import SESSION_ORDER, in_order
 from shoptrail.operators.skew import Lookup
 from shoptrail.sources.store import Commit, Store
-from shoptrail.sources.tables import same_partitions
+from shoptrail.sources.tables import gathered, key_bucket, same_partitions
 from shoptrail.sources.workspace import materialize
 
 _STEP = ("session_id", *SESSION_ORDER, "from_page")
 _SESSION_DAY = ("session_id", "date_text")
-_WRITERS_PER_DAY = 16
 
 
 def _steps(actions: DataFrame) -> DataFrame:
@@ -32,26 +32,22 @@ def _steps(actions: DataFrame) -> DataFrame:
     return steps.select(*_STEP, date.alias("date_text"), day_folder(date).alias("day"))
 
 
-def _gathered_by_day(steps: DataFrame) -> DataFrame:
-    """Wrong clocks scatter a few steps over many days, for each of which every task would write a tiny file.
-
-    A day is shared among several writers, and adaptive execution splits a large one further.
-    """
-    writer = F.pmod(F.hash("seq"), F.lit(_WRITERS_PER_DAY))
-    return steps.withColumn("writer", writer).hint("rebalance", "day", "writer").drop("writer")
-
-
 def _day_ends(steps: DataFrame) -> DataFrame:
     step = F.struct(*SESSION_ORDER, "from_page")
-    return steps.groupBy(*_SESSION_DAY).agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
+    ends = steps.groupBy(*_SESSION_DAY).agg(F.array_distinct(F.array(F.min(step), F.max(step))).alias("ends"))
+    return ends.select("*", key_bucket("session_id"))
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*HOP).agg(F.sum("hop_count").alias("hop_count")).where("hop_count != 0")
 
 
 class HopCounts:
-    """The moves between pages over all loads so far; with `from_pages`, only those that start there."""
+    """The moves between pages over all loads so far; with a `path`, only the steps along it and off it."""
 
-    def __init__(self, spark: SparkSession, folder: str, from_pages: Sequence[int] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, path: Sequence[int] | None = None):
         self.store = Store(spark, folder)
-        self.from_pages = from_pages
+        self.path = path
 
     def add_load(self, actions: DataFrame, name: str) -> None:
         """Merge in the hops that the actions add and withdraw, unless a load of this name came before."""
@@ -60,20 +56,19 @@ class HopCounts:
                 self.update(actions, commit)
 
     def update(self, actions: DataFrame, commit: Commit) -> DataFrame:
-        """Add the actions within a commit. Returns the new counts, with a NULL `to_page` for session ends."""
-        arrived = commit.append("steps", _gathered_by_day(_steps(actions)), ["day"])
-        session_days = commit.append("day_ends", _day_ends(arrived))
+        """Add the actions within a commit. Returns the new counts, with a NULL `to_page` for other views."""
+        arrived = commit.append("steps", gathered(_steps(actions), ["day"]), ["day"])
+        session_days = commit.append("day_ends", gathered(_day_ends(arrived), ["bucket"]), ["bucket"])
         versions = arrived.select(*_STEP, F.lit(1).alias("sign"))
-        if self.store.commits():
+        if self.store.commit_count():
             before_and_after = self._neighbourhood(arrived, session_days).withColumn("sign", F.explode(F.lit([-1, 1])))
             versions = materialize(versions.unionByName(before_and_after), "session-excerpts")
         moves = in_order(versions, ["session_id", "sign"], SESSION_ORDER).with_next(to_page="from_page").rows
-        if self.from_pages is not None:
-            moves = moves.where(F.col("from_page").isin(list(self.from_pages)))
-        changes = moves.select(*HOP, F.col("sign").cast("bigint").alias("hop_count"))
-        combined = self.store.read("moves", changes.schema).unionByName(changes)
-        counts = combined.groupBy(*HOP).agg(F.sum("hop_count").alias("hop_count"))
-        return commit.replace("moves", counts.where("hop_count > 0"))
+        if self.path is not None:
+            moves = moves.where(F.col("from_page").isin(list(self.path[:-1])))
+            moves = moves.withColumn("to_page", F.when(is_path_hop(self.path), F.col("to_page")))
+        changes = commit.append("moves", _summed(moves.withColumnRenamed("sign", "hop_count")), fold=_summed)
+        return _summed(self.store.read("moves", changes.schema).unionByName(changes))
 
     def _neighbourhood(self, arrived: DataFrame, session_days: DataFrame) -> DataFrame:
         """Stored steps that include both neighbours of every arrived one."""
@@ -81,9 +76,10 @@ class HopCounts:
         touched = Lookup(session_days.select(*_SESSION_DAY), _SESSION_DAY, stored=True)
         same_day = touched.join(on_same_dates, "left_semi")
         sessions = touched.derived(session_days.select("session_id"), ["session_id"])
-        other_days = sessions.join(self.store.read("day_ends", session_days.schema), "left_semi")
+        day_ends = same_partitions(self.store.read("day_ends", session_days.schema), session_days, "bucket")
+        other_days = sessions.join(day_ends, "left_semi")
         return same_day.select(*_STEP).unionByName(other_days.select("session_id", F.inline("ends"))).distinct()
 
     def counts(self) -> DataFrame:
         """`hop_count` for every pair of pages that occurs as a hop."""
-        return self.store.read("moves").where(F.isnotnull("to_page"))
+        return _summed(self.store.read("moves").where(F.isnotnull("to_page")))

@@ -1,6 +1,6 @@
 """Loading the text log into typed tables.
 
-A loaded log is written in one pass and without a shuffle: actions go to
+A loaded log is written in one pass, with each day gathered into few files: actions go to
 `outcome=loaded/action_day=DATE`, and bad lines, unchanged, to the quarantine `outcome=rejected`.
 """
 
@@ -22,7 +22,7 @@ from shoptrail.operators.ranking import rank_all
 from shoptrail.operators.skew import Lookup
 from shoptrail.schema import ACTIONS, FIELDS
 from shoptrail.sources.store import Store
-from shoptrail.sources.tables import same_partitions, write_table
+from shoptrail.sources.tables import gathered, same_partitions, write_table
 from shoptrail.sources.textlog import log_file_names, read_lines
 from shoptrail.sources.workspace import materialize
 
@@ -61,7 +61,8 @@ def quarantined_lines(loaded_log: DataFrame) -> DataFrame:
 
 def load_log(spark: SparkSession, log: str, output: str, on_error: str = "quarantine") -> DataFrame:
     """Load a text log into a new folder, and return the stored actions."""
-    return loaded_actions(write_table(sort_out(read_lines(spark, log), on_error), output, LOG_PARTITIONS))
+    rows = gathered(sort_out(read_lines(spark, log), on_error), LOG_PARTITIONS)
+    return loaded_actions(write_table(rows, output, LOG_PARTITIONS))
 
 
 def load_flawless_files(spark: SparkSession, log: str, output: str) -> DataFrame:
@@ -73,7 +74,7 @@ def load_flawless_files(spark: SparkSession, log: str, output: str) -> DataFrame
     verdicts = write_table(file_verdicts(parse_lines(lines)), f"{output}/files")
     flawless = Lookup(verdicts.where("accepted").select("log_file"), ["log_file"], stored=True)
     actions = with_day(accepted_actions(parse_lines(flawless.join(lines, "left_semi"))))
-    stored = write_table(actions, f"{output}/actions", [DAY])
+    stored = write_table(gathered(actions, [DAY]), f"{output}/actions", [DAY])
     loaded = stored.groupBy("log_file").agg(F.count("*").alias("loaded_count"))
     return verdicts.join(loaded, "log_file", "left").fillna({"loaded_count": 0})
 
@@ -82,7 +83,8 @@ class LogLoader:
     """Loads the files of a landing folder exactly once each, over any number of runs.
 
     A file's rows and its entry in the record of loaded files become visible in the same commit, so
-    a run can stop at any point. Files must be complete when they land.
+    a run can stop at any point. Files must be complete when they land. They are known by their
+    paths below the landing folder, so every run must be given the same one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -102,7 +104,7 @@ class LogLoader:
 
     def _load(self, files: DataFrame, lines: DataFrame, run_no: int) -> None:
         with self.store.commit(f"run {run_no}") as commit:
-            stored = commit.append("log", sort_out(lines), LOG_PARTITIONS)
+            stored = commit.append("log", gathered(sort_out(lines), LOG_PARTITIONS), LOG_PARTITIONS)
             counts = stored.groupBy("log_file").agg(
                 F.count_if(~is_rejected()).alias("loaded_count"), F.count_if(is_rejected()).alias("rejected_count")
             )
@@ -125,7 +127,7 @@ class ActionTable:
 
     def create(self, actions: DataFrame) -> None:
         """Start the table from existing actions with a bigint `seq`. They are kept as they are, repeats included."""
-        if self.store.commits():
+        if self.store.commit_count():
             raise FileExistsError(f"{self.store.root} already holds a table")
         with self.store.commit("create") as commit:
             commit.append("actions", with_day(actions.to(ACTIONS)).withColumn("merged_in", F.lit(False)), [DAY])

@@ -17,7 +17,10 @@ from shoptrail.operators.parsing import REJECTION_COLUMNS, apply_error_policy, i
 from shoptrail.schema import MAIN_PATH
 from shoptrail.sources.tables import write_table
 from shoptrail.sources.textlog import read_lines, write_lines
-from shoptrail.sources.workspace import materialize
+from shoptrail.sources.workspace import materialize, work_path
+
+# One action in so many is stored apart, for finding where to cut long sessions without reading them all.
+_PROBE_STRIDE = 32
 
 
 def write_category_report(ranking: DataFrame, path: str, style: str = "tuple") -> DataFrame:
@@ -76,5 +79,10 @@ def report_page_conversion(
 ) -> DataFrame:
     """Report the conversion rate of each step of the path."""
     parsed = _with_rejection(parse_lines(read_lines(spark, log)), on_error)
-    actions = _set_aside(parsed.select("session_id", "action_time", "seq", "page_id", "rejection"), output)
-    return write_conversion_report(path_conversion(actions, path), f"{output}/report")
+    is_drawn = F.pmod(F.hash("seq"), F.lit(_PROBE_STRIDE)) == 0
+    kind = F.when(is_rejected(), "rejected").when(is_drawn, "drawn").otherwise("other").alias("kind")
+    steps = parsed.select("session_id", "action_time", "seq", "page_id", "rejection", kind)
+    stored = write_table(steps, work_path(spark, "log-pass"), ["kind"])
+    stored.where("kind = 'rejected'").select("rejection.*").write.parquet(f"{output}/rejected")
+    rates = path_conversion(stored.where("kind != 'rejected'"), path, probe=stored.where("kind = 'drawn'"))
+    return write_conversion_report(rates, f"{output}/report")

@@ -7,7 +7,10 @@ from pyspark.sql.types import StructType
 from shoptrail.operators.categories import category_counts, summed_counts
 from shoptrail.operators.skew import Lookup
 from shoptrail.operators.users import ACTIVITY_COUNTS, merge_profiles, user_profiles
-from shoptrail.sources.store import Store
+from shoptrail.schema import ACTIONS
+from shoptrail.sources.store import Store, newest_versions
+from shoptrail.sources.tables import gathered, key_bucket, same_partitions
+from shoptrail.sources.workspace import materialize
 
 _TOTALS = "category_id string, click_count bigint, order_count bigint, payment_count bigint, date_count bigint"
 
@@ -37,7 +40,7 @@ class CategoryTotals:
 
 
 class UserProfiles:
-    """One activity profile per user, to which each named load is added once."""
+    """One activity profile per user. Each named load is added once, and touches only its own users' buckets."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
@@ -46,11 +49,20 @@ class UserProfiles:
         """Update known users and insert new ones, unless a load of this name was added before."""
         if self.store.has(name):
             return
-        arrived = user_profiles(actions)
         with self.store.commit(name) as commit:
-            commit.replace("profiles", merge_profiles(self.store.read("profiles", arrived.schema), arrived))
+            arrived = materialize(user_profiles(actions), "arrived-profiles")
+            users = arrived.select("user_id", key_bucket("user_id"))
+            versions = same_partitions(self._versions(), users, "bucket").join(users, "user_id", "left_semi")
+            known = newest_versions(versions.drop("bucket"), ["user_id"])
+            changed = merge_profiles(known, arrived).select("*", key_bucket("user_id"))
+            commit.upsert("profiles", gathered(changed, ["bucket"]), ["user_id"], ["bucket"])
+
+    def _versions(self) -> DataFrame:
+        no_profiles = user_profiles(self.store.spark.createDataFrame([], ACTIONS))
+        return self.store.versions("profiles", no_profiles.select("*", key_bucket("user_id")).schema)
 
     def profiles(self) -> DataFrame:
         """Each user's first and last time, latest known city and counts of behaviours."""
         last_city = F.col("last_seen.city_id").alias("last_city_id")
-        return self.store.read("profiles").select("user_id", "first_time", "last_time", last_city, *ACTIVITY_COUNTS)
+        newest = newest_versions(self._versions(), ["user_id"])
+        return newest.select("user_id", "first_time", "last_time", last_city, *ACTIVITY_COUNTS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.behaviors import is_product_click, is_search
+from shoptrail.functions.behaviors import is_click, is_order, is_payment, is_product_click, is_search
 from shoptrail.functions.times import action_second
 from shoptrail.operators.conversion import HOP
 from shoptrail.operators.ordering import in_session_order
@@ -16,7 +16,10 @@ _TRAITS = {
     "speed": "-log1p(gap)",
     "steadiness": "double(abs(log1p(gap) - log1p(next_gap)) < 0.2)",
     "route rarity": "-log(takers)",
-    "searching": "double(searches)",
+    "searching": "double(does.search)",
+    "clicking": "double(does.click)",
+    "ordering": "double(does.order)",
+    "paying": "double(does.pay)",
     "repetition": "double(product = next_product)",
 }
 
@@ -24,12 +27,14 @@ _TRAITS = {
 def _hops(actions: DataFrame) -> DataFrame:
     product = F.when(is_product_click(), F.col("click_product_id")).alias("product")
     step = F.struct("page_id", action_second().alias("at"), product).alias("step")
-    runs = in_session_order(actions, step, is_search().alias("searches")).runs("run", "step", 3)
+    behaviors = {"search": is_search(), "click": is_click(), "order": is_order(), "pay": is_payment()}
+    does = F.struct(*(shown.alias(name) for name, shown in behaviors.items())).alias("does")
+    runs = in_session_order(actions, step, does).runs("run", "step", 3)
     gaps = {"gap": "run[1].at - run[0].at", "next_gap": "get(run, 2).at - run[1].at"}
     return runs.where(F.size("run") > 1).selectExpr(
         "session_id",
         "seq",
-        "searches",
+        "does",
         "run[0].page_id as from_page",
         "run[1].page_id as to_page",
         "run[0].product as product",

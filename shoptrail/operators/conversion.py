@@ -78,9 +78,9 @@ def add_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tallies.groupBy(*by, *HOP).agg(*sums)
 
 
-def path_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH) -> DataFrame:
-    """The conversion rate of each step of the path that occurs."""
-    return with_rate(path_tallies(session_moves(actions), path))
+def path_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH, probe: DataFrame | None = None) -> DataFrame:
+    """The conversion rate of each step of the path that occurs. See `in_order` for `probe`."""
+    return with_rate(path_tallies(session_moves(actions, probe=probe), path))
 
 
 def session_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH) -> DataFrame:

@@ -30,10 +30,10 @@ def session_place() -> Column:
     return F.struct(*SESSION_ORDER)
 
 
-def _with_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+def _with_cuts(rows: DataFrame, probe: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """Give each row of a large group the group's sorted cut points, of which there are at most `limit` in all."""
     drawn = (
-        probe_sample(rows.select(*keys, *order), limit)
+        probe_sample(probe.select(*keys, *order), limit)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("drawn"))
         .where(F.size("drawn") >= HOT_KEY_SAMPLES)
@@ -45,9 +45,9 @@ def _with_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit
     return rows.join(F.broadcast(cuts), list(keys), "left")
 
 
-def _segmented(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _segmented(rows: DataFrame, probe: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     limit = sample_limit(rows.sparkSession)
-    located = _with_cuts(rows, keys, order, limit).withColumns({"_place": F.struct(*order), "_passed": F.lit(0)})
+    located = _with_cuts(rows, probe, keys, order, limit).withColumns({"_place": F.struct(*order), "_passed": F.lit(0)})
     # A binary search, unrolled because a higher-order function would leave generated code and
     # copy the array of cuts into every row.
     for bit in reversed(range(limit.bit_length())):
@@ -139,15 +139,18 @@ class OrderedGroups:
         return self.segmented.join(F.broadcast(carried), [*self.keys, SEGMENT], "left")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: DataFrame | None = None
+) -> OrderedGroups:
     """Order the rows within each group of equal `keys`, or all rows if there are no keys.
 
     `order` must tell the rows of a group apart. The rows are read more than once, to count and
-    sample them, so `materialize` them first if they are costly to compute.
+    sample them, so `materialize` them first if they are costly to compute. Or pass a random subset
+    of them as `probe`, which is then counted and sampled in their place.
     """
-    return OrderedGroups(_segmented(rows, keys, order), tuple(keys), tuple(order))
+    return OrderedGroups(_segmented(rows, rows if probe is None else probe, keys, order), tuple(keys), tuple(order))
 
 
-def in_session_order(actions: DataFrame, *columns: str | Column) -> OrderedGroups:
+def in_session_order(actions: DataFrame, *columns: str | Column, probe: DataFrame | None = None) -> OrderedGroups:
     """The given columns of each session's actions, ordered by time as text and then by arrival."""
-    return in_order(actions.select("session_id", *SESSION_ORDER, *columns), ["session_id"], SESSION_ORDER)
+    return in_order(actions.select("session_id", *SESSION_ORDER, *columns), ["session_id"], SESSION_ORDER, probe)

@@ -1,12 +1,15 @@
-"""Searches and the clicks that follow them."""
+"""Searches, their typing slips, and the clicks that follow them."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import is_click, is_search
 from shoptrail.functions.text import normal_keyword
 from shoptrail.operators.ordering import in_session_order
-from shoptrail.operators.ranking import commonest
+from shoptrail.operators.ranking import commonest, rank_all
+from shoptrail.sources.workspace import materialize
 
 
 def search_outcomes(actions: DataFrame, *columns: str) -> DataFrame:
@@ -35,3 +38,47 @@ def search_click_through(actions: DataFrame) -> DataFrame:
         (click_count / search_count).alias("click_rate"),
         commonest("next_category", "n").alias("top_category_id"),
     )
+
+
+def _slip_patterns(keywords: DataFrame) -> DataFrame:
+    """(place, pattern) for each keyword with a hole in it: between two characters, or in place of a non-digit.
+
+    Two keywords are one slip apart just if they share a pattern. A pattern is a 128-bit hash of the
+    characters before the hole, numbered from the start, and of those after it, numbered from the
+    end. Running sums give all of a keyword's patterns in linear time, however long it is.
+    """
+    characters = F.array_append(F.regexp_extract_all("keyword", F.lit("(?s)."), 0), "")
+    steps = keywords.select("place", F.length("keyword").alias("length"), F.posexplode(characters).alias("at", "sign"))
+    so_far = Window.partitionBy("place").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def pattern(keeps_sign: bool) -> Column:
+        halves = []
+        for seed in (1, 2):
+            ahead = F.xxhash64(F.lit(seed), "sign", "at")
+            behind = F.xxhash64(F.lit(seed), "sign", F.col("at") - F.col("length") - 1)
+            parts = [F.bit_xor(ahead).over(so_far), ahead, F.bit_xor(behind).over(whole), F.bit_xor(behind).over(so_far)]
+            halves.append(reduce(lambda left, right: left.bitwiseXOR(right), [*parts, behind] if keeps_sign else parts))
+        return F.struct(*halves)
+
+    holes = steps.select("place", "sign", pattern(True).alias("before"), pattern(False).alias("instead"))
+    return holes.selectExpr("place", "stack(2, before, if(sign between '0' and '9', null, instead)) as pattern").dropna()
+
+
+def keyword_corrections(actions: DataFrame, ratio: int = 5) -> DataFrame:
+    """A did-you-mean table: each keyword that is one slip from another with `ratio` times its sessions.
+
+    A slip inserts, deletes or replaces one character, but no digit, since "x12" is another product
+    than "x1". Of several corrections the commonest wins, and then the least. No pairs are listed.
+    """
+    searches = actions.where(is_search()).withColumn("keyword", normal_keyword(F.col("search_keyword")))
+    counts = searches.where("keyword != ''").groupBy("keyword").agg(F.count_distinct("session_id").alias("sessions"))
+    keywords = materialize(rank_all(counts, [], [-F.col("sessions"), F.col("keyword")]), "keywords")
+    # A pattern has at most one keyword for each character that can fill its hole.
+    neighbours = _slip_patterns(keywords).withColumn("best", F.min("place").over(Window.partitionBy("pattern")))
+    best = neighbours.where("best < place").groupBy("place").agg(F.min("best").alias("best"))
+    corrections = keywords.selectExpr("place as best", "keyword as correction", "sessions as correction_sessions")
+    corrected = keywords.join(best, "place").join(corrections, "best")
+    return corrected.where(F.col("correction_sessions") >= ratio * F.col("sessions")).selectExpr(
+        "keyword", "sessions as session_count", "correction", "correction_sessions"
+    )

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import behavior_counts, is_order
 from shoptrail.functions.times import action_day, week_start
+from shoptrail.operators.ordering import SESSION_ORDER, in_order, session_place
 from shoptrail.operators.sessions import timed
-from shoptrail.schema import COUNT_COLUMNS
+from shoptrail.operators.skew import Lookup
+from shoptrail.schema import ABSENT_TEXT, COUNT_COLUMNS
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -17,6 +19,32 @@ def signed_in(actions: DataFrame) -> DataFrame:
     return actions.where(F.isnotnull("user_id"))
 
 
+def has_own_session() -> Column:
+    """False for the session ids that the site writes when it has none, and that strangers therefore share."""
+    return ~F.col("session_id").isin("", ABSENT_TEXT)
+
+
+def stitch_guests(actions: DataFrame) -> DataFrame:
+    """The actions with a `resolved_user_id`, so that analyses by user see the steps before and between logins.
+
+    `resolved_from` says whose it is: the action's "own", that of the session's nearest "earlier"
+    action with a user, else of the nearest "later" one, or "none".
+    """
+    lent_user = F.when(has_own_session(), F.col("user_id"))
+    login = F.when(lent_user.isNotNull(), F.struct(*SESSION_ORDER, "user_id"))
+    rows = in_order(actions, ["session_id"], SESSION_ORDER).with_earlier_max("_login", login).rows
+    first_users = actions.where(lent_user.isNotNull()).groupBy("session_id")
+    first_users = first_users.agg(F.min_by("user_id", session_place()).alias("_first_user"))
+    sources = {"own": F.col("user_id"), "earlier": F.col("_login.user_id"), "later": F.col("_first_user")}
+    resolved_from = F.coalesce(*(F.when(user.isNotNull(), name) for name, user in sources.items()), F.lit("none"))
+    stitched = Lookup(first_users, ["session_id"]).join(rows, "left")
+    return stitched.select(
+        *actions.drop("resolved_user_id", "resolved_from").columns,
+        F.coalesce(*sources.values()).alias("resolved_user_id"),
+        resolved_from.alias("resolved_from"),
+    )
+
+
 def _user_days(actions: DataFrame) -> DataFrame:
     """One row per user and real `day`, so that the calendar bounds a user's window."""
     dated = signed_in(actions).withColumn("day", action_day()).where(F.isnotnull("day"))

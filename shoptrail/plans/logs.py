@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs import exports, loading, reports
 from shoptrail.jobs.backfill import loads_by_file, restored_log
+from shoptrail.jobs.upkeep import DatedActions
 from shoptrail.operators import parsing
 from shoptrail.schema import FIELDS
 from shoptrail.sources.tables import read_actions, read_table, write_table
@@ -89,3 +90,17 @@ def merge_log_into_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the action table in the log's format, holding back the rows that it cannot carry."""
     return exports.export_log(read_actions(spark, data_dir), work_path(spark, "export"))
+
+
+def compact_action_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log in a file per log file and date, compact these, and count each date's actions and files."""
+    table = DatedActions(spark, work_path(spark, "dated-actions"))
+    table.add_log(read_table(spark, data_dir, "action_log"))
+    table.compact()
+    by_date = table.actions().select("*", "_metadata.file_path").groupBy("action_date")
+    return by_date.agg(
+        F.count_distinct("log_file").alias("log_file_count"),
+        F.count("*").alias("action_count"),
+        F.count_distinct("session_id").alias("session_count"),
+        F.count_distinct("file_path").alias("file_count"),
+    )

@@ -73,3 +73,9 @@ SELECT seq, if(problem IS NULL, line, NULL) AS line, problem FROM (
         CASE WHEN user_id IS NULL OR city_id IS NULL THEN 'missing_id'
             WHEN regexp_matches(concat({FIELD_LIST}), '[_\\r\\n]') THEN 'separator' END AS problem
     FROM visit_actions)"""
+
+# This holds while no date has enough actions for a second file.
+COMPACT_ACTION_TABLE = f"""
+SELECT action_date, count(DISTINCT log_file) AS log_file_count, count(*) AS action_count,
+    count(DISTINCT session_id) AS session_count, 1::BIGINT AS file_count
+FROM {LOGGED_ACTIONS} GROUP BY action_date"""

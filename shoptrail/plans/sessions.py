@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs.backfill import loads_by_arrival
 from shoptrail.jobs.totals import UserProfiles
+from shoptrail.jobs.upkeep import DatedActions
 from shoptrail.operators import search, sessions, users, visits
 from shoptrail.sources.tables import read_actions, write_table
 from shoptrail.sources.workspace import work_path
@@ -63,3 +64,23 @@ def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     for load, name in ((first, "first"), (second, "second"), (second, "second")):
         stored.add_load(load, name)
     return stored.profiles()
+
+
+def keyword_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a did-you-mean table, from rare keywords to much commoner ones a single typing slip away."""
+    return write_table(search.keyword_corrections(read_actions(spark, data_dir)), work_path(spark, "corrections"))
+
+
+def stitch_guest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the actions with each guest's assigned to the account that uses the same session."""
+    stitched = write_table(users.stitch_guests(read_actions(spark, data_dir)), work_path(spark, "stitched"))
+    return stitched.select("seq", "session_id", "resolved_user_id", "resolved_from")
+
+
+def erase_dormant_users(spark: SparkSession, data_dir: str, cutoff: str = "2024-02-19") -> DataFrame:
+    """Erase accounts last seen before the cut-off from a stored copy of the actions, and count rows by date."""
+    table = DatedActions(spark, work_path(spark, "dated-actions"))
+    table.add(read_actions(spark, data_dir))
+    erased, _ = table.erase_dormant(cutoff)
+    kept = table.actions().groupBy("action_date").agg(F.count("*").alias("kept_count"))
+    return erased.join(kept, "action_date", "left").fillna(0)

@@ -75,3 +75,34 @@ UPSERT_USER_PROFILES = f"""
 SELECT user_id, min(action_time) AS first_time, max(action_time) AS last_time,
     last(city_id ORDER BY t, seq) FILTER (city_id IS NOT NULL) AS last_city_id, {BEHAVIOR_COUNTS}
 FROM {TIMED} WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+KEYWORD_CORRECTIONS = """
+WITH counted AS (
+    SELECT trim(regexp_replace(lower(nullif(search_keyword, 'null')), '[ \\t\\r\\n]+', ' ', 'g'), ' ') AS keyword,
+        count(DISTINCT session_id) AS sessions
+    FROM visit_actions WHERE keyword <> '' GROUP BY keyword),
+holes AS (
+    SELECT keyword, sessions, left(keyword, i) AS head, substr(keyword, i + 1 + width) AS tail
+    FROM (SELECT *, unnest(range(length(keyword) + 1)) AS i FROM counted), (VALUES (0), (1)) widths(width)
+    WHERE width = 0 OR regexp_full_match(substr(keyword, i + 1, 1), '[^0-9]'))
+SELECT rare.keyword, rare.sessions AS session_count,
+    first(common.keyword ORDER BY common.sessions DESC, common.keyword) AS correction,
+    max(common.sessions) AS correction_sessions
+FROM holes rare JOIN holes common USING (head, tail) WHERE common.sessions >= 5 * rare.sessions GROUP BY ALL"""
+
+STITCH_GUEST_ACTIONS = f"""
+SELECT seq, session_id, coalesce(user_id, earlier, later) AS resolved_user_id,
+    CASE WHEN user_id IS NOT NULL THEN 'own' WHEN earlier IS NOT NULL THEN 'earlier'
+        WHEN later IS NOT NULL THEN 'later' ELSE 'none' END AS resolved_from
+FROM (SELECT *, lag(lent IGNORE NULLS) OVER {BY_SESSION} AS earlier, lead(lent IGNORE NULLS) OVER {BY_SESSION} AS later
+    FROM (SELECT *, if(session_id IN ('', 'null'), NULL, user_id) AS lent FROM visit_actions))"""
+
+ERASE_DORMANT_USERS = f"""
+WITH theirs AS (
+    SELECT * FROM visit_actions WHERE user_id IN (SELECT user_id FROM {DATED} GROUP BY ALL HAVING max(d) < '2024-02-19'))
+SELECT action_date, count(*) FILTER (seq IN (SELECT seq FROM theirs)) AS erased_user_count,
+    count(*) FILTER (user_id IS NULL AND session_id NOT IN ('', 'null')
+        AND session_id IN (SELECT session_id FROM theirs)) AS erased_guest_count,
+    count(*) FILTER (seq NOT IN (SELECT seq FROM theirs) AND (user_id IS NOT NULL OR session_id IN ('', 'null')
+        OR session_id NOT IN (SELECT session_id FROM theirs))) AS kept_count
+FROM visit_actions GROUP BY action_date"""

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,8 @@ TABLE_SCHEMAS = {
     "cities": "city_id bigint, city_name string, area string",
     "page_paths": "path_id bigint, path_name string, step_no bigint, page_id bigint",
 }
+# Stored state is split this many ways by key. Changing the number makes existing stores unreadable.
+_KEY_BUCKETS = 128
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +45,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def same_partitions(table: DataFrame, rows: DataFrame, day: str) -> DataFrame:
-    """The partitions of a table stored by `day` that the rows fall in. The calendar bounds their number."""
-    days = [row[day] for row in rows.select(day).distinct().collect()]
-    return table.where(table[day].isin(days))
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, or every task would write a tiny file for every stray date.
+
+    Adaptive execution shares a large partition among several writers.
+    """
+    return rows.hint("rebalance", *partition_by)
+
+
+def key_bucket(key: str) -> Column:
+    """The partition `bucket` of a table stored by key, which lets a small load read a small part of it."""
+    return F.pmod(F.hash(key), F.lit(_KEY_BUCKETS)).alias("bucket")
+
+
+def same_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The partitions of a table that the rows fall in. The calendar, or the number of buckets, bounds them."""
+    values = [row[column] for row in rows.select(column).distinct().collect()]
+    return table.where(table[column].isin(values))

@@ -1,40 +1,57 @@
 """The action log as text files.
 
-A log folder holds plain files, each known by its name. A log file may instead be a folder
-`log_file=NAME` of numbered parts that follow each other, so that many tasks can write it.
+A log is a file, a folder or a glob. Each of its files is known by its path below the log's root: the
+folder itself, or the one above the file or above the glob's first wildcard. A log file may instead be
+a folder `log_file=NAME` of numbered parts that follow each other, so that many tasks can write it.
 """
 
+import re
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from shoptrail.sources.filesystem import any_match
+from shoptrail.sources.filesystem import any_match, is_folder, qualified
 from shoptrail.sources.tables import landing_reader
 
 LINES = "seq struct<log_file: string, part: string, block: bigint, row: bigint>, log_file string, line string"
+_TEXT_COLUMNS = "value string"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _is_in_parts(spark: SparkSession, path: str) -> bool:
     return any_match(spark, f"{path}/log_file=*")
 
 
-def _log_file(files: DataFrame) -> Column:
-    in_parts = "log_file" in files.columns
-    name = F.coalesce("log_file", F.lit("")) if in_parts else F.col("_metadata.file_name")
-    return name.alias("log_file")
+def _root_depth(spark: SparkSession, path: str) -> int:
+    fixed, *wildcards = re.split(r"[*?\[{]", path, maxsplit=1)
+    ends_below_root = bool(wildcards) or not is_folder(spark, path)
+    steps = urlsplit(qualified(spark, f"{fixed}any" if wildcards else path)).path.rstrip("/")
+    return steps.count("/") - ends_below_root
 
 
-def _text_schema(spark: SparkSession, path: str) -> str:
-    return "value string, log_file string" if _is_in_parts(spark, path) else "value string"
+def _log_file(files: DataFrame, path: str) -> Column:
+    if "log_file" in files.columns:
+        return F.coalesce("log_file", F.lit("")).alias("log_file")
+    root = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{_root_depth(files.sparkSession, path)}}}/"
+    below_root = F.regexp_replace("_metadata.file_path", root, "")
+    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("log_file")
 
 
-def _located(text: DataFrame) -> DataFrame:
+def _for_log(reader: DataFrameReader | DataStreamReader, spark: SparkSession, path: str, columns: str):
+    if _is_in_parts(spark, path):
+        return reader.schema(f"{columns}, log_file string")
+    return reader.schema(columns).option("recursiveFileLookup", True)
+
+
+def _located(text: DataFrame, path: str) -> DataFrame:
     # This ends up in a sort key, so of a name like part-00012-UUID.txt only the numbered start is kept.
     part = F.substring_index("_metadata.file_name", "-", 2) if "log_file" in text.columns else F.lit("")
     return text.select(
-        _log_file(text),
+        _log_file(text, path),
         part.alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
@@ -52,7 +69,7 @@ def with_input_order(located: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """The log as (seq, log_file, line). With `only`, files of other names are not opened."""
-    located = _located(spark.read.schema(_text_schema(spark, path)).text(path))
+    located = _located(_for_log(spark.read, spark, path, _TEXT_COLUMNS).text(path), path)
     if only is not None:
         located = located.where(F.col("log_file").isin(list(only)))
     return with_input_order(located)
@@ -60,21 +77,32 @@ def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The log as a stream of files. Apply `with_input_order` to each of its batches."""
-    return _located(landing_reader(spark, _text_schema(spark, path), files_per_batch).text(path))
+    reader = landing_reader(spark, _TEXT_COLUMNS, files_per_batch)
+    return _located(_for_log(reader, spark, path, _TEXT_COLUMNS).text(path), path)
 
 
 def log_file_names(spark: SparkSession, path: str) -> DataFrame:
     """The names of the non-empty log files in a folder, from its listing alone."""
-    reader = spark.read.format("binaryFile")
-    if _is_in_parts(spark, path):
-        reader = reader.schema(f"{_FILE_COLUMNS}, log_file string")
-    files = reader.load(path)
-    return files.select(_log_file(files)).distinct()
+    files = _for_log(spark.read.format("binaryFile"), spark, path, _FILE_COLUMNS).load(path)
+    return files.select(_log_file(files, path)).distinct()
+
+
+def _in_file_order(archive: DataFrame) -> DataFrame:
+    """Readers drop a byte order mark at the start of a part, so a line there that begins with one gets a second."""
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    if archive.where(is_marked).isEmpty():
+        return archive.orderBy("log_file", "seq")
+    firsts = archive.groupBy("log_file").agg(F.min("seq").alias("seq"), F.lit(True).alias("starts_file"))
+    lines = archive.join(firsts, ["log_file", "seq"], "left").orderBy("log_file", "seq")
+    starts_task = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    lines = lines.withColumn("starts_task", starts_task)
+    extra = F.when(is_marked & (F.col("starts_task") | F.col("starts_file")), _BYTE_ORDER_MARK)
+    return lines.withColumn("line", F.concat_ws("", extra, "line"))
 
 
 def restore_log_files(archive: DataFrame, path: str) -> None:
     """Add the files of an archive of lines (seq, log_file, line) to a log folder."""
-    lines = archive.orderBy("log_file", "seq").select("log_file", "line")
+    lines = _in_file_order(archive).select("log_file", "line")
     lines.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("log_file").text(path)
 
 

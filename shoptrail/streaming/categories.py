@@ -2,15 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptrail.functions.times import time_text
+from shoptrail.functions.times import date_text, time_text
 from shoptrail.operators.categories import category_counts, top_categories
 from shoptrail.operators.ranking import hottest_first, top_per_group
 from shoptrail.operators.sessions import timed
 from shoptrail.schema import COUNT_COLUMNS
-from shoptrail.sources.store import Commit
+from shoptrail.sources.store import Commit, newest_versions
+from shoptrail.sources.tables import gathered, same_partitions
+from shoptrail.sources.workspace import materialize
 from shoptrail.streaming.base import StreamJob
 
+_RANKING_KEY = ("window_start", "place")
+_RANKINGS = (
+    "window_start string, place int, category_id string, "
+    "click_count bigint, order_count bigint, payment_count bigint, day string"
+)
+
 
 class HotCategories(StreamJob):
     """Publishes the `n` hottest categories since the stream began. All categories keep their counts."""
@@ -46,15 +55,21 @@ class SlidingHotCategories(StreamJob):
         return counts.select(window_start, "category_id", *COUNT_COLUMNS)
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
+        changed = materialize(batch.withColumn("day", date_text(F.col("window_start"))), "changed-counts")
+        touched = same_partitions(self._versions(), changed, "day").join(changed, "window_start", "left_semi")
         # Counts only grow, so the new leaders are among the old ones and the categories that changed.
         contenders = (
-            self.store.read("rankings", batch.schema)
-            .unionByName(batch)
-            .groupBy("window_start", "category_id")
+            newest_versions(touched, _RANKING_KEY)
+            .drop("place")
+            .unionByName(changed)
+            .groupBy("window_start", "day", "category_id")
             .agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
         )
         leaders = top_per_group(contenders, ["window_start"], hottest_first("category_id"), self.n)
-        commit.replace("rankings", leaders.select("window_start", "place", "category_id", *COUNT_COLUMNS))
+        commit.upsert("rankings", gathered(leaders, ["day"]), _RANKING_KEY, ["day"])
+
+    def _versions(self) -> DataFrame:
+        return self.store.versions("rankings", StructType.fromDDL(_RANKINGS))
 
     def result(self) -> DataFrame:
-        return self.store.read("rankings")
+        return newest_versions(self._versions(), _RANKING_KEY).drop("day")

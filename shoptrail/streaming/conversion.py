@@ -20,7 +20,7 @@ class PathConversion(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, path: Sequence[int] = MAIN_PATH):
         super().__init__(spark, folder)
         self.path = path
-        self.hop_counts = HopCounts(spark, folder, from_pages=path[:-1])
+        self.hop_counts = HopCounts(spark, folder, path)
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
         moves = self.hop_counts.update(batch, commit)

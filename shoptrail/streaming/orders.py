@@ -7,7 +7,7 @@ from shoptrail.functions.times import date_text, slot_start, time_text
 from shoptrail.operators.orders import PURCHASE, listed_products
 from shoptrail.operators.skew import grid_join
 from shoptrail.sources.store import Commit
-from shoptrail.sources.tables import same_partitions
+from shoptrail.sources.tables import gathered, same_partitions
 from shoptrail.streaming.base import StreamJob
 
 
@@ -33,7 +33,7 @@ class OrderPaymentMatches(StreamJob):
         return orders.unionByName(payments).withColumn("day", date_text(time_text(F.col("slot"))))
 
     def update(self, batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append("purchases", batch, ["day"])
+        arrived = commit.append("purchases", gathered(batch, ["day"]), ["day"])
         earlier = same_partitions(self.store.read("purchases", arrived.schema), arrived, "day")
         of_new_orders = self._matches(arrived, arrived.unionByName(earlier))
         commit.append("matches", of_new_orders.unionByName(self._matches(earlier, arrived)))

@@ -1,7 +1,8 @@
 """Live views of single users: their visits, and floods of their clicks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.behaviors import is_order
 from shoptrail.functions.times import time_text
@@ -10,17 +11,32 @@ from shoptrail.operators.skew import Lookup
 from shoptrail.operators.users import signed_in
 from shoptrail.operators.visits import PAUSE_SECONDS, activity_spans, with_visit_no
 from shoptrail.sources.store import Commit, newest_versions
+from shoptrail.sources.tables import gathered, same_partitions
 from shoptrail.sources.workspace import materialize
 from shoptrail.streaming.base import StreamJob
 
 _VISIT_KEY = ("user_id", "first")
 _FLOOD_KEY = ("action_date", "user_id", "product_id")
+_VISITS = (
+    "user_id bigint, first bigint, last bigint, action_count bigint, order_count bigint, absorbed boolean, day bigint"
+)
+
+
+def _day_number(second: Column) -> Column:
+    return F.floor(second / 86_400)
+
+
+def _on_each_day(spans: DataFrame, margin: int = 0) -> DataFrame:
+    """Each span once for every `day` that it comes within `margin` seconds of."""
+    days = F.sequence(_day_number(F.col("first") - margin), _day_number(F.col("last") + margin))
+    return spans.withColumn("day", F.explode(days))
 
 
 class UserVisits(StreamJob):
     """Keeps each user's visits, open ones included. A late action can join two visits into one.
 
-    A batch stores only the visits that it changes. One that was absorbed by another is stored
+    A visit is stored under each day that it touches. A batch reads only the days within a pause of its
+    actions, and stores only the visits that it changes. One that was absorbed by another is stored
     again with `absorbed` set.
     """
 
@@ -33,7 +49,8 @@ class UserVisits(StreamJob):
         arrived = activity_spans(signed_in(batch), "user_id", self.pause, counts).drop("slot")
         arrived = materialize(arrived.withColumn("absorbed", F.lit(False)), "arrived-spans")
         users = Lookup(arrived.select("user_id"), ["user_id"], stored=True)
-        of_these_users = users.join(self.store.versions("visits", arrived.schema), "left_semi")
+        nearby = same_partitions(self._versions(), _on_each_day(arrived, self.pause), "day")
+        of_these_users = users.join(nearby, "left_semi").drop("day")
         known = newest_versions(of_these_users, _VISIT_KEY).where("not absorbed")
         spans = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         visit = Window.partitionBy("user_id", "visit_no")
@@ -47,10 +64,14 @@ class UserVisits(StreamJob):
             "is_new",
         )
         changes = merged.where("changed and not (is_new and absorbed)").select(*arrived.columns).distinct()
-        commit.upsert("visits", changes, _VISIT_KEY)
+        commit.upsert("visits", gathered(_on_each_day(changes), ["day"]), [*_VISIT_KEY, "day"], ["day"])
+
+    def _versions(self) -> DataFrame:
+        return self.store.versions("visits", StructType.fromDDL(_VISITS))
 
     def result(self) -> DataFrame:
-        visits = self.store.read_upserted("visits", _VISIT_KEY).where("not absorbed")
+        on_first_day = self._versions().where(F.col("day") == _day_number(F.col("first")))
+        visits = newest_versions(on_first_day, _VISIT_KEY).where("not absorbed")
         return visits.select(
             "user_id",
             time_text(F.col("first")).alias("start_time"),

@@ -42,6 +42,12 @@ def test_loading_commands(spark, log, tmp_path):
     assert ActionTable(spark, f"{tmp_path}/table").actions().count() == 3
 
 
+def test_a_log_is_merged_into_an_existing_action_table(spark, actions, log, tmp_path):
+    main(["create-table", actions, f"{tmp_path}/table"])
+    main(["merge-log", log, f"{tmp_path}/table"])
+    assert rows_of(ActionTable(spark, f"{tmp_path}/table").actions().select("merged_in")) == [(False,)] * 3
+
+
 def test_commands_that_keep_state(spark, actions, tmp_path):
     main(["add-category-days", actions, f"{tmp_path}/totals"])
     main(["add-profiles", actions, f"{tmp_path}/profiles"])

@@ -12,13 +12,15 @@ from shoptrail.jobs.loading import (
     loaded_actions,
     quarantined_lines,
 )
+from shoptrail.jobs.reports import report_hot_categories_by_file
+from shoptrail.plans import logs, streams
 from shoptrail.sources import store
 from shoptrail.sources.textlog import read_lines
-from tests.builders import action, actions_frame, assert_same_rows, log_line, rows_of
+from tests.builders import action, actions_frame, assert_same_rows, log_line, rows_of, write_tables
 
 
 def land(folder, name, *lines):
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("".join((line if isinstance(line, str) else log_line(line)) + "\n" for line in lines))
 
 
@@ -73,7 +75,7 @@ def test_a_stop_between_writing_and_recording_doubles_nothing(spark, tmp_path, m
     loader.load_new_files(str(landing), run_no=3, files_per_commit=1)
     loader.load_new_files(str(landing), run_no=4)
 
-    assert len(loader.store.commits()) == 4
+    assert loader.store.commit_count() == 4
     records = [("a.log", 1, 1, 1), ("b.log", 3, 2, 0), ("c.log", 3, 0, 1), ("d.log.gz", 3, 0, 0)]
     assert_same_rows(loader.files(), records)
     assert_same_rows(loaded_actions(loader.log()).select("page_id"), [(1,), (2,), (2,)])
@@ -91,3 +93,37 @@ def test_merging_inserts_each_missing_action_once(spark, tmp_path):
         merged = table.actions().select("seq", "page_id", "merged_in")
         assert_same_rows(merged, [(1, 1, False), (2, 1, False), (3, 2, False), (4, 2, True), (5, 3, True)])
         assert table.rejected().count() == 2
+
+
+@pytest.mark.parametrize("pattern", ["landing", "landing/*/web.log"])
+def test_files_of_one_name_in_different_folders_are_different_files(spark, tmp_path, pattern):
+    log, loader = f"{tmp_path}/{pattern}", LogLoader(spark, f"{tmp_path}/store")
+    land(tmp_path / "landing/day=1", "web.log", action(click_category_id=4))
+    loader.load_new_files(log, run_no=1)
+    land(tmp_path / "landing/day 2+é", "web.log", action(click_category_id=4), "broken")
+    loader.load_new_files(log, run_no=2)
+    assert_same_rows(loader.files(), [("day=1/web.log", 1, 1, 0), ("day 2+é/web.log", 2, 1, 1)])
+    verdicts = load_flawless_files(spark, log, f"{tmp_path}/strict").select("log_file", "accepted")
+    assert_same_rows(verdicts, [("day=1/web.log", True), ("day 2+é/web.log", False)])
+    assert report_hot_categories_by_file(spark, log, f"{tmp_path}/report").first().file_count == 2
+
+
+def test_a_single_file_is_known_by_its_name(spark, tmp_path):
+    land(tmp_path / "log", "a.log", "line")
+    assert read_lines(spark, f"{tmp_path}/log/a.log").first().log_file == "a.log"
+
+
+@pytest.mark.parametrize("query", [logs.parse_actions, streams.stream_log_ingest])
+def test_a_byte_order_mark_survives_wherever_its_line_falls(spark, tmp_path, query):
+    in_many_parts = spark.newSession()
+    in_many_parts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [action(page_id=page, action_date="\ufeff" * (page % 3) + "2024-03-01") for page in range(1, 100)]
+    lines = [{"seq": seq, "log_file": f"{seq % 7}.log", "line": log_line(row)} for seq, row in enumerate(rows)]
+    loaded = query(in_many_parts, write_tables(tmp_path, action_log=lines))
+    assert_same_rows(loaded.select("page_id", "action_date"), [(row["page_id"], row["action_date"]) for row in rows])
+
+
+def test_a_stray_date_is_gathered_into_one_file(spark_with_small_blocks, tmp_path):
+    land(tmp_path / "log", "a.log", *(action(-(10**8) * (page % 50 == 0), page_id=page) for page in range(500)))
+    load_log(spark_with_small_blocks, f"{tmp_path}/log", f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/outcome=loaded/action_day=2020*/*.parquet"))) == 1

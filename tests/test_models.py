@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -75,6 +76,22 @@ def test_session_scores_rank_ordering_sessions_higher(tables):
         assert (np.sign(ordering[:, None] - other).mean() + 1) / 2 > 0.55
 
 
+def test_session_scores_are_useful_with_enough_history_and_blind_to_held_out_outcomes(spark, sample_dir):
+    actions = read_actions(spark, str(Path(sample_dir).with_name("sf0.1")))
+    found = pd.DataFrame(rows_of(score_sessions(actions, CUTOFF)), columns=["session", "ordered", "score"])
+    ordering = found.ordered.sum()
+    assert (found.score.rank()[found.ordered].mean() - (ordering + 1) / 2) / (len(found) - ordering) >= 0.6
+
+    def scores(held_out_orders):
+        rows = []
+        for number, (start, orders) in enumerate([(0, True), (0, False)] * 5 + [(HELD_OUT, held_out_orders)] * 20):
+            rows += visit(f"s{number}", [1, 2, 3 + number % 2], start)
+            rows.append(action(start + 50, session_id=f"s{number}", order_category_ids="1" if orders else "null"))
+        return score_sessions(actions_frame(spark, rows), CUTOFF).drop("ordered")
+
+    assert_same_rows(scores(True), scores(False))
+
+
 def test_session_scores_fall_back_to_the_prior_with_one_outcome(spark):
     rows = visit("past", [1, 2, 3, 4]) + visit("new", [1, 2, 3, 4], start=HELD_OUT)
     assert_same_rows(score_sessions(actions_frame(spark, rows), CUTOFF), [("new", False, 1 / 3)])
@@ -227,11 +244,13 @@ def test_slow_robots_that_the_rate_rule_misses_are_unusual(spark, sample_dir):
     robots = visit("metronome", [rng.choice([1, 2, 3]) for _ in range(150)]) + visit("scanner", range(5000, 5150))
     for page in [1, 2, 3] * 50:
         robots.append(action(rng.randrange(9000), session_id="flooder", page_id=page, click_product_id=7))
+        robots.append(action(rng.randrange(6000), session_id="orderer", page_id=page, order_category_ids="7"))
     actions = read_actions(spark, sample_dir).unionByName(actions_frame(spark, numbered(robots, first=-1000)))
-    names = {"metronome", "scanner", "flooder"}
+    names = {"metronome", "scanner", "flooder", "orderer"}
     assert names.isdisjoint(row.session_id for row in fast_sessions(actions).collect())
     scored = {row.session_id: row for row in unusual_sessions(actions).collect()}
     assert len(scored) == actions.select("session_id").distinct().count()
     assert all(scored[name].is_unusual for name in names)
     assert scored["flooder"].main_reason == "repetition high"
+    assert scored["orderer"].main_reason == "ordering high"
     assert np.mean([row.is_unusual for row in scored.values()]) < 0.02

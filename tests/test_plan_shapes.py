@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether the queries hold up on a large cluster."""
 
 import re
-import time
 
 import pytest
 
@@ -65,13 +64,11 @@ def test_sessions_are_sorted_in_segments_and_in_the_jvm(plan_of, query):
     assert not re.search("Python|CartesianProduct|NestedLoopJoin", plan)
 
 
-def test_planning_stays_quick_with_the_partitions_of_a_large_cluster(spark, plan_of):
+def test_plans_stay_small_with_the_partitions_of_a_large_cluster(spark, sample_dir):
     large = spark.newSession()
     large.conf.set("spark.sql.shuffle.partitions", "20000")
-
-    def seconds(session):
-        start = time.perf_counter()
-        plan_of("strict_path_funnel", session)
-        return time.perf_counter() - start
-
-    assert 5 * seconds(spark) + 5 > seconds(large)
+    sizes = [
+        len(catalog()["strict_path_funnel"](session, sample_dir)._jdf.queryExecution().optimizedPlan().toJSON())
+        for session in (spark, large)
+    ]
+    assert sizes[1] < 3 * sizes[0]

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from shoptrail.sources import filesystem
 from shoptrail.sources.store import Store
 from shoptrail.sources.workspace import materialize, shared_folder, work_path, working_scope
 from tests.builders import assert_same_rows
@@ -27,13 +28,47 @@ def test_tables_are_appended_to_replaced_or_upserted(spark, tmp_path):
 
 
 def test_many_upserts_are_folded_into_one_part(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shoptrail.sources.store.MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr("shoptrail.sources.store.PARTS_PER_FOLD", 2)
     store = Store(spark, str(tmp_path))
-    for value, key in enumerate("abac"):
+    for value, key in enumerate("abacb"):
         with store.commit(key) as commit:
             commit.upsert("pairs", pairs(spark, (key, value)), ["key"])
-    assert len(store.parts("pairs")) == 2
-    assert_same_rows(store.read_upserted("pairs", ["key"]), [("a", 2), ("b", 1), ("c", 3)])
+            commit.append("all", pairs(spark, (key, value)), ["key"])
+    assert len(store.parts("pairs")) == len(store.parts("all")) == 2
+    assert store.expire() == [] and len(list(tmp_path.glob("*/commit=*"))) == 4
+    assert_same_rows(store.read_upserted("pairs", ["key"]), [("a", 2), ("b", 4), ("c", 3)])
+    assert_same_rows(store.read("all"), list(enumerate("abacb")))
+
+
+def test_a_batch_makes_few_file_system_calls_after_ten_thousand_commits(spark, tmp_path, monkeypatch):
+    rows = pairs(spark, ("a", 1))
+    with Store(spark, str(tmp_path)).commit("first") as first:
+        first.replace("pairs", rows)
+    for number in range(2, 10_001):
+        (tmp_path / f"_commits/{number:08d}").mkdir()
+        (tmp_path / f"_commits/{number:08d}/{first.id}").touch()
+    calls, locate = [], filesystem._locate
+    monkeypatch.setattr(filesystem, "_locate", lambda spark, path: calls.append(path) or locate(spark, path))
+    store = Store(spark, str(tmp_path))
+    for label, most in (("after a restart", 50), ("while running", 25)):
+        calls.clear()
+        assert not store.has(label)
+        with store.commit(label) as commit:
+            commit.replace("pairs", store.read("pairs"))
+        assert len(calls) <= most and not any("_commits/*" in path for path in calls)
+    assert store.commit_count() == 10_002 and store.has("first")
+
+
+def test_expiry_spares_recent_states_and_the_folders_of_earlier_runs(spark, tmp_path, monkeypatch):
+    store, ids = Store(spark, str(tmp_path)), []
+    for value in range(4):
+        if value == 1:
+            monkeypatch.setattr(filesystem, "_own_paths", set())
+        with store.commit("load") as commit:
+            commit.replace("pairs", pairs(spark, ("a", value)))
+        ids.append(commit.id)
+    assert store.expire(states=2) == [store.folder("pairs", ids[0])]
+    assert sorted(path.name for path in (tmp_path / "pairs").iterdir()) == [f"commit={ids[n]}" for n in (0, 2, 3)]
 
 
 def test_an_interrupted_update_stays_invisible(spark, tmp_path):

@@ -93,7 +93,7 @@ def test_an_interrupted_batch_counts_once(spark, tmp_path, deliver, deliver_and_
     job = ClickFloods(spark, f"{tmp_path}/job", min_clicks=3)
     deliver_and_stop(job, *clicks(7, 3), *clicks(8, 2))
     assert_same_rows(deliver(job, *clicks(8, 2)), [("2024-03-01", 1, 7, 3), ("2024-03-01", 1, 8, 4)])
-    assert len(job.store.commits()) == 2
+    assert job.store.commit_count() == 2
 
 
 def test_copies_are_dropped_across_an_interruption(spark, tmp_path, deliver, deliver_and_stop):

@@ -33,7 +33,7 @@ def test_a_date_is_added_to_the_totals_only_once(spark, tmp_path):
     for offered in (days[:2], days[1:], days):
         stored.add_days(actions_frame(spark, offered))
     assert_same_rows(stored.totals(), [("1", 2, 0, 0, 2), ("2", 1, 0, 0, 1)])
-    assert len(stored.store.commits()) == 2
+    assert stored.store.commit_count() == 2
 
 
 def test_a_late_load_does_not_overwrite_newer_facts(spark, tmp_path):
