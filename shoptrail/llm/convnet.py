@@ -68,7 +68,8 @@ class ConvNet:
         widths = np.repeat(settings.widths, settings.filters_per_width)
         # Filters of all widths share one array of shape (tap, filter, dimension), with their unused taps at zero.
         self._taps = (np.arange(max(widths))[:, None] < widths)[:, :, None]
-        self.filters = (random.normal(0, 0.2, (max(widths), len(widths), settings.dimensions)) * self._taps).astype("f4")
+        shape = max(widths), len(widths), settings.dimensions
+        self.filters = (random.normal(0, 0.2, shape) * self._taps).astype("f4")
         self.biases = np.zeros(len(widths), "f4")
         self.weights = random.normal(0, 0.05, (len(widths), settings.peaks)).astype("f4")
         self.intercept = np.full(1, -4, "f4")

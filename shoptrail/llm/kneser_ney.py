@@ -102,7 +102,8 @@ def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons
     # A shorter n-gram counts the distinct bytes that come before it.
     suffixes = longest.withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(order))))
     suffixes = suffixes.select("language", "length", _last_bytes("gram", "length").alias("gram")).distinct()
-    shorter = suffixes.groupBy("language", F.expr("length - 1 as order"), _last_bytes("gram", "length - 1").alias("gram"))
+    rest = _last_bytes("gram", "length - 1").alias("gram")
+    shorter = suffixes.groupBy("language", F.expr("length - 1 as order"), rest)
     counts = store(shorter.count().unionByName(longest.withColumn("order", F.lit(order))), "adjusted-counts")
 
     # At most 256 n-grams share a context.
@@ -165,7 +166,8 @@ class HashedModel:
         encoded, tag = pa.array(grams).dictionary_encode(), np.array([language], np.int64)
         distinct = encoded.dictionary.to_numpy()
         lower = self.chances(language, distinct & 256 ** (order - 1) - 1, order - 1)
-        chances = self.own.get(_keys(tag, order, distinct), 0) + self.backoff.get(_keys(tag, order, distinct >> 8), 1) * lower
+        backoff = self.backoff.get(_keys(tag, order, distinct >> 8), 1)
+        chances = self.own.get(_keys(tag, order, distinct), 0) + backoff * lower
         return chances[encoded.indices.to_numpy()]
 
     def perplexities(self, docs: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -162,7 +162,8 @@ def _unsettled_tiles(entries: DataFrame, members: DataFrame, block_bytes: int) -
     paired = members.join(store(meetings, "meetings"), "team")
     paired = paired.withColumn("rival_block", F.explode(F.sequence(F.lit(0), F.col("rival_blocks") - 1)))
     sides = F.struct("team", "block"), F.struct(F.col("rival").alias("team"), F.col("rival_block").alias("block"))
-    return paired.select(F.xxhash64(F.least(*sides), F.greatest(*sides)).alias("tile"), "doc_id", "component", "signature")
+    tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
+    return paired.select(tile.alias("tile"), "doc_id", "component", "signature")
 
 
 def near_duplicate_groups(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.corpus import doc_id
 from shoptrail.llm.runtime import Columns, map_groups
 from shoptrail.llm.stretches import in_stretches
-from shoptrail.llm.tokens import Encoder, broadcast_tokenizer, encoder_for
+from shoptrail.llm.tokens import Encoder, as_binary, broadcast_tokenizer, encoder_for
 from shoptrail.llm.words import ranges
 
 _SENTENCE_ENDS = (".", "!", "?", "\n", "。", "！", "？")
@@ -101,7 +101,7 @@ def _pack_stretch(docs: pa.Table, tokenizer: Broadcast, end_id: int, window: int
         first_sequence + sequence,
         starts - cuts[sequence],
         np.diff(cuts)[sequence],
-        pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(4 * edges), pa.py_buffer(ids)]),
+        as_binary(ids, edges),
     )
 
 
@@ -143,5 +143,8 @@ def sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     length = F.when(F.bit_count("sequence_tokens") == 1, F.col("sequence_tokens")).otherwise(window)
     padded = F.rpad("ids", (4 * length).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
     return joined.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"), padded.alias("ids")
+        "sequence_id",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+        padded.alias("ids"),
     )

@@ -82,7 +82,9 @@ def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
     spread = F.greatest(third - first, F.lit(0.01))
     return languages.where(F.col("documents") >= rules.least_documents).select(
-        "lang", F.exp(first - rules.below * spread).alias("lowest"), F.exp(third + rules.above * spread).alias("highest")
+        "lang",
+        F.exp(first - rules.below * spread).alias("lowest"),
+        F.exp(third + rules.above * spread).alias("highest"),
     )
 
 

@@ -68,7 +68,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, with the verdicts of the common threshold and of its language's own."""
     judged = toxicity.judge_toxicity(_documents(spark, data_dir), training_labels(spark, data_dir), TOXIC_SCORE)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return judged.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+    held_out = toxicity.is_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "score", predicted, "threshold", "rejected")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

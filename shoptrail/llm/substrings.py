@@ -137,7 +137,8 @@ def _match(stretches: DataFrame, window: int, broadcast_bytes: int, task_bytes:
     shards = store(shards, "shards")
     automata = _busiest_automata(stretches, shards, broadcast_bytes)
     is_broadcast = F.col("shard").isin(list(automata))
-    in_place = partial(_match_broadcast, automata=stretches.sparkSession.sparkContext.broadcast(automata), window=window)
+    shared = stretches.sparkSession.sparkContext.broadcast(automata)
+    in_place = partial(_match_broadcast, automata=shared, window=window)
 
     # A busy shard that did not fit is built by several tasks, which share the text to match.
     busy = shards.where(~is_broadcast & (F.col("probe_bytes") > task_bytes))

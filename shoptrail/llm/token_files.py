@@ -22,7 +22,7 @@ from shoptrail.llm.corpus import doc_id, one_row_per_id
 from shoptrail.llm.elias_fano import EliasFano
 from shoptrail.llm.runtime import Columns, map_groups, map_tasks, store
 from shoptrail.llm.stretches import in_stretches
-from shoptrail.llm.tokens import broadcast_tokenizer, encoder_for
+from shoptrail.llm.tokens import as_binary, broadcast_tokenizer, encoder_for
 from shoptrail.operators.skew import shuffle_partitions
 from shoptrail.sources.filesystem import any_match, qualified
 from shoptrail.sources.tables import write_table
@@ -87,7 +87,9 @@ def _write_shard(docs: pa.Table, folder: str, tokenizer: Broadcast, end_id: int)
     return [name], [range_no], [docs["doc_id"][0].as_py()], [len(docs)], [len(tokens)]
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_bytes: int = 2**22) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_bytes: int = 2**22
+) -> DataFrame:
     """Write each document's token ids and then `end_id` to a new folder, in ascending order of doc_id.
 
     Returns the manifest (file, first_doc_id, n_docs, n_tokens, start). A shard holds up to about
@@ -117,8 +119,8 @@ def _read_shards(slices: Iterator[pa.RecordBatch], folder: str) -> Iterator[Colu
         with system.open_input_file(f"{path}/{entry['file']}") as file:
             shard = TokenShard(file)
             bounds = shard.boundaries.select(0, len(shard) + 1)
-            tokens = shard.tokens(0, int(bounds[-1])).astype("<u4")
-        ids = pa.Array.from_buffers(pa.large_binary(), len(shard), [None, pa.py_buffer(4 * bounds), pa.py_buffer(tokens)])
+            tokens = shard.tokens(0, int(bounds[-1]))
+        ids = as_binary(tokens, bounds)
         yield shard.doc_ids.select(0, len(shard)), entry["start"] + bounds[:-1], np.diff(bounds), ids
 
 

@@ -50,6 +50,12 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The ids between each two offsets as one binary value of little-endian uint32."""
+    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def _may_be_cut(definition: dict) -> bool:
     def steps(part: dict | None) -> list[dict]:
         return (part.get("normalizers") or part.get("pretokenizers") or [part]) if part else []

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ class SampleLimits:
 
     rows: int = 5000
     text_bytes: int = 12 * 2**20
+    longest_text_bytes: int = 2**18
 
 
 def is_held_out() -> Column:
@@ -44,7 +44,7 @@ def fit_classifier(
     clean, toxic = (known.where(F.col("toxic") == label).orderBy(order).limit(limits.rows) for label in (0, 1))
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    drawn = drawn.where(size <= limits.text_bytes).distinct().withColumn("so_far", F.sum(size).over(draw))
+    drawn = drawn.where(size <= limits.longest_text_bytes).distinct().withColumn("so_far", F.sum(size).over(draw))
     sample = drawn.where(F.col("so_far") <= limits.text_bytes).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     slices = [batch["text"] for batch in sample.to_batches(_TEXTS_PER_SLICE)]
@@ -90,7 +90,8 @@ def judge_toxicity(
     """
     scored = store(score_texts(docs, fit_classifier(docs, labels, limits)), "toxicity")
     thresholds = store(calibrate(scored, labels, default_threshold).withColumnRenamed("lang", "of"), "thresholds")
-    judged = scored.join(thresholds, F.col("lang").eqNullSafe(F.col("of")), "left").fillna(default_threshold, ["threshold"])
+    judged = scored.join(thresholds, F.col("lang").eqNullSafe(F.col("of")), "left")
+    judged = judged.fillna(default_threshold, ["threshold"])
     return judged.select("doc_id", "score", "threshold", (F.col("score") >= F.col("threshold")).alias("rejected"))
 
 

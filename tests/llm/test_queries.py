@@ -98,12 +98,13 @@ def test_the_mix_and_the_url_verdicts_cover_their_tables(rows_of, texts, sample_
     verdicts = rows_of(queries.url_verdicts)
     assert len(verdicts) == pq.read_table(f"{sample_dir}/pages.parquet").num_rows
     for row in verdicts:
-        blocked = row.host.endswith(".net") and row.path[:4] != "/en/" or row.host.endswith(".com") and "/de/" in row.path
+        ending, folder = row.host[-4:], row.path[:4]
+        blocked = ending == ".net" and folder != "/en/" or (ending, folder) == (".com", "/de/")
         assert (row.verdict == "block") == blocked
 
 
 def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
-    odd = [{"doc_id": 10**6 + number, "text": text, "lang": None, "source": None} for number, text in enumerate(ODD_TEXTS)]
+    odd = [{"doc_id": 10**6 + n, "text": text, "lang": None, "source": None} for n, text in enumerate(ODD_TEXTS)]
     docs = documents(spark, [*odd, *odd, {"doc_id": None, "text": "no id"}])
     docs = docs.unionByName(read_corpus_table(spark, sample_dir, "documents"), allowMissingColumns=True)
     tables = [docs]
@@ -112,7 +113,8 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, sample_dir)
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
 
     clean, distinct, unlike = (by_id(table.dropna(subset="doc_id").distinct(), "text") for table in tables[1:4])
-    outcomes = Counter((toxic, doc_id in clean) for doc_id, toxic in column_by_id(sample_dir, "labels", "toxic").items())
+    labels = column_by_id(sample_dir, "labels", "toxic")
+    outcomes = Counter((toxic, doc_id in clean) for doc_id, toxic in labels.items())
     assert outcomes[1, False] > 9 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
     assert distinct.keys() == {group[0] for group in true_copies(clean).values()}
     assert unlike.keys() == {group[1] for group in true_groups(distinct, 5).values()}

@@ -27,7 +27,8 @@ def test_held_out_documents_are_judged_by_their_whole_text_alone(spark):
     long = " ".join(prose(rng, 50_000))
     rows = [*texts, f"{long} blivet grobnik snärk", long, {"text": texts[5], "lang": None, "source": None}, *ODD_TEXTS]
     labels = [(number, int(number % 5 == 0)) for number in range(600)] + [(0, 0), (1, None), (None, 1), (5000, 1)]
-    judged = judge_toxicity(documents(spark, rows), spark.createDataFrame(labels, LABELS), limits=SampleLimits(rows=300))
+    labels = spark.createDataFrame(labels, LABELS)
+    judged = judge_toxicity(documents(spark, rows), labels, limits=SampleLimits(rows=300))
     found = by_id(judged, "score", "rejected")
 
     assert sum(found[number][1] == (number % 5 == 0) for number in range(600, 900)) >= 297
@@ -43,8 +44,9 @@ def test_without_labels_every_row_stays(spark):
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     scores = {"low": (0.105, 0.305), None: (0.855, 0.95), "wide": (0.1, 0.9), "rare": (0.1, 0.2)}
-    rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in [0, 1] * (2 if lang == "rare" else 20)]
-    scored = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id int, lang string, score double, toxic int")
+    rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in [0, 1] * 20][:-1]
+    schema = "doc_id int, lang string, score double, toxic int"
+    scored = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], schema)
     thresholds = calibrate(scored.drop("toxic"), scored, default=0.7)
     assert dict(thresholds.collect()) == {"low": 0.3, None: 0.86, "wide": 0.7}
 
