@@ -63,11 +63,7 @@ class DatedActions:
     def compact(self, target_bytes: int = 128 * 2**20) -> list[str]:
         """Rewrite dates until no two files of one are together smaller than the target. Other dates stay untouched."""
         while True:
-            two_smallest = F.slice(F.sort_array(F.collect_list("file_size")), 1, 2).alias("smallest")
-            dates = self.files().groupBy(DAY).agg(two_smallest, F.sum("file_size").alias("size"), F.count("*").alias("n"))
-            # Merged rows may compress better than planned. Each pass leaves fewer files, so the loop ends.
-            wanted = F.expr(f"greatest(1, least(n - 1, size div {target_bytes:d}))").alias("wanted")
-            plan = materialize(dates.where(f"smallest[0] + get(smallest, 1) < {target_bytes:d}").select(DAY, wanted), "plan")
+            plan = materialize(_files_wanted(self.files(), target_bytes), "compaction")
             files_by_day = dict(plan.collect())
             if not files_by_day:
                 return self.store.expire()
@@ -93,6 +89,15 @@ class DatedActions:
         return counts.drop(DAY), self.store.expire()
 
 
+def _files_wanted(files: DataFrame, target_bytes: int) -> DataFrame:
+    """The dates with files to merge, and how many files each should get."""
+    two_smallest = F.slice(F.sort_array(F.collect_list("file_size")), 1, 2).alias("smallest")
+    dates = files.groupBy(DAY).agg(two_smallest, F.sum("file_size").alias("size"), F.count("*").alias("n"))
+    # Merged rows may compress better than planned. Each pass leaves fewer files, so compaction ends.
+    wanted = F.expr(f"greatest(1, least(n - 1, size div {target_bytes:d}))").alias("wanted")
+    return dates.where(f"smallest[0] + get(smallest, 1) < {target_bytes:d}").select(DAY, wanted)
+
+
 def _with_erasure(actions: DataFrame, cutoff: str) -> DataFrame:
     last_days = signed_in(actions).groupBy("user_id").agg(F.max(action_day()).alias("last_day"))
     dormant = Lookup(last_days.where(F.col("last_day") < F.to_date(F.lit(cutoff))), ["user_id"])

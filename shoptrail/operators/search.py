@@ -57,12 +57,13 @@ def _slip_patterns(keywords: DataFrame) -> DataFrame:
         for seed in (1, 2):
             ahead = F.xxhash64(F.lit(seed), "sign", "at")
             behind = F.xxhash64(F.lit(seed), "sign", F.col("at") - F.col("length") - 1)
-            parts = [F.bit_xor(ahead).over(so_far), ahead, F.bit_xor(behind).over(whole), F.bit_xor(behind).over(so_far)]
+            parts = [F.bit_xor(ahead).over(so_far), ahead, *(F.bit_xor(behind).over(rows) for rows in (whole, so_far))]
             halves.append(reduce(lambda left, right: left.bitwiseXOR(right), [*parts, behind] if keeps_sign else parts))
         return F.struct(*halves)
 
     holes = steps.select("place", "sign", pattern(True).alias("before"), pattern(False).alias("instead"))
-    return holes.selectExpr("place", "stack(2, before, if(sign between '0' and '9', null, instead)) as pattern").dropna()
+    either = "stack(2, before, if(sign between '0' and '9', null, instead)) as pattern"
+    return holes.selectExpr("place", either).dropna()
 
 
 def keyword_corrections(actions: DataFrame, ratio: int = 5) -> DataFrame:

@@ -99,7 +99,8 @@ FROM (SELECT *, lag(lent IGNORE NULLS) OVER {BY_SESSION} AS earlier, lead(lent I
 
 ERASE_DORMANT_USERS = f"""
 WITH theirs AS (
-    SELECT * FROM visit_actions WHERE user_id IN (SELECT user_id FROM {DATED} GROUP BY ALL HAVING max(d) < '2024-02-19'))
+    SELECT * FROM visit_actions
+    WHERE user_id IN (SELECT user_id FROM {DATED} GROUP BY ALL HAVING max(d) < '2024-02-19'))
 SELECT action_date, count(*) FILTER (seq IN (SELECT seq FROM theirs)) AS erased_user_count,
     count(*) FILTER (user_id IS NULL AND session_id NOT IN ('', 'null')
         AND session_id IN (SELECT session_id FROM theirs)) AS erased_guest_count,

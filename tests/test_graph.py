@@ -181,5 +181,6 @@ def test_communities_beat_the_categories_and_no_merge_improves_them(spark, sampl
     catalogue = pq.read_table(f"{sample_dir}/products.parquet").to_pylist()
     by_category = surpluses({product["product_id"]: product["category_id"] for product in catalogue})
     found = surpluses({row.product_id: row.community_id for row in product_communities(actions).collect()})
-    assert sum(s for (a, b), s in found.items() if a == b) > sum(s for (a, b), s in by_category.items() if a == b) + 0.05
+    modularity, baseline = (sum(s for (a, b), s in pairs.items() if a == b) for pairs in (found, by_category))
+    assert modularity > baseline + 0.05
     assert max(s for (a, b), s in found.items() if a != b) <= 1e-12

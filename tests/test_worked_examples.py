@@ -19,7 +19,8 @@ LOOKUPS = {
     ],
     "categories": [{"category_id": 1, "category_name": "lamps"}],
     "cities": [
-        {"city_id": city, "city_name": f"c{city}", "area": area} for city, area in {1: "N", 3: "N", 7: "S", 8: None}.items()
+        {"city_id": city, "city_name": f"c{city}", "area": area}
+        for city, area in {1: "N", 3: "N", 7: "S", 8: None}.items()
     ],
     "page_paths": [
         {"path_id": path, "step_no": step, "page_id": page}
@@ -79,7 +80,8 @@ def singly(*values):
 EXAMPLES = {
     "classify_actions": Example(
         [click(1, order_category_ids="1"), action(order_category_ids="", pay_category_ids="1")]
-        + [action(pay_category_ids="NULL", search_keyword="a"), action(search_keyword=""), click(None, click_product_id=1)],
+        + [action(pay_category_ids="NULL", search_keyword="a"), action(search_keyword="")]
+        + [click(None, click_product_id=1)],
         [(1, "click"), (2, "order"), (3, "payment"), (4, "search"), (5, None)],
         "seq behavior",
     ),
@@ -98,7 +100,8 @@ EXAMPLES = {
     "join_category_counts": Example(SHOP, SHOP_COUNTS),
     "union_category_counts": Example(SHOP, SHOP_COUNTS),
     "sort_categories": Example(
-        SHOP, [(place, key, "lamps" if key == "1" else None, *counts) for place, (key, *counts) in enumerate(SHOP_COUNTS, 1)]
+        SHOP,
+        [(place, key, {"1": "lamps"}.get(key), *counts) for place, (key, *counts) in enumerate(SHOP_COUNTS, 1)],
     ),
     "session_hops": Example(
         SHOP,
@@ -125,7 +128,7 @@ EXAMPLES = {
     ),
     "conversion_ignoring_reloads": Example(SHOP, [(1, 2, 2, 3, 2 / 3), (2, 3, 2, 3, 2 / 3), (6, 7, 1, 1, 1.0)]),
     "purchase_entries": Example(
-        [action(order_category_ids="1,, 2,", order_product_ids="10,11,12", pay_category_ids="3", pay_product_ids="4,5")],
+        [action(order_category_ids="1,, 2,", order_product_ids="10,11,12", pay_category_ids="3", pay_product_ids=",")],
         [(1, "order", 1, 1, "1", "10"), (1, "order", 2, 1, "", "11"), (1, "order", 3, 1, " 2", "12")]
         + [(1, "payment", 1, 1, "3", None)],
     ),
@@ -156,8 +159,9 @@ EXAMPLES = {
         + [("S", 1, 11, "p11", 1, 7, 1.0), ("S", 2, 20, "p20", 1, 7, 1.0), ("S", 3, 30, "p30", 1, 7, 1.0)],
     ),
     "unpaid_orders": Example(
-        [action(order_product_ids="5,4,3,2,1,1", pay_product_ids="1"), action(DAY, pay_product_ids="02", session_id="t")]
-        + [action(DAY + 1, pay_product_ids="3"), action(-1, pay_product_ids="4"), action(pay_product_ids="5", user_id=2)],
+        [action(order_product_ids="5,4,3,2,1,1", pay_product_ids="1")]
+        + [action(DAY, pay_product_ids="02", session_id="t"), action(DAY + 1, pay_product_ids="3")]
+        + [action(-1, pay_product_ids="4"), action(pay_product_ids="5", user_id=2)],
         [(1, 1, at("10:00:00"), 5, [3, 4, 5])],
     ),
     "order_click_attribution": Example(
@@ -213,7 +217,9 @@ EXAMPLES = {
         [(1, "2", 1, 2, 2, 3, 2 / 3), (1, "2", 2, 3, 2, 4, 0.5), (2, "1", 1, 2, 2, 3, 2 / 3), (2, "1", 2, 3, 2, 4, 0.5)]
         + [(3, "3", 2, 3, 1, 2, 0.5), (4, "4", 2, 3, 1, 2, 0.5), (5, "6", 6, 7, 1, 1, 1.0)],
     ),
-    "stored_path_conversion": Example(SHOP, [(1, 5, 3, 1, 1, 2, 0.5), (1, 10, 1, 2, 2, 3, 2 / 3), (3, 1, 2, 2, 1, 4, 0.25)]),
+    "stored_path_conversion": Example(
+        SHOP, [(1, 5, 3, 1, 1, 2, 0.5), (1, 10, 1, 2, 2, 3, 2 / 3), (3, 1, 2, 2, 1, 4, 0.25)]
+    ),
     "daily_page_conversion": Example(
         visit("a", [1, 2] * 9 + [1]) + visit("b", [1, 1], 7 * DAY) + visit("c", [1], 15 * DAY),
         [("2024-03-01", 1, 2, 9, 10, 0.9, None, False), ("2024-03-01", 2, 3, 0, 9, 0.0, None, False)]
@@ -225,7 +231,8 @@ EXAMPLES = {
         + [("unknown", 6, 7, 1, 1, 1.0, 1.0)],
     ),
     "path_dropoff_destinations": Example(
-        SHOP, [(1, 1, 9, 1, 1.0), (2, 1, None, 1, 0.5), (2, 2, 2, 1, 0.5), (3, 1, None, 1, 0.5), (3, 2, 1, 1, 0.5)]
+        SHOP,
+        [(1, 1, 9, 1, 1.0), (2, 1, None, 1, 0.5), (2, 2, 2, 1, 0.5), (3, 1, None, 1, 0.5), (3, 2, 1, 1, 0.5)]
         + [(4, 1, None, 1, 1.0)],
     ),
     "page_engagement": Example(
@@ -279,7 +286,8 @@ EXAMPLES = {
         + [("long " * 900 + "b", 1, "long " * 900 + "a", 5)],
     ),
     "stitch_guest_actions": Example(
-        [action(user_id=user) for user in (None, 5, None, 8)] + [action(user_id=user, session_id="") for user in (5, None)],
+        [action(user_id=user) for user in (None, 5, None, 8)]
+        + [action(user_id=user, session_id="") for user in (5, None)],
         [(1, 5, "later"), (2, 5, "own"), (3, 5, "earlier"), (4, 8, "own"), (5, 5, "own"), (6, None, "none")],
         "seq resolved_user_id resolved_from",
     ),
@@ -292,7 +300,7 @@ def results(background, spark, tmp_path_factory):
         data_dir = write_tables(folder, visit_actions=numbered(example.actions), **LOOKUPS)
         return rows_of(catalog()[name.partition(",")[0]](spark, data_dir).select(example.columns.split()))
 
-    return {name: background.submit(run, name, case, tmp_path_factory.mktemp("case")) for name, case in EXAMPLES.items()}
+    return {name: background.submit(run, name, case, tmp_path_factory.mktemp("in")) for name, case in EXAMPLES.items()}
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
