@@ -5,12 +5,15 @@ on all that the stage before it kept. All but the last return the columns that t
 NULLs, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import exact_duplicates, mixing, near_duplicates, queries, toxicity
 from shoptrail.llm.corpus import read_corpus_table
 from shoptrail.llm.runtime import store
+from shoptrail.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
