@@ -30,6 +30,8 @@ from shoptrail.llm.words import offsets_of, ranges
 _CHUNK_SYMBOLS = 6
 # What a document counts for besides its text, so that a block of short texts has few rows too.
 _ROW_BYTES = 2000
+_SIGNATURE_ROW_BYTES = 512
+_NEIGHBOURS = "tile bigint, doc_id bigint, component bigint, pairing bigint"
 
 
 @dataclass(frozen=True)
@@ -87,17 +89,24 @@ def _distances(symbols: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count((symbols[others] != symbols[row]).view(np.uint64)).sum(axis=1)
 
 
-def _with_neighbours(tile: pa.Table, radius: int) -> Columns:
-    """The documents of a tile that have one of another component within the radius."""
-    symbols, labels = _symbols(tile), tile["component"].to_numpy()
-    values, counts = np.unique(labels, return_counts=True)
-    found = np.zeros(len(tile), bool)
-    for row in np.flatnonzero(labels != values[counts.argmax()]):
-        others = np.flatnonzero(labels != labels[row])
+def _with_neighbours(tile: pa.Table, radius: int, block_bytes: int) -> Columns:
+    """The documents of a tile that have one of another component within the radius.
+
+    The tile is cut into parts by the size of the texts. A document is listed for each `pairing` of its
+    own part with one that holds such a neighbour.
+    """
+    tile = tile.sort_by([("is_rival", "ascending"), ("doc_id", "ascending")])
+    symbols, labels, is_rival = _symbols(tile), tile["component"].to_numpy(), tile["is_rival"].to_numpy()
+    _, parts = np.unique(np.cumsum(tile["bytes"].to_numpy()) // block_bytes, return_inverse=True)
+    meets = np.zeros((len(tile), parts[-1] + 1), bool)
+    opponents = np.flatnonzero(is_rival) if is_rival.any() else np.arange(len(tile))
+    for row in np.flatnonzero(~is_rival):
+        others = opponents[(opponents > row) & (labels[opponents] != labels[row])]
         near = others[_distances(symbols, row, others) <= radius]
-        found[near] = True
-        found[row] |= len(near) > 0
-    return [column.combine_chunks() for column in tile.select(["tile", "doc_id", "component"]).filter(found).columns]
+        meets[near, parts[row]] = meets[row, parts[near]] = True
+    rows, met = np.nonzero(meets)
+    pairing = np.minimum(parts[rows], met) * len(tile) + np.maximum(parts[rows], met)
+    return *(tile[name].to_numpy()[rows] for name in ("tile", "doc_id", "component")), pairing
 
 
 def _spanning_links(tile: pa.Table, shingle_words: int, percent: int, radius: int) -> Columns:
@@ -128,11 +137,10 @@ def _spanning_links(tile: pa.Table, shingle_words: int, percent: int, radius: in
     return before[before != labels], labels[before != labels]
 
 
-def _in_blocks(members: DataFrame, team: Column, block_bytes: int) -> DataFrame:
-    """Deal each `team` of documents out over as many `blocks` as its size needs, and name each one's `block`."""
-    members = members.withColumn("team", team)
-    counts = members.groupBy("team").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-    counted = members.join(store(counts.where("blocks > 1"), "teams"), "team", "left").fillna(1, ["blocks"])
+def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the documents of each `pivot` out over as many `blocks` as their size needs, and name each one's `block`."""
+    counts = members.groupBy("pivot").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
+    counted = members.join(store(counts.where("blocks > 1"), "large-pivots"), "pivot", "left").fillna(1, ["blocks"])
     return counted.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
 
 
@@ -142,28 +150,36 @@ def _relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _unsettled_tiles(entries: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that bring together any two documents that share a bucket, but neither a `component` nor a `past` block."""
-    loads = members.groupBy("component").agg((F.sum("bytes") > block_bytes / 8).alias("is_large"))
-    members = members.join(store(loads.where("is_large"), "large-components"), "component", "left")
-    # A large component is a team of its own, which never has to meet itself.
-    is_large = F.col("is_large").isNotNull()
-    team = F.struct(is_large.alias("is_component"), F.when(is_large, F.col("component")).otherwise(F.col("pivot")))
-    members = store(_in_blocks(members, team, block_bytes), "teamed")
+def _unsettled(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components and were not compared whole in one `past` block.
 
-    def only(name: str) -> Column:
-        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
-
-    visits = entries.join(members, "doc_id").groupBy("bucket", "team", "blocks").agg(only("component"), only("past"))
-    visits = store(visits, "visits")
-    apart = "not coalesce(a.component = b.component or a.past = b.past, false)"
-    meetings = visits.alias("a").join(visits.alias("b"), "bucket").where(apart)
-    meetings = meetings.selectExpr("a.team", "b.team as rival", "b.blocks as rival_blocks").distinct()
-    paired = members.join(store(meetings, "meetings"), "team")
-    paired = paired.withColumn("rival_block", F.explode(F.sequence(F.lit(0), F.col("rival_blocks") - 1)))
-    sides = F.struct("team", "block"), F.struct(F.col("rival").alias("team"), F.col("rival_block").alias("block"))
-    tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
-    return paired.select(tile.alias("tile"), "doc_id", "component", "signature")
+    Buckets around the same least pivot overlap heavily, so they are pooled into one `arena`.
+    """
+    is_open = (F.min("component") < F.max("component")) & (F.min("past") < F.max("past"))
+    buckets = entries.join(members, "doc_id").groupBy("bucket").agg(F.when(is_open, F.min("pivot")).alias("arena"))
+    seats = entries.join(store(buckets.dropna(), "open-buckets"), "bucket").select("arena", "doc_id").distinct()
+    return store(seats.join(members, "doc_id"), "unsettled")
+
+
+def _signature_tiles(seats: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles of two blocks, in which any two documents of an arena meet unless both are of its largest component."""
+    sizes = seats.groupBy("arena", "component").count().groupBy("arena")
+    sizes = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+    large = sizes.where(F.col("size") > block_rows).select(
+        "arena",
+        F.col("largest.component").alias("major"),
+        F.ceil(F.col("largest.count") / block_rows).alias("major_blocks"),
+        F.ceil((F.col("size") - F.col("largest.count")) / block_rows).alias("minor_blocks"),
+    )
+    seats = seats.join(store(large, "large-arenas"), "arena", "left").fillna({"major_blocks": 0, "minor_blocks": 1})
+    is_major, lot, minor_blocks = F.col("component") == F.col("major"), F.xxhash64("doc_id"), F.col("minor_blocks")
+    own = F.when(is_major, minor_blocks + F.pmod(lot, F.col("major_blocks"))).otherwise(F.pmod(lot, minor_blocks))
+    to_meet = minor_blocks + F.when(is_major, 0).otherwise(F.col("major_blocks"))
+    return seats.withColumn("met", F.explode(F.sequence(F.lit(0), to_meet - 1))).select(
+        F.xxhash64("arena", F.least(own, "met"), F.greatest(own, "met")).alias("tile"),
+        (own > F.col("met")).alias("is_rival"),
+        *("doc_id", "component", "bytes", "signature"),
+    )
 
 
 def near_duplicate_groups(
@@ -193,14 +209,15 @@ def near_duplicate_groups(
         tiles = tiles.select("tile", "component", "signature", "text")
         return components(map_groups(tiles, ["tile"], link, "node bigint, other bigint"))
 
-    blocks = _in_blocks(members, F.col("pivot"), block_bytes).withColumn("component", F.col("doc_id"))
-    own_tile, next_tile = F.xxhash64("team", "block"), F.xxhash64("team", (F.col("block") + 1) % F.col("blocks"))
+    blocks = _in_blocks(members, block_bytes).withColumn("component", F.col("doc_id"))
+    own_tile, next_tile = F.xxhash64("pivot", "block"), F.xxhash64("pivot", (F.col("block") + 1) % F.col("blocks"))
     first_groups = groups_in(blocks.withColumn("tile", F.explode(F.array_distinct(F.array(own_tile, next_tile)))))
 
     compared = blocks.select("doc_id", "pivot", "component", "bytes", "signature", own_tile.alias("past"))
-    tiles = _unsettled_tiles(entries, store(_relabelled(compared, first_groups), "compared"), block_bytes)
-    screen = partial(_with_neighbours, radius=index.radius)
-    near = store(map_groups(tiles, ["tile"], screen, "tile bigint, doc_id bigint, component bigint"), "neighbours")
+    seats = _unsettled(entries.drop("pivot"), store(_relabelled(compared, first_groups), "compared"))
+    screen = partial(_with_neighbours, radius=index.radius, block_bytes=block_bytes)
+    near = map_groups(_signature_tiles(seats, block_bytes // _SIGNATURE_ROW_BYTES + 1), ["tile"], screen, _NEIGHBOURS)
+    near = store(near.withColumn("tile", F.xxhash64("tile", "pairing")), "neighbours")
     second_groups = groups_in(near.join(members, "doc_id"))
 
     alone = signed.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
