@@ -40,18 +40,24 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
+def _holder_counts(slices: list[pa.Array], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct features, and how many texts and how many positive texts hold each."""
+    distinct, counts, labels = np.empty(0, np.uint64), np.empty((2, 0)), iter(labels)
+    for texts in slices:
+        features, lengths = _features(texts)
+        held = [np.unique(own) for own in np.split(features, offsets_of(lengths)[1:-1], axis=1)]
+        added = np.repeat([(1, next(labels)) for _ in held], list(map(len, held)), axis=0).T
+        distinct, which = np.unique(np.concatenate([distinct, *held]), return_inverse=True)
+        counts = [np.bincount(which, np.concatenate(weights)) for weights in zip(counts, added)]
+    return distinct, *counts
+
+
 def _evidence(slices: list[pa.Array], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features of two or more texts, and from 0 to 1 how surely each marks a positive; the most useful last."""
-    held = []
-    for texts in slices:
-        features, counts = _features(texts)
-        held += map(np.unique, np.split(features, offsets_of(counts)[1:-1], axis=1))
-    features, holders = np.unique(np.concatenate(held), return_counts=True)
-    features, holders = features[holders > 1], holders[holders > 1]
-    in_positives = np.sort(np.concatenate([own for own, label in zip(held, labels) if label]))
-    positives = np.searchsorted(in_positives, features, "right") - np.searchsorted(in_positives, features)
+    features, holders, positives = _holder_counts(slices, labels)
     # Long texts hold more features, so chance is measured in features and not in texts.
-    base = np.clip(len(in_positives) / max(sum(map(len, held)), 1), 1e-3, 1 - 1e-3)
+    base = np.clip(positives.sum() / max(holders.sum(), 1), 1e-3, 1 - 1e-3)
+    features, holders, positives = (column[holders > 1] for column in (features, holders, positives))
     rate = np.clip(positives / holders, base, 1 - 1e-6)
     surprise = positives * np.log(rate / base) + (holders - positives) * np.log((1 - rate) / (1 - base))
     evidence = _sigmoid(surprise - 0.8 * np.log(len(features) + 1)) * ((rate - base) / (1 - base)) ** 2
@@ -154,14 +160,15 @@ class ConvNet:
             return self
         random = np.random.default_rng(self.settings.seed)
         self._start_from_counts(slices, labels, random)
-        rows, lengths = (np.concatenate(parts, axis=-1) for parts in zip(*map(self._encode, slices)))
-        offsets = offsets_of(lengths)
+        encoded = map(self._encode, slices)
+        texts = [own for rows, lengths in encoded for own in np.split(rows, offsets_of(lengths)[1:-1], axis=1)]
+        lengths = np.array([text.shape[1] for text in texts])
         dense = [self.filters, self.biases, self.weights, self.intercept]
         moments = [np.zeros((2, *parameter.shape)) for parameter in dense]
         for step in range(1, self.settings.steps + 1):
             rate = self.settings.learning_rate * (1 - (step - 1) / self.settings.steps)
             batch = np.concatenate([random.choice(members, self.settings.batch_size // 2) for members in classes])
-            words = rows[:, ranges(offsets[batch], lengths[batch])]
+            words = np.concatenate([texts[member] for member in batch], axis=1)
             gradients, touched, by_rows = self._gradients(words, lengths[batch], labels[batch])
             # Adam for the dense parameters. Embeddings take plain steps, so that one odd text cannot teach a word.
             for parameter, gradient, (mean, square) in zip(dense, gradients, moments):

@@ -11,7 +11,7 @@ from shoptrail.llm.corpus import doc_id
 from shoptrail.llm.runtime import map_slices, store
 
 _THRESHOLD_STEPS = 100
-_TEXTS_PER_SLICE = 256
+_TEXTS_PER_SLICE = 128
 
 
 @dataclass(frozen=True)
