@@ -23,7 +23,7 @@ from shoptrail.sources.workspace import work_path
 
 # The directory has at most 2 ** MAX_DEPTH slots, which bounds what is collected and broadcast.
 MAX_DEPTH = 20
-_LEAST_BUCKET_BYTES = 2**16
+_LEAST_BUCKET_BYTES = 2**17
 _ENTRY_BYTES = 100
 
 
@@ -52,7 +52,8 @@ def _split_buckets(entries: DataFrame, bucket_bytes: int | None) -> DataFrame:
     halves = split.selectExpr("depth + 1 as depth", "explode(array(2 * prefix, 2 * prefix + 1)) as prefix")
     whole = entries.sparkSession.range(1).selectExpr("0 as depth", "id as prefix")
     buckets = whole.union(halves).join(split, ["depth", "prefix"], "left_anti").join(loads, ["depth", "prefix"], "left")
-    pages = F.coalesce(F.ceil(F.col("bytes") / bucket_bytes), F.lit(1))
+    # A bucket may exceed its size by one text. Only one that is twice too full overflows.
+    pages = F.coalesce(F.floor(F.col("bytes") / bucket_bytes), F.lit(1))
     return store(buckets.select("depth", "prefix", pages.alias("pages")), "buckets")
 
 
