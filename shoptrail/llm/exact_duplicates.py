@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import BLANKS, one_row_per_id, text_or_empty
-from shoptrail.llm.runtime import store
+from shoptrail.llm.runtime import store, store_only_result
 from shoptrail.sources.tables import write_table
 from shoptrail.sources.workspace import work_path
 
@@ -157,4 +157,5 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that `copy_groups` keeps, with all their columns."""
-    return one_row_per_id(docs).join(copy_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    dropped = store_only_result(docs.sparkSession, lambda: copy_groups(docs).where("not kept"), "copies")
+    return one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "left_anti")

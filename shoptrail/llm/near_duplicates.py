@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.components import components
 from shoptrail.llm.corpus import doc_id, one_row_per_id
 from shoptrail.llm.minhash import SYMBOL_BITS, ShingleSets
-from shoptrail.llm.runtime import Columns, map_groups, map_slices, store
+from shoptrail.llm.runtime import Columns, map_groups, map_slices, store, store_only_result
 from shoptrail.llm.words import offsets_of, ranges
 
 # A chunk fills the low bytes of a bigint, and leaves the two high ones for the number of its index.
@@ -227,5 +227,6 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of `near_duplicate_groups`, with all its columns."""
-    dropped = near_duplicate_groups(docs, shingle_words, percent).where("not kept").select("doc_id")
+    grouping = partial(near_duplicate_groups, docs, shingle_words, percent)
+    dropped = store_only_result(docs.sparkSession, lambda: grouping().where("not kept").select("doc_id"), "near-copies")
     return one_row_per_id(docs).join(dropped, "doc_id", "left_anti")

@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.filesystem import folder_until_exit, write_file
-from shoptrail.sources.workspace import materialize, shared_folder
+from shoptrail.sources.tables import write_table
+from shoptrail.sources.workspace import shared_folder, work_path, working_scope
 
 # A task works on about this much text at a time. Its arrays take some thirty times as much.
 SLICE_BYTES = 2 * 2**20
@@ -26,21 +27,32 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 Columns = Sequence[Sequence]
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows into a working table in the shared folder, and free the shuffle files that this took.
-
-    Stored tables outlive executors. They also let Spark split a skewed join, which it cannot do
-    when one side comes straight from an aggregation.
-    """
+def _write(rows: DataFrame, path: str) -> DataFrame:
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows, label)
+        return write_table(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows into a working table in the shared folder, and free the shuffle files that this took.
+
+    Stored tables outlive executors. They also let Spark split a skewed join, which it cannot do
+    when one side comes straight from an aggregation.
+    """
+    return _write(rows, work_path(rows.sparkSession, label))
+
+
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what `compute` returns, and remove the working tables that it made on the way."""
+    path = work_path(spark, label)
+    with working_scope(spark):
+        return _write(compute(), path)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let executors import this library although it is not installed on them."""
