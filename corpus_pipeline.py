@@ -6,13 +6,14 @@ NULLs, repeated rows and empty tables are treated as each stage's operator descr
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm import exact_duplicates, mixing, near_duplicates, queries, toxicity
 from shoptrail.llm.corpus import read_corpus_table
-from shoptrail.llm.runtime import store
+from shoptrail.llm.runtime import store, store_only_result
 from shoptrail.session import build_session
 
 
@@ -57,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_only_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
