@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from shoptrail.llm.runtime import store
+from shoptrail.operators.skew import shuffle_partitions
 
 # SPDX's name for a licence that could not be told.
 UNKNOWN = "NOASSERTION"
@@ -53,7 +54,9 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 def _closest_licenses(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """(digest, license, similarity) of the template closest to each distinct passage."""
     index = F.broadcast(store(_template_index(passages.sparkSession, templates), "templates"))
-    distinct = passages.select("digest", "passage").distinct().repartition("digest")
+    # A passage becomes many rows, which adaptive execution does not foresee when it merges partitions.
+    tasks = shuffle_partitions(passages.sparkSession)
+    distinct = passages.select("digest", "passage").distinct().repartition(tasks, "digest")
     # Terms of no template, such as names and years, count with the least weight.
     terms = _term_weights(distinct, "digest").join(index, "term", "left")
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
