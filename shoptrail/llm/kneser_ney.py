@@ -1,10 +1,11 @@
 """Interpolated modified Kneser-Ney models of each language, over the n-grams of UTF-8 bytes.
 
-Bytes need no word segmentation and no vocabulary, so every text is counted whole and no rare n-gram
-is pruned. An n-gram is a bigint with its last byte lowest. Spark estimates the model, and tasks
-query it as sorted arrays of hashes.
+Bytes need no word segmentation and no vocabulary, so every text is counted whole. An n-gram is a
+bigint with its last byte lowest. Spark estimates the model, and tasks query it as sorted arrays of
+hashes.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import doc_id
-from shoptrail.llm.runtime import Columns, map_group_pairs, map_groups, map_slices, map_tasks, store
+from shoptrail.llm.runtime import Columns, map_group_pairs, map_groups, map_slices, map_tasks, slices_of, store
 from shoptrail.llm.words import offsets_of, ranges, scramble, utf8
 
 MAX_ORDER = 7
@@ -40,8 +41,8 @@ def _grams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, n
     return (eight_from.astype(np.uint64)[starts] >> 8 * (8 - order)).view(np.int64), offsets_of(lengths)
 
 
-def _by_language(docs: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    languages = np.asarray(docs["language"])
+def _by_language(languages: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    languages = languages.to_numpy()
     for language in np.unique(languages):
         yield int(language), np.flatnonzero(languages == language)
 
@@ -55,7 +56,7 @@ def _count_grams(slices: Iterator[pa.RecordBatch], order: int) -> Iterator[Colum
 
     pending = []
     for docs in slices:
-        for language, rows in _by_language(docs):
+        for language, rows in _by_language(docs["language"]):
             grams, counts = np.unique(_grams(docs["text"].take(rows), order)[0], return_counts=True)
             pending.append(pa.table({"language": np.full(len(grams), language), "gram": grams, "n": counts}))
         if sum(map(len, pending)) > _PENDING_GRAMS:
@@ -119,7 +120,8 @@ def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons
         ((F.col("count") - discount) / total).cast("float").alias("own"),
         (F.sum(discount).over(context) / total).cast("float").alias("backoff"),
     )
-    return store(model, "language-model")
+    # A context whose n-grams all have no chance of their own backs off fully, just as an unknown one does.
+    return store(model.where("own > 0"), "language-model")
 
 
 def _keys(language: np.ndarray, order: np.ndarray | int, grams: np.ndarray) -> np.ndarray:
@@ -170,10 +172,10 @@ class HashedModel:
         chances = self.own.get(_keys(tag, order, distinct), 0) + backoff * lower
         return chances[encoded.indices.to_numpy()]
 
-    def perplexities(self, docs: pa.RecordBatch | pa.Table) -> np.ndarray:
+    def perplexities(self, docs: pa.RecordBatch) -> np.ndarray:
         """Per byte, for rows of (language, text). A text's end counts as a byte, and NULL as empty."""
         found = np.empty(len(docs))
-        for language, rows in _by_language(docs):
+        for language, rows in _by_language(docs["language"]):
             grams, offsets = _grams(docs["text"].take(rows), self.order)
             logs = np.add.reduceat(np.log(self.chances(language, grams, self.order)), offsets[:-1])
             found[rows] = np.exp(-logs / np.diff(offsets))
@@ -181,11 +183,16 @@ class HashedModel:
 
 
 def _wanted_grams(block: pa.Table, order: int) -> Columns:
+    """(block, language, order, gram) for the block's distinct n-grams of all orders."""
+    held = defaultdict(list)
+    for languages, grams, _ in _count_grams(slices_of(block.to_batches()), order):
+        for language, rows in _by_language(languages):
+            held[language].append(grams.to_numpy()[rows])
     wanted = []
-    for language, rows in _by_language(block):
-        grams, _ = _grams(block["text"].take(rows), order)
+    for language, parts in held.items():
+        grams = np.concatenate(parts)
         for length in range(order, 0, -1):
-            grams = np.unique(grams & 256**length - 1)
+            grams = pa.array(grams & 256**length - 1).unique().to_numpy()
             wanted.append(np.stack(np.broadcast_arrays(block["block"][0].as_py(), language, length, grams)))
     return list(np.concatenate(wanted, axis=1))
 
@@ -196,7 +203,7 @@ def map_with_model(
     step: Callable[[pa.RecordBatch, HashedModel], Columns],
     schema: str,
     broadcast_bytes: int = 2**26,
-    block_bytes: int = 2**22,
+    block_bytes: int = 2**25,
 ) -> DataFrame:
     """Run `step` on batches of (doc_id, lang, language, text), each with as much of the model as it needs.
 
@@ -214,12 +221,14 @@ def map_with_model(
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)))
     ask = partial(_wanted_grams, order=order)
     wanted = map_groups(docs, ["block"], ask, "block bigint, language bigint, order int, gram bigint")
+    wanted = store(wanted, "wanted-grams")
     context = F.shiftright("gram", 8).alias("context")
     backoffs = store(model.select("language", "order", context, "backoff").distinct(), "backoffs")
     parts = wanted.select("*", context).join(backoffs, ["language", "order", "context"])
     parts = parts.join(model.drop("backoff"), ["language", "order", "gram"], "left").fillna(0, ["own"])
 
-    def run(block: pa.Table, part: pa.Table) -> Columns:
-        return step(block.combine_chunks().to_batches()[0], HashedModel(part, order))
+    def run(block: pa.Table, part: pa.Table) -> Iterator[Columns]:
+        own_model = HashedModel(part, order)
+        return (step(batch, own_model) for batch in slices_of(block.to_batches()))
 
     return map_group_pairs(docs, store(parts, "block-models"), "block", run, schema)

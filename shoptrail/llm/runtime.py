@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -83,16 +84,16 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in even slices of about `SLICE_BYTES` of text. No text is cut."""
-    if "text" not in batch.schema.names:
-        yield batch
-        return
-    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-    parts = max(1, round(ends[-1] / SLICE_BYTES))
-    cuts = np.unique([0, *np.searchsorted(ends, np.arange(1, parts) * ends[-1] // parts), len(batch)])
-    for start, end in zip(cuts, cuts[1:]):
-        yield batch.slice(start, end - start)
+def slices_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in even slices of about `SLICE_BYTES` of text. No slice is empty, and no text is cut."""
+    for batch in filter(len, batches):
+        cuts = []
+        if "text" in batch.schema.names:
+            ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+            parts = max(1, round(ends[-1] / SLICE_BYTES))
+            cuts = np.searchsorted(ends, np.arange(1, parts) * ends[-1] // parts)
+        for start, end in pairwise(sorted({0, *cuts, len(batch)})):
+            yield batch.slice(start, end - start)
 
 
 def map_tasks(
@@ -102,7 +103,7 @@ def map_tasks(
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(batches):
-        for columns in step(part for batch in batches if len(batch) for part in _slices(batch)):
+        for columns in step(slices_of(batches)):
             yield _as_batch(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -124,12 +125,13 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table],
 
 
 def map_group_pairs(
-    left: DataFrame, right: DataFrame, key: str, step: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: DataFrame, right: DataFrame, key: str, step: Callable[[pa.Table, pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run `step` on the rows that two tables have for each key. The caller must have bounded their size."""
     arrow_schema = _prepare(left.sparkSession, schema)
 
     def run(left_group, right_group):
-        return pa.Table.from_batches([_as_batch(step(left_group, right_group), arrow_schema)])
+        batches = [_as_batch(columns, arrow_schema) for columns in step(left_group, right_group)]
+        return pa.Table.from_batches(batches, arrow_schema)
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
