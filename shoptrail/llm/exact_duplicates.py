@@ -145,8 +145,10 @@ class TextIndex:
         """(doc_id, keep_id) for further documents: the indexed document that each is a copy of, or NULL."""
         held = self._with_groups(self._pages()).where("doc_id = keep_id")
         held = held.select("bucket", "key", F.coalesce("content", "overflow").alias("content"), "keep_id")
-        probes = _on_pages(self._entries(docs), self.directory())
-        return probes.join(held, ["bucket", "key", "content"], "left").select("doc_id", "keep_id")
+        probes = store(_on_pages(self._entries(docs), self.directory()), "probes")
+        # As an inner join, this lets Spark send a small batch to the index instead of shuffling the index.
+        found = probes.join(held, ["bucket", "key", "content"]).select("doc_id", "keep_id")
+        return probes.select("doc_id").join(found, "doc_id", "left")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:

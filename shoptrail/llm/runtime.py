@@ -1,16 +1,16 @@
 """How the corpus operators run on a cluster: working tables, and Python tasks of bounded memory."""
 
 import io
+import threading
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,18 +24,25 @@ SLICE_BYTES = 2 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# What a Python step returns: one sequence of values for each column of its schema.
+# What a Python step returns: one sequence of values for each column of its schema, or nothing for no rows.
 Columns = Sequence[Sequence]
 
+_LOCK = threading.Lock()
+_earlier_cleanup: dict[SparkSession, list[str]] = defaultdict(list)
+_shipped_to: set[str] = set()
+
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Shuffle cleanup is on while any thread writes through the session, and then set back."""
+    spark = rows.sparkSession
+    with _LOCK:
+        _earlier_cleanup[spark].append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return write_table(rows, path)
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _earlier_cleanup[spark].pop())
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -54,23 +61,24 @@ def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame], lab
         return _write(compute(), path)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library although it is not installed on them."""
     package, archive = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to or not package.is_dir():
         return
     with zipfile.ZipFile(archive, "w") as files:
         for module in package.rglob("*.py"):
             files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
     path = f"{folder_until_exit(spark, shared_folder(spark))}/{package.name}-tasks.zip"
     write_file(spark, path, archive.getvalue())
     context.addPyFile(path)
+    _shipped_to.add(context.applicationId)
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_library(spark.sparkContext)
+    with _LOCK:
+        _ship_library(spark)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(2 * SLICE_BYTES))
     return to_arrow_schema(StructType.fromDDL(schema))
