@@ -7,19 +7,22 @@ it. Texts are cut there, and each distinct piece is encoded only once.
 import json
 import os
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shoptrail.llm.words import marked, offsets_of, ranges, utf8
 
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 380_000
 _LONGEST_REMEMBERED = 32
+# Encodings are large objects, so only this many exist at a time.
+_PIECES_PER_CALL = 2048
+_ID_LISTS = pa.list_(pa.uint32())
 
 # The normalizer and pre-tokenizer steps under which the cuts of `_piece_offsets` are safe.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -93,22 +96,23 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._may_cut = _may_be_cut(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        new = [number for number, ids in enumerate(found) if ids is None]
-        # Encodings are large objects, so only a few thousand exist at a time.
-        for start in range(0, len(new), 4096):
-            numbers = new[start : start + 4096]
-            encoded = self.tokenizer.encode_batch_fast([pieces[number] for number in numbers], add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            packed, end = np.fromiter(chain.from_iterable(lists), "<u4").tobytes(), 0
-            for number, ids in zip(numbers, lists):
-                found[number] = packed[end : (end := end + 4 * len(ids))]
-        room = _REMEMBERED_PIECES - len(self._known)
-        self._known.update((pieces[n], found[n]) for n in new[:room] if len(pieces[n]) <= _LONGEST_REMEMBERED)
-        return found
+        self._known_pieces = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], _ID_LISTS)
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
+        places = pc.index_in(pieces, self._known_pieces).fill_null(-1).to_numpy(False, writable=True)
+        new, lists = pieces.filter(places < 0), [self._known_ids]
+        places[places < 0] = len(self._known_ids) + np.arange(len(new))
+        for start in range(0, len(new), _PIECES_PER_CALL):
+            texts = new[start : start + _PIECES_PER_CALL].to_numpy(False).tolist()
+            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encoded], _ID_LISTS))
+        ids = pa.concat_arrays(lists)
+        if len(self._known_pieces) < _REMEMBERED_PIECES:
+            met = pa.concat_arrays([self._known_pieces, new])
+            is_short = pc.less_equal(pc.binary_length(met), _LONGEST_REMEMBERED)
+            self._known_pieces, self._known_ids = met.filter(is_short), ids.filter(is_short)
+        return ids.take(places)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian uint32, each followed by `end_id`, and each text's offsets in them."""
@@ -116,11 +120,13 @@ class Encoder:
         cuts = _piece_offsets(data, bounds) if self._may_cut else np.unique(bounds)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         distinct = pieces.dictionary_encode()
-        encoded = self._encode_pieces(distinct.dictionary.to_numpy(False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        which = distinct.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(offsets_of(lengths)[which], lengths[which])]
-        offsets = offsets_of(lengths[which])[np.searchsorted(cuts, bounds)]
+        encoded, which = self._encode_distinct(distinct.dictionary), distinct.indices.to_numpy()
+        # Arrow would hold on to the room of its hash tables, beside what NumPy takes next.
+        pa.default_memory_pool().release_unused()
+        starts = encoded.offsets.to_numpy()
+        lengths = np.diff(starts)[which]
+        ids = encoded.values.to_numpy()[ranges(starts[which], lengths)]
+        offsets = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
