@@ -25,6 +25,7 @@ from shoptrail.llm.corpus import doc_id, one_row_per_id
 from shoptrail.llm.minhash import SYMBOL_BITS, ShingleSets
 from shoptrail.llm.runtime import Columns, map_groups, map_slices, store, store_only_result
 from shoptrail.llm.words import offsets_of, ranges
+from shoptrail.operators.skew import shuffle_partitions
 
 # A chunk fills the low bytes of a bigint, and leaves the two high ones for the number of its index.
 _CHUNK_SYMBOLS = 6
@@ -198,7 +199,8 @@ def near_duplicate_groups(
     sign = partial(_sign, shingle_words=shingle_words, index=index)
     signed = store(map_slices(docs, sign, "doc_id bigint, n_shingles bigint, signature array<bigint>"), "signatures")
 
-    entries = index.entries(signed.where("n_shingles > 0"))
+    # A signature becomes over a hundred entries, so its file splits would make tasks far too large.
+    entries = index.entries(signed.where("n_shingles > 0").repartition(shuffle_partitions(docs.sparkSession), "doc_id"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     entries = store(entries.join(store(buckets.where("size > 1").drop("size"), "buckets"), "bucket"), "entries")
     members = entries.groupBy("doc_id").agg(F.min("pivot").alias("pivot")).join(signed, "doc_id").join(docs, "doc_id")
