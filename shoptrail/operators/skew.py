@@ -96,6 +96,16 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
+def _is_small(table: DataFrame) -> bool:
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return _size_in_bytes(table) < int(limit)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, measured for a join on keys that cannot be skewed. A large one is shuffled."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
 class Lookup:
     """A table with few rows per key, ready to be joined to rows whose keys may be badly skewed.
 
@@ -107,8 +117,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
         self.keys = list(keys)
         self.table = table if stored else materialize(table, "lookup")
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self._is_small = _size_in_bytes(self.table) < int(limit)
+        self._is_small = _is_small(self.table)
 
     def derived(self, table: DataFrame, keys: Sequence[str]) -> Self:
         """A lookup on a table computed from this one's and no larger, which therefore needs no measuring."""
