@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import BLANKS, one_row_per_id, text_or_empty
 from shoptrail.llm.runtime import store, store_only_result
+from shoptrail.operators.skew import broadcast_if_small
 from shoptrail.sources.tables import write_table
 from shoptrail.sources.workspace import work_path
 
@@ -160,4 +161,4 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that `copy_groups` keeps, with all their columns."""
     dropped = store_only_result(docs.sparkSession, lambda: copy_groups(docs).where("not kept"), "copies")
-    return one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return one_row_per_id(docs).join(broadcast_if_small(dropped.select("doc_id")), "doc_id", "left_anti")

@@ -25,7 +25,7 @@ from shoptrail.llm.corpus import doc_id, one_row_per_id
 from shoptrail.llm.minhash import SYMBOL_BITS, ShingleSets
 from shoptrail.llm.runtime import Columns, map_groups, map_slices, store, store_only_result
 from shoptrail.llm.words import offsets_of, ranges
-from shoptrail.operators.skew import shuffle_partitions
+from shoptrail.operators.skew import broadcast_if_small, shuffle_partitions
 
 # A chunk fills the low bytes of a bigint, and leaves the two high ones for the number of its index.
 _CHUNK_SYMBOLS = 6
@@ -203,7 +203,9 @@ def near_duplicate_groups(
     entries = index.entries(signed.where("n_shingles > 0").repartition(shuffle_partitions(docs.sparkSession), "doc_id"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     entries = store(entries.join(store(buckets.where("size > 1").drop("size"), "buckets"), "bucket"), "entries")
-    members = entries.groupBy("doc_id").agg(F.min("pivot").alias("pivot")).join(signed, "doc_id").join(docs, "doc_id")
+    pivots = store(entries.groupBy("doc_id").agg(F.min("pivot").alias("pivot")), "pivots")
+    texts = docs.join(broadcast_if_small(pivots.select("doc_id")), "doc_id", "left_semi")
+    members = texts.join(pivots, "doc_id").join(signed, "doc_id")
     members = store(members.withColumn("bytes", F.octet_length("text") + _ROW_BYTES), "candidates")
 
     def groups_in(tiles: DataFrame) -> DataFrame:
@@ -231,4 +233,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """One document of each group of `near_duplicate_groups`, with all its columns."""
     grouping = partial(near_duplicate_groups, docs, shingle_words, percent)
     dropped = store_only_result(docs.sparkSession, lambda: grouping().where("not kept").select("doc_id"), "near-copies")
-    return one_row_per_id(docs).join(dropped, "doc_id", "left_anti")
+    return one_row_per_id(docs).join(broadcast_if_small(dropped), "doc_id", "left_anti")

@@ -15,7 +15,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import doc_id
 from shoptrail.llm.runtime import Columns, map_groups
 from shoptrail.llm.stretches import in_stretches
 from shoptrail.llm.tokens import Encoder, as_binary, broadcast_tokenizer, encoder_for
@@ -128,10 +127,9 @@ def pack(
     if stretch_bytes >= 2**_NUMBER_BITS:
         raise ValueError(f"stretch_bytes must be under {2**_NUMBER_BITS}")
     position = F.coalesce(F.col("doc_id") if order is None else order, F.lit(0)).cast("bigint")
-    rows = docs.select(position.alias("position"), doc_id(), "text")
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     step = partial(_pack_stretch, tokenizer=tokenizer, end_id=end_id, window=window, costs=costs)
-    return map_groups(in_stretches(rows, rows.columns, stretch_bytes), ["range_no", "stretch_no"], step, _PIECES)
+    return map_groups(in_stretches(docs, position, stretch_bytes), ["range_no", "stretch_no"], step, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.llm.corpus import doc_id
+
 # Besides its text, a row counts for this much, so that a stretch of empty texts is bounded too.
 _ROW_BYTES = 64
 _MOST_RANGES = 2**15
@@ -36,15 +38,18 @@ def _range_number(key: Column, starts: Sequence[int]) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def in_stretches(rows: DataFrame, order: Sequence[str], stretch_bytes: int) -> DataFrame:
-    """Adds `range_no` and `stretch_no`, which rise with the order. Its first column must be a bigint without NULL.
+def in_stretches(docs: DataFrame, position: Column, stretch_bytes: int) -> DataFrame:
+    """(doc_id, text, position, range_no, stretch_no). The last two rise with the position, and then with id and text.
 
-    A stretch holds at most `stretch_bytes` of `text` and one more row. The texts are shuffled once,
-    by range, and grouping them by both columns needs no further shuffle. Unlike Spark's range
-    partitioning, the cuts depend on the rows alone.
+    `position` must be a bigint without NULL. A stretch holds at most `stretch_bytes` of text and one
+    more row. The texts are shuffled once, by range, and grouping them by both numbers needs no further
+    shuffle. Unlike Spark's range partitioning, the cuts depend on the rows alone.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_BYTES
-    starts = _range_starts(rows, order[0], size, stretch_bytes * 3 // 4)
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = rows.withColumn("range_no", _range_number(F.col(order[0]), starts))
-    return ranged.withColumn("stretch_no", F.floor((F.sum(size).over(so_far) - size) / stretch_bytes))
+    # Measured first, so that finding the cuts moves no text even if `position` needs a shuffle.
+    measured = docs.withColumn("_bytes", F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES)
+    rows, size = measured.select(doc_id(), "text", position.alias("position"), "_bytes"), F.col("_bytes")
+    starts = _range_starts(rows, "position", size, stretch_bytes * 3 // 4)
+    in_order = Window.partitionBy("range_no").orderBy("position", "doc_id", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    ranged = rows.withColumn("range_no", _range_number(F.col("position"), starts))
+    return ranged.withColumn("stretch_no", F.floor((F.sum(size).over(so_far) - size) / stretch_bytes)).drop("_bytes")

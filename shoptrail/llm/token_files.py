@@ -101,7 +101,7 @@ def write_token_files(
         raise FileExistsError(f"{path} is not empty")
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
     write = partial(_write_shard, folder=qualified(spark, path), tokenizer=tokenizer, end_id=end_id)
-    stretches = in_stretches(one_row_per_id(docs.select(doc_id(), "text")), ["doc_id"], shard_bytes)
+    stretches = in_stretches(one_row_per_id(docs.select(doc_id(), "text")), F.col("doc_id"), shard_bytes)
     schema = "file string, range_no int, first_doc_id bigint, n_docs bigint, n_tokens bigint"
     shards = store(map_groups(stretches, ["range_no", "stretch_no"], write, schema), "shards")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.convnet import ConvNet, NetSettings
 from shoptrail.llm.corpus import doc_id
 from shoptrail.llm.runtime import map_slices, store
+from shoptrail.operators.skew import broadcast_if_small
 
 _THRESHOLD_STEPS = 100
 _TEXTS_PER_SLICE = 128
@@ -97,5 +98,5 @@ def judge_toxicity(
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `judge_toxicity` does not reject, with all their columns. Rows with one id go together."""
-    rejected = judge_toxicity(docs, labels).where("rejected").select("doc_id")
+    rejected = broadcast_if_small(store(judge_toxicity(docs, labels).where("rejected").select("doc_id"), "rejected"))
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
