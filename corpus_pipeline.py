@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import exact_duplicates, mixing, near_duplicates, queries, toxicity
 from shoptrail.llm.corpus import read_corpus_table
-from shoptrail.llm.runtime import store, store_only_result
+from shoptrail.llm.runtime import store_only_result
 from shoptrail.session import build_session
 
 
@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the rows in a repeatable random order, which interleaves the sources and parts a document's epochs."""
-    epoch = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    shuffled = store(docs.select("doc_id", "text", F.xxhash64("doc_id", epoch).alias("draw")), "training-order")
-    return queries.training_pieces(shuffled, order=F.col("draw"))
+    epoch = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    return queries.training_pieces(docs, order=F.xxhash64("doc_id", epoch))
 
 
 STAGES = [
