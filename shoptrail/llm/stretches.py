@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import doc_id
+from shoptrail.operators.skew import shuffle_partitions
 
 # Besides its text, a row counts for this much, so that a stretch of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -52,4 +53,6 @@ def in_stretches(docs: DataFrame, position: Column, stretch_bytes: int) -> DataF
     in_order = Window.partitionBy("range_no").orderBy("position", "doc_id", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     ranged = rows.withColumn("range_no", _range_number(F.col("position"), starts))
-    return ranged.withColumn("stretch_no", F.floor((F.sum(size).over(so_far) - size) / stretch_bytes)).drop("_bytes")
+    # Dealing the ranges out in turn fills the tasks evenly, which hashing so few keys would not.
+    dealt = ranged.repartitionById(shuffle_partitions(docs.sparkSession), "range_no")
+    return dealt.withColumn("stretch_no", F.floor((F.sum(size).over(so_far) - size) / stretch_bytes)).drop("_bytes")

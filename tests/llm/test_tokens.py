@@ -79,9 +79,11 @@ def test_the_cuts_cost_no_more_than_any_others(steps):
     assert cost(cheapest_cuts(places, list(penalties.values()), 10)) == least
 
 
-def test_packing_keeps_every_id_in_order_with_little_padding(spark, rows):
+def test_packing_keeps_every_id_in_order_with_little_padding(spark, rows, capsys):
     rows = [*rows, rows[5], {"doc_id": None, "text": "Without an id."}]
     packed = pack(documents(spark, rows), tokenizer_path(BYTE_LEVEL), 1, window=256, stretch_bytes=30_000)
+    packed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     ordered = sorted(rows, key=lambda row: row["doc_id"] or 0)
     expected = [(row["doc_id"], *token) for row in ordered for token in enumerate(true_ids(BYTE_LEVEL, row["text"], 1))]
