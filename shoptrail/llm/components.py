@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.runtime import store
+from shoptrail.llm.working import store
 
 _LINKS_PER_TASK = 100_000
 

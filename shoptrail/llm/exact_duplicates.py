@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import BLANKS, one_row_per_id, text_or_empty
-from shoptrail.llm.runtime import store, store_only_result
+from shoptrail.llm.working import store, store_only_result
 from shoptrail.operators.skew import broadcast_if_small
 from shoptrail.sources.tables import write_table
 from shoptrail.sources.workspace import work_path

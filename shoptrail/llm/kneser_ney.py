@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import doc_id
-from shoptrail.llm.runtime import Columns, map_group_pairs, map_groups, map_slices, map_tasks, slices_of, store
+from shoptrail.llm.tasks import Columns, map_group_pairs, map_groups, map_slices, map_tasks, slices_of
 from shoptrail.llm.words import offsets_of, ranges, scramble, utf8
+from shoptrail.llm.working import store
 
 MAX_ORDER = 7
 # Two bytes that UTF-8 never uses mark the start and the end of a text.

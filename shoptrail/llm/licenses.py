@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
-from shoptrail.llm.runtime import store
+from shoptrail.llm.working import store
 from shoptrail.operators.skew import shuffle_partitions
 
 # SPDX's name for a licence that could not be told.

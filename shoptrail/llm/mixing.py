@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import one_row_per_id, text_or_empty, word_count
-from shoptrail.llm.runtime import store
+from shoptrail.llm.working import store
 from shoptrail.operators.ranking import rank_all
 
 # Keys are uniform, so their top bits cut even the largest source into equal ranges, with no sampling.

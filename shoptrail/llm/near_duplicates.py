@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from shoptrail.llm.components import components
 from shoptrail.llm.corpus import doc_id, one_row_per_id
 from shoptrail.llm.minhash import SYMBOL_BITS, ShingleSets
-from shoptrail.llm.runtime import Columns, map_groups, map_slices, store, store_only_result
+from shoptrail.llm.tasks import Columns, map_groups, map_slices
 from shoptrail.llm.words import offsets_of, ranges
+from shoptrail.llm.working import store, store_only_result
 from shoptrail.operators.skew import broadcast_if_small, shuffle_partitions
 
 # A chunk fills the low bytes of a bigint, and leaves the two high ones for the number of its index.

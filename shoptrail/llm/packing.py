@@ -15,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.runtime import Columns, map_groups
 from shoptrail.llm.stretches import in_stretches
+from shoptrail.llm.tasks import Columns, map_groups
 from shoptrail.llm.tokens import Encoder, as_binary, broadcast_tokenizer, encoder_for
 from shoptrail.llm.words import ranges
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import kneser_ney
-from shoptrail.llm.runtime import Columns, store
+from shoptrail.llm.tasks import Columns
 from shoptrail.llm.words import NOT_BLANK, Words, gram_hashes
+from shoptrail.llm.working import store
 
 SYMBOLS = b"#*$%&|<>"
 _NOT_A_SYMBOL = bytes(byte for byte in range(256) if byte not in SYMBOLS)

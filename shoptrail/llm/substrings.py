@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import doc_id, one_row_per_id
-from shoptrail.llm.runtime import Columns, map_slices, map_tasks, store
 from shoptrail.llm.suffix_automaton import SuffixAutomaton
+from shoptrail.llm.tasks import Columns, map_slices, map_tasks
 from shoptrail.llm.words import Words, gram_hashes
+from shoptrail.llm.working import store
 
 # A longer document gives several shards, which bounds an automaton's memory.
 _SHARD_WORDS = 2**16

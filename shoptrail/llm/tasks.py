@@ -1,9 +1,8 @@
-"""How the corpus operators run on a cluster: working tables, and Python tasks of bounded memory."""
+"""Running Python steps on the executors, over Arrow batches of bounded size."""
 
 import io
 import threading
 import zipfile
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -16,51 +15,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.filesystem import folder_until_exit, write_file
-from shoptrail.sources.tables import write_table
-from shoptrail.sources.workspace import shared_folder, work_path, working_scope
+from shoptrail.sources.workspace import shared_folder
 
 # A task works on about this much text at a time. Its arrays take some thirty times as much.
 SLICE_BYTES = 2 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a Python step returns: one sequence of values for each column of its schema, or nothing for no rows.
 Columns = Sequence[Sequence]
 
 _LOCK = threading.Lock()
-_earlier_cleanup: dict[SparkSession, list[str]] = defaultdict(list)
 _shipped_to: set[str] = set()
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Shuffle cleanup is on while any thread writes through the session, and then set back."""
-    spark = rows.sparkSession
-    with _LOCK:
-        _earlier_cleanup[spark].append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return write_table(rows, path)
-    finally:
-        with _LOCK:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _earlier_cleanup[spark].pop())
-
-
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows into a working table in the shared folder, and free the shuffle files that this took.
-
-    Stored tables outlive executors. They also let Spark split a skewed join, which it cannot do
-    when one side comes straight from an aggregation.
-    """
-    return _write(rows, work_path(rows.sparkSession, label))
-
-
-def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Store what `compute` returns, and remove the working tables that it made on the way."""
-    path = work_path(spark, label)
-    with working_scope(spark):
-        return _write(compute(), path)
-
-
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library although it is not installed on them."""
     package, archive = Path(__file__).parents[1], io.BytesIO()

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import doc_id, one_row_per_id
 from shoptrail.llm.elias_fano import EliasFano
-from shoptrail.llm.runtime import Columns, map_groups, map_tasks, store
 from shoptrail.llm.stretches import in_stretches
+from shoptrail.llm.tasks import Columns, map_groups, map_tasks
 from shoptrail.llm.tokens import as_binary, broadcast_tokenizer, encoder_for
+from shoptrail.llm.working import store
 from shoptrail.operators.skew import shuffle_partitions
 from shoptrail.sources.filesystem import any_match, qualified
 from shoptrail.sources.tables import write_table

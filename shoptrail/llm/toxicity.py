@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.convnet import ConvNet, NetSettings
 from shoptrail.llm.corpus import doc_id
-from shoptrail.llm.runtime import map_slices, store
+from shoptrail.llm.tasks import map_slices
+from shoptrail.llm.working import store
 from shoptrail.operators.skew import broadcast_if_small
 
 _THRESHOLD_STEPS = 100

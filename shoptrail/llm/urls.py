@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.components import components
-from shoptrail.llm.runtime import store
+from shoptrail.llm.working import store
 
 ALLOW, BLOCK = "allow", "block"
 

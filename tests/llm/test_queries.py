@@ -11,7 +11,7 @@ import corpus_pipeline
 from shoptrail.llm import queries
 from shoptrail.llm.corpus import TABLE_SCHEMAS, read_corpus_table
 from shoptrail.llm.licenses import scan_licenses
-from shoptrail.llm.runtime import store
+from shoptrail.llm.working import store
 from tests.llm.test_exact_duplicates import true_copies
 from tests.llm.test_near_duplicates import true_groups
 from tests.llm.test_quality import COUNTS, true_counts
