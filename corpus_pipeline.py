@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import exact_duplicates, mixing, near_duplicates, queries, toxicity
 from shoptrail.llm.corpus import read_corpus_table
-from shoptrail.llm.runtime import store_only_result
+from shoptrail.llm.working import store_only_result
 from shoptrail.session import build_session
 
 
