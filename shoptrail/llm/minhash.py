@@ -1,10 +1,12 @@
 """Shingle sets and their b-bit MinHash signatures, for one batch of texts."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from shoptrail.llm.words import Words, gram_hashes, offsets_of, scramble
 
@@ -13,7 +15,7 @@ SYMBOL_BITS = 8
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """Set t is `shingles[offsets[t]:offsets[t + 1]]`, as distinct 64-bit hashes."""
+    """Set t is `shingles[offsets[t]:offsets[t + 1]]`, as sorted, distinct 64-bit hashes."""
 
     shingles: np.ndarray
     offsets: np.ndarray
@@ -37,6 +39,11 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def fingerprints(self) -> list[bytes | None]:
+        """A 128-bit hash of each whole set, and None for an empty one."""
+        bounds = pairwise(self.offsets.tolist())
+        return [xxhash.xxh3_128_digest(self.shingles[start:end]) if start < end else None for start, end in bounds]
+
     def signatures(self, symbols: int) -> np.ndarray:
         """One row of bytes per set. Two sets agree in a byte with a chance of J + (1 - J) / 256."""
         multipliers = scramble(np.arange(1, symbols + 1, dtype=np.uint64)).astype(np.uint32) | 1

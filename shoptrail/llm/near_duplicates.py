@@ -2,7 +2,7 @@
 
 A signature is cut into chunks. By the pigeonhole principle, two signatures within the radius have
 a chunk with few errors. Each chunk is indexed once for every way to place those errors, with the
-places blanked out, so that every such pair shares a bucket.
+places blanked out, so that every such pair shares a bucket. Of equal sets, only one is indexed.
 
 A bucket's pairs are never listed. Documents are compared in tiles of bounded size, each of which
 returns a spanning forest of the links that hold on the full sets. A first pass strings the documents
@@ -33,6 +33,7 @@ _CHUNK_SYMBOLS = 6
 # What a document counts for besides its text, so that a block of short texts has few rows too.
 _ROW_BYTES = 2000
 _SIGNATURE_ROW_BYTES = 512
+_SIGNED = "doc_id bigint, n_shingles bigint, fingerprint binary, signature array<bigint>"
 _NEIGHBOURS = "tile bigint, doc_id bigint, component bigint, pairing bigint"
 
 
@@ -80,7 +81,7 @@ def _sign(docs: pa.RecordBatch, shingle_words: int, index: HammingIndex) -> Colu
     chunks = np.zeros((len(docs) * index.chunks, 8), np.uint8)
     chunks[:, :_CHUNK_SYMBOLS] = sets.signatures(index.symbols).reshape(-1, _CHUNK_SYMBOLS)
     signatures = pa.FixedSizeListArray.from_arrays(pa.array(chunks.view("<i8").ravel()), index.chunks)
-    return docs["doc_id"], sets.sizes, signatures
+    return docs["doc_id"], sets.sizes, sets.fingerprints(), signatures
 
 
 def _symbols(tile: pa.Table) -> np.ndarray:
@@ -139,6 +140,29 @@ def _spanning_links(tile: pa.Table, shingle_words: int, percent: int, radius: in
     return before[before != labels], labels[before != labels]
 
 
+def _with_equal_sets_joined(signed: DataFrame) -> DataFrame:
+    """Adds each document's first `component`: the least id with the very same shingles."""
+    alike = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    joined = signed.join(store(alike.where("size > 1").drop("size"), "equal-sets"), "fingerprint", "left")
+    return joined.select("doc_id", "n_shingles", "signature", F.coalesce("least", "doc_id").alias("component"))
+
+
+def _shared_entries(signed: DataFrame, index: HammingIndex) -> DataFrame:
+    """(bucket, doc_id, pivot) for the buckets with several documents. The pivot is the least of them."""
+    # A signature becomes over a hundred entries, so its file splits would make tasks far too large.
+    entries = index.entries(signed.repartition(shuffle_partitions(signed.sparkSession), "doc_id"))
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    return store(entries.join(store(buckets.where("size > 1").drop("size"), "buckets"), "bucket"), "entries")
+
+
+def _candidates(docs: DataFrame, signed: DataFrame, entries: DataFrame) -> DataFrame:
+    """The documents that share a bucket, with their texts, their signatures and the least of their pivots."""
+    pivots = store(entries.groupBy("doc_id").agg(F.min("pivot").alias("pivot")), "pivots")
+    texts = docs.join(broadcast_if_small(pivots.select("doc_id")), "doc_id", "left_semi")
+    members = texts.join(pivots, "doc_id").join(signed.select("doc_id", "signature"), "doc_id")
+    return store(members.withColumn("bytes", F.octet_length("text") + _ROW_BYTES), "candidates")
+
+
 def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """Deal the documents of each `pivot` out over as many `blocks` as their size needs, and name each one's `block`."""
     counts = members.groupBy("pivot").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
@@ -198,16 +222,10 @@ def near_duplicate_groups(
     docs = one_row_per_id(docs.select(doc_id(), "text"))
     index = HammingIndex.for_similarity(percent / 100)
     sign = partial(_sign, shingle_words=shingle_words, index=index)
-    signed = store(map_slices(docs, sign, "doc_id bigint, n_shingles bigint, signature array<bigint>"), "signatures")
-
-    # A signature becomes over a hundred entries, so its file splits would make tasks far too large.
-    entries = index.entries(signed.where("n_shingles > 0").repartition(shuffle_partitions(docs.sparkSession), "doc_id"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    entries = store(entries.join(store(buckets.where("size > 1").drop("size"), "buckets"), "bucket"), "entries")
-    pivots = store(entries.groupBy("doc_id").agg(F.min("pivot").alias("pivot")), "pivots")
-    texts = docs.join(broadcast_if_small(pivots.select("doc_id")), "doc_id", "left_semi")
-    members = texts.join(pivots, "doc_id").join(signed, "doc_id")
-    members = store(members.withColumn("bytes", F.octet_length("text") + _ROW_BYTES), "candidates")
+    signed = store(map_slices(docs, sign, _SIGNED), "signatures")
+    labelled = _with_equal_sets_joined(signed)
+    entries = _shared_entries(labelled.where("n_shingles > 0 and doc_id = component"), index)
+    members = _candidates(docs, signed, entries)
 
     def groups_in(tiles: DataFrame) -> DataFrame:
         link = partial(_spanning_links, shingle_words=shingle_words, percent=percent, radius=index.radius)
@@ -225,8 +243,7 @@ def near_duplicate_groups(
     near = store(near.withColumn("tile", F.xxhash64("tile", "pairing")), "neighbours")
     second_groups = groups_in(near.join(members, "doc_id"))
 
-    alone = signed.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
-    grouped = _relabelled(_relabelled(alone, first_groups), second_groups)
+    grouped = _relabelled(_relabelled(labelled, first_groups), second_groups)
     return grouped.selectExpr("doc_id", "n_shingles", "component as component_id", "doc_id = component as kept")
 
 
