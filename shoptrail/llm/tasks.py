@@ -18,7 +18,7 @@ from shoptrail.sources.filesystem import folder_until_exit, write_file
 from shoptrail.sources.workspace import shared_folder
 
 # A task works on about this much text at a time. Its arrays take some thirty times as much.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a Python step returns: one sequence of values for each column of its schema, or nothing for no rows.
@@ -47,7 +47,7 @@ def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     with _LOCK:
         _ship_library(spark)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, str(2 * SLICE_BYTES))
+        spark.conf.set(_ARROW_BATCH_SETTING, str(4 * SLICE_BYTES))
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

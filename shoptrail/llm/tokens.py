@@ -16,9 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shoptrail.llm.words import marked, offsets_of, ranges, utf8
+from shoptrail.llm.tasks import slices_of
+from shoptrail.llm.words import Words, marked, offsets_of, ranges, utf8
 
-_REMEMBERED_PIECES = 380_000
+_REMEMBERED_PIECES = 500_000
+_SLOTS = 2**21
 _LONGEST_REMEMBERED = 32
 # Encodings are large objects, so only this many exist at a time.
 _PIECES_PER_CALL = 2048
@@ -88,46 +90,72 @@ def _piece_offsets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+class _KnownPieces:
+    """The ids of a bounded number of short pieces. Each slot of the table keeps the first piece that hashes to it."""
+
+    def __init__(self):
+        self.pieces, self.ids = pa.array([""], pa.large_string()), pa.array([[]], _ID_LISTS)
+        self._table = np.zeros(_SLOTS, np.int32)
+
+    @staticmethod
+    def _slots(pieces: pa.Array) -> np.ndarray:
+        data, bounds = utf8(pieces)
+        return Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds))).hashes() % _SLOTS
+
+    def places(self, pieces: pa.Array) -> np.ndarray:
+        """Where each piece's ids are, or 0 for one that is not known."""
+        places = self._table[self._slots(pieces)]
+        return places * pc.equal(self.pieces.take(places), pieces).to_numpy(False)
+
+    def add(self, pieces: pa.Array, ids: pa.Array) -> None:
+        if len(self.pieces) < _REMEMBERED_PIECES:
+            slots = self._slots(pieces)
+            fits = (self._table[slots] == 0) & (pc.binary_length(pieces).to_numpy() <= _LONGEST_REMEMBERED)
+            self._table[slots[fits]] = len(self.pieces) + np.arange(fits.sum())
+            self.pieces = pa.concat_arrays([self.pieces, pieces.filter(fits)])
+            self.ids = pa.concat_arrays([self.ids, ids.filter(fits)])
+
+
 class Encoder:
     """A tokenizer without truncation, padding or added special tokens, and the pieces it has met."""
 
     def __init__(self, definition: str):
+        self._may_cut = _may_be_cut(json.loads(definition))
+        self._known = _KnownPieces()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._may_cut = _may_be_cut(json.loads(definition))
-        self._known_pieces = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], _ID_LISTS)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
-        places = pc.index_in(pieces, self._known_pieces).fill_null(-1).to_numpy(False, writable=True)
-        new, lists = pieces.filter(places < 0), [self._known_ids]
-        places[places < 0] = len(self._known_ids) + np.arange(len(new))
+        places = self._known.places(pieces)
+        new, lists = pieces.filter(places == 0), [self._known.ids.take(places)]
         for start in range(0, len(new), _PIECES_PER_CALL):
             texts = new[start : start + _PIECES_PER_CALL].to_numpy(False).tolist()
             encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             lists.append(pa.array([encoding.ids for encoding in encoded], _ID_LISTS))
         ids = pa.concat_arrays(lists)
-        if len(self._known_pieces) < _REMEMBERED_PIECES:
-            met = pa.concat_arrays([self._known_pieces, new])
-            is_short = pc.less_equal(pc.binary_length(met), _LONGEST_REMEMBERED)
-            self._known_pieces, self._known_ids = met.filter(is_short), ids.filter(is_short)
-        return ids.take(places)
+        self._known.add(new, ids[len(pieces) :])
+        return ids.take(np.where(places, np.arange(len(pieces)), len(pieces) + np.cumsum(places == 0) - 1))
 
-    def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts as little-endian uint32, each followed by `end_id`, and each text's offsets in them."""
+    def _encode_slice(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(texts)
         cuts = _piece_offsets(data, bounds) if self._may_cut else np.unique(bounds)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         distinct = pieces.dictionary_encode()
         encoded, which = self._encode_distinct(distinct.dictionary), distinct.indices.to_numpy()
-        # Arrow would hold on to the room of its hash tables, beside what NumPy takes next.
-        pa.default_memory_pool().release_unused()
         starts = encoded.offsets.to_numpy()
         lengths = np.diff(starts)[which]
         ids = encoded.values.to_numpy()[ranges(starts[which], lengths)]
         offsets = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        # Arrow would hold on to the room of its hash tables, beside what NumPy takes.
+        pa.default_memory_pool().release_unused()
+        return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+
+    def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of one or more texts as uint32, each followed by `end_id`, and each text's offsets in them."""
+        slices = slices_of(pa.table({"text": texts}).to_batches())
+        ids, lengths = zip(*(self._encode_slice(part["text"], end_id) for part in slices))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
 
 @lru_cache(maxsize=1)
