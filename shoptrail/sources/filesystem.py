@@ -32,6 +32,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match the glob."""
     system, location = _locate(spark, pattern)

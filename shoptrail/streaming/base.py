@@ -27,6 +27,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SETTINGS_LOCK = threading.Lock()
+# A result stays readable for at least so many further batches, before its superseded files may go.
+_BATCHES_KEPT = 100
 
 
 @contextmanager
@@ -115,3 +117,5 @@ class StreamJob(ABC):
             return
         with self.store.commit(label) as commit:
             self.update(batch, commit)
+        if batch_id and batch_id % _BATCHES_KEPT == 0:
+            self.store.expire(states=_BATCHES_KEPT)

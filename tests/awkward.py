@@ -94,6 +94,9 @@ def awkward_actions(seed: int = 7) -> list[dict]:
         rows += _session(rng, session_id, rng.choice([1, 1, 2, 4, 8, 12, 30]), gaps, list(range(first, first + 4)))
     rows += _bulk_orders(rng) + rng.sample(rows, 60)
     rows += [action(click_category_id=3, click_product_id=3, order_category_ids="3", order_product_ids="3,4")] * 100
+    searches = (row for row in rows if row["search_keyword"] == "lamp")
+    for row, slip in zip(searches, ["lam", "lämp", "lamp2", "😀😀", "red lam p"]):
+        row["search_keyword"] = slip
     rng.shuffle(rows)
     arrivals = sorted(rng.sample(range(-(2**40), 2**40), len(rows)))
     return rng.sample([{"seq": seq, **row} for seq, row in zip(arrivals, rows, strict=True)], len(rows))

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from shoptrail.sources import filesystem
-from shoptrail.sources.store import Store
+from shoptrail.sources.store import Part, Store, _pile
 from shoptrail.sources.workspace import materialize, shared_folder, work_path, working_scope
 from tests.builders import assert_same_rows
 
@@ -40,6 +40,17 @@ def test_many_upserts_are_folded_into_one_part(spark, tmp_path, monkeypatch):
     assert_same_rows(store.read("all"), list(enumerate("abacb")))
 
 
+def test_parts_stay_few_and_a_large_history_is_seldom_rewritten():
+    parts, rewritten = [Part("history", 2**40)], 0
+    for _ in range(10_000):
+        if pile := _pile(parts):
+            parts[-len(pile) :] = [Part("folded", sum(part.size for part in pile))]
+            rewritten += parts[-1].size
+        parts.append(Part("batch", 2**24))
+        assert len(parts) < 20
+    assert parts[0].id == "history" and rewritten < 14 * 10_000 * 2**24
+
+
 def test_a_batch_makes_few_file_system_calls_after_ten_thousand_commits(spark, tmp_path, monkeypatch):
     rows = pairs(spark, ("a", 1))
     with Store(spark, str(tmp_path)).commit("first") as first:

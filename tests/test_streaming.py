@@ -5,6 +5,7 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptrail.sources.textlog import stream_lines
 from shoptrail.streaming.base import stream_actions
@@ -103,6 +104,29 @@ def test_copies_are_dropped_across_an_interruption(spark, tmp_path, deliver, del
     assert_same_rows(passed.select("search_keyword"), [(None,), ("once",), ("null",)])
 
 
+def test_copies_are_dropped_although_the_clock_stands_still(spark, tmp_path, deliver, monkeypatch):
+    job = FirstDeliveries(spark, f"{tmp_path}/job")
+    monkeypatch.setattr(job, "_batch_time", lambda: F.lit(7))
+    deliver(job, action(search_keyword=None))
+    passed = deliver(job, action(search_keyword=None), action(search_keyword="new"))
+    assert_same_rows(passed.select("search_keyword"), [(None,), ("new",)])
+
+
+def test_a_running_stream_removes_the_results_that_it_superseded(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr("shoptrail.streaming.base._BATCHES_KEPT", 2)
+    job = HotCategories(spark, f"{tmp_path}/job")
+    results = [deliver(job, *clicks(1, 1)) for _ in range(3)]
+    assert [result.first().click_count for result in results[1:]] == [2, 3]
+    assert len(list(tmp_path.glob("job/ranking/commit=*"))) == 2
+
+
+def test_a_late_action_joins_visits_across_midnight(spark, tmp_path, deliver):
+    job, midnight = UserVisits(spark, f"{tmp_path}/job"), 14 * 3600
+    deliver(job, *(action(second) for second in range(-86_400, midnight, 1000)), action(midnight + 1700))
+    joined = deliver(job, action(midnight + 10))
+    assert rows_of(joined.drop("action_count")) == [(1, "2024-02-29 10:00:00", "2024-03-02 00:28:20", 0)]
+
+
 def test_a_file_that_lands_with_an_old_modification_time_still_counts(spark, tmp_path, deliver):
     job = HotCategories(spark, f"{tmp_path}/job")
     deliver(job, *clicks(1, 1))
