@@ -31,13 +31,15 @@ _MEASURES = (
 class QualityRules:
     """The band reaches so many interquartile ranges of log perplexity below and above a language's quartiles.
 
-    A language with fewer than `least_documents` that pass the plain rules has no band.
+    Boilerplate in many documents widens that range, so the band never ends above `max_ratio` times the
+    upper quartile. A language with fewer than `least_documents` that pass the plain rules has no band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     below: float = 6.0
     above: float = 15.0
+    max_ratio: float = 2.0
     least_documents: int = 20
 
 
@@ -85,7 +87,7 @@ def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return languages.where(F.col("documents") >= rules.least_documents).select(
         "lang",
         F.exp(first - rules.below * spread).alias("lowest"),
-        F.exp(third + rules.above * spread).alias("highest"),
+        F.least(F.exp(third + rules.above * spread), rules.max_ratio * F.exp(third)).alias("highest"),
     )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shoptrail.llm import kneser_ney
-from shoptrail.llm.quality import judge_quality, measure
+from shoptrail.llm.quality import QualityRules, judge_quality, measure, perplexity_bands
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -95,3 +95,9 @@ def test_each_language_has_its_own_band_with_two_sides(spark):
     assert all(found[doc_id][:2] == (False, True) for doc_id in range(200))
     assert [found[200 + number][:2] for number in range(6)] == [(False, False)] * 3 + [(True, False)] * 3
     assert [found[doc_id][2] < found[doc_id][3] for doc_id in (200, 201, 202)] == [False, False, True]
+
+
+def test_boilerplate_does_not_open_the_band_to_junk(spark):
+    rows = [("en", 2.0)] * 15 + [("en", 4.0)] * 25 + [("rare", 4.0)] * 19
+    bands = perplexity_bands(spark.createDataFrame(rows, "lang string, perplexity double"), QualityRules())
+    assert dict(bands.select("lang", "highest").collect()) == {"en": pytest.approx(8.0)}
