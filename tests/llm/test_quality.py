@@ -100,4 +100,5 @@ def test_each_language_has_its_own_band_with_two_sides(spark):
 def test_boilerplate_does_not_open_the_band_to_junk(spark):
     rows = [("en", 2.0)] * 15 + [("en", 4.0)] * 25 + [("rare", 4.0)] * 19
     bands = perplexity_bands(spark.createDataFrame(rows, "lang string, perplexity double"), QualityRules())
-    assert dict(bands.select("lang", "highest").collect()) == {"en": pytest.approx(8.0)}
+    # The quartiles are those of logarithms rounded to four places.
+    assert dict(bands.select("lang", "highest").collect()) == {"en": pytest.approx(8.0, rel=1e-4)}
