@@ -5,13 +5,17 @@ bucket is split by its next bit, and the directory doubles when it has too few b
 task that owns a bucket's key range chains the texts of equal hash and compares their bytes, so a
 collision never merges different texts. No split can divide the copies of one text: a bucket that
 stays overfull spreads them over overflow pages, and only the heads of the pages' chains meet.
+
+An index never changes. Extending it writes a new generation, which holds the buckets that gained
+a text and points to the earlier folders for all others.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.corpus import BLANKS, one_row_per_id, text_or_empty
 from shoptrail.llm.working import store, store_only_result
 from shoptrail.operators.skew import broadcast_if_small
+from shoptrail.sources.filesystem import qualified
 from shoptrail.sources.tables import write_table
 from shoptrail.sources.workspace import work_path
 
@@ -26,6 +31,8 @@ from shoptrail.sources.workspace import work_path
 MAX_DEPTH = 20
 _LEAST_BUCKET_BYTES = 2**17
 _ENTRY_BYTES = 100
+# The heads of one text's chains meet in this many shares first, so that no task gets all their bytes.
+_HEAD_SHARES = 512
 
 
 def without_blanks(text: Column) -> Column:
@@ -36,13 +43,14 @@ def _leading_bits(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("bigint")
 
 
-def _split_buckets(entries: DataFrame, bucket_bytes: int | None) -> DataFrame:
-    """The buckets (depth, prefix, pages) that remain when every overfull one has been split."""
+def _cells(entries: DataFrame) -> DataFrame:
+    """(cell, bytes) for the narrowest key ranges that a bucket can have."""
     cells = entries.groupBy(_leading_bits(MAX_DEPTH).alias("cell"))
-    cells = store(cells.agg(F.sum(F.octet_length("content") + _ENTRY_BYTES).alias("bytes")), "cells")
-    if bucket_bytes is None:
-        total = cells.agg(F.sum("bytes")).first()[0] or 0
-        bucket_bytes = max(_LEAST_BUCKET_BYTES, total >> (MAX_DEPTH - 2))
+    return cells.agg(F.sum(F.octet_length("content") + _ENTRY_BYTES).alias("bytes"))
+
+
+def _split_buckets(cells: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The buckets (depth, prefix, pages) that remain when every overfull one has been split."""
     loads = (
         cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))))
         .groupBy("depth", F.expr(f"shiftright(cell, {MAX_DEPTH} - depth)").alias("prefix"))
@@ -51,26 +59,80 @@ def _split_buckets(entries: DataFrame, bucket_bytes: int | None) -> DataFrame:
     loads = store(loads.where(F.col("bytes") > bucket_bytes), "overfull")
     split = loads.where(F.col("bytes") - F.col("indivisible") > bucket_bytes)
     halves = split.selectExpr("depth + 1 as depth", "explode(array(2 * prefix, 2 * prefix + 1)) as prefix")
-    whole = entries.sparkSession.range(1).selectExpr("0 as depth", "id as prefix")
+    whole = cells.sparkSession.range(1).selectExpr("0 as depth", "id as prefix")
     buckets = whole.union(halves).join(split, ["depth", "prefix"], "left_anti").join(loads, ["depth", "prefix"], "left")
     # A bucket may exceed its size by one text. Only one that is twice too full overflows.
     pages = F.coalesce(F.floor(F.col("bytes") / bucket_bytes), F.lit(1))
     return store(buckets.select("depth", "prefix", pages.alias("pages")), "buckets")
 
 
-def _directory(buckets: DataFrame) -> DataFrame:
-    """One row per slot. Each doubling that a bucket did not cause doubles the slots that point to it."""
+def _directory(cells: DataFrame, bucket_bytes: int) -> DataFrame:
+    """One row per slot. A doubling that a bucket did not cause doubles its slots, and leaves it its number."""
+    buckets = _split_buckets(cells, bucket_bytes)
     doublings = f"{buckets.agg(F.max('depth')).first()[0]} - depth"
-    first, last = f"shiftleft(prefix, {doublings})", f"shiftleft(prefix + 1, {doublings}) - 1"
-    return buckets.selectExpr(f"explode(sequence({first}, {last})) as slot", f"{first} as bucket", "depth", "pages")
+    return buckets.selectExpr(
+        f"explode(sequence(shiftleft(prefix, {doublings}), shiftleft(prefix + 1, {doublings}) - 1)) as slot",
+        "shiftleft(1L, depth) + prefix as bucket",
+        "depth",
+        "pages",
+        f"{bucket_bytes:d}L as bucket_bytes",
+    )
 
 
 def _on_pages(entries: DataFrame, directory: DataFrame) -> DataFrame:
     slot = _leading_bits(round(math.log2(directory.count())))
-    placed = entries.withColumn("slot", slot).join(F.broadcast(directory), "slot", "left")
+    slots = F.broadcast(directory.select("slot", "bucket", "pages"))
+    placed = entries.withColumn("slot", slot).join(slots, "slot", "left")
     return placed.withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
 
 
+def _chained(entries: DataFrame, directory: DataFrame) -> DataFrame:
+    """The rows of the pages: each entry with the `head` of the equal texts on its page, and their `copies`."""
+    chain = Window.partitionBy("bucket", "page", "key", "content")
+    chained = (
+        _on_pages(entries, directory)
+        .repartition("bucket", "page")
+        .withColumns({"head": F.min("head").over(chain), "copies": F.sum("copies").over(chain)})
+    )
+    is_head = F.col("head.doc_id") == F.col("doc_id")
+    # Each text is stored once per page. Those that must meet other pages' have a column of their own.
+    return chained.select(
+        "bucket",
+        "key",
+        "doc_id",
+        "head",
+        "copies",
+        F.sha2("content", 256).alias("text_sha256"),
+        F.when(is_head & (F.col("pages") == 1), F.col("content")).alias("content"),
+        F.when(is_head & (F.col("pages") > 1), F.col("content")).alias("overflow"),
+    )
+
+
+def _rechained(pages: DataFrame, entries: DataFrame, directory: DataFrame) -> DataFrame:
+    """Stored pages with further entries. Only the heads are compared again, and their chains follow them."""
+    heads = pages.where("doc_id = head.doc_id").withColumn("content", F.coalesce("content", "overflow"))
+    chained = store(_chained(entries.unionByName(heads.select(entries.columns)), directory), "chained")
+    followers = pages.where("doc_id != head.doc_id").selectExpr("doc_id", "head.doc_id as followed")
+    followed = chained.drop("content", "overflow").withColumnRenamed("doc_id", "followed")
+    return chained.unionByName(followers.join(followed, "followed").drop("followed"), allowMissingColumns=True)
+
+
+def _with_groups(pages: DataFrame) -> DataFrame:
+    """Adds `keep_id` and `group_size`, joining up the chains that run over several pages."""
+    heads = pages.where(F.col("overflow").isNotNull())
+    shares = heads.groupBy("key", "overflow", F.pmod(F.hash("doc_id"), F.lit(_HEAD_SHARES))).agg(
+        F.min("head").alias("head"), F.sum("copies").alias("copies"), F.collect_list("doc_id").alias("head_ids")
+    )
+    chain = Window.partitionBy("key", "overflow")
+    keep_id, group_size = F.min("head").over(chain)["doc_id"], F.sum("copies").over(chain)
+    merged = shares.select("head_ids", keep_id.alias("keep_id"), group_size.alias("group_size"))
+    merged = store(merged.select(F.explode("head_ids").alias("head_id"), "keep_id", "group_size"), "chains")
+    joined = pages.withColumn("head_id", F.col("head.doc_id")).join(merged, "head_id", "left")
+    return joined.withColumns(
+        {"keep_id": F.coalesce("keep_id", "head_id"), "group_size": F.coalesce("group_size", "copies")}
+    )
+
+
 @dataclass(frozen=True)
 class TextIndex:
     """An index in the folder `path`. Texts are equal if `normalize` makes them so; `hasher` gives 64-bit keys.
@@ -84,55 +146,60 @@ class TextIndex:
     hasher: Callable[[Column], Column] = F.xxhash64
 
     def directory(self) -> DataFrame:
+        """Each `slot` with its `bucket`, the `generation` that wrote that, and its `folder` if it is an earlier one."""
         return self.spark.read.parquet(f"{self.path}/directory")
 
     def _pages(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/pages")
+        directory = self.directory()
+        earlier = [row.folder for row in directory.select("folder").dropna().distinct().collect()]
+        pages = self.spark.read.parquet(*(f"{folder}/pages" for folder in [self.path, *earlier]))
+        live = directory.select("bucket", "generation")
+        return pages.join(F.broadcast(live), live.columns, "left_semi") if earlier else pages
 
     def _entries(self, docs: DataFrame) -> DataFrame:
+        """Each document as a chain of its own. Of two heads, the lesser stays."""
         text = text_or_empty()
-        rank = F.struct((-F.length(text)).alias("shortness"), "doc_id")
-        entries = one_row_per_id(docs).select("doc_id", rank.alias("rank"), self.normalize(text).alias("content"))
+        head = F.struct((-F.length(text)).alias("shortness"), "doc_id").alias("head")
+        content, copies = self.normalize(text).alias("content"), F.lit(1).alias("copies")
+        entries = one_row_per_id(docs).select("doc_id", head, copies, content)
         return entries.withColumn("key", self.hasher(F.col("content")))
 
     def build(self, docs: DataFrame, bucket_bytes: int | None = None) -> TextIndex:
-        """Write the index of the documents. By default buckets are sized so that the directory suffices."""
+        """Write the index of the documents. By default buckets are sized so that the directory suffices.
+
+        Extensions keep `bucket_bytes`, so give an index that will grow much a 250,000th of its final size.
+        """
         entries = self._entries(docs)
-        directory = write_table(_directory(_split_buckets(entries, bucket_bytes)), f"{self.path}/directory")
-        chain = Window.partitionBy("bucket", "page", "key", "content")
-        chained = (
-            _on_pages(entries, directory)
-            .repartition("bucket", "page")
-            .withColumns({"head": F.min("rank").over(chain), "copies": F.count("*").over(chain)})
-        )
-        is_head = F.col("head.doc_id") == F.col("doc_id")
-        # Each text is stored once per page. Those that must meet other pages' have a column of their own.
-        pages = chained.select(
-            "bucket",
-            "key",
-            "doc_id",
-            "head",
-            "copies",
-            F.sha2("content", 256).alias("text_sha256"),
-            F.when(is_head & (F.col("pages") == 1), F.col("content")).alias("content"),
-            F.when(is_head & (F.col("pages") > 1), F.col("content")).alias("overflow"),
-        )
-        write_table(pages, f"{self.path}/pages")
+        cells = write_table(_cells(entries), f"{self.path}/cells")
+        if bucket_bytes is None:
+            total = cells.agg(F.sum("bytes")).first()[0] or 0
+            bucket_bytes = max(_LEAST_BUCKET_BYTES, total >> (MAX_DEPTH - 2))
+        slots = _directory(cells, bucket_bytes).selectExpr("*", "0 as generation", "string(null) as folder")
+        directory = write_table(slots, f"{self.path}/directory")
+        write_table(_chained(entries, directory).withColumn("generation", F.lit(0)), f"{self.path}/pages")
         return self
 
-    def _with_groups(self, entries: DataFrame) -> DataFrame:
-        """Adds `keep_id` and `group_size`, joining up the chains that run over several pages."""
-        chain = Window.partitionBy("key", "overflow")
-        heads = self._pages().where(F.col("overflow").isNotNull())
-        merged = heads.select(
-            F.col("doc_id").alias("head_id"),
-            F.min("head").over(chain)["doc_id"].alias("keep_id"),
-            F.sum("copies").over(chain).alias("group_size"),
-        )
-        joined = entries.withColumn("head_id", F.col("head.doc_id")).join(store(merged, "chains"), "head_id", "left")
-        return joined.withColumns(
-            {"keep_id": F.coalesce("keep_id", "head_id"), "group_size": F.coalesce("group_size", "copies")}
-        )
+    def extend(self, docs: DataFrame, path: str) -> TextIndex:
+        """Write the index with further documents to a new folder. Its groups are those of one built from all.
+
+        Only the buckets that gain a text are rewritten, and split if they run full. The others are read
+        from where they are, so this index must be kept. An id that is indexed already is left as it is.
+        """
+        directory, pages = self.directory(), self._pages()
+        generation, bucket_bytes = directory.agg(F.max("generation") + 1, F.max("bucket_bytes")).first()
+        entries = store(self._entries(docs), "entries")
+        known = pages.select("doc_id").join(broadcast_if_small(entries.select("doc_id")), "doc_id", "left_semi")
+        entries = entries.join(broadcast_if_small(store(known, "known")), "doc_id", "left_anti")
+        touched = F.broadcast(store(_on_pages(entries, directory).select("bucket").distinct(), "touched"))
+
+        cells = self.spark.read.parquet(f"{self.path}/cells").union(_cells(entries))
+        cells = write_table(cells.groupBy("cell").agg(F.sum("bytes").alias("bytes")), f"{path}/cells")
+        folder = F.coalesce("folder", F.lit(unquote(qualified(self.spark, self.path)))).alias("folder")
+        shared = directory.join(touched, "bucket", "left_anti").select("bucket", "generation", folder).distinct()
+        slots = _directory(cells, bucket_bytes).join(shared, "bucket", "left").fillna(generation, ["generation"])
+        grown = _rechained(pages.join(touched, "bucket", "left_semi"), entries, write_table(slots, f"{path}/directory"))
+        write_table(grown.withColumn("generation", F.lit(generation)), f"{path}/pages")
+        return replace(self, path=path)
 
     def groups(self) -> DataFrame:
         """(doc_id, keep_id, group_size, kept, text_sha256) for every indexed document.
@@ -140,11 +207,11 @@ class TextIndex:
         Of equal texts, the one with the most code points before normalising stays, and then the least id.
         """
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-        return self._with_groups(self._pages()).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+        return _with_groups(self._pages()).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
     def find(self, docs: DataFrame) -> DataFrame:
         """(doc_id, keep_id) for further documents: the indexed document that each is a copy of, or NULL."""
-        held = self._with_groups(self._pages()).where("doc_id = keep_id")
+        held = _with_groups(self._pages()).where("doc_id = keep_id")
         held = held.select("bucket", "key", F.coalesce("content", "overflow").alias("content"), "keep_id")
         probes = store(_on_pages(self._entries(docs), self.directory()), "probes")
         # As an inner join, this lets Spark send a small batch to the index instead of shuffling the index.

@@ -41,13 +41,42 @@ def test_buckets_split_and_a_crowd_of_copies_overflows(spark, tmp_path, texts):
     deepest = max(slot.depth for slot in slots)
     assert sorted(slot.slot for slot in slots) == list(range(2**deepest))
     assert min(slot.depth for slot in slots) < deepest < 12
-    assert all(slot.slot >> deepest - slot.depth == slot.bucket >> deepest - slot.depth for slot in slots)
+    assert all(slot.bucket == 2**slot.depth + (slot.slot >> deepest - slot.depth) for slot in slots)
     assert max(slot.pages for slot in slots) >= 8
 
     found = TextIndex(spark, str(tmp_path)).find(documents(spark, ["h o t copy", "never seen", None]))
     assert by_id(found, "keep_id") == {0: 600, 1: None, 2: 902}
 
 
+def test_an_extended_index_doubles_its_directory_and_groups_as_a_whole(spark_without_broadcasts, tmp_path, texts):
+    spark = spark_without_broadcasts
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts)]
+    random.Random(2).shuffle(rows)
+    first = TextIndex(spark, str(tmp_path / "first load")).build(documents(spark, rows[:200]), bucket_bytes=2000)
+    second = first.extend(documents(spark, rows[150:-2]), str(tmp_path / "second load"))
+    third = second.extend(documents(spark, [*rows[-2:], rows[0] | {"text": "changed"}]), str(tmp_path / "third"))
+
+    columns = ("keep_id", "group_size", "kept", "text_sha256")
+    assert by_id(third.groups(), *columns) == true_copies(dict(enumerate(texts)))
+    assert by_id(first.groups(), *columns) == true_copies({row["doc_id"]: row["text"] for row in rows[:200]})
+    assert second.directory().count() >= 2 * first.directory().count()
+
+
+def test_a_small_extension_writes_only_the_bucket_that_it_touches(spark, tmp_path):
+    index = TextIndex(spark, str(tmp_path / "empty")).build(documents(spark, []), bucket_bytes=2000)
+    index = index.extend(documents(spark, [f"text {number}" for number in range(1000)]), str(tmp_path / "large"))
+    index = index.extend(documents(spark, [{"doc_id": 5000, "text": "text  7"}]), str(tmp_path / "small"))
+    index = index.extend(documents(spark, []), str(tmp_path / "nothing"))
+    assert spark.read.parquet(str(tmp_path / "small" / "pages")).count() <= 21
+    assert by_id(index.find(documents(spark, ["text7", "text8", "text"])), "keep_id") == {0: 5000, 1: 8, 2: None}
+
+
+def test_copies_that_each_fill_a_page_are_one_group(spark, tmp_path):
+    texts = ["long " * 100] * 3000 + ["long  " * 100, "other"]
+    groups = TextIndex(spark, str(tmp_path)).build(documents(spark, texts), bucket_bytes=300).groups()
+    assert by_id(groups, "keep_id", "group_size", "kept", "text_sha256") == true_copies(dict(enumerate(texts)))
+
+
 def test_dropping_copies_keeps_columns_and_one_of_repeated_rows(spark):
     docs = documents(spark, ["a b", "a  b", {"doc_id": 1, "text": "a  b"}, {"doc_id": None, "text": "c"}, "d"])
     kept = drop_copies(docs)
