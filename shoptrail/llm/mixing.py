@@ -59,8 +59,11 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epoch
         level = risen
 
 
-def _with_words_before(sizes: DataFrame, seed: int) -> DataFrame:
-    """Adds `before`, the size of the source's documents with lower keys: a prefix sum in two levels."""
+def _with_words_before(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Adds `before`, the size of the source's documents with lower keys: a prefix sum in two levels.
+
+    The targets reach the documents through their key ranges, so that no join is on a hot source alone.
+    """
     keyed = sizes.withColumn("key", F.xxhash64("doc_id", F.lit(seed)))
     keyed = keyed.withColumn("key_range", F.shiftright("key", 64 - _RANGE_BITS))
 
@@ -71,7 +74,8 @@ def _with_words_before(sizes: DataFrame, seed: int) -> DataFrame:
     totals = keyed.groupBy("source", "key_range").agg(F.sum("size").alias("size"))
     starts = totals.select("source", "key_range", before("key_range", within=["source"]).alias("range_start"))
     placed = keyed.withColumn("before", before("key", "doc_id", within=["source", "key_range"]))
-    return _by_source(placed, starts, "key_range").withColumn("before", F.col("before") + F.col("range_start"))
+    placed = _by_source(placed, _by_source(starts, targets), "key_range")
+    return placed.withColumn("before", F.col("before") + F.col("range_start"))
 
 
 def plan_mix(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int = 0) -> DataFrame:
@@ -80,7 +84,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: flo
     `sizes` may count words, as `document_sizes` does, or tokens. `taken` counts repeats, and adds up
     to each source's rounded target. The plan depends on the seed, and not on partitioning.
     """
-    placed = _by_source(_with_words_before(sizes, seed), source_targets(sizes, weights, share, max_epochs))
+    placed = _with_words_before(sizes, source_targets(sizes, weights, share, max_epochs), seed)
     placed = placed.withColumn("budget", F.round("target").cast("bigint"))
     whole_epochs = F.expr("budget div greatest(source_size, 1)")
     last_epoch = F.expr("least(size, greatest(budget % greatest(source_size, 1) - before, 0))")
