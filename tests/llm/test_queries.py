@@ -4,11 +4,12 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from shoptrail.llm import queries
+from shoptrail.llm import queries, queries_sql
 from shoptrail.llm.corpus import TABLE_SCHEMAS, read_corpus_table
 from shoptrail.llm.licenses import scan_licenses
 from shoptrail.llm.working import store
@@ -66,6 +67,23 @@ def test_exact_and_near_copies(rows_of, texts):
     assert {row[0]: row[1:3] for row in rows_of(queries.near_copies)} == true_groups(texts, 2)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
+        (queries.near_copies, queries_sql.NEAR_COPIES),
+        (queries.exact_copies, queries_sql.EXACT_COPIES),
+    ],
+    ids=["repeated_passages", "near_copies", "exact_copies"],
+)
+def test_query_matches_its_sql(rows_of, sample_dir, query, statement):
+    database = duckdb.connect()
+    database.register("documents", pq.read_table(f"{sample_dir}/documents.parquet"))
+    expected, rows = database.sql(statement), rows_of(query)
+    assert list(rows[0].asDict()) == expected.columns
+    assert sorted(rows) == sorted(expected.fetchall())
+
+
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(rows_of, texts, sample_dir):
     found = {row.doc_id: row for row in rows_of(queries.quality_verdicts)}
     assert all(tuple(found[doc_id][name] for name in COUNTS) == true_counts(text) for doc_id, text in texts.items())
