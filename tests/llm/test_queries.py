@@ -1,10 +1,12 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,7 +20,7 @@ from tests.llm.test_near_duplicates import true_groups
 from tests.llm.test_quality import COUNTS, true_counts
 from tests.llm.test_substrings import kept_words
 from tests.llm.test_tokens import BYTE_LEVEL, WORD_LEVEL, true_ids
-from tests.llm.texts import ODD_TEXTS, by_id, documents, words_of
+from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words_of
 
 QUERIES = [
     corpus_pipeline.run,
@@ -145,6 +147,27 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, sample_dir)
     assert dict(tables[5].groupBy("doc_id").sum("length").collect()) == tokens
 
 
+def test_huge_texts_and_extreme_ids_each_get_their_result(background, spark, tmp_path):
+    # Made up for the test: texts and pages that strain regular expressions, recursion and fixed buffers.
+    long = " ".join(prose(random.Random(1), 200_000, vocabulary=10**5))
+    shapes = ["x" * 10**6, " " * 10**6, "a " * 200_000, "\n" * 300_000 + "end", "漢字" * 200_000]
+    texts = {-(2**63): long, 2**63 - 1: f"{long} tail", **dict(enumerate(shapes))}
+    urls = ["http://" + "a." * 200_000 + "net/", "http://a.org/" + "x/" * 200_000, "x" * 10**6]
+    markup = ["<link " * 200_000, '<link rel=canonical href="' + "../" * 100_000 + '">', "<!--" * 200_000]
+    pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"page_id": [0, 1, 2], "url": urls, "html": markup}), tmp_path / "pages.parquet")
+    pq.write_table(pa.table({"doc_id": [0]}), tmp_path / "labels.parquet")
+    found = dict(zip(QUERIES[1:], background.map(lambda query: query(spark, str(tmp_path)).collect(), QUERIES[1:])))
+
+    assert [row.verdict for row in sorted(found.pop(queries.url_verdicts))] == ["block", "allow", "allow"]
+    assert all({row.doc_id for row in rows} == texts.keys() for rows in found.values())
+    assert {row[0]: row[1:] for row in found[queries.exact_copies]} == true_copies(texts)
+    assert [row.doc_id for row in found[queries.near_copies] if not row.kept] == [2**63 - 1]
+    removed = {row.doc_id: row.n_removed for row in found[queries.repeated_passages] if row.n_removed}
+    assert removed == {2**63 - 1: 200_000, 2: 199_999}
+    assert all(row[1:6] == true_counts(texts[row.doc_id]) for row in found[queries.quality_verdicts])
+
+
 def test_empty_tables_give_empty_results(background, spark, tmp_path):
     for name, schema in TABLE_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
