@@ -27,7 +27,7 @@ def session_moves(actions: DataFrame, *columns: str | Column, probe: DataFrame |
 def session_hops(actions: DataFrame) -> DataFrame:
     """The numbered hops of each session; n actions give n - 1 hops."""
     ordered = in_session_order(actions, F.col("page_id").alias("from_page"))
-    moves = ordered.with_next(to_seq="seq", to_page="from_page").with_position("hop_no").rows
+    moves = ordered.numbered("hop_no", to_seq="seq", to_page="from_page")
     return moves.where(F.isnotnull("to_page")).select(
         "session_id", "hop_no", F.col("seq").alias("from_seq"), "to_seq", "from_page", "to_page"
     )
@@ -35,7 +35,7 @@ def session_hops(actions: DataFrame) -> DataFrame:
 
 def session_paths(actions: DataFrame, piece_length: int = 1000) -> DataFrame:
     """The pages of each session in order, in numbered pieces so that no row grows without bound."""
-    steps = in_session_order(actions, "page_id").with_position("position").rows
+    steps = in_session_order(actions, "page_id").numbered("position")
     piece_no = F.expr(f"(position - 1) div {piece_length} + 1").alias("piece_no")
     pages = F.sort_array(F.collect_list(F.struct("position", "page_id")))["page_id"]
     return steps.groupBy("session_id", piece_no).agg(pages.alias("pages"))

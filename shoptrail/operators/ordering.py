@@ -81,12 +81,24 @@ class OrderedGroups:
 
     def with_next(self, **columns: str) -> OrderedGroups:
         """Add, under each given name, a column of the group's next row; NULL in its last row."""
-        # The row at each cut is lent to the segment before it, whose last row it follows.
-        lent = F.explode(F.when(F.col(_AT_CUT), F.lit([0, 1])).otherwise(F.lit([0])))
-        overlapping = self.segmented.withColumn("_lent", lent)
-        overlapping = overlapping.withColumn(SEGMENT, F.col(SEGMENT) - F.col("_lent"))
-        leads = {name: F.lead(source).over(self.segment_window) for name, source in columns.items()}
-        return replace(self, segmented=overlapping.withColumns(leads).where("_lent = 0").drop("_lent"))
+        followed = self._overlapping().withColumns(self._leads(columns))
+        return replace(self, segmented=followed.where("_lent = 0").drop("_lent"))
+
+    def numbered(self, name: str, **columns: str) -> DataFrame:
+        """The rows of `with_next` and `with_position` with one scan less, as segments are counted in their shuffle."""
+        shuffled = self._overlapping().drop(_AT_CUT, "_is_cut_up").repartition(*self.keys, SEGMENT)
+        # Spark shares a shuffle only between readers of the same rows and columns. So the count hashes
+        # every column, and folds the groups that stay whole into one row instead of filtering them out.
+        group = F.when(F.col(SEGMENT) > 0, F.struct(*self.keys))
+        totals = shuffled.groupBy(group.alias("_group"), F.col(SEGMENT).alias("_no")).agg(
+            F.count_if(F.col("_lent") == 0).alias("_rows"), F.max(F.hash(*shuffled.columns)).alias("_digest")
+        )
+        earlier = Window.partitionBy("_group").orderBy("_no", "_digest").rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select("_group", "_no", F.sum("_rows").over(earlier).alias("_carried"))
+        added = self._leads(columns) | {name: F.row_number().over(self.segment_window)}
+        is_own = group.eqNullSafe(F.col("_group")) & F.col(SEGMENT).eqNullSafe(F.col("_no"))
+        placed = shuffled.withColumns(added).where("_lent = 0").join(F.broadcast(carried), is_own, "left")
+        return placed.withColumn(name, F.zeroifnull("_carried") + F.col(name)).select(*self.rows.columns, *added)
 
     def with_first_flag(self, name: str) -> OrderedGroups:
         """Add whether the row is the first of its group."""
@@ -127,6 +139,14 @@ class OrderedGroups:
         continued = rows.join(F.broadcast(continuations), [*self.keys, SEGMENT], "left")
         return replace(self, segmented=continued.withColumn(name, run).drop("_after")).rows
 
+    def _overlapping(self) -> DataFrame:
+        """The row at each cut is also `_lent` to the segment before it, whose last row it follows."""
+        lent = F.explode(F.when(F.col(_AT_CUT), F.lit([0, 1])).otherwise(F.lit([0])))
+        return self.segmented.withColumn("_lent", lent).withColumn(SEGMENT, F.col(SEGMENT) - F.col("_lent"))
+
+    def _leads(self, columns: dict[str, str]) -> dict[str, Column]:
+        return {name: F.lead(source).over(self.segment_window) for name, source in columns.items()}
+
     def _with_carried(self, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
         """Add the aggregate over the group's earlier segments, from a table of one row per segment."""
         earlier = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)

@@ -40,6 +40,13 @@ def test_segmented_windows_equal_plain_windows(spark, shape, size):
     assert_same_rows(ordered.with_position("position").with_earlier_max("greatest", rare).rows, expected)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_rows_numbered_in_their_shuffle_equal_plain_windows(spark, shape):
+    rows, whole = shaped(spark, shape, 6000), Window.partitionBy("g").orderBy("t", "id")
+    expected = rows.select("*", F.lead("id").over(whole), F.row_number().over(whole))
+    assert_same_rows(in_order(rows, ["g"], ["t", "id"]).numbered("position", next_id="id"), expected)
+
+
 @pytest.mark.parametrize("kept", ["true", "v = 0", "id % 90 = 0"])
 def test_runs_reach_across_short_and_emptied_segments(spark, kept):
     rows = shaped(spark, "a third in one group", 3000)

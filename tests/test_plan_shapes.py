@@ -64,6 +64,16 @@ def test_sessions_are_sorted_in_segments_and_in_the_jvm(plan_of, query):
     assert not re.search("Python|CartesianProduct|NestedLoopJoin", plan)
 
 
+@pytest.mark.parametrize("query", ["session_hops", "session_paths"])
+def test_numbering_sessions_scans_once_for_the_sample_and_once_for_the_rows(spark, sample_dir, plan_of, query):
+    frame = catalog()[query](spark, sample_dir)
+    frame.collect()
+    plan = plan_of(frame).partition("\n+- == Initial Plan ==")[0]
+    # Counting the rows reads no column.
+    assert len(re.findall(r"FileScan parquet \[\w", plan)) == 2
+    assert re.search(r"ReusedExchange .*Exchange hashpartitioning\(session_id#\d+, _segment", plan)
+
+
 def test_plans_stay_small_with_the_partitions_of_a_large_cluster(spark, sample_dir):
     large = spark.newSession()
     large.conf.set("spark.sql.shuffle.partitions", "20000")
