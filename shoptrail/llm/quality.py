@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ _BLANK_OR_CONTINUATION = bytes(byte for byte in range(256) if not NOT_BLANK[byte
 _REPEAT_WORDS = 3
 _MEASURES = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, lang string, perplexity double"
+    "n_repeat_words bigint, lang string, digest binary, perplexity double"
 )
 
 
@@ -31,8 +32,9 @@ _MEASURES = (
 class QualityRules:
     """The band reaches so many interquartile ranges of log perplexity below and above a language's quartiles.
 
-    Boilerplate in many documents widens that range, so the band never ends above `max_ratio` times the
-    upper quartile. A language with fewer than `least_documents` that pass the plain rules has no band.
+    Boilerplate in many documents widens that range, so the band never starts below `min_ratio` times the
+    median and never ends above `max_ratio` times the upper quartile. A language with fewer than
+    `least_documents` distinct texts that pass the plain rules has no band.
     """
 
     min_words: int = 50
@@ -41,6 +43,7 @@ class QualityRules:
     above: float = 15.0
     max_ratio: float = 2.0
     least_documents: int = 20
+    min_ratio: float = 0.5
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -69,6 +72,7 @@ def _measure(docs: pa.RecordBatch, model: kneser_ney.HashedModel) -> Columns:
         [_repeated_lines(text) for text in texts],
         _repeated_words(words),
         docs["lang"],
+        [xxhash.xxh3_128_digest(text) for text in texts],
         model.perplexities(docs),
     )
 
@@ -80,13 +84,13 @@ def measure(docs: DataFrame, model: DataFrame, **limits: int) -> DataFrame:
 
 def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """(lang, lowest, highest), from all the rows. Rounding keeps the exact quartiles' histogram small."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 4), [0.25, 0.75])
+    quartiles = F.percentile(F.round(F.log("perplexity"), 4), [0.25, 0.5, 0.75])
     languages = measured.groupBy("lang").agg(quartiles.alias("quartiles"), F.count("*").alias("documents"))
-    first, third = F.col("quartiles")[0], F.col("quartiles")[1]
+    first, median, third = (F.col("quartiles")[place] for place in range(3))
     spread = F.greatest(third - first, F.lit(0.01))
     return languages.where(F.col("documents") >= rules.least_documents).select(
         "lang",
-        F.exp(first - rules.below * spread).alias("lowest"),
+        F.greatest(F.exp(first - rules.below * spread), rules.min_ratio * F.exp(median)).alias("lowest"),
         F.least(F.exp(third + rules.above * spread), rules.max_ratio * F.exp(third)).alias("highest"),
     )
 
@@ -98,14 +102,17 @@ def judge_quality(
 
     The models are counted from all of `reference`, by default the documents themselves. `base_failed`
     marks a text that is too short or too repetitive, as a NULL or empty one always is. NULL is a
-    language of its own, repeated rows each count, and other columns are ignored.
+    language of its own, and other columns are ignored. Copies of a text are each judged, but count
+    once in their language's model and band, so they change no verdict.
     """
     is_separate = reference is not None
-    model = kneser_ney.estimate(reference if is_separate else docs, order, SYMBOLS, trust_singletons=is_separate)
+    texts = (reference if is_separate else docs).select("lang", "text").distinct()
+    model = kneser_ney.estimate(texts, order, SYMBOLS, trust_singletons=is_separate)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     measured = store(measure(docs, model).withColumn("base_failed", base_failed), "measures")
-    bands = store(perplexity_bands(measured.where("not base_failed"), rules).withColumnRenamed("lang", "of"), "bands")
+    usual = measured.where("not base_failed").groupBy("lang", "digest").agg(F.min("perplexity").alias("perplexity"))
+    bands = store(perplexity_bands(usual, rules).withColumnRenamed("lang", "of"), "bands")
     in_band = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
-    judged = measured.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+    judged = measured.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of", "digest")
     return judged.withColumn("kept", ~F.col("base_failed") & in_band)

@@ -102,3 +102,25 @@ def test_boilerplate_does_not_open_the_band_to_junk(spark):
     bands = perplexity_bands(spark.createDataFrame(rows, "lang string, perplexity double"), QualityRules())
     # The quartiles are those of logarithms rounded to four places.
     assert dict(bands.select("lang", "highest").collect()) == {"en": pytest.approx(8.0, rel=1e-4)}
+
+
+def test_boilerplate_does_not_open_the_band_to_stuffing(spark):
+    rows = [("en", 1.2)] * 15 + [("en", 5.0)] * 30
+    bands = perplexity_bands(spark.createDataFrame(rows, "lang string, perplexity double"), QualityRules())
+    assert bands.first().lowest == pytest.approx(2.5, rel=1e-4)
+
+
+def test_copies_in_a_third_of_the_rows_change_no_verdict(spark):
+    rng = random.Random(3)
+    # The gibberish and the keyword stuffing are made up for the test.
+    gibberish = " ".join("".join(rng.choices("bcfghjqwxz", k=6)) for _ in range(100))
+    stuffed = " ".join(f"{'buycheap' * 8}{word}" for word in prose(rng, 60))
+    texts = [*(" ".join(prose(rng, 200)) for _ in range(100)), gibberish, stuffed]
+    columns = ("kept", "perplexity", "lowest", "highest")
+    alone = by_id(judge_quality(documents(spark, texts)), *columns)
+    assert [alone[doc_id][0] for doc_id in range(102)] == [True] * 100 + [False] * 2
+    assert alone[100][1] > alone[100][3] and alone[101][1] < alone[101][2]
+    for copied in (0, 100):
+        found = by_id(judge_quality(documents(spark, texts + [texts[copied]] * 51)), *columns)
+        for doc_id, original in enumerate([*range(102), *[copied] * 51]):
+            assert found[doc_id] == pytest.approx(alone[original])
