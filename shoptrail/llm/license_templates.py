@@ -1,4 +1,6 @@
-"""Wordings of common licences by SPDX identifier: their usual notices, and the openings of their texts."""
+"""Wordings of common licences by SPDX identifier: their usual notices, titles and openings, and their full texts."""
+
+from importlib import resources
 
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
@@ -92,3 +94,18 @@ TEMPLATES = (
         )
     ),
 )
+
+# The texts within these two families differ by a few clauses only, but each has a title of its own.
+TITLES = (
+    *((license_id, f"{name} Version {version}, {date}") for license_id, name, version, date in _GNU),
+    *(
+        (f"CC-{terms}-4.0", f"Creative Commons {name} 4.0 International Public License")
+        for terms, name in _CREATIVE_COMMONS
+    ),
+)
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(identifier, text) for each file IDENTIFIER.txt in the folder `license_texts`."""
+    files = (resources.files("shoptrail.llm") / "license_texts").iterdir()
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files)

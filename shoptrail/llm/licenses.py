@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from shoptrail.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, TITLES, full_texts
 from shoptrail.llm.working import store
 from shoptrail.operators.skew import shuffle_partitions
 
@@ -20,6 +20,8 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|
 # A line without any of these words is no part of a notice.
 _LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|public domain|permi[st]|redistribut|warrant"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+# The scopes of passages.
+_LINE_OR_PARAGRAPH, _WHOLE_FILE = 1, 2
 
 
 def _term_weights(passages: DataFrame, key: str) -> DataFrame:
@@ -67,12 +69,32 @@ def _closest_licenses(passages: DataFrame, templates: Sequence[tuple[str, str]])
     return cosines.groupBy("digest").agg(closest.alias("closest")).select("digest", "closest.*")
 
 
+def _scoped(passages: Column, scope: int) -> Column:
+    return F.transform(
+        F.array_distinct(passages), lambda passage: F.struct(passage.alias("passage"), F.lit(scope).alias("scope"))
+    )
+
+
 def _passages(text: Column, is_license_file: Column) -> Column:
     """What may be a notice: each line and paragraph with a legal word, wherever it stands, and a whole licence file."""
     parts = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK))
-    legal = F.when(text.rlike(_LEGAL_WORDS), F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS)))
-    whole = F.when(is_license_file, F.array(text))
-    return F.array_distinct(F.flatten(F.array_compact(F.array(legal, whole))))
+    legal = _scoped(F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS)), _LINE_OR_PARAGRAPH)
+    whole = F.when(is_license_file, _scoped(F.array(text), _WHOLE_FILE))
+    return F.flatten(F.array_compact(F.array(F.when(text.rlike(_LEGAL_WORDS), legal), whole)))
+
+
+def _with_full_texts(found: DataFrame, texts: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The findings, where a licence file that fits a full text is no longer taken for the licences that it cites.
+
+    Its passages still compete for licences without a full text, which would else pass for their next of kin.
+    """
+    is_whole = F.col("scope") == _WHOLE_FILE
+    whole = found.where(is_whole).drop("license", "similarity")
+    closest = store(_closest_licenses(whole, texts).where(F.col("similarity") >= min_similarity), "closest-texts")
+    fitting = whole.join(closest, "digest")
+    marked = found.join(fitting.select("file", F.lit(True).alias("fits")).distinct(), "file", "left")
+    competes = F.col("fits").isNull() | is_whole | ~F.col("license").isin([license_id for license_id, _ in texts])
+    return marked.where(competes).drop("fits").unionByName(fitting)
 
 
 def _best(found: DataFrame, *keys: str) -> DataFrame:
@@ -92,7 +114,7 @@ def _inherited(folders: DataFrame, declared: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.65
+    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES + TITLES, min_similarity: float = 0.65
 ) -> DataFrame:
     """(doc_id, path, license, similarity, origin, license_path) for every row of `files` (doc_id, path, text).
 
@@ -100,6 +122,7 @@ def scan_licenses(
     decided. All four are NULL where nothing applies. A licence file that fits no template gives
     `UNKNOWN`, and still shields its folder from licences further up. A NULL text has no notice and a
     NULL path no folder. Rows with the same id and path share one finding. Other columns are ignored.
+    A licence file is also compared as a whole with the full texts of the templates' licences.
     """
     steps = F.array_remove(F.split("path", "/"), "")
     files = files.select(
@@ -110,11 +133,13 @@ def scan_licenses(
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
     )
     # An outer explode keeps Spark from testing for an empty array first, which would search each text twice.
-    passages = files.withColumn("passage", F.explode_outer(_passages(F.col("text"), F.col("is_license_file"))))
+    passages = files.select("*", F.inline_outer(_passages(F.col("text"), F.col("is_license_file"))))
     passages = passages.where(F.col("passage").isNotNull()).drop("text").withColumn("digest", F.sha2("passage", 256))
     passages = store(passages, "passages")
     closest = store(_closest_licenses(passages, templates).where(F.col("similarity") >= min_similarity), "closest")
     found = passages.join(closest, "digest", "left").where("license is not null or is_license_file")
+    if texts := [(license_id, text) for license_id, text in full_texts() if license_id in dict(templates)]:
+        found = _with_full_texts(found, texts, min_similarity)
     found = store(found.drop("passage", "digest").fillna(UNKNOWN, ["license"]), "found")
     declared = store(_best(found.where("is_license_file"), "folder"), "declared")
     inherited = store(_inherited(files.select("folder").dropna().distinct(), declared), "inherited")

@@ -1,10 +1,11 @@
 """The files and their copyright holders are made up for the tests."""
 
 import math
+from pathlib import Path
 
 import pytest
 
-from shoptrail.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from shoptrail.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, full_texts
 from shoptrail.llm.licenses import UNKNOWN, scan_licenses
 from tests.builders import assert_same_rows
 from tests.llm.texts import by_id
@@ -69,3 +70,25 @@ def test_files_inherit_from_the_nearest_licence_file(spark_without_broadcasts):
     rows = files(spark_without_broadcasts, tree)
     found = scan_licenses(rows.union(rows)).select("doc_id", "license", "origin", "license_path")
     assert_same_rows(found, 2 * [(number, *finding) for number, finding in enumerate(tree.values())])
+
+
+def test_installed_licence_files_are_recognised_and_inherited(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    names |= {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("this system has no common licence files")
+    rows = [(f"{name}/LICENSE", "Gadget, by Some Makers\n\n" + (folder / name).read_text()) for name in names]
+    rows += [(f"{name}/main.c", "code") for name in names]
+    assert by_id(scan_licenses(files(spark, rows)), "license") == dict(enumerate(2 * [*names.values()]))
+
+
+def test_an_edited_licence_file_is_not_taken_for_one_that_it_cites_or_resembles(spark):
+    texts = dict(full_texts())
+    # These edits of the licences are made up for the test.
+    cases = {f"{' '.join(text.split())}\n\nIcons:\nReleased under the MIT License.": key for key, text in texts.items()}
+    affero = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("29 June", "19 November")
+    cases[affero] = "AGPL-3.0"
+    cases[texts["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")] = "CC-BY-NC-4.0"
+    found = scan_licenses(files(spark, [(f"{number}/LICENSE", text) for number, text in enumerate(cases)]))
+    assert by_id(found, "license") == dict(enumerate(cases.values()))
