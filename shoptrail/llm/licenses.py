@@ -4,7 +4,7 @@ Notices and licence files are compared with templates by the cosine of sparse TF
 file without a notice of its own falls under the licence file of the nearest folder above it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,11 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:txt|
 # A line without any of these words is no part of a notice.
 _LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|public domain|permi[st]|redistribut|warrant"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-# The scopes of passages.
-_LINE_OR_PARAGRAPH, _WHOLE_FILE = 1, 2
+_SENTENCE_BREAK = r"(?<=[.!?])\s+(?![\s\p{N}])"
+# Words before and after a legal word: for a notice that opens with it, and for those up to a paragraph long.
+_WINDOWS = ((0, 5), (4, 4), (12, 12), (36, 36))
+# The scopes of passages, from narrow to wide. That of a window is the sum of its two reaches.
+_SENTENCE, _LINE_OR_PARAGRAPH, _WHOLE_FILE = 16, 100, 200
 
 
 def _term_weights(passages: DataFrame, key: str) -> DataFrame:
@@ -75,10 +78,36 @@ def _scoped(passages: Column, scope: int) -> Column:
     )
 
 
+def _windows(words: Column) -> Column:
+    """The words around each legal one. Close ones share their windows, so that each word lies in a bounded number."""
+
+    def around(places: Column, before: int, after: int) -> Column:
+        step = max(before // 2, 1)
+        starts = F.transform(places, lambda place: F.greatest(place - place % step - before, F.lit(0)) + 1)
+        windows = F.transform(F.array_distinct(starts), lambda start: F.slice(words, start, before + step + after))
+        return _scoped(F.transform(windows, lambda window: F.array_join(window, " ")), before + after)
+
+    def if_legal(word: Column, place: Column) -> Column:
+        return F.when(F.concat_ws(" ", word, F.get(words, place + 1)).rlike(rf"^\S*?(?:{_LEGAL_WORDS})"), place)
+
+    legal = F.array_compact(F.transform(words, if_legal))
+    return _with_value(legal, lambda places: F.concat(*(around(places, *reaches) for reaches in _WINDOWS)))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once, and not again for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What may be a notice: each line and paragraph with a legal word, wherever it stands, and a whole licence file."""
+    """What may be a notice: each line, paragraph, sentence and window with a legal word, and a licence file."""
+
+    def if_legal(parts: Column, scope: int) -> Column:
+        return _scoped(F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS)), scope)
+
     parts = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK))
-    legal = _scoped(F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS)), _LINE_OR_PARAGRAPH)
+    sentences = if_legal(F.split(text, _SENTENCE_BREAK), _SENTENCE)
+    legal = F.concat(if_legal(parts, _LINE_OR_PARAGRAPH), sentences, _with_value(F.split(text, r"\s+"), _windows))
     whole = F.when(is_license_file, _scoped(F.array(text), _WHOLE_FILE))
     return F.flatten(F.array_compact(F.array(F.when(text.rlike(_LEGAL_WORDS), legal), whole)))
 
@@ -98,10 +127,12 @@ def _with_full_texts(found: DataFrame, texts: Sequence[tuple[str, str]], min_sim
 
 
 def _best(found: DataFrame, *keys: str) -> DataFrame:
-    """One finding per key: a grant before a reservation or an unknown text, and then the most similar."""
-    rank = F.struct(
-        F.col("license") != UNKNOWN, F.col("license") != ALL_RIGHTS_RESERVED, "similarity", "license", "path"
-    )
+    """One finding per key: a grant before a reservation or an unknown text, and then the most similar.
+
+    A sentence or a window may lack the words that tell two licences apart, so it yields to a wider passage.
+    """
+    is_known, is_grant = F.col("license") != UNKNOWN, F.col("license") != ALL_RIGHTS_RESERVED
+    rank = F.struct(is_known, is_grant, F.least("scope", F.lit(_LINE_OR_PARAGRAPH)), "similarity", "license", "path")
     return found.groupBy(*keys).agg(F.max(rank).alias("best"))
 
 

@@ -1,6 +1,7 @@
 """The files and their copyright holders are made up for the tests."""
 
 import math
+import random
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from shoptrail.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, full_texts
 from shoptrail.llm.licenses import UNKNOWN, scan_licenses
 from tests.builders import assert_same_rows
-from tests.llm.texts import by_id
+from tests.llm.texts import by_id, prose
 
 APACHE_HEADER = """# Copyright 2031 Some Makers. All rights reserved.
 #
@@ -92,3 +93,21 @@ def test_an_edited_licence_file_is_not_taken_for_one_that_it_cites_or_resembles(
     cases[texts["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")] = "CC-BY-NC-4.0"
     found = scan_licenses(files(spark, [(f"{number}/LICENSE", text) for number, text in enumerate(cases)]))
     assert by_id(found, "license") == dict(enumerate(cases.values()))
+
+
+def test_notices_are_recognised_within_a_long_line(spark):
+    words = prose(random.Random(1), 400)
+    notices = {text: license_id for license_id, text in TEMPLATES} | {
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        " ".join(GPL_HEADER.split()): "GPL-2.0",
+        "A driving licence gives you the right to drive in public.": None,
+        "The general public has rights, and a warranty is one of them.": None,
+    }
+    cases = {
+        " ".join([*words[:place], notice, *words[place:]]): license_id
+        for notice, license_id in notices.items()
+        for place in (0, 200, 207, 400)
+    } | {"from " * 100 + "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
+    found = scan_licenses(files(spark, [(None, text) for text in cases]))
+    assert by_id(found, "license") == dict(enumerate(cases.values()))
