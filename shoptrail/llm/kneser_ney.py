@@ -68,7 +68,7 @@ def _count_grams(slices: Iterator[pa.RecordBatch], order: int) -> Iterator[Colum
         yield from (batch.columns for batch in summed(pending).to_batches())
 
 
-def _language() -> Column:
+def language_hash() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
@@ -76,7 +76,7 @@ def _last_bytes(gram: str, count: str) -> Column:
     return F.expr(f"{gram} & (shiftleft(1L, 8 * ({count})) - 1)")
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
+def discounts_by_order(counts: DataFrame) -> DataFrame:
     """Chen and Goodman's three discounts, from how many n-grams of an order have each count up to four."""
     n = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
     y = F.try_divide(n[1], n[1] + 2 * n[2])
@@ -88,6 +88,12 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language", "order").agg(discounts.alias("discounts"))
 
 
+def discount_of_count(trust_singletons: bool) -> Column:
+    """Which of a row's `discounts` applies to its `count`."""
+    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
+    return discount if trust_singletons else F.when(F.col("count") == 1, 1.0).otherwise(discount)
+
+
 def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons: bool = True) -> DataFrame:
     """The models (language, order, gram, own, backoff) of documents (text, lang). NULL is a language of its own.
 
@@ -98,7 +104,7 @@ def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons
     if not 1 < order <= MAX_ORDER:
         raise ValueError(f"the order must be from 2 to {MAX_ORDER}")
     count = partial(_count_grams, order=order)
-    partials = map_tasks(docs.select(_language(), "text"), count, "language bigint, gram bigint, count bigint")
+    partials = map_tasks(docs.select(language_hash(), "text"), count, "language bigint, gram bigint, count bigint")
     partials = partials.where(~_last_bytes("gram", "1").isin(list(foreign)))
     longest = store(partials.groupBy("language", "gram").agg(F.sum("count").alias("count")), "grams")
     # A shorter n-gram counts the distinct bytes that come before it.
@@ -110,11 +116,9 @@ def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons
 
     # At most 256 n-grams share a context.
     context = Window.partitionBy("language", "order", F.shiftright("gram", 8))
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    if not trust_singletons:
-        discount = F.when(F.col("count") == 1, 1.0).otherwise(discount)
+    discount = discount_of_count(trust_singletons)
     total = F.sum("count").over(context)
-    model = counts.join(store(_discounts(counts), "discounts"), ["language", "order"]).select(
+    model = counts.join(store(discounts_by_order(counts), "discounts"), ["language", "order"]).select(
         "language",
         "order",
         "gram",
@@ -212,7 +216,7 @@ def map_with_model(
     dealt into blocks, and each block is joined with the entries of its own distinct n-grams. The
     chances are the same either way.
     """
-    docs = docs.select(doc_id(), "lang", _language(), "text")
+    docs = docs.select(doc_id(), "lang", language_hash(), "text")
     entries, order = model.agg(F.count("*"), F.coalesce(F.max("order"), F.lit(1))).first()
     if entries * _ENTRY_BYTES <= broadcast_bytes:
         shared = docs.sparkSession.sparkContext.broadcast(HashedModel(model.toArrow(), order))

@@ -3,20 +3,21 @@
 Gibberish and markup surprise a language's model much more than prose does, and keyword stuffing much
 less. So each language gets a band around its usual perplexity. Markup symbols are kept out of the
 models' alphabet, so that a corpus full of them does not come to find them normal.
+
+Junk made of ordinary words looks normal to a model of bytes, so a model of words has its own bounds.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm import kneser_ney
+from shoptrail.llm import kneser_ney, word_model
 from shoptrail.llm.tasks import Columns
-from shoptrail.llm.words import NOT_BLANK, Words, gram_hashes
-from shoptrail.llm.working import store
+from shoptrail.llm.words import NOT_BLANK, Words, gram_hashes, text_digests
+from shoptrail.llm.working import store, store_only_result
 
 SYMBOLS = b"#*$%&|<>"
 _NOT_A_SYMBOL = bytes(byte for byte in range(256) if byte not in SYMBOLS)
@@ -35,6 +36,10 @@ class QualityRules:
     Boilerplate in many documents widens that range, so the band never starts below `min_ratio` times the
     median and never ends above `max_ratio` times the upper quartile. A language with fewer than
     `least_documents` distinct texts that pass the plain rules has no band.
+
+    A text's order gain is its unigram perplexity over its word perplexity. Below one, its words are likelier
+    at random than in this order. That rejects it where the language's lower quartile reaches `telling_gain`.
+    So does a unigram perplexity below `min_unigram_ratio` times the median: it has only the commonest words.
     """
 
     min_words: int = 50
@@ -44,6 +49,8 @@ class QualityRules:
     max_ratio: float = 2.0
     least_documents: int = 20
     min_ratio: float = 0.5
+    telling_gain: float = 1.2
+    min_unigram_ratio: float = 0.1
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -72,7 +79,7 @@ def _measure(docs: pa.RecordBatch, model: kneser_ney.HashedModel) -> Columns:
         [_repeated_lines(text) for text in texts],
         _repeated_words(words),
         docs["lang"],
-        [xxhash.xxh3_128_digest(text) for text in texts],
+        text_digests(docs["text"]),
         model.perplexities(docs),
     )
 
@@ -95,6 +102,25 @@ def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def word_bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
+    """(lang, lowest_gain, lowest_unigram), from all the rows."""
+    gain = F.exp(F.percentile(F.round(F.log("order_gain"), 4), 0.25))
+    unigram = F.exp(F.percentile(F.round(F.log("unigram_perplexity"), 4), 0.5))
+    languages = scores.groupBy("lang").agg(
+        F.when(gain >= rules.telling_gain, 1.0).otherwise(0.0).alias("lowest_gain"),
+        (rules.min_unigram_ratio * unigram).alias("lowest_unigram"),
+        F.count("*").alias("documents"),
+    )
+    return languages.where(F.col("documents") >= rules.least_documents).drop("documents")
+
+
+def _join_by_language(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """A left join in which NULL is a language of its own."""
+    renamed = {key: f"other_{key}" for key in ("lang", *keys)}
+    same = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
+
+
 def judge_quality(
     docs: DataFrame, reference: DataFrame | None = None, order: int = 5, rules: QualityRules = QualityRules()
 ) -> DataFrame:
@@ -111,8 +137,15 @@ def judge_quality(
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     measured = store(measure(docs, model).withColumn("base_failed", base_failed), "measures")
-    usual = measured.where("not base_failed").groupBy("lang", "digest").agg(F.min("perplexity").alias("perplexity"))
-    bands = store(perplexity_bands(usual, rules).withColumnRenamed("lang", "of"), "bands")
-    in_band = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
-    judged = measured.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of", "digest")
-    return judged.withColumn("kept", ~F.col("base_failed") & in_band)
+    spark = docs.sparkSession
+    words = store_only_result(spark, lambda: word_model.estimate(texts, trust_singletons=is_separate), "word-model")
+    scores = store_only_result(spark, lambda: word_model.perplexities(docs, words), "word-scores")
+    scores = scores.withColumn("order_gain", F.col("unigram_perplexity") / F.col("word_perplexity"))
+    measured = _join_by_language(measured, scores, "digest")
+    once = (F.min(name).alias(name) for name in ("perplexity", "order_gain", "unigram_perplexity"))
+    usual = store(measured.where("not base_failed").groupBy("lang", "digest").agg(*once), "usual")
+    bands = store(_join_by_language(perplexity_bands(usual, rules), word_bands(usual, rules)), "bands")
+    in_band = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
+    in_band &= (F.col("order_gain") >= F.col("lowest_gain")) & (F.col("unigram_perplexity") >= F.col("lowest_unigram"))
+    judged = _join_by_language(measured, bands).drop("digest")
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(True)))

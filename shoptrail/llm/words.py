@@ -44,6 +44,11 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_digests(texts: pa.Array) -> list[bytes]:
+    """A 128-bit hash of each text. NULL counts as empty."""
+    return [xxhash.xxh3_128_digest(text) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+
+
 def marked(data: np.ndarray, table: bytes) -> np.ndarray:
     """Which of the bytes the table marks."""
     return np.frombuffer(data.tobytes().translate(table), bool)

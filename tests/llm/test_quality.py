@@ -124,3 +124,14 @@ def test_copies_in_a_third_of_the_rows_change_no_verdict(spark):
         found = by_id(judge_quality(documents(spark, texts + [texts[copied]] * 51)), *columns)
         for doc_id, original in enumerate([*range(102), *[copied] * 51]):
             assert found[doc_id] == pytest.approx(alone[original])
+
+
+def test_junk_made_of_ordinary_words_is_rejected(spark):
+    rng = random.Random(4)
+    # The language of fixed phrases and its shuffled text are made up for the test.
+    phrases = [" ".join(f"{word}dorren" for word in prose(rng, 3)) for _ in range(300)]
+    usual = [" ".join([*rng.choices(phrases, k=40), *prose(rng, rng.randrange(80))]) for _ in range(100)]
+    shuffled = " ".join(rng.sample(words := usual[0].split(), len(words)))
+    found = by_id(judge_quality(documents(spark, [*usual, shuffled])), "kept", "lowest", "perplexity", "highest")
+    assert [found[doc_id][0] for doc_id in range(101)] == [True] * 100 + [False]
+    assert found[100][1] < found[100][2] < found[100][3]
