@@ -184,3 +184,13 @@ def test_communities_beat_the_categories_and_no_merge_improves_them(spark, sampl
     modularity, baseline = (sum(s for (a, b), s in pairs.items() if a == b) for pairs in (found, by_category))
     assert modularity > baseline + 0.05
     assert max(s for (a, b), s in found.items() if a != b) <= 1e-12
+
+
+def test_passes_store_nothing_and_move_as_the_joins_do(spark, spark_without_broadcasts, monkeypatch):
+    rng = random.Random(3)
+    rows = [action(n, session_id=f"s{n // 3}", click_product_id=n // 30 * 4 + rng.randrange(5)) for n in range(90)]
+    by_joins = product_communities(actions_frame(spark_without_broadcasts, rows))
+    written, write = [], workspace.write_table
+    monkeypatch.setattr(workspace, "write_table", lambda rows, path: written.append(path) or write(rows, path))
+    assert_same_rows(product_communities(actions_frame(spark, rows)), by_joins)
+    assert not [path for path in written if Path(path).name.startswith("communities-")]
