@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.behaviors import is_click, is_order, is_payment, is_present, is_product_click, is_search
 from shoptrail.functions.times import action_second, date_text, time_text
 from shoptrail.operators.ordering import in_order
+from shoptrail.operators.skew import aggregate_in_bounded_tasks
 from shoptrail.schema import BEHAVIOR_FIELDS, FIELDS, LIST_FIELDS, LIST_SEPARATOR
 
 # A foreign character or an empty entry. Matching the whole list would recurse once per entry.
@@ -17,7 +18,7 @@ _LIST_DEFECT = r"[^0-9,]|(\A|,)(,|\z)"
 
 def first_deliveries(actions: DataFrame) -> DataFrame:
     """One row per distinct action: the `seq` of its first delivery, and its `copy_count`."""
-    distinct = actions.groupBy(*FIELDS).agg(F.min("seq").alias("seq"), F.count("*").alias("copy_count"))
+    distinct = aggregate_in_bounded_tasks(actions, FIELDS, F.min("seq").alias("seq"), F.count("*").alias("copy_count"))
     return distinct.select("seq", *FIELDS, "copy_count")
 
 

@@ -80,6 +80,18 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return draws.where(F.col("_salts") >= HOT_KEY_SAMPLES)
 
 
+def aggregate_in_bounded_tasks(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy` and `agg` for distinct rows whose keys rarely repeat. The rows are read more than once.
+
+    Combining such rows before the shuffle saves nothing, and holds a whole input split in memory. So they
+    are dealt out first. Only the few hot keys are combined where they are read, which keeps them off one task.
+    """
+    digest = F.xxhash64(*keys)
+    hot = [row[0] for row in _hot_keys(rows.withColumn("_digest", digest).drop(*keys), ["_digest"]).collect()]
+    usual = in_bounded_tasks(rows.where(~digest.isin(hot)), rows.count(), *keys).groupBy(*keys).agg(*aggregates)
+    return usual.unionByName(rows.where(digest.isin(hot)).groupBy(*keys).agg(*aggregates)) if hot else usual
+
+
 def _salt(skewed: DataFrame, other: DataFrame, hot_keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one salt on the skewed side, and every salt on the other."""
     keys = hot_keys.drop("_salts").columns
