@@ -1,9 +1,12 @@
 """Steps that hold rows in memory get more tasks as the data grows, however the input is split."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import quality, skew
+from shoptrail.operators import categories, quality, skew
+from shoptrail.sources import workspace
 from tests.builders import action, actions_frame, assert_same_rows
 
 ROWS, ROWS_PER_TASK = 230, 10
@@ -20,8 +23,30 @@ def clicks(spark, monkeypatch):
     return actions_frame(spark, rows).coalesce(1)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the working tables written so far."""
+    plans, write = [], workspace.write_table
+    monkeypatch.setattr(workspace, "write_table", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path))
+    return plans
+
+
+def tasks_by(plan, first_key):
+    """The numbers of tasks of the shuffles whose keys start with this one."""
+    return [int(n) for n in re.findall(rf"Exchange hashpartitioning\({first_key}#[^)]*, (\d+)\)", plan)]
+
+
 def test_deduplication_deals_out_distinct_actions_and_counts_a_flood_of_copies(spark, clicks):
     flood = actions_frame(spark, [action(seq=1000 + n, user_id=None) for n in range(100)])
     found = quality.first_deliveries(clicks.union(flood))
     assert max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) <= 2 * ROWS_PER_TASK
     assert_same_rows(found.select("seq", "copy_count"), [(1000, 100), *((n + 1, 1) for n in range(ROWS))])
+
+
+def test_clean_categories_are_deduplicated_in_bounded_tasks(clicks, stored_plans):
+    assert_same_rows(categories.clean_top_categories(clicks), [(1, "7", ROWS, 0, 0, 0)])
+    assert tasks_by(stored_plans[0], "action_date") == [ROWS // ROWS_PER_TASK]
