@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import categories, quality, skew
+from shoptrail.operators import categories, conversion, quality, skew
 from shoptrail.sources import workspace
 from tests.builders import action, actions_frame, assert_same_rows
 
@@ -50,3 +50,8 @@ def test_deduplication_deals_out_distinct_actions_and_counts_a_flood_of_copies(s
 def test_clean_categories_are_deduplicated_in_bounded_tasks(clicks, stored_plans):
     assert_same_rows(categories.clean_top_categories(clicks), [(1, "7", ROWS, 0, 0, 0)])
     assert tasks_by(stored_plans[0], "action_date") == [ROWS // ROWS_PER_TASK]
+
+
+def test_clean_conversion_is_deduplicated_in_bounded_tasks(clicks, stored_plans):
+    assert_same_rows(conversion.clean_path_conversion(clicks), [(1, 2, ROWS // 2, ROWS // 2, 1.0)])
+    assert tasks_by(stored_plans[0], "action_date") == [ROWS // ROWS_PER_TASK]
