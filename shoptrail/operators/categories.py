@@ -17,7 +17,7 @@ from shoptrail.operators.behaviors import behavior_categories, category_events
 from shoptrail.operators.quality import first_deliveries
 from shoptrail.operators.ranking import hottest_first, rank_all, top_per_group, top_rows
 from shoptrail.operators.sessions import fast_sessions
-from shoptrail.operators.skew import Lookup
+from shoptrail.operators.skew import Lookup, in_bounded_tasks
 from shoptrail.operators.users import signed_in
 from shoptrail.schema import BEHAVIOR_FIELDS, COUNT_COLUMNS
 from shoptrail.sources.workspace import materialize
@@ -143,16 +143,28 @@ def category_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """
     dimensions = ("action_date", "area", "category_id")
     # Counting per session first shrinks what the cube multiplies by eight.
-    per_session = category_counts(actions, ["session_id", "action_date", "city_id"])
+    visit = ("session_id", "action_date", "area")
+    by_category = materialize(category_counts(with_area(actions, cities), visit), "session-categories")
+    overall = materialize(by_category.groupBy(*visit).agg(*summed_counts()), "session-totals")
+    per_session = by_category.withColumn("rollup_code", F.lit(0)).unionByName(
+        overall.withColumn("rollup_code", F.lit(1)), allowMissingColumns=True
+    )
+    # The calendar and the areas bound a session's rows of one category. Once they are together, its
+    # subtotals need no further shuffle, and each stands for one distinct session.
+    codes = [0, 2, 4, 6]
     return (
-        with_area(per_session, cities)
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_code"),
-            *summed_counts(),
-            F.count_distinct("session_id").alias("session_count"),
+        in_bounded_tasks(per_session, len(codes) * per_session.count(), "session_id", "category_id")
+        .withColumn("summed_over", F.explode(F.lit(codes)))
+        .groupBy(
+            F.expr("rollup_code + summed_over as rollup_code"),
+            F.expr("if(summed_over & 4 = 0, action_date, null) as action_date"),
+            F.expr("if(summed_over & 2 = 0, area, null) as area"),
+            "category_id",
+            "session_id",
         )
-        .select("rollup_code", *dimensions, *COUNT_COLUMNS, "session_count")
+        .agg(*summed_counts())
+        .groupBy("rollup_code", *dimensions)
+        .agg(*summed_counts(), F.count("session_id").alias("session_count"))
     )
 
 

@@ -55,3 +55,11 @@ def test_clean_categories_are_deduplicated_in_bounded_tasks(clicks, stored_plans
 def test_clean_conversion_is_deduplicated_in_bounded_tasks(clicks, stored_plans):
     assert_same_rows(conversion.clean_path_conversion(clicks), [(1, 2, ROWS // 2, ROWS // 2, 1.0)])
     assert tasks_by(stored_plans[0], "action_date") == [ROWS // ROWS_PER_TASK]
+
+
+def test_the_cube_shuffles_sessions_once_and_before_it_multiplies_them(spark, clicks):
+    cube = categories.category_cube(clicks, spark.createDataFrame([(1, "north")], "city_id bigint, area string"))
+    assert tasks_by(plan_of(cube), "session_id") == [4 * ROWS // ROWS_PER_TASK]
+    assert len(re.findall(r"Exchange .*session_id", plan_of(cube))) == 1
+    expected = [(code, ROWS, ROWS // 2) for code in range(8)]
+    assert_same_rows(cube.select("rollup_code", "click_count", "session_count"), expected)
