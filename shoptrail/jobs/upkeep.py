@@ -7,7 +7,7 @@ of earlier runs are never removed here: both jobs return their folders, for the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -64,12 +64,14 @@ class DatedActions:
         """Rewrite dates until no two files of one are together smaller than the target. Other dates stay untouched."""
         while True:
             plan = materialize(_files_wanted(self.files(), target_bytes), "compaction")
-            files_by_day = dict(plan.collect())
+            files_by_day = dict(plan.select(DAY, "wanted").collect())
             if not files_by_day:
                 return self.store.expire()
             rows = Lookup(plan, [DAY], stored=True).join(self.actions().where(F.col(DAY).isin(list(files_by_day))))
-            dealt = rows.repartition(sum(files_by_day.values()), DAY, F.pmod(F.hash("seq"), F.col("wanted")))
-            self._rewrite(dealt.drop("wanted"), list(files_by_day))
+            # A task sorts exactly one file. Hashing the dates would give some tasks several.
+            task = F.expr("int(first_file + pmod(hash(seq), wanted))")
+            dealt = rows.repartitionById(sum(files_by_day.values()), task)
+            self._rewrite(dealt.drop("wanted", "first_file"), list(files_by_day))
 
     def erase_dormant(self, cutoff: str) -> tuple[DataFrame, list[str]]:
         """Erase the users whose last real date lies before `cutoff`, and the guest actions of their sessions.
@@ -90,12 +92,14 @@ class DatedActions:
 
 
 def _files_wanted(files: DataFrame, target_bytes: int) -> DataFrame:
-    """The dates with files to merge, and how many files each should get."""
+    """The dates with files to merge, how many files each should get, and the number of its first among them all."""
     two_smallest = F.slice(F.sort_array(F.collect_list("file_size")), 1, 2).alias("smallest")
     dates = files.groupBy(DAY).agg(two_smallest, F.sum("file_size").alias("size"), F.count("*").alias("n"))
     # Merged rows may compress better than planned. Each pass leaves fewer files, so compaction ends.
     wanted = F.expr(f"greatest(1, least(n - 1, size div {target_bytes:d}))").alias("wanted")
-    return dates.where(f"smallest[0] + get(smallest, 1) < {target_bytes:d}").select(DAY, wanted)
+    plan = dates.where(f"smallest[0] + get(smallest, 1) < {target_bytes:d}").select(DAY, wanted)
+    # The calendar bounds this window.
+    return plan.withColumn("first_file", F.sum("wanted").over(Window.orderBy(DAY)) - F.col("wanted"))
 
 
 def _with_erasure(actions: DataFrame, cutoff: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.jobs import upkeep
 from shoptrail.operators import categories, conversion, quality, skew
 from shoptrail.sources import workspace
 from tests.builders import action, actions_frame, assert_same_rows
@@ -63,3 +64,12 @@ def test_the_cube_shuffles_sessions_once_and_before_it_multiplies_them(spark, cl
     assert len(re.findall(r"Exchange .*session_id", plan_of(cube))) == 1
     expected = [(code, ROWS, ROWS // 2) for code in range(8)]
     assert_same_rows(cube.select("rollup_code", "click_count", "session_count"), expected)
+
+
+def test_compaction_gives_each_new_file_a_task_of_its_own(spark, tmp_path):
+    table = upkeep.DatedActions(spark, str(tmp_path))
+    rows = actions_frame(spark, [action(86_400 * (n // 2)) for n in range(24)])
+    table.add(rows.withColumn("log_file", F.expr("string(seq % 2)")))
+    table.compact()
+    assert sorted(int(file.name.split("-")[1]) for file in tmp_path.glob("actions/**/*.parquet")) == list(range(12))
+    assert_same_rows(table.actions().select(rows.columns), rows)
