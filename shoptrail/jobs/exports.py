@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.behaviors import behavior_feeds
+from shoptrail.operators.behaviors import actions_of, behavior_feeds
 from shoptrail.operators.parsing import format_lines
-from shoptrail.sources.tables import write_table
+from shoptrail.schema import BEHAVIOR_FIELDS
+from shoptrail.sources.filesystem import create_marker, exists
 from shoptrail.sources.textlog import write_lines
 
 
@@ -18,5 +19,15 @@ def export_log(actions: DataFrame, output: str) -> DataFrame:
 
 
 def export_feeds(actions: DataFrame, output: str) -> DataFrame:
-    """Write the folders `feed=click`, `feed=order` and `feed=payment` in one pass, and return their rows."""
-    return write_table(behavior_feeds(actions), output, ["feed"])
+    """Write the folders `feed=click`, `feed=order` and `feed=payment` into a new one, and return their rows.
+
+    Each feed is written on its own, as a partitioned write would sort every input split in memory.
+    """
+    spark = actions.sparkSession
+    if exists(spark, output):
+        raise FileExistsError(output)
+    for behavior in BEHAVIOR_FIELDS:
+        feed = behavior_feeds(actions_of(actions, behavior)).where(F.col("feed") == behavior)
+        feed.drop("feed").write.parquet(f"{output}/feed={behavior}")
+    create_marker(spark, f"{output}/_SUCCESS")
+    return spark.read.schema(behavior_feeds(actions).schema).parquet(output)

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shoptrail.jobs import upkeep
+from shoptrail.jobs import exports, upkeep
 from shoptrail.operators import categories, conversion, quality, skew
 from shoptrail.sources import workspace
 from tests.builders import action, actions_frame, assert_same_rows
@@ -73,3 +74,18 @@ def test_compaction_gives_each_new_file_a_task_of_its_own(spark, tmp_path):
     table.compact()
     assert sorted(int(file.name.split("-")[1]) for file in tmp_path.glob("actions/**/*.parquet")) == list(range(12))
     assert_same_rows(table.actions().select(rows.columns), rows)
+
+
+def test_feeds_are_written_without_a_sort_and_replace_nothing(clicks, tmp_path, monkeypatch):
+    sorted_by, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        sorted_by.extend(options.get("partitionBy") or [])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    feeds = exports.export_feeds(clicks, str(tmp_path / "feeds"))
+    assert_same_rows(feeds.select("seq", "feed", "product_ids"), [(n + 1, "click", str(n)) for n in range(ROWS)])
+    assert not sorted_by
+    with pytest.raises(FileExistsError):
+        exports.export_feeds(clicks, str(tmp_path))
