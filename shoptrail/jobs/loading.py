@@ -19,7 +19,7 @@ from shoptrail.operators.parsing import (
     rejections,
 )
 from shoptrail.operators.ranking import rank_all
-from shoptrail.operators.skew import Lookup
+from shoptrail.operators.skew import Lookup, aggregate_in_bounded_tasks, bounded_task_count
 from shoptrail.schema import ACTIONS, FIELDS
 from shoptrail.sources.store import Store
 from shoptrail.sources.tables import gathered, same_partitions, write_table
@@ -129,8 +129,11 @@ class ActionTable:
         """Start the table from existing actions with a bigint `seq`. They are kept as they are, repeats included."""
         if self.store.commit_count():
             raise FileExistsError(f"{self.store.root} already holds a table")
+        rows = with_day(actions.to(ACTIONS)).withColumn("merged_in", F.lit(False))
+        # A writer sorts its rows by day. Ranges bound them, however large a day or an input split is.
+        dealt = rows.repartitionByRange(bounded_task_count(actions.sparkSession, actions.count()), DAY, "seq")
         with self.store.commit("create") as commit:
-            commit.append("actions", with_day(actions.to(ACTIONS)).withColumn("merged_in", F.lit(False)), [DAY])
+            commit.append("actions", dealt, [DAY])
 
     def merge(self, lines: DataFrame) -> None:
         """Insert each action of the lines that the table lacks, once, and quarantine new bad lines."""
@@ -146,14 +149,12 @@ class ActionTable:
     def _missing(self, offered: DataFrame) -> DataFrame:
         """The distinct offered actions that the table lacks, each with the `seq` of its first line."""
         # Equal actions have equal dates, so only the days that the lines touch are read.
-        held = same_partitions(self.actions(), offered, DAY).select(*(with_marker(name).alias(name) for name in FIELDS))
-        # Grouping, unlike an anti join, combines the copies of an action before the shuffle.
-        return (
-            offered.unionByName(held, allowMissingColumns=True)
-            .groupBy(*FIELDS)
-            .agg(F.min("seq").alias("seq"), F.bool_or(F.isnull("seq")).alias("is_held"))
-            .where("not is_held")
-        )
+        held = same_partitions(self.actions(), offered, DAY)
+        held = held.select(F.col("seq").alias("held_seq"), *(with_marker(name).alias(name) for name in FIELDS))
+        both = offered.select("seq", *FIELDS).unionByName(held, allowMissingColumns=True)
+        # Grouping, unlike an anti join, can combine a flood of copies before the shuffle.
+        found = F.min("seq").alias("seq"), F.bool_or(F.isnull("seq")).alias("is_held")
+        return aggregate_in_bounded_tasks(both, FIELDS, *found).where("not is_held")
 
     def _numbered(self, missing: DataFrame) -> DataFrame:
         last_seq = self.actions().agg(F.zeroifnull(F.max("seq"))).scalar()

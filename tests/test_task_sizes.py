@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shoptrail.jobs import exports, upkeep
+from shoptrail.jobs import exports, loading, upkeep
 from shoptrail.operators import categories, conversion, quality, skew
 from shoptrail.sources import workspace
-from tests.builders import action, actions_frame, assert_same_rows
+from tests.builders import action, actions_frame, assert_same_rows, log_line
 
 ROWS, ROWS_PER_TASK = 230, 10
 
@@ -89,3 +89,13 @@ def test_feeds_are_written_without_a_sort_and_replace_nothing(clicks, tmp_path,
     assert not sorted_by
     with pytest.raises(FileExistsError):
         exports.export_feeds(clicks, str(tmp_path))
+
+
+def test_an_action_table_is_stored_and_merged_in_bounded_tasks(spark, clicks, stored_plans, tmp_path):
+    table = loading.ActionTable(spark, str(tmp_path))
+    table.create(clicks)
+    assert len(list(tmp_path.glob("actions/**/*.parquet"))) == ROWS // ROWS_PER_TASK
+    lines = [(1, "a.log", log_line(clicks.first().asDict())), (2, "a.log", log_line(action()))]
+    table.merge(spark.createDataFrame(lines, "seq bigint, log_file string, line string"))
+    assert tasks_by(stored_plans[1], "action_date") == [ROWS // ROWS_PER_TASK + 1]
+    assert_same_rows(table.actions().groupBy("merged_in").count(), [(False, ROWS), (True, 1)])
