@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shoptrail.jobs import exports, loading, upkeep
 from shoptrail.operators import categories, conversion, quality, skew
 from shoptrail.sources import workspace
+from shoptrail.streaming.base import stream_actions
+from shoptrail.streaming.ingest import FirstDeliveries
 from tests.builders import action, actions_frame, assert_same_rows, log_line
 
 ROWS, ROWS_PER_TASK = 230, 10
@@ -99,3 +101,11 @@ def test_an_action_table_is_stored_and_merged_in_bounded_tasks(spark, clicks, st
     table.merge(spark.createDataFrame(lines, "seq bigint, log_file string, line string"))
     assert tasks_by(stored_plans[1], "action_date") == [ROWS // ROWS_PER_TASK + 1]
     assert_same_rows(table.actions().groupBy("merged_in").count(), [(False, ROWS), (True, 1)])
+
+
+def test_a_landed_file_is_dealt_out_before_its_copies_are_combined(spark, clicks, tmp_path):
+    landing, job = str(tmp_path / "landing"), FirstDeliveries(spark, str(tmp_path / "job"))
+    assert "Exchange" in plan_of(job.transform(clicks)).rpartition("partial_min")[2]
+    clicks.union(clicks).write.parquet(landing)
+    job.catch_up(stream_actions(spark, landing), partitions=3)
+    assert_same_rows(job.result(), clicks.drop("seq"))
