@@ -14,7 +14,7 @@ from shoptrail.functions.behaviors import with_marker
 from shoptrail.models.holdout import is_training
 from shoptrail.operators.products import product_clicks
 from shoptrail.operators.ranking import commonest, rank_all, top_per_group
-from shoptrail.operators.skew import Lookup, count_up
+from shoptrail.operators.skew import Lookup, aggregate_in_bounded_tasks, count_up, in_bounded_tasks
 from shoptrail.operators.users import signed_in
 from shoptrail.sources.workspace import materialize
 
@@ -53,13 +53,12 @@ def recommend_products(actions: DataFrame, cutoff: str, n: int = 10, prior_visit
     clicks = product_clicks(signed_in(actions)).where(is_training(cutoff))
     logged_category = with_marker("click_category_id").alias("logged_category")
     clicks = clicks.select("seq", "user_id", "session_id", "product_id", logged_category)
-    clicks = _catalogue(clicks).join(clicks).select("user_id", "session_id", "product_id", "category")
-    clicks = materialize(clicks.distinct(), "training-clicks")
+    once = aggregate_in_bounded_tasks(clicks, ["user_id", "session_id", "product_id"], F.count("*").alias("n"))
+    clicks = materialize(_catalogue(clicks).join(materialize(once.drop("n"), "distinct-clicks")), "training-clicks")
     seen = materialize(clicks.drop("session_id").distinct(), "seen-products")
 
-    tastes = clicks.groupBy("user_id", "category").agg(
-        F.count_distinct("session_id").alias("visits"), F.count_distinct("product_id").alias("products")
-    )
+    counts = F.count_distinct("session_id").alias("visits"), F.count_distinct("product_id").alias("products")
+    tastes = aggregate_in_bounded_tasks(clicks, ["user_id", "category"], *counts)
     # Looking n places further than the user has clicked products of a shelf always finds n new ones.
     browsed = (
         tastes.selectExpr("*", _SHELVES)
@@ -67,7 +66,10 @@ def recommend_products(actions: DataFrame, cutoff: str, n: int = 10, prior_visit
         .agg(F.sum("visits").alias("visits"), (F.sum("products") + n).alias("depth"))
     )
     browsed = materialize(browsed, "browsed-shelves")
-    offers = _shelves(seen).join(count_up(browsed, "place", "depth", ["user_id", "shelf"], _PLACES_PER_TASK))
+    places = count_up(browsed, "place", "depth", ["user_id", "shelf"], _PLACES_PER_TASK)
+    place_count = browsed.agg(F.sum("depth")).first()[0] or 0
+    # A product is on two shelves at most, so no user is offered it more often.
+    offers = in_bounded_tasks(_shelves(seen).join(places, count=place_count), place_count, "user_id", "product_id")
     appeal = F.expr("if(shelf = 'shop', 0, visits) * shelf_share") + prior_visits * F.col("shop_share")
     candidates = (
         offers.groupBy("user_id", "product_id")

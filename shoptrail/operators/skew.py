@@ -159,9 +159,14 @@ class Lookup:
         """The same lookup under other column names."""
         return self.derived(self.table.withColumnsRenamed(names), [names.get(key, key) for key in self.keys])
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with `rows` on the left. Salts come from all their columns, so they should be distinct."""
+    def join(self, rows: DataFrame, how: str = "inner", count: int | None = None) -> DataFrame:
+        """Join with `rows` on the left. Salts come from all their columns, so they should be distinct.
+
+        Given their `count`, each task sorts a bounded number of them.
+        """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         salted, copies = _salt(rows, self.table, _hot_keys(rows, self.keys), "_salt")
+        if count is not None:
+            salted, copies = (in_bounded_tasks(side, count, *self.keys, "_salt") for side in (salted, copies))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import exports, loading, upkeep
+from shoptrail.models.recommendations import recommend_products
 from shoptrail.operators import categories, conversion, quality, skew
 from shoptrail.sources import workspace
 from shoptrail.streaming.base import stream_actions
@@ -109,3 +110,10 @@ def test_a_landed_file_is_dealt_out_before_its_copies_are_combined(spark, clicks
     clicks.union(clicks).write.parquet(landing)
     job.catch_up(stream_actions(spark, landing), partitions=3)
     assert_same_rows(job.result(), clicks.drop("seq"))
+
+
+def test_offers_are_ranked_in_bounded_tasks(clicks):
+    best = recommend_products(clicks, "2024-03-04", n=1)
+    # Each user has clicked two products, and so looks three places down two shelves.
+    assert 6 * (ROWS // 2) // ROWS_PER_TASK in tasks_by(plan_of(best), "user_id")
+    assert_same_rows(best.select("user_id", "product_id"), [(user, 0 if user else 2) for user in range(ROWS // 2)])
