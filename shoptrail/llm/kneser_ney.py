@@ -76,9 +76,12 @@ def _last_bytes(gram: str, count: str) -> Column:
     return F.expr(f"{gram} & (shiftleft(1L, 8 * ({count})) - 1)")
 
 
-def discounts_by_order(counts: DataFrame) -> DataFrame:
-    """Chen and Goodman's three discounts, from how many n-grams of an order have each count up to four."""
-    n = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
+def discounts_by_order(counts: DataFrame, kinds: Column | int = 1) -> DataFrame:
+    """Chen and Goodman's three discounts, from how many n-grams of an order have each count up to four.
+
+    Each row stands for `kinds` n-grams.
+    """
+    n = {count: F.sum(F.when(F.col("count") == count, kinds).otherwise(0)) for count in (1, 2, 3, 4)}
     y = F.try_divide(n[1], n[1] + 2 * n[2])
     estimates = {count: count - (count + 1) * y * F.try_divide(n[count + 1], n[count]) for count in (1, 2, 3)}
     usable = F.lit(True)
@@ -88,10 +91,10 @@ def discounts_by_order(counts: DataFrame) -> DataFrame:
     return counts.groupBy("language", "order").agg(discounts.alias("discounts"))
 
 
-def discount_of_count(trust_singletons: bool) -> Column:
+def discount_of_count(trust_singletons: bool, count: str = "count", discounts: str = "discounts") -> Column:
     """Which of a row's `discounts` applies to its `count`."""
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    return discount if trust_singletons else F.when(F.col("count") == 1, 1.0).otherwise(discount)
+    discount = F.element_at(discounts, F.least(count, F.lit(3)).cast("int"))
+    return discount if trust_singletons else F.when(F.col(count) == 1, 1.0).otherwise(discount)
 
 
 def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons: bool = True) -> DataFrame:

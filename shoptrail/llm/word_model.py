@@ -1,25 +1,90 @@
 """Interpolated modified Kneser-Ney models of each language, over all its words and pairs of words.
 
-Words are 64-bit hashes, and a context also holds its language. The model grows with the corpus, so it
-stays distributed: each block of documents is joined with the entries that it needs.
+Words are 64-bit hashes, and a context also holds its language. The logarithm of a text's chance is a
+sum: its language's floor for every word, and a term for each word and pair that the model knows. So
+texts are never shuffled. Their hashes travel in lists to the shards of the model, which grows with
+the corpus and stays distributed.
+
+Hashes take more room than compressed text, so a large corpus is read in several waves. Each shuffles
+its share of the hashes, and frees those files before the next one starts.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.kneser_ney import HashArray, discount_of_count, discounts_by_order, language_hash
-from shoptrail.llm.tasks import Columns, map_group_pairs, map_groups, map_slices, slices_of
+from shoptrail.llm.kneser_ney import discount_of_count, discounts_by_order, language_hash
+from shoptrail.llm.tasks import Columns, map_group_pairs, map_groups, map_slices, map_tasks
 from shoptrail.llm.words import Words, offsets_of, text_digests
-from shoptrail.llm.working import store
+from shoptrail.llm.working import store, store_only_parts
+from shoptrail.operators.skew import broadcast_if_small
 
-# Stand-ins for words: the start or end of a text, and the contexts of the two models of single words.
-_EDGE, _CONTINUATION, _FREQUENCY = 0x243F6A8885A308D3, 0x13198A2E03707344, 0x452821E638D01377
-_SCORES = "lang string, digest binary, word_perplexity double, unigram_perplexity double"
+# Stands in for a word at the start and at the end of a text.
+_EDGE = 0x243F6A8885A308D3
 _ROW_BYTES = 24
+_WAVE_BITS = 2
+_SHARDS_IN_ONE_WAVE = 16
+_SLICES_PER_CHUNK = 8
+# No word beyond so many of the commonest per shard can fill more than an eighth of one.
+_COMMON_PER_SHARD = 8
+# The models by order: of how often words occur, of how many words they follow, and of pairs.
+_ORDERS = ("frequency", "continuation", "pair")
+_TERMS = ("in_order", "alone")
+_SUMS = "lang string, digest binary, words bigint, in_order double, alone double"
+_CELL = f"chunk bigint, texts array<struct<{_SUMS}>>, row array<int>"
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """The hashes whose lowest `bits` are `number`. Their other bits spread them over `shards`."""
+
+    number: int
+    bits: int
+    shards: int
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes & (2**self.bits - 1) == self.number
+
+    def shard(self, hashes: np.ndarray | int) -> np.ndarray | int:
+        return (hashes >> self.bits) % self.shards
+
+    def of(self, rows: DataFrame, key: str) -> DataFrame:
+        """The wave's rows, each with its `shard`."""
+        shard = F.pmod(F.shiftright(key, self.bits), F.lit(self.shards))
+        return rows.where(F.col(key).bitwiseAND(2**self.bits - 1) == self.number).withColumn("shard", shard)
+
+
+def _waves(docs: DataFrame, shard_bytes: int) -> list[_Wave]:
+    """Waves that have between them a shard for each `shard_bytes` of text."""
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    bits = _WAVE_BITS if size > _SHARDS_IN_ONE_WAVE * shard_bytes else 0
+    return [_Wave(number, bits, size // (shard_bytes << bits) + 1) for number in range(2**bits)]
+
+
+def _chunks(slices: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    while chunk := list(islice(slices, _SLICES_PER_CHUNK)):
+        yield chunk
+
+
+def _grouped(rows: pa.Table, keys: list[str], how: str) -> pa.Table:
+    """The keys, and the aggregate of each other column under that column's name."""
+    others = [name for name in rows.column_names if name not in keys]
+    groups = rows.group_by(keys, use_threads=False).aggregate([(name, how) for name in others])
+    return groups.rename_columns({f"{name}_{how}": name for name in others})
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
 
 
 def _pairs(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -30,69 +95,223 @@ def _pairs(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return language, context, np.insert(hashes, words.offsets[1:], _EDGE), offsets_of(words.counts + 1)
 
 
-def _count_pairs(docs: pa.RecordBatch) -> Columns:
-    language, context, word, _ = _pairs(docs)
-    _, firsts, counts = np.unique(context << 1 ^ word, return_index=True, return_counts=True)
-    return language[firsts], context[firsts], word[firsts], counts
+def _common_words(docs: DataFrame, shards: int) -> np.ndarray:
+    """The commonest words in about a shard's worth of text. They steer how pairs are spread, never a count."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        return np.unique(_pairs(batch)[2], return_counts=True)
+
+    sample = docs.sample(1 / shards, seed=0)
+    counts = map_slices(sample, count, "word bigint, count bigint").groupBy("word").sum("count")
+    return counts.orderBy(F.desc("sum(count)")).limit(_COMMON_PER_SHARD * shards).toArrow()["word"].to_numpy()
+
+
+def _deal_pairs(slices: Iterator[pa.RecordBatch], common: np.ndarray, wave: _Wave) -> Iterator[Columns]:
+    """Lists of counted pairs for each shard. A word's pairs all go to one, unless it is a common word."""
+    common = pd.Index(common)
+
+    def pairs_of(docs: pa.RecordBatch) -> pa.Table:
+        language, context, word, _ = _pairs(docs)
+        route = np.where(common.get_indexer(word) < 0, word, word ^ context >> 1)
+        held = np.flatnonzero(wave.holds(route))
+        columns = [wave.shard(route[held]), language[held], context[held], word[held], np.ones_like(held)]
+        return pa.table(columns, ["shard", "language", "context", "word", "count"])
+
+    for chunk in _chunks(slices):
+        pairs = _grouped(pa.concat_tables(map(pairs_of, chunk)), ["shard", "language", "context", "word"], "sum")
+        yield from (batch.columns for batch in _grouped(pairs, ["shard", "language"], "list").to_batches())
 
 
-def _entries(counts: DataFrame, trust_singletons: bool) -> DataFrame:
-    """Each context's backoff, and each word's own chance in it. Single words back off to an even chance."""
-    counts = counts.join(store(discounts_by_order(counts), "word-discounts"), ["language", "order"])
-    counts = counts.withColumn("discount", discount_of_count(trust_singletons))
-    shares = F.when(F.max("order") == 2, 1).otherwise(F.count("*") + 1)
-    backoff = F.sum("discount") / F.sum("count") / shares
-    contexts = counts.groupBy("context").agg(F.sum("count").alias("total"), backoff.alias("value"))
-    # A context that backs off fully is the same as an unknown one.
-    contexts = store(contexts.where("value < 1"), "word-contexts")
-    own = counts.where("count > discount").join(contexts, "context")
-    own = own.selectExpr("shiftleft(context, 1) ^ word as key", "(count - discount) / total as value")
-    return own.union(contexts.select("context", "value")).withColumn("value", F.col("value").cast("float"))
+def _count_shard(cells: pa.Table, least: int) -> Columns:
+    """The pairs seen at least so often, then all words without a context. Each has its word's number of contexts."""
+    language = np.repeat(cells["language"].to_numpy(), pc.list_value_length(cells["word"]).to_numpy())
+    pairs = pa.table({"language": language} | {name: _flat(cells[name]) for name in ("context", "word", "count")})
+    pairs = _grouped(pairs, ["language", "context", "word"], "sum")
+    language, context, word, count = (column.to_numpy() for column in pairs.columns)
+    numbers, distinct = pd.factorize(word ^ language)
+    one_per_word = np.empty(len(distinct), np.int64)
+    one_per_word[numbers] = np.arange(len(numbers))
+    kept = np.flatnonzero(count >= least)
+    # A word's pairs compress better side by side.
+    kept = kept[np.argsort(numbers[kept])]
+    rows = np.concatenate([kept, one_per_word])
+    counts = np.concatenate([count[kept], np.bincount(numbers, count).astype(np.int64)])
+    contexts = pa.array(context[rows], mask=np.arange(len(rows)) >= len(kept))
+    return language[rows], contexts, word[rows], counts, np.bincount(numbers)[numbers[rows]]
 
 
-def estimate(docs: DataFrame, trust_singletons: bool = True) -> DataFrame:
-    """The models (key, value) of documents (text, lang), beside the smoothed frequencies of their words."""
-    schema = "language bigint, context bigint, word bigint, count bigint"
-    partials = map_slices(docs.select(language_hash(), "text"), _count_pairs, schema)
-    pairs = store(partials.groupBy("language", "context", "word").agg(F.sum("count").alias("count")), "word-pairs")
-    kinds = F.expr(f"stack(2, 1, language ^ {_CONTINUATION}, contexts, 0, language ^ {_FREQUENCY}, times)")
-    words = pairs.groupBy("language", "word").agg(F.count("*").alias("contexts"), F.sum("count").alias("times"))
-    words = store(words, "words").select("language", "word", kinds.alias("order", "context", "count"))
-    return _entries(pairs.withColumn("order", F.lit(2)).unionByName(words), trust_singletons)
+def _count(docs: DataFrame, waves: list[_Wave], least: int) -> tuple[DataFrame, DataFrame]:
+    """All words, and the pairs seen at least so often, with their `count` and the word's number of `contexts`."""
+    common, parts = _common_words(docs, sum(wave.shards for wave in waves)), []
+    dealt = "shard bigint, language bigint, context array<bigint>, word array<bigint>, count array<int>"
+    summed = "language bigint, context bigint, word bigint, count bigint, contexts bigint"
+    for wave in waves:
+        cells = map_tasks(docs, partial(_deal_pairs, common=common, wave=wave), dealt)
+        parts.append(store(map_groups(cells, ["shard"], partial(_count_shard, least=least), summed), "word-pairs"))
+    counted = reduce(DataFrame.union, parts)
+    sums = F.sum("count").alias("count"), F.sum("contexts").alias("contexts"), F.count("*").alias("shards")
+    words = store(counted.where("context is null").groupBy("language", "word").agg(*sums), "words")
+    spread = store(words.where("shards > 1").selectExpr("language", "word", "contexts as in_all"), "common-words")
+    pairs = counted.where("context is not null").join(broadcast_if_small(spread), ["language", "word"], "left")
+    return words, pairs.withColumn("contexts", F.coalesce("in_all", "contexts"))
 
 
-def _wanted_keys(block: pa.Table) -> Columns:
-    parts = []
-    for docs in slices_of(block.to_batches()):
-        language, previous, word, _ = _pairs(docs)
-        for context in (previous, language ^ _CONTINUATION, language ^ _FREQUENCY):
-            parts += [pa.array(context).unique(), pa.array(context << 1 ^ word).unique()]
-    keys = pa.chunked_array(parts).unique()
-    return np.full(len(keys), block["block"][0].as_py()), keys
+def _languages(words: DataFrame, pairs: DataFrame, trust_singletons: bool) -> DataFrame:
+    """For each language and order: its `discounts`, its `total` count, and the `floor` chance of an unknown word."""
+    names = "as (order, count, kinds)"
+    # Every pair is first taken as seen once. Those that are listed then move to their own count.
+    of_words = words.selectExpr("language", f"stack(3, 0, count, 1L, 1, contexts, 1L, 2, 1L, contexts) {names}")
+    listed = pairs.groupBy("language", "count").agg(F.count("*").alias("n"))
+    counts = of_words.union(listed.selectExpr("language", f"stack(2, 2, count, n, 2, 1L, -n) {names}"))
+    counts = store(counts.groupBy("language", "order", "count").agg(F.sum("kinds").alias("kinds")), "word-counts")
+    kinds, total = F.col("kinds"), F.expr("sum(kinds * count)")
+    floor = F.sum(kinds * discount_of_count(trust_singletons)) / total / (F.sum(kinds) + 1)
+    orders = counts.join(discounts_by_order(counts, kinds), ["language", "order"])
+    orders = orders.groupBy("language", "order", "discounts").agg(total.alias("total"), floor.alias("floor"))
+    facts = F.struct("discounts", "total", "floor")
+    columns = (F.max(F.when(F.col("order") == order, facts)).alias(name) for order, name in enumerate(_ORDERS))
+    return store(orders.groupBy("language").agg(*columns), "word-discounts")
 
 
-def _score_block(block: pa.Table, entries: pa.Table) -> Iterator[Columns]:
-    model = HashArray.of(entries["key"].to_numpy(), entries["value"].to_numpy())
+def _entries(docs: DataFrame, trust_singletons: bool, shard_bytes: int) -> Iterator[DataFrame]:
+    """The rows of `estimate`, a part at a time."""
 
-    def chances(context: np.ndarray, word: np.ndarray, lower: np.ndarray | float = 1.0) -> np.ndarray:
-        return model.get(context << 1 ^ word, 0) + model.get(context, 1) * lower
+    def own(order: str, count: str) -> Column:
+        return F.col(count) - discount_of_count(trust_singletons, count, f"{order}.discounts")
 
-    for docs in slices_of(block.to_batches()):
-        language, context, word, offsets = _pairs(docs)
-        in_order = chances(context, word, chances(language ^ _CONTINUATION, word))
-        logs = np.add.reduceat(np.log([in_order, chances(language ^ _FREQUENCY, word)]), offsets[:-1], axis=1)
-        yield docs["lang"], text_digests(docs["text"]), *np.exp(-logs / np.diff(offsets))
+    def over_floor(order: str, count: str) -> Column:
+        return 1 + own(order, count) / F.col(f"{order}.total") / F.col(f"{order}.floor")
 
+    def entries(rows: DataFrame, key: str, *chances: Column) -> DataFrame:
+        terms = (F.log(chance).cast("float").alias(name) for name, chance in zip(_TERMS, chances))
+        return rows.select(F.expr(key).alias("key"), "count", *terms)
 
-def perplexities(docs: DataFrame, model: DataFrame, block_bytes: int = 2**24) -> DataFrame:
-    """(lang, digest, word_perplexity, unigram_perplexity) for each distinct text of `docs` (doc_id, text, lang).
+    # What is discounted fully adds nothing to a text's sum, and needs no entry.
+    waves, least = _waves(docs, shard_bytes), 1 if trust_singletons else 2
+    words, pairs = _count(docs, waves, least)
+    languages = _languages(words, pairs, trust_singletons)
+    floors = languages.withColumn("count", F.expr("0L"))
+    yield entries(floors, "language", F.col("continuation.floor"), F.col("frequency.floor"))
+
+    languages = broadcast_if_small(languages)
+    claims = pairs.join(languages, "language").groupBy("context").agg(F.sum(own("pair", "count")).alias("claimed"))
+    words = words.where(F.col("count") >= least).withColumn("context", F.expr("word ^ language"))
+    spare = F.expr("count - coalesce(claimed, 0) as spare")
+    words = words.join(claims, "context", "left").select("language", "context", "count", "contexts", spare)
+    words = store(words, "word-contexts")
+    # Each word of a text is also the context of the next, so its term holds that context's backoff.
+    continuation = over_floor("continuation", "contexts")
+    in_order = continuation * F.col("spare") / F.col("count")
+    yield entries(words.join(languages, "language"), "context", in_order, over_floor("frequency", "count"))
+
+    over_backoff = 1 + own("pair", "count") / F.col("spare") / continuation / F.col("continuation.floor")
+    for wave in waves:
+        part = wave.of(pairs, "context").join(wave.of(words, "context").select("context", "spare"), "context")
+        yield entries(part.join(languages, "language"), "shiftleft(context, 1) ^ word", over_backoff, F.lit(1))
+
+
+def estimate(docs: DataFrame, trust_singletons: bool = True, shard_bytes: int = 2**22) -> DataFrame:
+    """The stored models (key, count, in_order, alone) of documents (text, lang), which are read several times.
+
+    `in_order` is a term of the model of pairs, and `alone` one of the words' smoothed frequencies. The key
+    is a word's or a pair's, or with a count of 0 a language's, whose terms are its floors.
+    """
+    docs = docs.select(language_hash(), "text")
+    return store_only_parts(docs.sparkSession, lambda: _entries(docs, trust_singletons, shard_bytes), "word-model")
+
+
+class _Terms:
+    """Rows of `estimate` in the form that tasks query."""
+
+    def __init__(self, entries: pa.Table):
+        keys = pd.Index(entries["key"].to_numpy())
+        first = ~keys.duplicated()
+        self.keys, self.terms = keys[first], [entries[name].to_numpy()[first] for name in _TERMS]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which of the keys are known, and the terms of those."""
+        places = self.keys.get_indexer(keys)
+        known = places >= 0
+        places = places[known]
+        return known, [terms[places] for terms in self.terms]
+
+
+def _commonest(model: DataFrame, most: int) -> DataFrame:
+    """At most so many entries, by their counts. These take no more values than twice the root of the corpus's words."""
+    least = 1
+    for count, entries in sorted(model.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if (most := most - entries) < 0:
+            least = count + 1
+            break
+    return model.where(F.col("count") >= least)
+
+
+def _ask(slices: Iterator[pa.RecordBatch], commonest: Broadcast, wave: _Wave) -> Iterator[Columns]:
+    """For each chunk, its texts with the sums of their common terms, and for each shard a list of their other keys."""
+    for number, chunk in enumerate(_chunks(slices)):
+        texts, asked, content = [], [], xxhash.xxh3_64(seed=TaskContext.get().partitionId() << 32 | number)
+        for docs in chunk:
+            _, context, word, offsets = _pairs(docs)
+            keys, words = np.concatenate([context, context << 1 ^ word]), np.diff(offsets)
+            held = np.flatnonzero(wave.holds(keys))
+            keys, rows = keys[held], np.tile(np.repeat(np.arange(len(docs), dtype=np.int32), words), 2)[held]
+            known, terms = commonest.value.find(keys)
+            sums = [pa.array(np.bincount(rows[known], values, len(docs)), pa.float64()) for values in terms]
+            keys, rows = keys[~known], rows[~known] + sum(map(len, texts))
+            asked.append(pa.table({"shard": wave.shard(keys), "key": keys, "row": rows}))
+            digests = text_digests(docs["text"])
+            content.update(b"".join(digests) + docs["language"].to_numpy().tobytes())
+            columns = [docs["lang"], digests, words * (wave.number == 0), *sums]
+            texts.append(pa.StructArray.from_arrays(columns, ["lang", "digest", "words", *_TERMS]))
+        name, texts = content.intdigest() >> 1, pa.concat_arrays(texts)
+        yield [wave.shard(name)], [[]], [name], pa.ListArray.from_arrays([0, len(texts)], texts), [[]]
+        for cells in _grouped(pa.concat_tables(asked), ["shard"], "list").to_batches():
+            yield cells["shard"], cells["key"], [name] * len(cells), [[]] * len(cells), cells["row"]
+
+
+def _answer(asked: pa.Table, entries: pa.Table) -> Iterator[Columns]:
+    model = _Terms(entries)
+    for cells in asked.to_batches():
+        known, terms = model.find(_flat(cells["key"]))
+        offsets = offsets_of(known)[offsets_of(pc.list_value_length(cells["key"]).to_numpy())].astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (_flat(cells["row"])[known], *terms))
+        yield cells["chunk"], cells["texts"], *lists
+
+
+def _add_answers(cells: pa.Table) -> Columns:
+    *texts, in_order, alone = pc.list_flatten(cells["texts"]).combine_chunks().flatten()
+    sums, rows = [np.array(in_order), np.array(alone)], _flat(cells["row"])
+    for name, totals in zip(_TERMS, sums):
+        np.add.at(totals, rows, _flat(cells[name]).astype(float))
+    return *texts, *sums
+
+
+def perplexities(
+    docs: DataFrame, model: DataFrame, shard_bytes: int = 2**22, broadcast_entries: int = 2**20
+) -> DataFrame:
+    """(lang, digest, word_perplexity, unigram_perplexity) for each distinct text of `docs` (text, lang).
 
     Both are per word, and a text's end counts as one. The second goes by the words' frequencies alone.
+    The commonest entries are broadcast, so that no shard is asked much more than the others. The
+    scores are the same for any number of `broadcast_entries`.
     """
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1))
-    docs = docs.select("lang", language_hash(), "text", block.alias("block"))
-    wanted = store(map_groups(docs, ["block"], _wanted_keys, "block bigint, key bigint"), "wanted-words")
-    entries = store(wanted.join(model, "key"), "block-words")
-    scores = map_group_pairs(docs, entries, "block", _score_block, _SCORES).groupBy("lang", "digest")
-    return scores.agg(*(F.min(name).alias(name) for name in ("word_perplexity", "unigram_perplexity")))
+    docs, parts = docs.select("lang", language_hash(), "text"), []
+    commonest = _commonest(model, broadcast_entries).drop("count")
+    commonest = docs.sparkSession.sparkContext.broadcast(_Terms(commonest.toArrow()))
+    questions = f"shard bigint, key array<bigint>, {_CELL}"
+    answers = f"{_CELL}, in_order array<float>, alone array<float>"
+    for wave in _waves(docs, shard_bytes):
+        asked = map_tasks(docs, partial(_ask, commonest=commonest, wave=wave), questions)
+        answered = map_group_pairs(asked, wave.of(model.drop("count"), "key"), "shard", _answer, answers)
+        parts.append(store(map_groups(answered, ["chunk"], _add_answers, _SUMS), "word-sums"))
+    commonest.destroy()
+    # Copies of a text raise its sums and its number of words alike.
+    means = (F.expr(f"sum({name}) / sum(words) as mean_{name}") for name in _TERMS)
+    scores = reduce(DataFrame.union, parts).groupBy("lang", "digest").agg(*means).select("*", language_hash())
+    floors = broadcast_if_small(model.where("count = 0").withColumnRenamed("key", "language"))
+    return scores.join(floors, "language", "left").selectExpr(
+        "lang",
+        "digest",
+        "exp(-mean_in_order - zeroifnull(in_order)) as word_perplexity",
+        "exp(-mean_alone - zeroifnull(alone)) as unigram_perplexity",
+    )

@@ -2,7 +2,8 @@
 
 import threading
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +42,10 @@ def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame], lab
     path = work_path(spark, label)
     with working_scope(spark):
         return _write(compute(), path)
+
+
+def store_only_parts(spark: SparkSession, compute: Callable[[], Iterable[DataFrame]], label: str) -> DataFrame:
+    """`store_only_result` for a result that comes in parts. Only one part's shuffle files exist at a time."""
+    path = work_path(spark, label)
+    with working_scope(spark):
+        return reduce(DataFrame.union, [_write(part, f"{path}/{number}") for number, part in enumerate(compute())])

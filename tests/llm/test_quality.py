@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
-from shoptrail.llm import kneser_ney
+from shoptrail.llm import kneser_ney, word_model, working
 from shoptrail.llm.quality import QualityRules, judge_quality, measure, perplexity_bands
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -52,6 +53,41 @@ def textbook_model(texts: list[str], order: int):
     return lambda text: math.exp(-np.mean([math.log(chance(gram)) for gram in grams_of(text, order)]))
 
 
+def pairs_of(text: str | None) -> list[tuple[str, str]]:
+    words = ["", *words_of(text), ""]
+    return list(zip(words, words[1:]))
+
+
+def textbook_word_model(texts: list[str], trust_singletons: bool):
+    """A text's perplexities under Kneser-Ney over pairs of words, and under the words' smoothed frequencies."""
+
+    def smoothed(counts):
+        n = Counter(counts.values())
+        found = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[1] and n[k] else 0 for k in (1, 2, 3)]
+        discount = [0, *found] if all(0 < d < k for k, d in enumerate(found, 1)) else [0, 0.5, 1, 1.5]
+        discount[1] = discount[1] if trust_singletons else 1
+        total, spare = Counter(), Counter()
+        for (context, _), count in counts.items():
+            total[context] += count
+            spare[context] += discount[min(count, 3)]
+
+        def chance(context, word, lower=1 / (len(counts) + 1)):
+            own = counts[context, word] - discount[min(counts[context, word], 3)]
+            return (own + lower * spare[context]) / total[context] if total[context] else lower
+
+        return chance
+
+    pairs = [pair for text in texts for pair in pairs_of(text)]
+    after = smoothed(Counter(pairs))
+    novel, frequent = (smoothed(Counter((None, word) for _, word in seen)) for seen in (set(pairs), pairs))
+
+    def perplexities(text):
+        chances = [(after(context, word, novel(None, word)), frequent(None, word)) for context, word in pairs_of(text)]
+        return tuple(np.exp(-np.log(chances).mean(axis=0)))
+
+    return perplexities
+
+
 @pytest.fixture(scope="module")
 def corpora():
     rng = random.Random(1)
@@ -135,3 +171,36 @@ def test_junk_made_of_ordinary_words_is_rejected(spark):
     found = by_id(judge_quality(documents(spark, [*usual, shuffled])), "kept", "lowest", "perplexity", "highest")
     assert [found[doc_id][0] for doc_id in range(101)] == [True] * 100 + [False]
     assert found[100][1] < found[100][2] < found[100][3]
+
+
+@pytest.mark.parametrize(("trust_singletons", "shard_bytes", "entries"), [(False, 1500, 50), (True, 2**24, 0)])
+def test_word_scores_equal_the_textbook_model_however_it_is_spread(
+    spark, corpora, trust_singletons, shard_bytes, entries
+):
+    seen = {lang: [*texts, *(text[:200] for text in texts[:9])] for lang, texts in corpora.items()}
+    reference = documents(spark, [{"text": text, "lang": lang} for lang, texts in seen.items() for text in texts])
+    texts = [*corpora["en"], corpora["en"][0], corpora[None][0], "Unseen ¶ text"]
+    rows = [{"text": text, "lang": lang} for lang in ("en", None, "unknown") for text in texts]
+    words = word_model.estimate(reference, trust_singletons, shard_bytes)
+    scores = word_model.perplexities(documents(spark, rows), words, shard_bytes, entries).collect()
+    found = {(lang, bytes(digest)): tuple(perplexities) for lang, digest, *perplexities in scores}
+    models = {lang: textbook_word_model(texts, trust_singletons) for lang, texts in seen.items()}
+    assert len(found) == len(scores)
+    for row in rows:
+        expected = models[row["lang"]](row["text"]) if row["lang"] in models else (1, 1)
+        digest = xxhash.xxh3_128_digest((row["text"] or "").encode())
+        assert found[row["lang"], digest] == pytest.approx(expected, rel=1e-5)
+
+
+def test_pairs_of_words_seen_once_take_no_room_in_working_tables(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(200)) for _ in range(100)]
+    sizes, write = [], working.write_table
+
+    def recorded(rows, path):
+        sizes.append((stored := write(rows, path)).count())
+        return stored
+
+    monkeypatch.setattr(working, "write_table", recorded)
+    assert judge_quality(documents(spark, texts), order=2).where("kept and word_perplexity > 1").count() == 100
+    assert max(sizes) < len({pair for text in texts for pair in pairs_of(text)}) / 4
