@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graph.products import browsing_links, clicks_per_product
-from shoptrail.operators.skew import Lookup
+from shoptrail.graph.tiles import BAND_AXES, TiledGraph
 
 
 def product_embeddings(
@@ -19,19 +19,21 @@ def product_embeddings(
     clicks = clicks_per_product(actions)
     # A loop on every product keeps one without neighbours, and stops a pair from swapping vectors.
     links = browsing_links(actions, reach).unionByName(clicks.selectExpr("node", "node as target", "1L as weight"))
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    # Damping by degree keeps the best sellers, which most walks reach, from making all vectors alike.
-    start = [F.expr(f"xxhash64(node, '{axis}') / pow(2, 63) / sqrt(sum(weight)) as {axis}") for axis in axes]
-    averages = [F.expr(f"sum(weight * {axis}) / sum(weight) as {axis}") for axis in axes]
-    vectors = links.groupBy("node").agg(*start)
-    for _ in range(walk_length):
-        vectors = Lookup(vectors, ["node"]).join(links).groupBy(F.col("target").alias("node")).agg(*averages)
+    graph = TiledGraph(links, clicks, dimensions)
+    names = (f"concat('x', {BAND_AXES} * band + {axis})" for axis in range(BAND_AXES))
+    axes = ", ".join(f"xxhash64(node, {name}) / pow(2, 63)" for name in names)
+    vectors, sums = graph.members, F.expr(f"flatten(transform(nodes, node -> array({axes}))) as sums")
+    for step in range(walk_length):
+        # Damping the start by degree keeps the best sellers, which most walks reach, from making all vectors alike.
+        # Later steps divide by the whole degree, which makes the sums of the step before averages.
+        vectors, sums = graph.spread(vectors, sums, damping=1 if step else 0.5), F.col("sums")
     return (
-        vectors.join(clicks.where(F.col("click_count") >= min_clicks), "node")
-        .withColumn("length", F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))))
+        graph.with_vectors(vectors, sums)
+        .where(F.col("click_count") >= min_clicks)
+        .withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)))
         .select(
             F.col("node").alias("product_id"),
             "click_count",
-            F.transform(F.array(*axes), lambda value: value / F.col("length")).alias("embedding"),
+            F.zip_with("vector", F.array_repeat("length", dimensions), lambda x, length: x / length).alias("embedding"),
         )
     )
