@@ -79,7 +79,7 @@ def clean_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     category_fields = [category_field for category_field, _ in BEHAVIOR_FIELDS.values()]
     delivered = first_deliveries(actions).select("seq", "session_id", "action_time", *category_fields, "copy_count")
     delivered = materialize(delivered, "first-deliveries")
-    flagged = Lookup(fast_sessions(delivered), ["session_id"]).join(delivered, "left")
+    flagged = Lookup(fast_sessions(delivered), ["session_id"]).join(delivered, "left", delivered.count())
     by_person = F.isnull("peak_count")
     events = category_events(flagged).select(
         "category_id",

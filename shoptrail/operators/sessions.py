@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.behaviors import behavior_counts, is_order
-from shoptrail.functions.times import action_second, slot_start, time_text
+from shoptrail.functions.times import action_second, time_text
 from shoptrail.operators.ordering import session_place
-from shoptrail.operators.skew import Lookup
+from shoptrail.operators.skew import Lookup, aggregate_in_bounded_tasks
 
 # Actions within one clock minute that no person manages.
 CRAWLER_PACE = 30
@@ -63,17 +63,15 @@ def length_distribution(actions: DataFrame) -> DataFrame:
 
 def fast_sessions(actions: DataFrame, pace: int = CRAWLER_PACE) -> DataFrame:
     """Sessions with at least `pace` actions in some clock minute, and the first of their busiest minutes."""
-    minute = slot_start(F.col("at"), 60).alias("minute")
-    per_minute = timed(actions).groupBy("session_id", minute).agg(F.count("*").alias("n"))
+    # A real time starts with its minute, so times are read only once, where they are counted.
+    minute = F.substring("action_time", 1, len("yyyy-MM-dd HH:mm")).alias("minute")
+    rows = actions.select("seq", "session_id", minute, "action_time")
+    per_minute = aggregate_in_bounded_tasks(rows, ["session_id", "minute"], F.count(action_second()).alias("n"))
     busiest = F.min_by("minute", F.struct(-F.col("n"), "minute"))
     return (
-        per_minute.where(F.col("n") >= pace)
+        per_minute.where(F.col("n") >= max(pace, 1))
         .groupBy("session_id")
-        .agg(
-            F.max("n").alias("peak_count"),
-            F.substring(time_text(busiest), 1, len("yyyy-MM-dd HH:mm")).alias("peak_minute"),
-            F.count("*").alias("fast_minutes"),
-        )
+        .agg(F.max("n").alias("peak_count"), busiest.alias("peak_minute"), F.count("*").alias("fast_minutes"))
     )
 
 

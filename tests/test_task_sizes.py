@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs import exports, loading, upkeep
 from shoptrail.models.recommendations import recommend_products
-from shoptrail.operators import categories, conversion, quality, skew
+from shoptrail.operators import categories, conversion, quality, sessions, skew
 from shoptrail.sources import workspace
 from shoptrail.streaming.base import stream_actions
 from shoptrail.streaming.ingest import FirstDeliveries
@@ -62,6 +62,19 @@ def test_clean_conversion_is_deduplicated_in_bounded_tasks(clicks, stored_plans)
     assert tasks_by(stored_plans[0], "action_date") == [ROWS // ROWS_PER_TASK]
 
 
+@pytest.fixture
+def crawled(spark_without_broadcasts, clicks):
+    """The clicks, and a crawler's 70 within one minute."""
+    fast = [action(n // 2, seq=1000 + n, session_id="bot", page_id=1 + n % 2, click_category_id=7) for n in range(70)]
+    return actions_frame(spark_without_broadcasts, [row.asDict() for row in clicks.collect()] + fast).coalesce(1)
+
+
+def test_crawlers_are_found_and_flagged_in_bounded_tasks(crawled, stored_plans):
+    assert_same_rows(categories.clean_top_categories(crawled), [(1, "7", ROWS, 0, 0, 70)])
+    assert (ROWS + 70) // ROWS_PER_TASK in tasks_by(stored_plans[1], "session_id")
+    assert_same_rows(sessions.fast_sessions(crawled).drop("peak_minute"), [("bot", 70, 1)])
+
+
 def test_the_cube_shuffles_sessions_once_and_before_it_multiplies_them(spark, clicks):
     cube = categories.category_cube(clicks, spark.createDataFrame([(1, "north")], "city_id bigint, area string"))
     assert tasks_by(plan_of(cube), "session_id") == [4 * ROWS // ROWS_PER_TASK]
