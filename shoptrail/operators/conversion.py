@@ -127,9 +127,9 @@ def clean_path_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH) -
     """Path conversion without repeated deliveries and without sessions too fast to be people."""
     steps = first_deliveries(actions).select("session_id", "action_time", "seq", "page_id")
     steps = materialize(steps, "first-deliveries")
-    # Crawlers are the largest sessions, so they are taken out once they are a few tallies each.
-    per_session = path_tallies(session_moves(steps), path, ["session_id"])
-    return with_rate(add_tallies(per_session.join(fast_sessions(steps), "session_id", "left_anti")))
+    crawlers, count = Lookup(fast_sessions(steps).select("session_id"), ["session_id"]), steps.count()
+    moves = session_moves(crawlers.join(steps, "left_anti", count), count=count)
+    return with_rate(path_tallies(moves, path))
 
 
 def top_category_conversion(actions: DataFrame, path: Sequence[int] = MAIN_PATH, n: int = 10) -> DataFrame:

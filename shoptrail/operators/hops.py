@@ -18,10 +18,15 @@ from shoptrail.operators.ranking import top_rows
 from shoptrail.schema import MAIN_PATH
 
 
-def session_moves(actions: DataFrame, *columns: str | Column, probe: DataFrame | None = None) -> DataFrame:
-    """Every action as `from_page` with the session's next page as `to_page`, NULL at its end."""
+def session_moves(
+    actions: DataFrame, *columns: str | Column, probe: DataFrame | None = None, count: int | None = None
+) -> DataFrame:
+    """Every action as `from_page` with the session's next page as `to_page`, NULL at its end.
+
+    Given the `count` of the actions, each task sorts a bounded number of them.
+    """
     ordered = in_session_order(actions, F.col("page_id").alias("from_page"), *columns, probe=probe)
-    return ordered.with_next(to_page="from_page").rows
+    return ordered.with_next(count, to_page="from_page").rows
 
 
 def session_hops(actions: DataFrame) -> DataFrame:

@@ -79,9 +79,15 @@ class OrderedGroups:
     def segment_window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SEGMENT).orderBy(*self.order)
 
-    def with_next(self, **columns: str) -> OrderedGroups:
-        """Add, under each given name, a column of the group's next row; NULL in its last row."""
-        followed = self._overlapping().withColumns(self._leads(columns))
+    def with_next(self, count: int | None = None, /, **columns: str) -> OrderedGroups:
+        """Add, under each given name, a column of the group's next row; NULL in its last row.
+
+        Given the `count` of the rows, each task sorts a bounded number of them.
+        """
+        rows = self._overlapping()
+        if count is not None:
+            rows = in_bounded_tasks(rows, count, *self.keys, SEGMENT)
+        followed = rows.withColumns(self._leads(columns))
         return replace(self, segmented=followed.where("_lent = 0").drop("_lent"))
 
     def numbered(self, name: str, **columns: str) -> DataFrame:

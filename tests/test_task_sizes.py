@@ -75,6 +75,13 @@ def test_crawlers_are_found_and_flagged_in_bounded_tasks(crawled, stored_plans):
     assert_same_rows(sessions.fast_sessions(crawled).drop("peak_minute"), [("bot", 70, 1)])
 
 
+def test_clean_conversion_sorts_sessions_in_bounded_tasks(crawled):
+    found = conversion.clean_path_conversion(crawled)
+    sorting = re.findall(r"hashpartitioning\(session_id#\d+, _segment#\d+, (\d+)\)", plan_of(found))
+    assert sorting == [str((ROWS + 70) // ROWS_PER_TASK)]
+    assert_same_rows(found, [(1, 2, ROWS // 2, ROWS // 2, 1.0)])
+
+
 def test_the_cube_shuffles_sessions_once_and_before_it_multiplies_them(spark, clicks):
     cube = categories.category_cube(clicks, spark.createDataFrame([(1, "north")], "city_id bigint, area string"))
     assert tasks_by(plan_of(cube), "session_id") == [4 * ROWS // ROWS_PER_TASK]
