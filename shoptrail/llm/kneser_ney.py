@@ -8,7 +8,7 @@ hashes.
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import doc_id
+from shoptrail.llm.numbering import number_distinct
 from shoptrail.llm.tasks import Columns, map_group_pairs, map_groups, map_slices, map_tasks, slices_of
-from shoptrail.llm.words import offsets_of, ranges, scramble, utf8
+from shoptrail.llm.words import offsets_of, scramble, utf8
 from shoptrail.llm.working import store
 
 MAX_ORDER = 7
@@ -26,20 +27,25 @@ _START, _END = 0xFE, 0xFF
 # The discounts of counts of one, two and more, for a language with too few n-grams to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _PENDING_GRAMS = 2**21
-# A hash and a float, for an n-gram and at worst for a context of its own.
+# About how often an n-gram occurs in a slice of prose.
+_USUAL_REPEATS = 8
+# A hash and a double for an n-gram, and its share of a hash and a float for its context.
 _ENTRY_BYTES = 24
+_STEPS_BEFORE_SEARCH = 3
 
 
 def _grams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that end at each byte and at each text's end, and each text's offsets in them."""
     data, bounds = utf8(texts)
-    marks = [_END, *[_START] * (order - 1)]
-    padded = np.insert(data, np.repeat(bounds, order), np.tile(marks, len(bounds)))
-    padded = np.concatenate([padded, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
-    lengths = np.diff(bounds) + 1
-    starts = ranges(bounds[:-1] + order * np.arange(len(lengths)) + 1, lengths)
-    return (eight_from.astype(np.uint64)[starts] >> 8 * (8 - order)).view(np.int64), offsets_of(lengths)
+    ended, lengths = np.insert(data, bounds[1:], _END), np.diff(bounds) + 1
+    padded, offsets = np.concatenate([np.zeros(7, np.uint8), ended]), offsets_of(lengths)
+    grams = np.ndarray(len(ended), ">i8", padded, strides=(1,)).astype(np.int64)
+    grams &= 256**order - 1
+    # A text's first n-grams reach back into the text before it, where they must have start marks.
+    for own in range(1, order):
+        places = offsets[:-1][lengths >= own] + own - 1
+        grams[places] = grams[places] & 256**own - 1 | int.from_bytes([_START] * (order - own)) << 8 * own
+    return grams, offsets
 
 
 def _by_language(languages: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -49,23 +55,34 @@ def _by_language(languages: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _count_grams(slices: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
-    """(language, gram, count), summed over as many slices as fit in a bounded table."""
+    """(language, gram, count) of one language at a time, summed over as many slices as fit in a bounded table."""
 
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(tables).group_by(["language", "gram"], use_threads=False).aggregate([("n", "sum")])
-        return totals.rename_columns({"n_sum": "n"})
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(*parts))
+        numbers, places = number_distinct(grams, len(grams) // 2)
+        return grams[places], np.bincount(numbers, counts).astype(np.int64)
 
-    pending = []
+    def totals() -> Iterator[Columns]:
+        while pending:
+            language, parts = pending.popitem()
+            grams, counts = summed(parts)
+            yield np.full(len(grams), language), grams, counts
+
+    def held() -> int:
+        return sum(len(grams) for parts in pending.values() for grams, _ in parts)
+
+    pending = defaultdict(list)
     for docs in slices:
         for language, rows in _by_language(docs["language"]):
-            grams, counts = np.unique(_grams(docs["text"].take(rows), order)[0], return_counts=True)
-            pending.append(pa.table({"language": np.full(len(grams), language), "gram": grams, "n": counts}))
-        if sum(map(len, pending)) > _PENDING_GRAMS:
-            pending = [summed(pending)]
-            if len(pending[0]) > _PENDING_GRAMS // 2:
-                yield from (batch.columns for batch in pending.pop().to_batches())
-    if pending:
-        yield from (batch.columns for batch in summed(pending).to_batches())
+            grams = _grams(docs["text"].take(rows), order)[0]
+            numbers, places = number_distinct(grams, len(grams) // _USUAL_REPEATS)
+            pending[language].append((grams[places], np.bincount(numbers)))
+        if held() > _PENDING_GRAMS:
+            for parts in pending.values():
+                parts[:] = [summed(parts)]
+            if held() > _PENDING_GRAMS // 2:
+                yield from totals()
+    yield from totals()
 
 
 def language_hash() -> Column:
@@ -109,6 +126,8 @@ def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons
     count = partial(_count_grams, order=order)
     partials = map_tasks(docs.select(language_hash(), "text"), count, "language bigint, gram bigint, count bigint")
     partials = partials.where(~_last_bytes("gram", "1").isin(list(foreign)))
+    # Each task has summed its own n-grams already, so Spark need not try before the shuffle.
+    partials = partials.repartition("language", "gram")
     longest = store(partials.groupBy("language", "gram").agg(F.sum("count").alias("count")), "grams")
     # A shorter n-gram counts the distinct bytes that come before it.
     suffixes = longest.withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(order))))
@@ -117,8 +136,8 @@ def estimate(docs: DataFrame, order: int, foreign: bytes = b"", trust_singletons
     shorter = suffixes.groupBy("language", F.expr("length - 1 as order"), rest)
     counts = store(shorter.count().unionByName(longest.withColumn("order", F.lit(order))), "adjusted-counts")
 
-    # At most 256 n-grams share a context.
-    context = Window.partitionBy("language", "order", F.shiftright("gram", 8))
+    # At most 256 n-grams share a context. It comes first, as a sort is fastest when its first key decides.
+    context = Window.partitionBy(F.shiftright("gram", 8), "language", "order")
     discount = discount_of_count(trust_singletons)
     total = F.sum("count").over(context)
     model = counts.join(store(discounts_by_order(counts), "discounts"), ["language", "order"]).select(
@@ -149,15 +168,28 @@ class HashArray:
         hashes, places = np.unique(hashes, return_index=True)
         return cls(hashes, values[places])
 
+    @cached_property
+    def _first_places(self) -> tuple[int, np.ndarray]:
+        """A shift that leaves a hash's top bits, and for each value of those the place where its hashes start."""
+        bits = len(self.hashes).bit_length()
+        places = offsets_of(np.bincount((self.hashes >> 64 - bits).view(np.int64), minlength=2**bits))
+        return 64 - bits, places.clip(max=len(self.hashes) - 1, out=places).astype(np.int32)
+
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        found = np.full(len(hashes), float(default))
-        if len(self.hashes):
-            # Searches in ascending order stay in the processor's cache.
-            order = np.argsort(hashes)
-            wanted = hashes[order]
-            places = np.searchsorted(self.hashes, wanted).clip(max=len(self.hashes) - 1)
-            found[order] = np.where(self.hashes[places] == wanted, self.values[places], default)
-        return found
+        if not len(self.hashes):
+            return np.full(len(hashes), float(default))
+        # Hashes are spread evenly, so nearly all lie within a few steps of where their top bits start.
+        shift, first_places = self._first_places
+        places = first_places.take((hashes >> shift).view(np.int64)).astype(np.int64)
+        met = self.hashes.take(places)
+        further = np.flatnonzero(met < hashes)
+        for _ in range(_STEPS_BEFORE_SEARCH):
+            places[further] += 1
+            met[further] = self.hashes.take(places[further], mode="clip")
+            further = further[met[further] < hashes[further]]
+        places[further] = np.searchsorted(self.hashes, hashes[further])
+        met[further] = self.hashes.take(places[further], mode="clip")
+        return np.where(met == hashes, self.values.take(places, mode="clip"), np.float64(default))
 
 
 class HashedModel:
@@ -165,28 +197,41 @@ class HashedModel:
 
     def __init__(self, rows: pa.Table, order: int):
         language, orders, gram = (rows[name].to_numpy().astype(np.int64) for name in ("language", "order", "gram"))
-        self.order = order
-        self.own = HashArray.of(_keys(language, orders, gram), rows["own"].to_numpy())
-        self.backoff = HashArray.of(_keys(language, orders, gram >> 8), rows["backoff"].to_numpy())
+        self.order, self.known, self.backoff = order, {}, {}
+        # The model's own n-grams are interpolated once, shortest first. Only others back off when asked for.
+        for length in range(1, order + 1):
+            places = np.flatnonzero(orders == length)
+            own, backoff = (rows[name].to_numpy()[places] for name in ("own", "backoff"))
+            languages, grams = language[places], gram[places]
+            chances = own + backoff * self._lower_chances(languages, grams, length)
+            self.known[length] = HashArray.of(_keys(languages, length, grams), chances)
+            self.backoff[length] = HashArray.of(_keys(languages, length, grams >> 8), backoff)
+
+    def _lower_chances(self, languages: np.ndarray, grams: np.ndarray, order: int) -> np.ndarray:
+        return self._chances(languages, grams & 256 ** (order - 1) - 1, order - 1)
+
+    def _chances(self, languages: np.ndarray, grams: np.ndarray, order: int) -> np.ndarray:
+        if not order or not len(grams):
+            return np.full(len(grams), 1 / 256)
+        chances = self.known[order].get(_keys(languages, order, grams), -1)
+        unknown = np.flatnonzero(chances < 0)
+        languages, grams = languages[unknown], grams[unknown]
+        backoff = self.backoff[order].get(_keys(languages, order, grams >> 8), 1)
+        chances[unknown] = backoff * self._lower_chances(languages, grams, order)
+        return chances
 
     def chances(self, language: int, grams: np.ndarray, order: int) -> np.ndarray:
         """The chance of each n-gram's last byte after its others."""
-        if not order:
-            return np.full(len(grams), 1 / 256)
-        encoded, tag = pa.array(grams).dictionary_encode(), np.array([language], np.int64)
-        distinct = encoded.dictionary.to_numpy()
-        lower = self.chances(language, distinct & 256 ** (order - 1) - 1, order - 1)
-        backoff = self.backoff.get(_keys(tag, order, distinct >> 8), 1)
-        chances = self.own.get(_keys(tag, order, distinct), 0) + backoff * lower
-        return chances[encoded.indices.to_numpy()]
+        return self._chances(np.full(len(grams), language), grams, order)
 
     def perplexities(self, docs: pa.RecordBatch) -> np.ndarray:
         """Per byte, for rows of (language, text). A text's end counts as a byte, and NULL as empty."""
         found = np.empty(len(docs))
         for language, rows in _by_language(docs["language"]):
             grams, offsets = _grams(docs["text"].take(rows), self.order)
-            logs = np.add.reduceat(np.log(self.chances(language, grams, self.order)), offsets[:-1])
-            found[rows] = np.exp(-logs / np.diff(offsets))
+            numbers, places = number_distinct(grams, len(grams) // _USUAL_REPEATS)
+            logs = np.log(self.chances(language, grams[places], self.order)).take(numbers)
+            found[rows] = np.exp(-np.add.reduceat(logs, offsets[:-1]) / np.diff(offsets))
         return found
 
 
@@ -194,8 +239,7 @@ def _wanted_grams(block: pa.Table, order: int) -> Columns:
     """(block, language, order, gram) for the block's distinct n-grams of all orders."""
     held = defaultdict(list)
     for languages, grams, _ in _count_grams(slices_of(block.to_batches()), order):
-        for language, rows in _by_language(languages):
-            held[language].append(grams.to_numpy()[rows])
+        held[languages[0]].append(grams)
     wanted = []
     for language, parts in held.items():
         grams = np.concatenate(parts)

@@ -12,18 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import kneser_ney, word_model
+from shoptrail.llm.numbering import number_distinct
 from shoptrail.llm.tasks import Columns
-from shoptrail.llm.words import NOT_BLANK, Words, gram_hashes, text_digests
+from shoptrail.llm.words import Words, gram_hashes, text_digests
 from shoptrail.llm.working import store, store_only_result
 from shoptrail.operators.skew import broadcast_if_small
 
 SYMBOLS = b"#*$%&|<>"
 _NOT_A_SYMBOL = bytes(byte for byte in range(256) if byte not in SYMBOLS)
-_BLANK_OR_CONTINUATION = bytes(byte for byte in range(256) if not NOT_BLANK[byte] or byte >> 6 == 0b10)
 _REPEAT_WORDS = 3
 _MEASURES = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -59,7 +60,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     """For each text, the words within a window that occurs in it twice or more."""
     starts = words.window_starts(_REPEAT_WORDS)
     keys = (gram_hashes(words.hashes(), _REPEAT_WORDS) + words.text_numbers().astype(np.uint64))[starts]
-    kinds = pa.array(keys).dictionary_encode().indices.to_numpy()
+    kinds, _ = number_distinct(keys, len(keys))
     covered = np.zeros(len(words.starts), bool)
     covered[starts[np.bincount(kinds)[kinds] > 1, None] + np.arange(_REPEAT_WORDS)] = True
     return words.sum_by_text(covered)
@@ -73,10 +74,11 @@ def _repeated_lines(text: bytes) -> int:
 def _measure(docs: pa.RecordBatch, model: kneser_ney.HashedModel) -> Columns:
     words = Words.of(docs["text"])
     texts = docs["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+    blanks = np.array([len(text) for text in texts]) - words.sum_by_text(words.ends - words.starts)
     return (
         docs["doc_id"],
         words.counts,
-        [len(text.translate(None, _BLANK_OR_CONTINUATION)) for text in texts],
+        pc.utf8_length(docs["text"]).fill_null(0).to_numpy() - blanks,
         [len(text.translate(None, _NOT_A_SYMBOL)) for text in texts],
         [_repeated_lines(text) for text in texts],
         _repeated_words(words),
@@ -118,7 +120,8 @@ def word_bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _join_by_language(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """A left join in which NULL is a language of its own."""
-    renamed = {key: f"other_{key}" for key in ("lang", *keys)}
+    # The language comes last, as the join sorts fastest when its first key decides.
+    renamed = {key: f"other_{key}" for key in (*keys, "lang")}
     same = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
 

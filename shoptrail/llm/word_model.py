@@ -3,7 +3,7 @@
 Words are 64-bit hashes, and a context also holds its language. The logarithm of a text's chance is a
 sum: its language's floor for every word, and a term for each word and pair that the model knows. So
 texts are never shuffled. Their hashes travel in lists to the shards of the model, which grows with
-the corpus and stays distributed.
+the corpus and stays distributed. A list is packed as one binary value, which Spark copies in one go.
 
 Hashes take more room than compressed text, so a large corpus is read in several waves. Each shuffles
 its share of the hashes, and frees those files before the next one starts.
@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.kneser_ney import discount_of_count, discounts_by_order, language_hash
+from shoptrail.llm.numbering import number_distinct
 from shoptrail.llm.tasks import Columns, map_group_pairs, map_groups, map_slices, map_tasks
-from shoptrail.llm.words import Words, offsets_of, text_digests
+from shoptrail.llm.words import Words, offsets_of, text_digests, utf8
 from shoptrail.llm.working import store, store_only_parts
 from shoptrail.operators.skew import broadcast_if_small
 
@@ -41,7 +42,7 @@ _COMMON_PER_SHARD = 8
 _ORDERS = ("frequency", "continuation", "pair")
 _TERMS = ("in_order", "alone")
 _SUMS = "lang string, digest binary, words bigint, in_order double, alone double"
-_CELL = f"chunk bigint, texts array<struct<{_SUMS}>>, row array<int>"
+_CELL = f"chunk bigint, texts array<struct<{_SUMS}>>, row binary"
 
 
 @dataclass(frozen=True)
@@ -76,15 +77,29 @@ def _chunks(slices: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
         yield chunk
 
 
-def _grouped(rows: pa.Table, keys: list[str], how: str) -> pa.Table:
-    """The keys, and the aggregate of each other column under that column's name."""
-    others = [name for name in rows.column_names if name not in keys]
-    groups = rows.group_by(keys, use_threads=False).aggregate([(name, how) for name in others])
-    return groups.rename_columns({f"{name}_{how}": name for name in others})
+def _lists(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that brings equal group numbers together, and each group's offsets in it."""
+    # Narrow integers are sorted in linear time.
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    return order, np.append(np.flatnonzero(np.diff(groups[order], prepend=-1) > 0), len(order))
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values from each offset up to the next."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _unpacked(lists: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.require(utf8(lists)[0].view(kind), requirements="A")
+
+
+def _lengths(hash_lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(hash_lists).to_numpy() // 8
+
+
+def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return context << 1 ^ word
 
 
 def _pairs(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -110,27 +125,32 @@ def _deal_pairs(slices: Iterator[pa.RecordBatch], common: np.ndarray, wave: _Wav
     """Lists of counted pairs for each shard. A word's pairs all go to one, unless it is a common word."""
     common = pd.Index(common)
 
-    def pairs_of(docs: pa.RecordBatch) -> pa.Table:
+    def pairs_of(docs: pa.RecordBatch) -> list[np.ndarray]:
         language, context, word, _ = _pairs(docs)
         route = np.where(common.get_indexer(word) < 0, word, word ^ context >> 1)
         held = np.flatnonzero(wave.holds(route))
-        columns = [wave.shard(route[held]), language[held], context[held], word[held], np.ones_like(held)]
-        return pa.table(columns, ["shard", "language", "context", "word", "count"])
+        return [wave.shard(route[held]), language[held], context[held], word[held]]
 
     for chunk in _chunks(slices):
-        pairs = _grouped(pa.concat_tables(map(pairs_of, chunk)), ["shard", "language", "context", "word"], "sum")
-        yield from (batch.columns for batch in _grouped(pairs, ["shard", "language"], "list").to_batches())
+        shard, language, context, word = map(np.concatenate, zip(*map(pairs_of, chunk)))
+        numbers, places = number_distinct(_pair_keys(context, word), len(word))
+        # The counts of rare pairs compress better in the order of the text.
+        places = np.flatnonzero(places[numbers] == np.arange(len(numbers)))
+        order, offsets = _lists(pd.factorize(language[places], size_hint=1)[0] * wave.shards + shard[places])
+        places = places[order]
+        counts, first = np.bincount(numbers)[numbers[places]].astype(np.int32), places[offsets[:-1]]
+        lists = (_packed(values, offsets) for values in (context[places], word[places], counts))
+        yield shard[first], language[first], *lists
 
 
 def _count_shard(cells: pa.Table, least: int) -> Columns:
     """The pairs seen at least so often, then all words without a context. Each has its word's number of contexts."""
-    language = np.repeat(cells["language"].to_numpy(), pc.list_value_length(cells["word"]).to_numpy())
-    pairs = pa.table({"language": language} | {name: _flat(cells[name]) for name in ("context", "word", "count")})
-    pairs = _grouped(pairs, ["language", "context", "word"], "sum")
-    language, context, word, count = (column.to_numpy() for column in pairs.columns)
-    numbers, distinct = pd.factorize(word ^ language)
-    one_per_word = np.empty(len(distinct), np.int64)
-    one_per_word[numbers] = np.arange(len(numbers))
+    language = np.repeat(cells["language"].to_numpy(), _lengths(cells["word"]))
+    context, word = (_unpacked(cells[name], np.int64) for name in ("context", "word"))
+    numbers, places = number_distinct(_pair_keys(context, word), len(word))
+    count = np.bincount(numbers, _unpacked(cells["count"], np.int32)).astype(np.int64)
+    language, context, word = language[places], context[places], word[places]
+    numbers, one_per_word = number_distinct(word ^ language, len(word) // 4)
     kept = np.flatnonzero(count >= least)
     # A word's pairs compress better side by side.
     kept = kept[np.argsort(numbers[kept])]
@@ -143,7 +163,7 @@ def _count_shard(cells: pa.Table, least: int) -> Columns:
 def _count(docs: DataFrame, waves: list[_Wave], least: int) -> tuple[DataFrame, DataFrame]:
     """All words, and the pairs seen at least so often, with their `count` and the word's number of `contexts`."""
     common, parts = _common_words(docs, sum(wave.shards for wave in waves)), []
-    dealt = "shard bigint, language bigint, context array<bigint>, word array<bigint>, count array<int>"
+    dealt = "shard bigint, language bigint, context binary, word binary, count binary"
     summed = "language bigint, context bigint, word bigint, count bigint, contexts bigint"
     for wave in waves:
         cells = map_tasks(docs, partial(_deal_pairs, common=common, wave=wave), dealt)
@@ -232,7 +252,7 @@ class _Terms:
         """Which of the keys are known, and the terms of those."""
         places = self.keys.get_indexer(keys)
         known = places >= 0
-        places = places[known]
+        places = places.compress(known)
         return known, [terms[places] for terms in self.terms]
 
 
@@ -252,37 +272,41 @@ def _ask(slices: Iterator[pa.RecordBatch], commonest: Broadcast, wave: _Wave) ->
         texts, asked, content = [], [], xxhash.xxh3_64(seed=TaskContext.get().partitionId() << 32 | number)
         for docs in chunk:
             _, context, word, offsets = _pairs(docs)
-            keys, words = np.concatenate([context, context << 1 ^ word]), np.diff(offsets)
+            keys, words = np.concatenate([context, _pair_keys(context, word)]), np.diff(offsets)
             held = np.flatnonzero(wave.holds(keys))
             keys, rows = keys[held], np.tile(np.repeat(np.arange(len(docs), dtype=np.int32), words), 2)[held]
             known, terms = commonest.value.find(keys)
-            sums = [pa.array(np.bincount(rows[known], values, len(docs)), pa.float64()) for values in terms]
-            keys, rows = keys[~known], rows[~known] + sum(map(len, texts))
-            asked.append(pa.table({"shard": wave.shard(keys), "key": keys, "row": rows}))
+            known_rows = rows.compress(known)
+            sums = [pa.array(np.bincount(known_rows, values, len(docs)), pa.float64()) for values in terms]
+            others = np.flatnonzero(~known)
+            asked.append((keys[others], rows[others] + sum(map(len, texts))))
             digests = text_digests(docs["text"])
             content.update(b"".join(digests) + docs["language"].to_numpy().tobytes())
             columns = [docs["lang"], digests, words * (wave.number == 0), *sums]
             texts.append(pa.StructArray.from_arrays(columns, ["lang", "digest", "words", *_TERMS]))
         name, texts = content.intdigest() >> 1, pa.concat_arrays(texts)
-        yield [wave.shard(name)], [[]], [name], pa.ListArray.from_arrays([0, len(texts)], texts), [[]]
-        for cells in _grouped(pa.concat_tables(asked), ["shard"], "list").to_batches():
-            yield cells["shard"], cells["key"], [name] * len(cells), [[]] * len(cells), cells["row"]
+        yield [wave.shard(name)], [b""], [name], pa.ListArray.from_arrays([0, len(texts)], texts), [b""]
+        keys, rows = map(np.concatenate, zip(*asked))
+        order, offsets = _lists(wave.shard(keys))
+        shards = wave.shard(keys[order[offsets[:-1]]])
+        keys, rows = (_packed(values[order], offsets) for values in (keys, rows))
+        yield shards, keys, [name] * len(shards), [[]] * len(shards), rows
 
 
 def _answer(asked: pa.Table, entries: pa.Table) -> Iterator[Columns]:
     model = _Terms(entries)
     for cells in asked.to_batches():
-        known, terms = model.find(_flat(cells["key"]))
-        offsets = offsets_of(known)[offsets_of(pc.list_value_length(cells["key"]).to_numpy())].astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, values) for values in (_flat(cells["row"])[known], *terms))
+        known, terms = model.find(_unpacked(cells["key"], np.int64))
+        offsets = offsets_of(known)[offsets_of(_lengths(cells["key"]))]
+        lists = (_packed(values, offsets) for values in (_unpacked(cells["row"], np.int32).compress(known), *terms))
         yield cells["chunk"], cells["texts"], *lists
 
 
 def _add_answers(cells: pa.Table) -> Columns:
     *texts, in_order, alone = pc.list_flatten(cells["texts"]).combine_chunks().flatten()
-    sums, rows = [np.array(in_order), np.array(alone)], _flat(cells["row"])
+    sums, rows = [np.array(in_order), np.array(alone)], _unpacked(cells["row"], np.int32)
     for name, totals in zip(_TERMS, sums):
-        np.add.at(totals, rows, _flat(cells[name]).astype(float))
+        np.add.at(totals, rows, _unpacked(cells[name], np.float32).astype(float))
     return *texts, *sums
 
 
@@ -298,8 +322,8 @@ def perplexities(
     docs, parts = docs.select("lang", language_hash(), "text"), []
     commonest = _commonest(model, broadcast_entries).drop("count")
     commonest = docs.sparkSession.sparkContext.broadcast(_Terms(commonest.toArrow()))
-    questions = f"shard bigint, key array<bigint>, {_CELL}"
-    answers = f"{_CELL}, in_order array<float>, alone array<float>"
+    questions = f"shard bigint, key binary, {_CELL}"
+    answers = f"{_CELL}, in_order binary, alone binary"
     for wave in _waves(docs, shard_bytes):
         asked = map_tasks(docs, partial(_ask, commonest=commonest, wave=wave), questions)
         answered = map_group_pairs(asked, wave.of(model.drop("count"), "key"), "shard", _answer, answers)

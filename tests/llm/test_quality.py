@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -118,6 +119,41 @@ def test_the_chances_after_any_context_add_up_to_one(model):
         assert kneser_ney.HashedModel(rows, 3).chances(rows["language"][0].as_py(), grams, 3).sum() == pytest.approx(1)
 
 
+def test_an_ngram_of_the_model_takes_one_lookup(corpora, model, monkeypatch):
+    rows, text = model.where("language = xxhash64('en')").toArrow(), corpora["en"][0]
+    hashed, asked, get = kneser_ney.HashedModel(rows, 3), [], kneser_ney.HashArray.get
+
+    def recorded(array, hashes, default):
+        asked.extend(hashes)
+        return get(array, hashes, default)
+
+    monkeypatch.setattr(kneser_ney.HashArray, "get", recorded)
+    found = hashed.perplexities(pa.record_batch({"language": [rows["language"][0].as_py()], "text": [text]}))
+    assert found[0] == pytest.approx(textbook_model(corpora["en"], 3)(text), rel=1e-5)
+    assert len(asked) == len(set(grams_of(text, 3)))
+
+
+@pytest.mark.parametrize("held", [[], [0], [2**64 - 1], [*range(0, 200, 2), 2**63], range(5, 2**64, 2**58)])
+def test_hashes_are_found_however_they_crowd(held):
+    values = {key: float(number) for number, key in enumerate(held)}
+    array = kneser_ney.HashArray.of(np.array(list(values), np.uint64), np.array(list(values.values())))
+    wanted = [*values, *range(210), 2**63 + 1, 2**64 - 1]
+    assert array.get(np.array(wanted, np.uint64), -1).tolist() == [values.get(key, -1) for key in wanted]
+
+
+@pytest.mark.parametrize("order", range(2, kneser_ney.MAX_ORDER + 1))
+def test_ngram_counts_are_whole_when_a_task_empties_its_table(corpora, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "_PENDING_GRAMS", 1000)
+    texts = [*corpora[None], "a", "", None, "é", "abc", *corpora["en"]]
+    rows = [{"language": number % 2, "text": text} for number, text in enumerate(texts)]
+    slices = (pa.RecordBatch.from_pylist(rows[start : start + 6]) for start in range(0, len(rows), 6))
+    found = Counter()
+    for columns in kneser_ney._count_grams(slices, order):
+        found.update({(language, gram): count for language, gram, count in np.stack(columns, axis=1).tolist()})
+    grams = ((row["language"], int.from_bytes(gram)) for row in rows for gram in grams_of(row["text"], order))
+    assert found == Counter(grams)
+
+
 def test_each_language_has_its_own_band_with_two_sides(spark):
     rng = random.Random(2)
 
@@ -192,6 +228,16 @@ def test_word_scores_equal_the_textbook_model_however_it_is_spread(
         assert found[row["lang"], digest] == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_wave_may_hold_none_of_a_tasks_pairs():
+    docs, found = pa.record_batch({"language": [7], "text": ["one one one"]}), []
+    for number in range(4):
+        (columns,) = word_model._deal_pairs(iter([docs]), np.array([], np.int64), word_model._Wave(number, 2, 1))
+        cells = pa.table(list(columns), ["shard", "language", "context", "word", "count"])
+        _, contexts, _, counts, _ = word_model._count_shard(cells, least=1)
+        found.extend(counts[np.array(contexts.is_valid())])
+    assert sorted(found) == [1, 1, 2]
+
+
 def test_pairs_of_words_seen_once_take_no_room_in_working_tables(spark, monkeypatch):
     rng = random.Random(5)
     texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(200)) for _ in range(100)]
