@@ -1,6 +1,9 @@
 """Toxicity filtering: a convolutional classifier learned from labels, with a threshold for each language."""
 
+import pickle
+import zlib
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.convnet import ConvNet, NetSettings
 from shoptrail.llm.corpus import doc_id
-from shoptrail.llm.tasks import map_slices
+from shoptrail.llm.tasks import Columns, map_groups, map_slices
 from shoptrail.llm.working import store
 from shoptrail.operators.skew import broadcast_if_small
 
@@ -36,10 +39,21 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(known, "doc_id")
 
 
+def _fit_sample(sample: pa.Table, settings: NetSettings) -> Columns:
+    """The fitted network as one value. It is compressed, as the embeddings of unused buckets are all zero."""
+    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    slices = [batch["text"] for batch in sample.to_batches(_TEXTS_PER_SLICE)]
+    net = ConvNet(settings).fit(slices, sample["toxic"].to_numpy())
+    return [[zlib.compress(pickle.dumps(net), zlib.Z_BEST_SPEED)]]
+
+
 def fit_classifier(
     docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits(), settings: NetSettings = NetSettings()
 ) -> ConvNet:
-    """Learn from the whole texts of a bounded sample of the documents that `labels` (doc_id, toxic) covers."""
+    """Learn from the whole texts of a bounded sample of the documents that `labels` (doc_id, toxic) covers.
+
+    Fitting takes several times the sample's size in memory, so an executor does it and only the weights are collected.
+    """
     known = _labelled(docs.select("doc_id"), labels).distinct()
     order = F.xxhash64("doc_id", F.lit(settings.seed))
     draw = Window.partitionBy("toxic").orderBy(order)
@@ -47,10 +61,9 @@ def fit_classifier(
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = drawn.where(size <= limits.longest_text_bytes).distinct().withColumn("so_far", F.sum(size).over(draw))
-    sample = drawn.where(F.col("so_far") <= limits.text_bytes).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    slices = [batch["text"] for batch in sample.to_batches(_TEXTS_PER_SLICE)]
-    return ConvNet(settings).fit(slices, sample["toxic"].to_numpy())
+    sample = drawn.where(F.col("so_far") <= limits.text_bytes).drop("so_far")
+    fitted = map_groups(sample, [], partial(_fit_sample, settings=settings), "net binary").collect()
+    return pickle.loads(zlib.decompress(fitted[0].net)) if fitted else ConvNet(settings)
 
 
 def score_texts(docs: DataFrame, net: ConvNet) -> DataFrame:

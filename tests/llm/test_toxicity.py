@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shoptrail.llm.convnet import ConvNet, NetSettings
-from shoptrail.llm.toxicity import SampleLimits, calibrate, drop_toxic, judge_toxicity
+from shoptrail.llm.toxicity import SampleLimits, calibrate, drop_toxic, fit_classifier, judge_toxicity
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 
 INSULTS = ["Grobnik,", "zorfhead", "zorfheap.", "SNÄRK!", "blivet"]
@@ -36,6 +36,19 @@ def test_held_out_documents_are_judged_by_their_whole_text_alone(spark):
     assert all(0 <= found[number][0] < 0.5 for number in range(903, len(rows)))
 
 
+def test_a_task_fits_the_very_network_that_the_calling_process_would(spark, monkeypatch):
+    rng, settings = random.Random(3), NetSettings(buckets=2**12, steps=20)
+    labels = [0, 0, 1] * 100
+    texts = [None, *(example(rng, label) for label in labels[1:])]
+    expected = ConvNet(settings).fit([pa.array(texts)], np.array(labels))
+
+    # Tasks import the class for themselves, so this reaches the calling process only.
+    monkeypatch.setattr(ConvNet, "fit", lambda *_: pytest.fail("the texts were collected and fitted outside a task"))
+    docs = documents(spark, texts).repartition(5)
+    net = fit_classifier(docs, spark.createDataFrame(list(enumerate(labels)), LABELS), settings=settings)
+    np.testing.assert_equal(vars(net), vars(expected))
+
+
 def test_without_labels_every_row_stays(spark):
     docs = documents(spark, [*ODD_TEXTS, {"doc_id": None, "text": "a"}, {"doc_id": 0, "text": None}])
     kept = drop_toxic(docs, spark.createDataFrame([], LABELS))
